@@ -1,0 +1,70 @@
+"""The ETL for a growing topic: each run appends what no earlier run has read.
+
+Run N fixes the offsets that it will read, writes its clean events to the part `run_no=N` of the
+folder, and only then enters itself in the run log. If it stops before that, the next attempt is
+run N again and replaces the part, so no message is lost or doubled.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tremorlake.jobs.etl import clean_messages
+from tremorlake.operators.joins import lookup_join
+from tremorlake.sources.datasets import CLEAN_EVENTS
+from tremorlake.sources.storage import materialize, observed
+from tremorlake.sources.warehouse import FolderSpec, Warehouse
+
+log = logging.getLogger(__name__)
+
+APPENDED_EVENTS = FolderSpec(
+    "incremental/clean_events",
+    f"{CLEAN_EVENTS.schema}, partition_no bigint, offset_no bigint",
+    "json",
+)
+# One row per run and topic partition.
+RUN_LOG = FolderSpec(
+    "incremental/run_log",
+    "run_no int, partition_no bigint, messages bigint, first_offset bigint, last_offset bigint, "
+    "clean_rows bigint",
+)
+
+
+def _unread_ranges(records: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Per partition, the records beyond its saved progress. Lost offsets just aren't counted."""
+    progress = run_log.groupBy("partition_no").agg(F.max("last_offset").alias("read_up_to"))
+    unread = F.expr("if(offset_no <= read_up_to, NULL, offset_no)")
+    return (
+        lookup_join(records.select("partition_no", "offset_no"), progress, ["partition_no"], "left")
+        .groupBy("partition_no")
+        .agg(
+            F.count(unread).alias("messages"),
+            F.min(unread).alias("first_offset"),
+            F.max(unread).alias("last_offset"),
+        )
+    )
+
+
+def run_increment(records: DataFrame, warehouse: Warehouse) -> int:
+    """Append the clean events among the topic's unread records. Returns the run's number."""
+    run_log = warehouse.read(RUN_LOG)
+    run_no = (run_log.agg(F.max("run_no")).first()[0] or 0) + 1
+    part = f"run_no={run_no}"
+
+    ranges, unread = observed(_unread_ranges(records, run_log), lowest=F.min("first_offset"))
+    ranges = materialize(ranges)
+    # The constant bound reaches the scan, which then skips the files that hold only old records.
+    recent = records.where(F.col("offset_no") >= F.lit(unread.get["lowest"]))
+    batch = lookup_join(recent, ranges, ["partition_no"]).where(
+        "offset_no BETWEEN first_offset AND last_offset"
+    )
+    appended = warehouse.overwrite(APPENDED_EVENTS, clean_messages(batch), part)
+
+    stored = warehouse.read(APPENDED_EVENTS, part)
+    counts = stored.groupBy("partition_no").agg(F.count("*").alias("clean_rows"))
+    entries = ranges.join(counts, "partition_no", "left").fillna({"clean_rows": 0})
+    # In a single file, the entries of a run appear all at once or not at all.
+    warehouse.append(RUN_LOG, entries.withColumn("run_no", F.lit(run_no)).repartition(1))
+    log.info("ETL run %d appended %d clean events", run_no, appended)
+    return run_no
