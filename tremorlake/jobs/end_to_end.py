@@ -89,7 +89,7 @@ class EndToEndRun:
 
     def _raise_alerts(self) -> int:
         messages = decode_records(self._messages(), (*MONITORED_FIELDS, *ALERT_FIELDS))
-        backfill_alerts(as_reports(messages), self.warehouse)
+        backfill_alerts(as_reports(messages).drop("sent_at"), self.warehouse)
         return self.warehouse.table(ALERTS).count()
 
     def _train_model(self) -> int:
