@@ -43,7 +43,7 @@ def escalations(alerts: DataFrame) -> DataFrame:
         .where(is_in_this_batch(notice))
         .withColumn("previous_rank", F.array_max(earlier["rank"]))
         .where("previous_rank IS NULL OR previous_rank < notice.rank")
-        .withColumn("previous_level", F.element_at(levels, F.col("previous_rank")))
+        .withColumn("previous_level", F.get(levels, F.col("previous_rank") - 1))
         .select("event_id", "notice.alert_level", "previous_level", "notice.mag", "notice.sent_at")
     )
 
