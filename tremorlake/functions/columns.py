@@ -1,4 +1,4 @@
-"""Accepting either a column or its name."""
+"""Helpers that apply to columns of any type."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def once_per_row(expression: Column) -> Column:
+    """Select an expensive expression so that it is evaluated a single time for each row.
+
+    Catalyst copies a projected expression into every filter on its result, which would parse a
+    message once per filtered field. It doesn't look through a generator.
+    """
+    return F.explode_outer(F.array(expression))

@@ -28,15 +28,6 @@ def whole_object(parsed: ColumnOrName) -> Column:
     return F.when(parsed["complete"], parsed["value"])
 
 
-def once_per_row(expression: Column) -> Column:
-    """Select an expensive expression so that it is evaluated a single time for each row.
-
-    Catalyst copies a projected expression into every filter on its result, which parses a
-    message once per filtered field. It doesn't look through a generator.
-    """
-    return F.explode_outer(F.array(expression))
-
-
 def json_object(*columns: ColumnOrName) -> Column:
     """The columns as one line of JSON, with nulls written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

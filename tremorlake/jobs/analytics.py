@@ -11,7 +11,6 @@ from tremorlake.plans import reports
 from tremorlake.plans.earthquakes import archived_clean_events
 from tremorlake.plans.tallies import mean_of, strongest, tally, tally_by_time, total_events
 from tremorlake.session import map_concurrently
-from tremorlake.sources.storage import materialize
 from tremorlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,13 +67,14 @@ def run_reports(events: DataFrame, warehouse: Warehouse) -> int:
 
     The events stay available to ad hoc SQL as the view `clean_events`.
     """
-    spark = warehouse.spark
     events.createOrReplaceTempView(CLEAN_EVENTS_VIEW)
-    tallies = [
-        tally(events, "net", "depth_band", "mag_class", "tsunami_flag"),
-        tally_by_time(events, "event_date", "hour_of_day"),
-    ]
-    by_kind, by_time = map_concurrently(spark, materialize, tallies)
+    tallies = {
+        "tally_by_kind": tally(events, "net", "depth_band", "mag_class", "tsunami_flag"),
+        "tally_by_time": tally_by_time(events, "event_date", "hour_of_day"),
+    }
+    by_kind, by_time = map_concurrently(
+        warehouse.spark, lambda name: warehouse.stage(name, tallies[name]), tallies
+    )
     warehouse.save_reports(
         "analytics",
         {

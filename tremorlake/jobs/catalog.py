@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.operators.keyed import last_per_key, require
-from tremorlake.plans.earthquakes import as_history, current_reports
+from tremorlake.operators.joins import lookup_join
+from tremorlake.operators.keyed import last_per_key, last_with_copies, require
+from tremorlake.plans.earthquakes import as_history
 from tremorlake.plans.revisions import is_newer
-from tremorlake.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS
+from tremorlake.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS, REVISION_ORDER
 from tremorlake.sources.datasets import CATALOG, CURRENT_REPORTS
 from tremorlake.sources.inputs import EVENT_MESSAGES, QUAKE_REPORTS
 from tremorlake.sources.messages import decode_records
-from tremorlake.sources.storage import is_committed, materialize
 from tremorlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ def load_history(reports: DataFrame, warehouse: Warehouse) -> bool:
     Returns whether it loaded. A load that was cut short is simply repeated.
     """
     table = warehouse.table(CATALOG)
-    if is_committed(warehouse.spark, table.path):
+    if table.exists():
         log.info("The catalogue already holds the history")
         return False
     table.upsert(as_history(reports).withColumn("origin", F.lit("history")))
@@ -38,34 +38,34 @@ def live_versions(records: DataFrame) -> DataFrame:
 
 
 def merge_messages(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge topic records into the catalogue. Returns every `event_id` with its `action`.
+    """Merge topic records into the catalogue. Returns it with each event's `action`.
 
     Only the key and version of the stored rows are read, and only rows that change are written.
     """
     table = warehouse.table(CATALOG)
-    stored = table.read("event_id", "updated_ms").selectExpr(
-        "event_id", "updated_ms AS stored_ms", "true AS is_stored"
-    )
+    stored = table.read().selectExpr("event_id", "updated_ms AS stored_ms", "true AS is_stored")
     action = (
         F.when(F.isnull("is_stored"), "inserted")
-        .when(F.isnull("origin"), "untouched")
         .when(is_newer("updated_ms", "stored_ms"), "updated")
         .otherwise("ignored")
     )
     candidates = last_per_key(live_versions(records), CATALOG.key, CATALOG.version)
-    decided = materialize(candidates.join(stored, "event_id", "full").withColumn("action", action))
+    compared = candidates.join(stored, "event_id", "left")
+    decided = warehouse.stage("catalog_merge", compared.withColumn("action", action))
+    table.upsert(decided.where("action != 'ignored'"))
 
-    table.upsert(decided.where(F.col("action").isin("inserted", "updated")))
-    counts = decided.groupBy("action").agg(F.count("*").alias("events"))
+    actions = decided.select("event_id", "action")
+    merged = lookup_join(table.read(), actions, CATALOG.key, "left").fillna({"action": "untouched"})
+    counts = merged.groupBy("action").agg(F.count("*").alias("events"))
     warehouse.save_reports("catalog", {"merge_actions": counts})
-    return decided.select("event_id", "action")
+    return merged
 
 
 def current_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the archive to a table with each event's current report and its number of copies."""
     table = Warehouse(spark, output_dir).table(CURRENT_REPORTS)
-    reports = QUAKE_REPORTS.read(spark, data_dir)
-    table.replace(current_reports(reports, *MESSAGE_FIELDS, count_as="copies"))
+    reports = require(QUAKE_REPORTS.read(spark, data_dir), ["event_id"])
+    table.replace(last_with_copies(reports, ["event_id"], REVISION_ORDER))
     return table.read()
 
 
@@ -73,8 +73,6 @@ def catalog_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Merge the topic into the catalogue; returns each event with what the merge did to it."""
     warehouse = Warehouse(spark, output_dir)
     load_history(QUAKE_REPORTS.read(spark, data_dir), warehouse)
-    actions = merge_messages(EVENT_MESSAGES.read(spark, data_dir), warehouse)
-    merged = warehouse.table(CATALOG).read(
-        "event_id", "updated_ms", "mag", "depth_km", "latitude", "longitude", "time_iso", "status"
-    )
-    return actions.join(merged, "event_id")
+    merged = merge_messages(EVENT_MESSAGES.read(spark, data_dir), warehouse)
+    shown = ("updated_ms", "mag", "depth_km", "latitude", "longitude", "time_iso", "status")
+    return merged.select("event_id", "action", *shown)

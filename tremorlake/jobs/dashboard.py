@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.decimals import floor_tenths
 from tremorlake.functions.times import SECONDS_PER_HOUR, parse_instant, period_start, utc_date
 from tremorlake.operators.keyed import last_per_key, require
 from tremorlake.operators.ranking import top
@@ -27,7 +28,7 @@ from tremorlake.schemas import ARRIVAL_ORDER
 from tremorlake.sources.datasets import CATALOG
 from tremorlake.sources.inputs import EVENT_MESSAGES, QUAKE_REPORTS, SCORING_LOG, WAVEFORM_READINGS
 from tremorlake.sources.messages import decode_records
-from tremorlake.sources.storage import materialize, observed
+from tremorlake.sources.storage import observed
 from tremorlake.sources.warehouse import Warehouse
 
 LIST_LENGTH = 100
@@ -72,6 +73,7 @@ def _analytics(events: DataFrame) -> list[Panel]:
     depths = reports.depth_report(tally(events, "depth_band"))
     hours = reports.hour_report(tally_by_time(events, "hour_of_day"))
     days = reports.day_report(tally_by_time(events, "event_date"))
+    tsunamis = reports.tsunami_report(tally(events, "net", "tsunami_flag"))
     frequency = seismicity.frequency_table(events)
     return [
         Panel("hotspots", hotspots, "events in the top hotspot", "max(total_events)"),
@@ -79,6 +81,7 @@ def _analytics(events: DataFrame) -> list[Panel]:
         Panel("depth_bands", depths, "greatest magnitude", "max(max_mag)"),
         Panel("hours_of_day", hours, "events in the busiest hour", "max(events)"),
         Panel("daily_trend", days, "events per day", "avg(daily_count)"),
+        Panel("tsunami_networks", tsunamis, "flagged earthquakes", "sum(tsunami_events)"),
         Panel("magnitude_frequency", frequency, "events in the fullest bin", "max(events)"),
     ]
 
@@ -100,7 +103,16 @@ def _alerts_and_waveforms(quakes: DataFrame, readings: DataFrame) -> list[Panel]
 
 
 def _model_insights(scores: DataFrame) -> list[Panel]:
+    scatter = (
+        require(scores, ["actual_mag", "predicted_mag"])
+        .groupBy(
+            floor_tenths("actual_mag").alias("actual_tenths"),
+            floor_tenths("predicted_mag").alias("predicted_tenths"),
+        )
+        .agg(F.count("*").alias("predictions"))
+    )
     return [
+        Panel("predicted_against_actual", scatter, "predictions", "sum(predictions)"),
         Panel("models", predictions.judge_models(scores), "models that pass", "count_if(passed)"),
         Panel("errors", predictions.error_profile(scores), "MAE", "sum(n * mae) / sum(n)"),
     ]
@@ -136,7 +148,7 @@ def refresh_dashboard(
     versions = as_history(archive).select(*fields, *ARRIVAL_ORDER)
     versions = versions.union(decode_records(records, fields).select(*versions.columns))
     current = last_per_key(require(versions, CATALOG.key), CATALOG.key, CATALOG.version)
-    quakes = materialize(monitored_earthquakes(current).drop(*CATALOG.version))
+    quakes = warehouse.stage("dashboard", monitored_earthquakes(current).drop(*CATALOG.version))
     pages = {
         "live_monitor": _live_monitor(quakes),
         "analytics": _analytics(clean_events(quakes)),

@@ -1,12 +1,11 @@
-"""One run from feed documents to tables, models, reports and validation.
+"""One run from feed documents, or from the topic, to tables, models, reports and validation.
 
 Each stage reads what earlier stages stored, and can be repeated without doubling anything. A
-finished stage is entered in the run's log, so a stopped run resumes at its first open stage.
+finished stage is entered in the run's log, so a stopped run resumes with its open stages.
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,79 +24,91 @@ from tremorlake.ml.magnitude import run_model_job
 from tremorlake.operators.small_tables import collect_small, small_table
 from tremorlake.plans.alerts import ALERT_FIELDS
 from tremorlake.plans.earthquakes import MONITORED_FIELDS, as_reports
-from tremorlake.sources.datasets import ALERTS, CLEAN_EVENTS, PREDICTIONS
+from tremorlake.session import map_concurrently
+from tremorlake.sources.datasets import ALERTS, COLUMNAR_CLEAN_EVENTS, PREDICTIONS
 from tremorlake.sources.feeds import good_polls
-from tremorlake.sources.inputs import FEED_POLLS
+from tremorlake.sources.inputs import EVENT_MESSAGES, FEED_POLLS
 from tremorlake.sources.messages import decode_records
 from tremorlake.sources.warehouse import FolderSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
 GOOD_POLLS = FolderSpec("good_polls", FEED_POLLS.schema)
-# The stages whose row count follows from the feed alone and not from what a model learned.
+# The stages whose row count follows from the input alone and not from what a model learned.
 DATA_STAGES = ("polls", "messages", "clean_events", "events_table", "alerts", "clustered_events")
 
+# Stages by name that don't depend on each other. Each returns the size of its output.
+Phase = Mapping[str, Callable[[], int]]
 
-@dataclass(frozen=True)
-class EndToEndRun:
-    """The run of one date. Another date starts afresh and upserts into the same tables."""
-
-    polls: DataFrame
-    warehouse: Warehouse
-    run_date: date = RUN_DATE
-
-    def run(self, stop_after: str | None = None) -> DataFrame:
-        """Do the stages that are still open. Returns each finished `stage` and its `row_count`."""
-        stages = self._stages()
-        if stop_after is not None and stop_after not in stages:
-            raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(stages)}")
-        stage_log = FolderSpec(f"runs/{self.run_date}", "stage string, row_count bigint")
-        finished = dict(collect_small(self.warehouse.read(stage_log), len(stages), "log entries"))
-        for name, stage in stages.items():
-            if name in finished:
-                log.info("Stage %s is already done", name)
-            else:
-                entry = small_table(self.warehouse.spark, [(name, stage())], stage_log.schema)
-                self.warehouse.append(stage_log, entry)
-            if name == stop_after:
-                break
-        return self.warehouse.read(stage_log)
-
-    def _stages(self) -> dict[str, Callable[[], int]]:
-        warehouse = self.warehouse
-        return {
-            "polls": lambda: warehouse.overwrite(GOOD_POLLS, good_polls(event_polls(self.polls))),
-            "messages": lambda: publish_events(warehouse.read(GOOD_POLLS), warehouse),
-            "clean_events": lambda: run_etl(self._messages(), warehouse),
-            "events_table": self._load_events,
-            "alerts": self._raise_alerts,
-            "predictions": self._train_model,
-            "clustered_events": lambda: run_clustering(self._events(), warehouse),
-            "reports": lambda: run_reports(self._events(), warehouse),
-            "validation": lambda: validate(self._messages(), self._events(), warehouse),
-        }
-
-    def _messages(self) -> DataFrame:
-        return self.warehouse.read(EVENT_OUTBOX)
-
-    def _events(self) -> DataFrame:
-        return self.warehouse.read(CLEAN_EVENTS)
-
-    def _load_events(self) -> int:
-        load_events(self._events(), self.warehouse, self.run_date)
-        return verify_events(self.warehouse)
-
-    def _raise_alerts(self) -> int:
-        messages = decode_records(self._messages(), (*MONITORED_FIELDS, *ALERT_FIELDS))
-        backfill_alerts(as_reports(messages).drop("sent_at"), self.warehouse)
-        return self.warehouse.table(ALERTS).count()
-
-    def _train_model(self) -> int:
+
+def run_phases(
+    phases: Sequence[Phase], warehouse: Warehouse, run_name: str, stop_after: str | None = None
+) -> DataFrame:
+    """Do the run's open stages, phase by phase. Returns each finished `stage` and `row_count`."""
+    stages = {name: stage for phase in phases for name, stage in phase.items()}
+    order = list(stages)
+    if stop_after is not None and stop_after not in stages:
+        raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(order)}")
+    wanted = order[: order.index(stop_after or order[-1]) + 1]
+    stage_log = FolderSpec(f"runs/{run_name}", "stage string, row_count bigint")
+    finished = dict(collect_small(warehouse.read(stage_log), len(stages), "log entries"))
+    if finished:
+        log.info("Resuming run %s after the stages %s", run_name, ", ".join(finished))
+
+    def run_stage(name: str) -> None:
+        entry = small_table(warehouse.spark, [(name, stages[name]())], stage_log.schema)
+        warehouse.overwrite(stage_log, entry, f"step={order.index(name)}")
+
+    for phase in phases:
+        still_open = [name for name in phase if name in wanted and name not in finished]
+        map_concurrently(warehouse.spark, run_stage, still_open)
+    return warehouse.read(stage_log)
+
+
+def publishing_phases(polls: DataFrame, warehouse: Warehouse) -> list[Phase]:
+    """From feed polls to the event outbox."""
+    return [
+        {"polls": lambda: warehouse.overwrite(GOOD_POLLS, good_polls(event_polls(polls)))},
+        {"messages": lambda: publish_events(warehouse.read(GOOD_POLLS), warehouse)},
+    ]
+
+
+def processing_phases(
+    read_records: Callable[[], DataFrame], warehouse: Warehouse, run_date: date
+) -> list[Phase]:
+    """From topic records, which need only exist once the first of these phases starts."""
+
+    def events() -> DataFrame:
+        return warehouse.read(COLUMNAR_CLEAN_EVENTS)
+
+    def load_table() -> int:
+        load_events(events(), warehouse, run_date)
+        return verify_events(warehouse)
+
+    def raise_alerts() -> int:
+        fields = (*MONITORED_FIELDS, *ALERT_FIELDS)
+        reports = as_reports(decode_records(read_records(), fields))
+        backfill_alerts(reports.select("report_id", *fields), warehouse)
+        return warehouse.table(ALERTS).read().count()
+
+    def train_model() -> int:
         try:
-            run_model_job(self._events(), self.warehouse)
+            run_model_job(events(), warehouse)
         except NothingToLearnError:
             log.warning("There are no clean events to train the model on")
-        return self.warehouse.table(PREDICTIONS).count()
+        return warehouse.table(PREDICTIONS).read().count()
+
+    return [
+        {"clean_events": lambda: run_etl(read_records(), warehouse)},
+        {
+            "events_table": load_table,
+            "alerts": raise_alerts,
+            "predictions": train_model,
+            "clustered_events": lambda: run_clustering(events(), warehouse),
+            "reports": lambda: run_reports(events(), warehouse),
+        },
+        {"validation": lambda: validate(read_records(), events(), warehouse)},
+    ]
 
 
 def end_to_end_run(
@@ -107,6 +118,31 @@ def end_to_end_run(
     run_date: date = RUN_DATE,
     stop_after: str | None = None,
 ) -> DataFrame:
-    """Run every stage from the feed to validation, or resume; returns the data stages' counts."""
-    run = EndToEndRun(FEED_POLLS.read(spark, data_dir), Warehouse(spark, output_dir), run_date)
-    return run.run(stop_after).where(F.col("stage").isin(*DATA_STAGES))
+    """Run every stage from the feed to validation, or resume; returns the data stages' counts.
+
+    A run is named by its date. Another date starts afresh and upserts into the same tables.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    phases = [
+        *publishing_phases(FEED_POLLS.read(spark, data_dir), warehouse),
+        *processing_phases(lambda: warehouse.read(EVENT_OUTBOX), warehouse, run_date),
+    ]
+    finished = run_phases(phases, warehouse, f"feed/{run_date}", stop_after)
+    return finished.where(F.col("stage").isin(*DATA_STAGES))
+
+
+def topic_batch_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    stop_after: str | None = None,
+) -> DataFrame:
+    """Run every stage from the topic to validation, or resume; returns the data stages' counts.
+
+    This is the daily run of a system whose pollers publish to the topic by themselves.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    phases = processing_phases(lambda: EVENT_MESSAGES.read(spark, data_dir), warehouse, run_date)
+    finished = run_phases(phases, warehouse, f"topic/{run_date}", stop_after)
+    return finished.where(F.col("stage").isin(*DATA_STAGES))

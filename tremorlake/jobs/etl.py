@@ -9,10 +9,10 @@ from tremorlake.plans import summaries
 from tremorlake.plans.earthquakes import CLEAN_FIELDS, as_reports, clean_events
 from tremorlake.plans.tallies import tally
 from tremorlake.plans.topic import with_rejection_reason
-from tremorlake.sources.datasets import CLEAN_EVENTS
+from tremorlake.sources.datasets import CLEAN_EVENTS, COLUMNAR_CLEAN_EVENTS
 from tremorlake.sources.inputs import EVENT_MESSAGES
 from tremorlake.sources.messages import decode_records
-from tremorlake.sources.storage import cached, observed
+from tremorlake.sources.storage import observed
 from tremorlake.sources.warehouse import FolderSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,21 +28,23 @@ def clean_messages(records: DataFrame) -> DataFrame:
 def run_etl(records: DataFrame, warehouse: Warehouse) -> int:
     """Replace the clean events folder and store the run's summaries. Returns the clean events.
 
-    The topic is read a single time: the counts are taken during the write, and the summaries come
-    from one tally of the written folder.
+    The topic is read and parsed a single time, into Parquet, and counted along the way. The JSON
+    folder and the one tally behind all summaries are made from that copy.
     """
     records, read = observed(records.select("sent_at", "payload"), messages=F.count("*"))
-    valid = warehouse.overwrite(CLEAN_EVENTS, clean_messages(records))
+    valid = warehouse.overwrite(COLUMNAR_CLEAN_EVENTS, clean_messages(records))
     log.info("Read %d raw messages, of which %d are valid earthquakes", read.get["messages"], valid)
 
-    with cached(tally(warehouse.read(CLEAN_EVENTS), "net", "depth_band", "mag_class")) as tallies:
-        reports = {
-            "network_counts": summaries.rank_networks(tallies),
-            "band_counts": summaries.count_bands(tallies),
-            "class_stats": summaries.describe_classes(tallies),
-            "magnitude_range": summaries.describe_magnitudes(tallies),
-        }
-        warehouse.save_reports("etl", reports)
+    events = warehouse.read(COLUMNAR_CLEAN_EVENTS)
+    warehouse.overwrite(CLEAN_EVENTS, events)
+    tallies = warehouse.stage("etl_tally", tally(events, "net", "depth_band", "mag_class"))
+    reports = {
+        "network_counts": summaries.rank_networks(tallies),
+        "band_counts": summaries.count_bands(tallies),
+        "class_stats": summaries.describe_classes(tallies),
+        "magnitude_range": summaries.describe_magnitudes(tallies),
+    }
+    warehouse.save_reports("etl", reports)
     return valid
 
 
@@ -60,7 +62,7 @@ def clean_events_etl(
     """Parse, filter, classify and fill the topic's messages; returns the clean events written."""
     warehouse = Warehouse(spark, output_dir)
     run_etl(EVENT_MESSAGES.read(spark, data_dir), warehouse)
-    return warehouse.read(CLEAN_EVENTS).drop("report_id")
+    return warehouse.read(CLEAN_EVENTS)
 
 
 def message_quarantine(

@@ -19,11 +19,13 @@ from tremorlake.plans.earthquakes import archived_clean_events, current_reports
 from tremorlake.plans.reports import TOP_LINES
 from tremorlake.plans.tallies import tally, total_events
 from tremorlake.sources.datasets import CLEAN_EVENTS, EVENTS
-from tremorlake.sources.storage import cached
-from tremorlake.sources.warehouse import Warehouse
+from tremorlake.sources.warehouse import FolderSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The hand-over to the loader. Of two rows with one key, that with the greater `report_id` wins.
+STAGED_EVENTS = FolderSpec("staging/events", f"{CLEAN_EVENTS.schema}, report_id bigint", "json")
+
 
 def table_rows(events: DataFrame, run_date: date = RUN_DATE) -> DataFrame:
     """Clean events with their `event_date`, without those whose key is incomplete.
@@ -43,13 +45,13 @@ def verify_events(warehouse: Warehouse) -> int:
     """Read the table back and store its counts per band and network. Returns its size."""
     dimensions = ("depth_band", "net")
     counts = tally(warehouse.table(EVENTS).read(), *dimensions).select(*dimensions, "events")
-    with cached(counts) as tallies:
-        total = tallies.agg(total_events("rows")).first().rows or 0
-        reports = {
-            "band_counts": summaries.count_bands(tallies),
-            "network_counts": summaries.rank_networks(tallies),
-        }
-        warehouse.save_reports("events_table", reports)
+    tallies = warehouse.stage("events_tally", counts)
+    reports = {
+        "band_counts": summaries.count_bands(tallies),
+        "network_counts": summaries.rank_networks(tallies),
+    }
+    warehouse.save_reports("events_table", reports)
+    total = tallies.agg(total_events("rows")).first().rows or 0
     log.info("The events table holds %d rows", total)
     return total
 
@@ -67,11 +69,11 @@ def repair_events(events: DataFrame, warehouse: Warehouse, run_date: date = RUN_
     as a report before anything is deleted, and returned together with the key that was kept.
     """
     table = warehouse.table(EVENTS)
-    kept = current_reports(table_rows(events, run_date), *EVENTS.key).selectExpr(
+    kept = current_reports(table_rows(events, run_date)).selectExpr(
         "event_id", "depth_band AS kept_band", "event_date AS kept_date", "mag AS kept_mag"
     )
     outdated = (
-        table.read(*EVENTS.key)
+        table.read()
         .join(kept, "event_id")
         .where("depth_band != kept_band OR event_date != kept_date OR mag != kept_mag")
         .select(*EVENTS.key, "kept_band", "kept_date", "kept_mag")
@@ -80,7 +82,7 @@ def repair_events(events: DataFrame, warehouse: Warehouse, run_date: date = RUN_
     deleted = warehouse.report("events_table", "deleted_rows")
     table.delete_keys(deleted)
 
-    left = table.read("event_id").selectExpr("count(*) AS rows", "count(DISTINCT event_id) AS ids")
+    left = table.read().selectExpr("count(*) AS rows", "count(DISTINCT event_id) AS ids")
     rows, ids = left.first()
     if rows != ids:
         raise RuntimeError(f"after the repair, {ids} events still have {rows} rows")
@@ -93,8 +95,8 @@ def events_table_load(
 ) -> DataFrame:
     """Stage the archive's clean events as JSON and upsert them; returns the table as read back."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.overwrite(CLEAN_EVENTS, archived_clean_events(spark, data_dir))
-    load_events(warehouse.read(CLEAN_EVENTS), warehouse, run_date)
+    warehouse.overwrite(STAGED_EVENTS, archived_clean_events(spark, data_dir))
+    load_events(warehouse.read(STAGED_EVENTS), warehouse, run_date)
     verify_events(warehouse)
     return warehouse.table(EVENTS).read().drop(*EVENTS.version)
 

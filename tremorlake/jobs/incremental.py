@@ -7,21 +7,20 @@ run N again and replaces the part, so no message is lost or doubled.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.jobs.etl import clean_messages
 from tremorlake.operators.joins import lookup_join
-from tremorlake.sources.datasets import CLEAN_EVENTS
-from tremorlake.sources.storage import materialize, observed
+from tremorlake.sources.datasets import COLUMNAR_CLEAN_EVENTS
+from tremorlake.sources.inputs import EVENT_MESSAGES
 from tremorlake.sources.warehouse import FolderSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
 APPENDED_EVENTS = FolderSpec(
     "incremental/clean_events",
-    f"{CLEAN_EVENTS.schema}, partition_no bigint, offset_no bigint",
-    "json",
+    f"{COLUMNAR_CLEAN_EVENTS.schema}, partition_no bigint, offset_no bigint",
 )
 # One row per run and topic partition.
 RUN_LOG = FolderSpec(
@@ -52,10 +51,10 @@ def run_increment(records: DataFrame, warehouse: Warehouse) -> int:
     run_no = (run_log.agg(F.max("run_no")).first()[0] or 0) + 1
     part = f"run_no={run_no}"
 
-    ranges, unread = observed(_unread_ranges(records, run_log), lowest=F.min("first_offset"))
-    ranges = materialize(ranges)
+    ranges = warehouse.stage("unread_ranges", _unread_ranges(records, run_log))
+    lowest = ranges.agg(F.min("first_offset")).first()[0]
     # The constant bound reaches the scan, which then skips the files that hold only old records.
-    recent = records.where(F.col("offset_no") >= F.lit(unread.get["lowest"]))
+    recent = records.where(F.col("offset_no") >= F.lit(lowest))
     batch = lookup_join(recent, ranges, ["partition_no"]).where(
         "offset_no BETWEEN first_offset AND last_offset"
     )
@@ -68,3 +67,10 @@ def run_increment(records: DataFrame, warehouse: Warehouse) -> int:
     warehouse.append(RUN_LOG, entries.withColumn("run_no", F.lit(run_no)).repartition(1))
     log.info("ETL run %d appended %d clean events", run_no, appended)
     return run_no
+
+
+def etl_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the clean events that no earlier run has read; returns the log of all runs."""
+    warehouse = Warehouse(spark, output_dir)
+    run_increment(EVENT_MESSAGES.read(spark, data_dir), warehouse)
+    return warehouse.read(RUN_LOG)

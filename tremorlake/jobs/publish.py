@@ -1,11 +1,11 @@
 """Turning feed documents and archived reports into keyed JSON messages.
 
-Messages are written to an outbox folder per topic, from which `sources.kafka.send_records`
-delivers them to a broker and from which the ETL can read them directly.
+Messages are written to an outbox folder, from which the ETL can read them directly. If the
+session names a Kafka topic for them, they are delivered to it from there.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tremorlake.plans.alerts import with_alert_level
 from tremorlake.schemas import MESSAGE_FIELDS, SIGHTING_ORDER, column_names
 from tremorlake.sources.feeds import ALERT_FEED, EVENT_FEEDS, feed_features
 from tremorlake.sources.inputs import FEED_POLLS, QUAKE_REPORTS
+from tremorlake.sources.kafka import KafkaTopic
 from tremorlake.sources.messages import decode_records, keyed_message
 from tremorlake.sources.warehouse import FolderSpec, Warehouse
 
@@ -39,11 +40,19 @@ def _first_of_each_run(features: DataFrame) -> DataFrame:
     return first_per_key(identified, ["run_id", "event_id"], SIGHTING_ORDER)
 
 
-def _as_records(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _as_records(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
     sent_at = F.col("fetched_at").alias("sent_at")
     return messages.select("run_id", "poll_id", sent_at, *keyed_message(fields))
 
 
+def _publish(records: DataFrame, warehouse: Warehouse, outbox: FolderSpec, topic_role: str) -> int:
+    published = warehouse.overwrite(outbox, records)
+    if topic := KafkaTopic.configured(warehouse.spark, topic_role):
+        topic.send(warehouse.read(outbox))
+    log.info("Published %d messages through %s", published, outbox.name)
+    return published
+
+
 def event_polls(polls: DataFrame) -> DataFrame:
     """The polls of the history feed and the live feed."""
     return polls.where(F.col("feed").isin(*EVENT_FEEDS))
@@ -60,12 +69,11 @@ def publish_events(polls: DataFrame, warehouse: Warehouse) -> int:
     messages = _first_of_each_run(feed_features(polls)).withColumns(
         {"time_iso": format_instant(happened), "ingested_at": format_instant("fetched_at")}
     )
-    published = warehouse.overwrite(EVENT_OUTBOX, _as_records(messages, list(MESSAGE_FIELDS)))
+    published = _publish(_as_records(messages, MESSAGE_FIELDS), warehouse, EVENT_OUTBOX, "events")
 
     per_poll = warehouse.read(EVENT_OUTBOX).groupBy("poll_id").agg(F.count("*").alias("new_events"))
     progress = polls.drop("body").join(per_poll, "poll_id", "left").fillna({"new_events": 0})
     warehouse.save_reports("publish", {"new_events_per_poll": progress})
-    log.info("Published %d event messages", published)
     return published
 
 
@@ -79,17 +87,13 @@ def publish_alerts(
         [name for name in fields if name in MESSAGE_FIELDS],
     )
     messages = _first_of_each_run(with_alert_level(features, min_mag))
-    published = warehouse.overwrite(ALERT_OUTBOX, _as_records(messages, fields))
-    log.info("Published %d alert messages", published)
-    return published
+    return _publish(_as_records(messages, fields), warehouse, ALERT_OUTBOX, "alerts")
 
 
 def republish_reports(reports: DataFrame, warehouse: Warehouse) -> int:
     """Write every archived report that has an id as a message again. Returns their number."""
     records = require(reports, ["event_id"]).select("report_id", *keyed_message())
-    published = warehouse.overwrite(REPLAY_OUTBOX, records)
-    log.info("Republished %d reports", published)
-    return published
+    return _publish(records, warehouse, REPLAY_OUTBOX, "events")
 
 
 def feed_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ def _topic_probe(records: DataFrame) -> Probe:
 
 def _table_probe(warehouse: Warehouse, spec: TableSpec, check_id: str) -> Probe:
     return Probe(
-        lambda: {"rows": warehouse.table(spec).count()},
+        lambda: {"rows": warehouse.table(spec).read().count()},
         [Check(check_id, f"The {spec.name} table has rows", "rows")],
     )
 

@@ -2,17 +2,22 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geometry import Point, nearest_centre, unit_sphere
+from tremorlake.functions.geometry import (
+    Point,
+    nearest_centre,
+    nearest_squared_distance,
+    unit_sphere,
+)
 from tremorlake.ml.features import SEED
 from tremorlake.operators.centres import silhouettes
 from tremorlake.operators.outliers import flag_outliers
+from tremorlake.operators.skew import weighted_rows
 from tremorlake.operators.small_tables import small_table
 from tremorlake.plans.earthquakes import archived_clean_events, current_earthquakes
 from tremorlake.plans.reports import TOP_LINES
@@ -20,7 +25,7 @@ from tremorlake.plans.zones import MAX_ITERATIONS, ZONE_FEATURES, count_zone_ban
 from tremorlake.session import map_concurrently
 from tremorlake.sources.datasets import CLUSTERED_EVENTS
 from tremorlake.sources.inputs import QUAKE_REPORTS
-from tremorlake.sources.storage import cached, materialize
+from tremorlake.sources.storage import materialize
 from tremorlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,8 +44,9 @@ def fit_centres(
     """The k-means centres of all rows; fewer than `k` if there aren't that many distinct points."""
     if rows.isEmpty():
         return {}
-    points = rows.select(array_to_vector(F.array(*features)).alias("point"))
-    model = KMeans(featuresCol="point", k=k, maxIter=iterations, seed=seed).fit(points)
+    points = weighted_rows(rows, features).withColumn("point", array_to_vector(F.array(*features)))
+    k_means = KMeans(featuresCol="point", weightCol="weight", k=k, maxIter=iterations, seed=seed)
+    model = k_means.fit(points)
     return {number: tuple(centre.tolist()) for number, centre in enumerate(model.clusterCenters())}
 
 
@@ -48,7 +54,7 @@ def with_cluster(
     rows: DataFrame, centres: Mapping[int, Point], features: Sequence[str] = ZONE_FEATURES
 ) -> DataFrame:
     """Add the `cluster_id` of the nearest centre, without leaving generated code for vectors."""
-    return rows.withColumn("cluster_id", nearest_centre(features, centres)["id"].cast("int"))
+    return rows.withColumn("cluster_id", nearest_centre(features, centres).cast("int"))
 
 
 def learn_zones(events: DataFrame, k: int = ZONES) -> DataFrame:
@@ -91,21 +97,16 @@ def run_clustering(events: DataFrame, warehouse: Warehouse, k: int = ZONES) -> i
 
 def compare_zone_counts(events: DataFrame, counts: Sequence[int]) -> DataFrame:
     """Cost and silhouette for each number of zones, with the best silhouette `chosen`."""
-    spark = events.sparkSession
-    with cached(events.select(*ZONE_FEATURES)) as points:
-
-        def assess(k: int) -> DataFrame:
-            centres = fit_centres(points, k=k)
-            cost = F.sum(nearest_centre(ZONE_FEATURES, centres)["squared_distance"])
-            scores = silhouettes(with_cluster(points, centres), "cluster_id", ZONE_FEATURES)
-            return scores.agg(
-                F.lit(k).alias("k"),
-                F.zeroifnull(F.sum("n_events")).alias("n_events"),
-                F.lit(points.agg(cost).first()[0] or 0.0).alias("cost"),
-                F.max("overall_silhouette").alias("silhouette"),
-            )
-
-        lines = materialize(reduce(DataFrame.union, map_concurrently(spark, assess, counts)))
+
+    def assess(k: int) -> tuple:
+        centres = fit_centres(events, k=k)
+        cost = F.zeroifnull(F.sum(nearest_squared_distance(ZONE_FEATURES, centres)))
+        scores = silhouettes(with_cluster(events, centres), "cluster_id", ZONE_FEATURES)
+        silhouette = scores.agg(F.max("overall_silhouette")).first()[0]
+        return k, *events.agg(F.count("*"), cost).first(), silhouette
+
+    spark, schema = events.sparkSession, "k int, n_events bigint, cost double, silhouette double"
+    lines = small_table(spark, map_concurrently(spark, assess, counts), schema)
     best_first = Window.orderBy(F.desc_nulls_last("silhouette"), "k")
     return lines.withColumn("chosen", F.row_number().over(best_first) == 1)
 

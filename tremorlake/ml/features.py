@@ -27,8 +27,7 @@ def archived_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model row per event in a data folder's archive, so that no copy can leak into a test."""
-    reports = QUAKE_REPORTS.read(spark, data_dir)
-    return model_rows(current_earthquakes(reports, "gap", "rms", "nst", "sig", "tsunami"))
+    return model_rows(current_earthquakes(QUAKE_REPORTS.read(spark, data_dir)))
 
 
 def draw(*identity: str, seed: int = SEED) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geometry import Point, nearest_centre, squared_distance_sql
+from tremorlake.operators.skew import weighted_rows
 from tremorlake.operators.small_tables import collect_small
 from tremorlake.sources.storage import cached
 
@@ -30,9 +31,9 @@ def refine_centres(
     centres = dict(centres)
     weight = F.col("weight")
     means = [(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in features]
-    with cached(rows.groupBy(*features).agg(F.count("*").alias("weight"))) as points:
+    with cached(weighted_rows(rows, features)) as points:
         for _ in range(iterations):
-            owner = nearest_centre(features, centres)["id"].alias("id")
+            owner = nearest_centre(features, centres).alias("id")
             moved = centres | read_centres(points.groupBy(owner).agg(*means), "id", features)
             if moved == centres:
                 break
@@ -40,16 +41,25 @@ def refine_centres(
     return centres
 
 
-def _silhouette_sql(cluster: str, features: Sequence[str], shapes: Sequence[Row]) -> list[str]:
-    """SQL for a row's mean squared distance `within` its cluster and to the `nearest` other one."""
-    own, others = [], []
-    for shape in shapes:
-        to_members = f"({squared_distance_sql(features, shape.centre)} + {shape.spread!r}D)"
+def _silhouette_scores(
+    rows: DataFrame, cluster: str, features: Sequence[str], shapes: Sequence[Row]
+) -> DataFrame:
+    """Each row's `score`, from its mean distance within its cluster and to the nearest other."""
+    to_members, own, others = [], [], []
+    for number, shape in enumerate(shapes):
+        to_centre, mean = squared_distance_sql(features, shape.centre), f"_to_{number}"
+        to_members.append(f"{to_centre} + {shape.spread!r}D AS {mean}")
         is_own = f"`{cluster}` = {shape[cluster]}"
-        without_self = f"{to_members} * {shape.size}D / {shape.size - 1}D"
-        own.append(f"WHEN {is_own} THEN {without_self if shape.size > 1 else 'double(NULL)'}")
-        others.append(f"if({is_own}, NULL, {to_members})")
-    return [f"CASE {' '.join(own)} END AS within", f"least({', '.join(others)}) AS nearest"]
+        without_self = f"{mean} * try_divide({shape.size}D, {shape.size - 1}D)"
+        own.append(f"WHEN {is_own} THEN {without_self}")
+        others.append(f"if({is_own}, NULL, {mean})")
+    within, nearest = f"CASE {' '.join(own)} END", f"least({', '.join(others)})"
+    score = "coalesce(try_divide(nearest - within, greatest(nearest, within)), 0)"
+    return (
+        rows.selectExpr(cluster, *to_members)
+        .selectExpr(cluster, f"{within} AS within", f"{nearest} AS nearest")
+        .selectExpr(cluster, f"{score} AS score")
+    )
 
 
 def silhouettes(rows: DataFrame, cluster: str, features: Sequence[str]) -> DataFrame:
@@ -69,9 +79,7 @@ def silhouettes(rows: DataFrame, cluster: str, features: Sequence[str]) -> DataF
     if len(shapes) < 2:
         scored = rows.selectExpr(cluster, "double(NULL) AS score")
     else:
-        scored = rows.selectExpr(cluster, *_silhouette_sql(cluster, features, shapes)).selectExpr(
-            cluster, "coalesce(try_divide(nearest - within, greatest(nearest, within)), 0) AS score"
-        )
+        scored = _silhouette_scores(rows, cluster, features, shapes)
     all_clusters = Window.partitionBy()
     overall = F.sum("total").over(all_clusters) / F.sum("n_events").over(all_clusters)
     return (

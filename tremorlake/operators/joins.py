@@ -1,25 +1,43 @@
-"""Joining a large, possibly skewed table to a per-key lookup of unknown size."""
+"""Joining a large, possibly skewed table to a lookup of unknown size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.sources.storage import materialize, observed
+from tremorlake.operators.skew import HOT_ROWS, hot_keys
+from tremorlake.session import shuffle_width
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-DEFAULT_SALTS = 32
 
 
-def salted(rows: DataFrame, salts: int) -> DataFrame:
-    """Add a `_salt` below `salts` that spreads the rows of one key, identical copies included."""
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return rows.withColumn("_salt", F.pmod(spread, F.lit(salts)).cast("int"))
+def measure_bytes(rows: DataFrame) -> int:
+    """How much memory the rows take as a broadcast, from one pass over them."""
+    # Per row: a hash table entry, a null mask and a slot per column, then what doesn't fit a slot.
+    sizes = [f"{32 + 8 * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            sizes.append(f"coalesce(octet_length(string(`{name}`)) + 8, 0)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
-def for_every_salt(rows: DataFrame, salts: int) -> DataFrame:
-    """Repeat each row once per `_salt`, so that it meets its partners wherever they were sent."""
-    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """A shuffle join that deals each hot key of `rows` to as many tasks as its size calls for.
+
+    Only the lookup rows of hot keys are repeated, once for each of those tasks.
+    """
+    tasks = F.least(F.ceil(F.col("_size") / hot_rows), F.lit(shuffle_width(rows.sparkSession)))
+    hot = F.broadcast(hot_keys(rows, keys, hot_rows).select(*keys, tasks.alias("_tasks")))
+    salts = F.coalesce("_tasks", F.lit(1))
+    # The input partition is part of the hash so that identical copies are spread as well.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    dealt = rows.join(hot, list(keys), "left").select(*rows.columns, salt.alias("_salt"))
+    repeated = lookup.join(hot, list(keys), "left").select(
+        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -28,18 +46,14 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """An inner or left join of `rows` to `lookup`, in which no key can overload a task.
+    """A join of `rows` to `lookup` in which no key of `rows` can overload a task.
 
-    The lookup is computed once and measured. Within the limit it is broadcast and `rows` aren't
-    shuffled at all. Beyond it both sides are shuffled on the keys and a salt.
+    The lookup is measured first, so it should be cheap to read. Within the limit it is broadcast
+    and `rows` aren't shuffled at all; beyond it, this is a `salted_join`.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
-    measured, size = observed(lookup, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    lookup = materialize(measured)
-    if (size.get["bytes"] or 0) <= max_broadcast_bytes:
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"a lookup join is 'inner', 'left' or 'left_semi', not {how!r}")
+    if measure_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    repeated = for_every_salt(lookup, salts).hint("merge")
-    return salted(rows, salts).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted_join(rows, lookup, keys, how)

@@ -1,47 +1,45 @@
 """Choosing one whole row per key.
 
-These are aggregates and not windows: every task reduces its own copies of a key to one before
-the shuffle, so a key that holds a third of the rows costs no more than any other.
+Every input task reduces its own copies of a key to one before the shuffle, so a key that holds a
+third of the rows costs no more than any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-    count_as: str | None,
-) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    chosen = choose(F.struct(*values), F.struct(*order)).alias("_chosen")
-    counted = [count_as] if count_as else []
-    return (
-        rows.groupBy(*keys)
-        .agg(chosen, *(F.count("*").alias(name) for name in counted))
-        .select(*keys, "_chosen.*", *counted)
-        .select(*rows.columns, *counted)
-    )
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    # Spark plans `row_number() = 1` as a partial and a final WindowGroupLimit, which pre-reduce
+    # like an aggregate but let unread columns be pruned. Leading with a hash speeds up their sorts,
+    # which compare eight bytes at first and would find those equal in most ids.
+    per_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return rows.withColumn("_rank", F.row_number().over(per_key)).where("_rank = 1").drop("_rank")
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
-    """Per key, the row that is greatest in the `order` columns, nulls being lowest.
-
-    `count_as` names an added column with the number of rows that the key had. The row travels
-    as one value, so select the columns that are needed before calling this.
-    """
-    return _one_per_key(rows, keys, order, F.max_by, count_as)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is greatest in the `order` columns, nulls being lowest."""
+    return _one_per_key(rows, keys, [F.desc_nulls_last(name) for name in order])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is least in the `order` columns, nulls being lowest."""
-    return _one_per_key(rows, keys, order, F.min_by, None)
+    return _one_per_key(rows, keys, [F.asc_nulls_first(name) for name in order])
+
+
+def last_with_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `last_per_key`, and with `copies`, the number of rows that the key had.
+
+    The row travels as one value, so select the columns that are needed before calling this.
+    """
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    return (
+        rows.groupBy(F.xxhash64(*keys), *keys)
+        .agg(F.max_by(values, F.struct(*order)).alias("_last"), F.count("*").alias("copies"))
+        .select(*keys, "_last.*", "copies")
+        .select(*rows.columns, "copies")
+    )
 
 
 def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

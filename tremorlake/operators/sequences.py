@@ -5,22 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK_BITS = 16
+
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], position: str, carry: Sequence[str], block_bits: int
+    rows: DataFrame,
+    key: str,
+    position: str,
+    carry: Sequence[str],
+    long_keys: Sequence | None = None,
+    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Add each row's `ordinal` within its key, and its `previous` and `next` row as structs.
 
-    `position` is an integer column that is unique within a key; it and the keys are never null.
-    The structs hold `position` and the `carry` columns, and are null at the ends of a sequence.
+    `position` is an integer column that is unique within a key; neither is ever null. The structs
+    hold `position` and the `carry` columns, and are null at the ends of a sequence.
 
-    A window over the key would send a hot key through one task. Here sequences are cut into
-    blocks of `2 ** block_bits` positions. Windows run inside the blocks and over one summary row
-    per block, which tells a block how many rows precede it and what lies beyond its two ends.
+    A window over the key would send a hot key through one task. Here the sequences of `long_keys`
+    (by default, of all keys) are cut into blocks of `2 ** block_bits` positions. Windows run inside
+    the blocks and over one summary row per block, which tells a block how many rows precede it and
+    what lies beyond its two ends.
     """
-    block = [*keys, "_block"]
+    is_long = F.lit(True) if long_keys is None else F.col(key).isin(list(long_keys))
+    block = [key, "_block"]
     blocked = rows.withColumns(
-        {"_block": F.shiftright(position, block_bits), "_row": F.struct(position, *carry)}
+        {
+            "_block": F.when(is_long, F.shiftright(position, block_bits)).otherwise(0),
+            "_row": F.struct(position, *carry),
+        }
     )
     within = Window.partitionBy(*block).orderBy(position)
     inside = blocked.withColumns(
@@ -30,9 +42,10 @@ def with_neighbours(
             "_next": F.lead("_row").over(within),
         }
     )
-    across = Window.partitionBy(*keys).orderBy("_block")
+    across = Window.partitionBy(key).orderBy("_block")
     borders = (
-        blocked.groupBy(*block)
+        blocked.where(is_long)
+        .groupBy(*block)
         .agg(F.count("*").alias("size"), F.min("_row").alias("head"), F.max("_row").alias("tail"))
         .select(
             *block,
@@ -40,7 +53,6 @@ def with_neighbours(
             F.lag("tail").over(across).alias("_before"),
             F.lead("head").over(across).alias("_after"),
         )
-        .where("_before IS NOT NULL OR _after IS NOT NULL")
     )
     # The hint keeps the partitioning of the inner window and rules out a broadcast of the
     # summaries, whose number grows with the data.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.classify import DEPTH_BANDS, MAGNITUDE_CLASSES
+from tremorlake.functions.columns import once_per_row
 from tremorlake.functions.times import parse_instant
 from tremorlake.operators.keyed import last_per_key, require
 from tremorlake.schemas import REVISION_ORDER
@@ -66,16 +67,14 @@ def archived_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(QUAKE_REPORTS.read(spark, data_dir))
 
 
-def current_reports(reports: DataFrame, *fields: str, count_as: str | None = None) -> DataFrame:
-    """The given fields of each event's newest revision. A stale copy that came later loses."""
-    columns = dict.fromkeys(("event_id", *REVISION_ORDER, *fields))
-    identified = require(reports, ["event_id"]).select(*columns)
-    return last_per_key(identified, ["event_id"], REVISION_ORDER, count_as)
+def current_reports(reports: DataFrame) -> DataFrame:
+    """Each event's newest revision. A stale copy that came later loses."""
+    return last_per_key(require(reports, ["event_id"]), ["event_id"], REVISION_ORDER)
 
 
-def current_earthquakes(reports: DataFrame, *fields: str) -> DataFrame:
-    """The events whose newest revision is a valid earthquake, with measurements and `fields`."""
-    return valid_earthquakes(current_reports(reports, *VALIDITY_FIELDS, *fields))
+def current_earthquakes(reports: DataFrame) -> DataFrame:
+    """The events whose newest revision is a valid earthquake."""
+    return valid_earthquakes(current_reports(reports))
 
 
 def monitored_earthquakes(rows: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def monitored_earthquakes(rows: DataFrame) -> DataFrame:
     Live messages may still lack a depth; they are shown under the deepest band.
     """
     derived = {
-        "event_ts": parse_instant("time_iso"),
+        "event_ts": once_per_row(parse_instant("time_iso")),
         "depth_band": DEPTH_BANDS.label("depth_km", if_null=DEPTH_BANDS.labels[-1]),
     }
     measured = require(rows.where(is_earthquake()), ["mag"])

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.defaults import LATENESS_LIMIT
+from tremorlake.functions.columns import once_per_row
 from tremorlake.functions.times import parse_date, parse_instant
 from tremorlake.operators.keyed import first_per_key, require
 from tremorlake.plans.earthquakes import archived_clean_events, network
@@ -31,13 +32,15 @@ def distinct_events_by_day(reports: DataFrame, days: int = 30) -> DataFrame:
     Each date gets one sketch, and the trailing figure is a union of sketches, so no report is read
     twice. A theta sketch depends only on the set of ids: neither copies nor order change it.
     """
-    dated = reports.select("event_id", parse_date("ingested_at").alias("day"))
+    dated = reports.select("event_id", once_per_row(parse_date("ingested_at")).alias("day"))
+    # A sketch would skip the empty text, which is an id like any other.
+    of_ids = F.theta_sketch_agg(F.xxhash64("event_id"), SKETCH_BITS)
     merged = F.theta_union_agg("sketch", SKETCH_BITS)
     daily = (
         require(dated, ["event_id", "day"])
         .withColumn("shard", F.spark_partition_id() % _MERGE_TASKS_PER_DAY)
         .groupBy("day", "shard")
-        .agg(F.count("*").alias("n"), F.theta_sketch_agg("event_id", SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("n"), of_ids.alias("sketch"))
         .groupBy("day")
         .agg(F.sum("n").alias("n"), merged.alias("sketch"))
     )
@@ -62,15 +65,13 @@ def magnitude_quantiles(events: DataFrame) -> DataFrame:
 
 def ingest_delays(reports: DataFrame, limit: timedelta = LATENESS_LIMIT) -> DataFrame:
     """Per network, how long its events took to first arrive and how many exceeded the limit."""
-    arrivals = reports.select(
-        "event_id", "report_id", "time_ms", network(), parse_instant("ingested_at").alias("at")
-    )
+    arrivals = reports.withColumn("at", once_per_row(parse_instant("ingested_at")))
     first = first_per_key(
         require(arrivals, ["event_id", "time_ms", "at"]), ["event_id"], ["at", "report_id"]
     )
     return (
         first.withColumn("delay", F.unix_millis("at") - F.col("time_ms"))
-        .groupBy("net")
+        .groupBy(network())
         .agg(
             F.count("*").alias("n"),
             F.count_if(F.col("delay") > limit // timedelta(milliseconds=1)).alias("over_limit"),

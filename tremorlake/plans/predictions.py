@@ -19,12 +19,10 @@ def prediction_rows(scores: DataFrame) -> DataFrame:
 
 def error_profile(scores: DataFrame) -> DataFrame:
     """Bias and errors of each event's newest prediction, per depth band and magnitude class."""
-    measures = ("actual_mag", "predicted_mag", "depth_km")
-    key, version = PREDICTIONS.key, PREDICTIONS.version
-    newest = last_per_key(require(scores, key).select(*key, *version, *measures), key, version)
+    newest = last_per_key(require(scores, PREDICTIONS.key), PREDICTIONS.key, PREDICTIONS.version)
     error = F.col("predicted_mag") - F.col("actual_mag")
     return (
-        require(newest, measures)
+        require(newest, ["actual_mag", "predicted_mag", "depth_km"])
         .groupBy(
             DEPTH_BANDS.label("depth_km").alias("depth_band"),
             MAGNITUDE_CLASSES.label("actual_mag").alias("mag_class"),

@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.operators.keyed import last_per_key, require
+from tremorlake.operators.keyed import last_with_copies, require
 from tremorlake.operators.sequences import with_neighbours
+from tremorlake.operators.skew import MAX_HOT_KEYS, hot_keys
+from tremorlake.operators.small_tables import collect_small
 from tremorlake.plans.earthquakes import network
 from tremorlake.sources.inputs import QUAKE_REPORTS
 
-# Versions are ordered in blocks of 2**23 ms, about 140 minutes, which bounds one task's share of
-# a hot event and still keeps most events within one block.
-_VERSION_BLOCK_BITS = 23
-
 
 def is_newer(updated_ms: str, other_updated_ms: str) -> Column:
     """Whether one version was issued strictly after another. A null time is the oldest."""
@@ -23,8 +21,11 @@ def version_history(reports: DataFrame) -> DataFrame:
     """One row per version of an event, with its period of validity and its change in magnitude."""
     version = ["event_id", "updated_ms"]
     dated = require(reports, version).select(*version, "report_id", "mag", "depth_km", "status")
-    versions = last_per_key(dated, version, ["report_id"], count_as="copies")
-    linked = with_neighbours(versions, ["event_id"], "updated_ms", ["mag"], _VERSION_BLOCK_BITS)
+    hot = collect_small(hot_keys(dated, ["event_id"]), MAX_HOT_KEYS, "hot events")
+    versions = last_with_copies(dated, version, ["report_id"])
+    linked = with_neighbours(
+        versions, "event_id", "updated_ms", ["mag"], long_keys=[line.event_id for line in hot]
+    )
     return linked.selectExpr(
         *version,
         "int(ordinal) AS version_no",

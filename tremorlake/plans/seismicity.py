@@ -68,10 +68,10 @@ def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def b_value_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each network's Gutenberg-Richter line above the magnitude that it records completely."""
-    events = current_earthquakes(QUAKE_REPORTS.read(spark, data_dir), "net")
+    events = current_earthquakes(QUAKE_REPORTS.read(spark, data_dir))
     return fit_gutenberg_richter(events.select(network(), "mag"), "net")
 
 
 def map_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the catalogue to the one-degree cells of the activity map."""
-    return grid_cells(current_earthquakes(QUAKE_REPORTS.read(spark, data_dir), "tsunami"))
+    return grid_cells(current_earthquakes(QUAKE_REPORTS.read(spark, data_dir)))

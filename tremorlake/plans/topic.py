@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.classify import SIGNIFICANCE_MARKS
-from tremorlake.functions.json_text import once_per_row, parse_strictly, whole_object
+from tremorlake.functions.columns import once_per_row
+from tremorlake.functions.json_text import parse_strictly, whole_object
 from tremorlake.operators.sequences import with_neighbours
 from tremorlake.plans.earthquakes import VALIDITY_FIELDS, is_earthquake
 from tremorlake.schemas import MESSAGE_FIELDS
@@ -17,8 +18,6 @@ log = logging.getLogger(__name__)
 
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _TIME_TEXT_LENGTH = len("YYYY-MM-DDTHH:MM:SS")
-# Offsets are compared in blocks of 65,536, so that one topic partition spreads over many tasks.
-_OFFSET_BLOCK_BITS = 16
 
 
 def _spelled_number(text: Column) -> Column:
@@ -57,9 +56,7 @@ def summarize_messages(records: DataFrame) -> DataFrame:
 def lost_offset_ranges(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two records of a topic partition."""
     positions = records.select("partition_no", "offset_no", "sent_at")
-    linked = with_neighbours(
-        positions, ["partition_no"], "offset_no", ["sent_at"], _OFFSET_BLOCK_BITS
-    )
+    linked = with_neighbours(positions, "partition_no", "offset_no", ["sent_at"])
     return linked.where("offset_no > previous.offset_no + 1").selectExpr(
         "partition_no",
         "previous.offset_no + 1 AS first_lost",

@@ -25,10 +25,9 @@ def row_key() -> Column:
     return F.concat_ws("#", *RECORD_KEY).alias("row_key")
 
 
-def waveform_records(readings: DataFrame, *fields: str) -> DataFrame:
-    """The given fields of the last delivery of each event, station and time."""
-    keyed = require(readings, RECORD_KEY).select(*RECORD_KEY, *DELIVERY_ORDER, *fields)
-    return last_per_key(keyed, RECORD_KEY, DELIVERY_ORDER)
+def waveform_records(readings: DataFrame) -> DataFrame:
+    """The last delivery of each event, station and time."""
+    return last_per_key(require(readings, RECORD_KEY), RECORD_KEY, DELIVERY_ORDER)
 
 
 def due_records(
@@ -38,7 +37,7 @@ def due_records(
     fields = ("event_id", "mag", "time_ms")
     features = feed_features(polls.where(F.col("feed") == WAVEFORM_FEED), fields)
     wanted = require(features, fields).where((F.col("mag") >= min_mag) & (F.col("time_ms") != 0))
-    events = first_per_key(wanted.select(*fields, *SIGHTING_ORDER), ["event_id"], SIGHTING_ORDER)
+    events = first_per_key(wanted, ["event_id"], SIGHTING_ORDER)
 
     listed = collect_small(stations.select("station_id", "network_code"), MAX_STATIONS, "stations")
     networks = F.create_map(*(F.lit(value) for station in listed for value in station))
@@ -57,7 +56,7 @@ def with_waveform_peaks(events: DataFrame, readings: DataFrame) -> DataFrame:
     """
     amplitude = F.greatest(*map(F.abs, CHANNELS))
     per_station = (
-        waveform_records(readings, *CHANNELS)
+        waveform_records(readings)
         .groupBy("event_id", "station_id")
         .agg(F.count("*").alias("records"), F.max(amplitude).alias("peak"))
     )
@@ -73,7 +72,7 @@ def with_waveform_peaks(events: DataFrame, readings: DataFrame) -> DataFrame:
 
 def station_quality(readings: DataFrame) -> DataFrame:
     """Records, events, signal quality, completeness and gaps per station and UTC date."""
-    records = waveform_records(readings, "snr", "completeness_pct", "gaps_count")
+    records = waveform_records(readings)
     reading_date = utc_date(instant_of_millis("timestamp_ms")).alias("reading_date")
     return records.groupBy("station_id", reading_date).agg(
         F.count("*").alias("records"),
@@ -95,7 +94,7 @@ def alert_waveform_peaks(
     spark: SparkSession, data_dir: str, min_mag: float = ALERT_MIN_MAG
 ) -> DataFrame:
     """Show for each alert-level earthquake how many stations recorded it, and how strongly."""
-    current = current_reports(QUAKE_REPORTS.read(spark, data_dir), "event_type", "mag")
+    current = current_reports(QUAKE_REPORTS.read(spark, data_dir))
     alerts = with_alert_level(current.where(is_earthquake()).select("event_id", "mag"), min_mag)
     return with_waveform_peaks(alerts, WAVEFORM_READINGS.read(spark, data_dir))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.decimals import rounded_mean
-from tremorlake.functions.geometry import Point, nearest_centre
+from tremorlake.functions.geometry import Point, nearest_centre, nearest_squared_distance
 from tremorlake.operators.centres import read_centres, refine_centres, silhouettes
 from tremorlake.operators.small_tables import small_table
 from tremorlake.plans.earthquakes import archived_clean_events
@@ -24,7 +24,7 @@ def zone_anchors(spark: SparkSession, data_dir: str) -> dict[int, Point]:
 
 def with_zone(events: DataFrame, anchors: Mapping[int, Point]) -> DataFrame:
     """Add the `zone_id` of the nearest anchor, to a batch or a stream."""
-    return events.withColumn("zone_id", nearest_centre(ZONE_FEATURES, anchors)["id"])
+    return events.withColumn("zone_id", nearest_centre(ZONE_FEATURES, anchors))
 
 
 def archived_zoned_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +59,9 @@ def refit_anchors(
         [(zone_id, *centre) for zone_id, centre in centres.items()],
         ZONE_ANCHORS.schema,
     )
-    members = (
-        events.select(nearest_centre(ZONE_FEATURES, centres).alias("nearest"))
-        .groupBy(F.col("nearest.id").alias("zone_id"))
-        .agg(F.count("*").alias("n_events"), F.sum("nearest.squared_distance").alias("cost"))
-    )
+    cost = F.sum(nearest_squared_distance(ZONE_FEATURES, centres)).alias("cost")
+    zoned = with_zone(events, centres)
+    members = zoned.groupBy("zone_id").agg(F.count("*").alias("n_events"), cost)
     return table.join(members, "zone_id", "left").fillna({"n_events": 0, "cost": 0.0})
 
 

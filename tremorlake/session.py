@@ -12,6 +12,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+_SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
 
 def build_session(
@@ -19,13 +20,19 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A session that shows times in UTC. Sizing is left to `spark-submit` and `settings`."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    """A session in UTC and without a web page. Sizing is left to `spark-submit` and `settings`."""
+    builder = SparkSession.builder.appName(app_name).config(map=_SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle before small ones are merged."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's own back afterwards."""

@@ -6,14 +6,18 @@ from tremorlake.sources.warehouse import FolderSpec
 
 _ARRIVAL_COLUMNS = "sent_at timestamp, partition_no bigint, offset_no bigint"
 
-# The clean events, as the ETL hands them to the later jobs.
-CLEAN_EVENT_COLUMNS = (
+# The clean events as JSON lines, for readers outside Spark.
+CLEAN_EVENTS = FolderSpec(
+    "clean_events",
     "event_id string, mag double, depth_km double, latitude double, longitude double, "
     "depth_band string, mag_class string, gap double, rms double, nst int, sig int, "
-    "tsunami_flag int, net string, time_iso string"
+    "tsunami_flag int, net string, time_iso string",
+    "json",
+)
+# The same rows for the later jobs. Of two, the one with the greater `report_id` was sent later.
+COLUMNAR_CLEAN_EVENTS = FolderSpec(
+    "clean_events_parquet", f"{CLEAN_EVENTS.schema}, report_id bigint"
 )
-# Of two clean events, the one with the greater `report_id` was written later.
-CLEAN_EVENTS = FolderSpec("clean_events", f"{CLEAN_EVENT_COLUMNS}, report_id bigint", "json")
 
 CLUSTERED_EVENTS = FolderSpec(
     "clustered_events",
@@ -49,7 +53,6 @@ CATALOG = TableSpec(
     f"{MESSAGE_COLUMNS}, origin string, {_ARRIVAL_COLUMNS}",
     key=("event_id",),
     version=("updated_ms", *ARRIVAL_ORDER),
-    merge_on_read=True,
 )
 
 ALERTS = TableSpec(
@@ -60,7 +63,6 @@ ALERTS = TableSpec(
     version=ARRIVAL_ORDER,
     partition_by=("alert_date",),
     sort_by=("-alert_time", "event_id"),
-    merge_on_read=True,
 )
 
 # The latest closed window of each depth band and date.
@@ -71,8 +73,6 @@ REGION_STATS = TableSpec(
     key=("region_code", "stat_date"),
     version=("window_start", "updated_at"),
     sort_by=("region_code", "-stat_date"),
-    buckets=1,
-    merge_on_read=True,
 )
 
 # Running totals only grow, so the greater count is the newer row.
@@ -81,8 +81,6 @@ DAILY_TOTALS = TableSpec(
     "event_date date, depth_band string, event_count bigint, max_mag double, alert_count bigint",
     key=("event_date", "depth_band"),
     version=("event_count",),
-    buckets=1,
-    merge_on_read=True,
 )
 
 PREDICTIONS = TableSpec(
@@ -100,7 +98,6 @@ LIVE_PREDICTIONS = TableSpec(
     f"predicted_at timestamp, {_ARRIVAL_COLUMNS}",
     key=("event_id",),
     version=ARRIVAL_ORDER,
-    merge_on_read=True,
 )
 
 # Partitioned by the week of the measurement, so that retention only rewrites the oldest weeks.
@@ -115,3 +112,15 @@ WAVEFORMS = TableSpec(
     version=("received_at", "reading_id"),
     partition_by=("epoch_week",),
 )
+
+KEYED_TABLES = (
+    EVENTS,
+    CURRENT_REPORTS,
+    CATALOG,
+    ALERTS,
+    REGION_STATS,
+    DAILY_TOTALS,
+    PREDICTIONS,
+    LIVE_PREDICTIONS,
+    WAVEFORMS,
+)

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.json_text import once_per_row, parse_strictly, whole_object
+from tremorlake.functions.columns import once_per_row
+from tremorlake.functions.json_text import parse_strictly, whole_object
 from tremorlake.schemas import MESSAGE_FIELDS
 
 # Feed names: 30 days of history, the live hour, and the day feeds behind alerts and waveforms.
@@ -25,6 +26,18 @@ _PROPERTY_NAMES = {
 }
 
 
+def saved_polls(spark: SparkSession, folder: str, feed: str, run_id: int) -> DataFrame:
+    """A folder of downloaded documents of one feed as polls, each fetched when it was saved."""
+    return spark.read.load(folder, format="binaryFile").select(
+        F.xxhash64("path").alias("poll_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(feed).alias("feed"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(None).cast("int").alias("http_status"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def _feature_type(fields: Sequence[str]) -> str:
     members = ["id: string"]
     properties = [

@@ -5,14 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.schemas import MESSAGE_COLUMNS
+from tremorlake.sources.kafka import KafkaTopic
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table with a declared schema, which spares every read a look at the file footers."""
+    """A table with a declared schema, which spares every read a look at the file footers.
+
+    One with a `topic_role` is read from Kafka instead if the session names a topic for that role.
+    """
 
     name: str
     schema: str
+    topic_role: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -20,6 +25,8 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows that the table holds now."""
+        if topic := self._topic(spark):
+            return topic.read(spark)
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(
@@ -29,12 +36,17 @@ class InputTable:
 
         Like lost offsets of a topic, files that expire before they are read don't stop the stream.
         """
+        if topic := self._topic(spark):
+            return topic.stream(spark, start="earliest")
         reader = spark.readStream.schema(self.schema).option("ignoreMissingFiles", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses a path that names a single file, but takes a pattern matching it.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
+    def _topic(self, spark: SparkSession) -> KafkaTopic | None:
+        return KafkaTopic.configured(spark, self.topic_role) if self.topic_role else None
+
 
 # The archive: one typed row per message ever sent.
 QUAKE_REPORTS = InputTable("quake_reports", f"report_id bigint, {MESSAGE_COLUMNS}")
@@ -43,6 +55,7 @@ EVENT_MESSAGES = InputTable(
     "event_messages",
     "offset_no bigint, partition_no bigint, topic string, msg_key binary, payload binary, "
     "sent_at timestamp, timestamp_type int",
+    topic_role="events",
 )
 # One row per request that a poller made to the GeoJSON feed.
 FEED_POLLS = InputTable(

@@ -1,23 +1,29 @@
-"""Parquet tables with a primary key: upserts and deletes through partition overwrite.
+"""Parquet tables with a primary key: upserts and deletes through Spark's partition overwrite.
 
 Of two rows with one key, the greater in the table's `version` columns wins. An upsert can
 therefore be repeated, split into deliveries or applied out of order and leaves the same table,
 which is what makes retried jobs and replayed stream batches safe. A table has one writer at a time.
+
+    <table>/layer=merged/<partitions>/   one row per key
+    <table>/layer=pending/               deferred upserts, which every read applies
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.operators.joins import MAX_BROADCAST_BYTES, measure_bytes
 from tremorlake.operators.keyed import last_per_key, require
 from tremorlake.operators.small_tables import collect_small, small_table
 from tremorlake.schemas import column_names, conform
-from tremorlake.sources.storage import exists, read_if_present
+from tremorlake.session import shuffle_width
+from tremorlake.sources.storage import exists, file_count, read_if_present
 
-BUCKET = "bucket"
+# Pending changes are merged once they have this many files and a quarter as many as the table,
+# so the work of rewriting stays in proportion to the changes however large the table is.
+MIN_FILES_TO_COMPACT = 500
 # One write can touch about nine centuries of daily partitions in three depth bands.
 MAX_TOUCHED_PARTITIONS = 1_000_000
 
@@ -27,8 +33,7 @@ class TableSpec:
     """The definition of a keyed table.
 
     `partition_by` must follow from the key, so that all versions of a row share a partition.
-    Without it, rows are partitioned into `buckets` by a hash of the key. `sort_by` orders the rows
-    of a partition, descending where a name starts with '-'; the default is the key.
+    `sort_by` orders the stored rows, descending where a name starts with '-'; by default the key.
     """
 
     name: str
@@ -37,129 +42,140 @@ class TableSpec:
     version: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    buckets: int = 8
-    merge_on_read: bool = False
 
 
 class KeyedTable:
-    """A table that is merged when written: its files hold one row per key, and reading is a scan.
-
-    An upsert rewrites the partitions that it touches and no others. This suits batch loads.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+    """A keyed table at a path, which need not exist yet. `mirror` also receives every upsert."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        mirror: Callable[[DataFrame], None] | None = None,
+        min_files_to_compact: int = MIN_FILES_TO_COMPACT,
+    ) -> None:
         self.spark, self.path, self.spec = spark, path, spec
-        self.columns = column_names(spec.schema)
-        self._partition_by = spec.partition_by or (BUCKET,)
-        self._file_schema = spec.schema if spec.partition_by else f"{spec.schema}, {BUCKET} int"
+        self._mirror, self._min_files_to_compact = mirror, min_files_to_compact
+        self._merged, self._pending = f"{path}/layer=merged", f"{path}/layer=pending"
 
     def exists(self) -> bool:
-        """Whether anything was ever written to the table."""
-        return exists(self.spark, self.path)
-
-    def read(self, *columns: str) -> DataFrame:
-        """The table's rows, with all columns or the named ones. A new table is empty."""
-        return self._current(self._stored(), columns or self.columns)
-
-    def count(self) -> int:
-        """The number of keys in the table."""
-        return self.read(*self.spec.key).count()
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace older versions. Rows with an incomplete key are rejected."""
+        """Whether a write of at least one row has ever run to its end."""
+        return exists(self.spark, self._merged)
+
+    def read(self, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+        """The table's rows. While few changes are pending, only their keys are shuffled."""
+        merged = self._layer(self._merged)
+        if not exists(self.spark, self._pending):
+            return merged
+        key, pending = list(self.spec.key), self._layer(self._pending)
+        if measure_bytes(pending.select(key)) > max_broadcast_bytes:
+            return self._apply(pending, merged)
+        changed = F.broadcast(pending.select(key))
+        updated = self._apply(pending, merged.join(changed, key, "left_semi"))
+        return updated.unionByName(merged.join(changed, key, "left_anti"))
+
+    def upsert(self, rows: DataFrame, defer: bool = False) -> None:
+        """Insert new keys and replace older versions. Rows with an incomplete key are rejected.
+
+        This rewrites the partitions that the rows touch. With `defer`, and in a table without
+        partitions, the rows are appended as pending changes, which costs no more than they do.
+        """
         incoming = self._accepted(rows)
-        if self.exists():
-            touched, _ = self._partitions_of(self._with_bucket(incoming))
-            incoming = incoming.union(self._stored().where(touched).select(*self.columns))
-        self._overwrite_partitions(self._with_bucket(self._newest(incoming)))
+        newest = last_per_key(incoming, self.spec.key, self.spec.version)
+        if not self.exists():
+            self._overwrite(newest)
+        elif defer or not self.spec.partition_by:
+            newest.write.mode("append").parquet(self._pending)
+            if self._is_compaction_due():
+                self.compact()
+        else:
+            self._merge(incoming)
+        if self._mirror:
+            self._mirror(newest)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which must hold each key once, the whole content of the table."""
-        writer = self._writer(self._with_bucket(self._accepted(rows)))
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._overwrite(self._accepted(rows), mode="static")
+        if exists(self.spark, self._pending):
+            self._clear_pending()
+
+    def compact(self) -> None:
+        """Merge the pending changes. If this is cut short, they are merely applied once more."""
+        pending = self._layer(self._pending)
+        if not pending.isEmpty():
+            self._merge(pending)
+            self._clear_pending()
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true."""
-        self._rewrite(
-            self._stored().where(condition), lambda rows: rows.where(~condition.eqNullSafe(True))
-        )
+        self.compact()
+        doomed = self._layer(self._merged).where(condition)
+        self._delete(doomed, lambda rows: rows.where(~condition.eqNullSafe(True)))
 
     def delete_keys(self, keys: DataFrame) -> None:
-        """Delete the rows whose key occurs in `keys`."""
-        key = list(self.spec.key)
-        self._rewrite(self._with_bucket(keys), lambda rows: rows.join(keys, key, "left_anti"))
+        """Delete the rows whose key occurs in `keys`, which also has the partition columns."""
+        self.compact()
+        self._delete(keys, lambda rows: rows.join(keys, list(self.spec.key), "left_anti"))
 
-    def _stored(self) -> DataFrame:
-        return require(read_if_present(self.spark, self.path, self._file_schema), self.spec.key)
-
-    def _current(self, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return stored.select(*columns)
+    def _layer(self, path: str) -> DataFrame:
+        stored = read_if_present(self.spark, path, self.spec.schema)
+        return require(stored, self.spec.key).select(column_names(self.spec.schema))
 
     def _accepted(self, rows: DataFrame) -> DataFrame:
         return require(conform(rows, self.spec.schema), self.spec.key)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.spec.key, self.spec.version)
+    def _apply(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        """The newest row of each key. A change beats a stored row of the same version."""
+        both = changes.withColumn("_is_change", F.lit(True)).unionByName(stored, True)
+        newest = last_per_key(both, self.spec.key, (*self.spec.version, "_is_change"))
+        return newest.drop("_is_change")
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        if self.spec.partition_by:
-            return rows
-        # The hash is the one Spark shuffles by, so rows grouped by key arrive grouped by bucket.
-        return rows.withColumn(BUCKET, F.pmod(F.hash(*self.spec.key), F.lit(self.spec.buckets)))
-
-    def _partitions_of(self, rows: DataFrame) -> tuple[Column, DataFrame]:
-        """The partitions that hold `rows`: as a filter that prunes the scan, and as a table."""
-        name = F.concat_ws("/", *self._partition_by)
-        values = rows.select(*self._partition_by).distinct().withColumn("_name", name)
+    def _partitions_of(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The partitions that `rows` fall into, and their merged rows from a pruned scan."""
+        name = F.concat_ws("/", *self.spec.partition_by)
+        values = rows.select(*self.spec.partition_by, name.alias("_name")).distinct()
         found = collect_small(values, MAX_TOUCHED_PARTITIONS, "partitions in one write")
-        table = small_table(self.spark, found, values.schema.simpleString()).drop("_name")
-        return name.isin([partition["_name"] for partition in found]), table
-
-    def _rewrite(self, affected: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that hold the `affected` rows by what `keep` leaves of them."""
-        touched, partitions = self._partitions_of(affected)
-        if partitions.isEmpty():
-            return
-        kept = self._with_bucket(keep(self._current(self._stored().where(touched), self.columns)))
-        # Spark only replaces partitions that receive a row. Each therefore gets one without a
-        # key, which reads skip, so that a partition that loses all its rows is replaced as well.
-        self._overwrite_partitions(kept.unionByName(partitions, allowMissingColumns=True))
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        # The old files stay until every task has succeeded, so a lost task can read them again.
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        partitions = small_table(self.spark, found, values.schema.simpleString()).drop("_name")
+        is_touched = name.isin([partition["_name"] for partition in found])
+        return partitions, self._layer(self._merged).where(is_touched)
+
+    def _merge(self, changes: DataFrame) -> None:
+        _, stored = self._partitions_of(changes)
+        self._overwrite(self._apply(changes, stored))
+
+    def _is_compaction_due(self) -> bool:
+        pending_files = file_count(self.spark, self._pending)
+        if pending_files < self._min_files_to_compact:
+            return False
+        return 4 * pending_files >= file_count(self.spark, self._merged)
+
+    def _clear_pending(self) -> None:
+        small_table(self.spark, [], self.spec.schema).write.mode("overwrite").parquet(self._pending)
+
+    def _delete(self, doomed: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        partitions, stored = self._partitions_of(doomed)
+        if not partitions.isEmpty():
+            # Spark only replaces partitions that receive a row. Each therefore gets one without a
+            # key, which reads skip, so that a partition that loses all its rows is replaced too.
+            self._overwrite(keep(stored).unionByName(partitions, allowMissingColumns=True))
+
+    def _overwrite(self, rows: DataFrame, mode: str = "dynamic") -> None:
+        """Replace the partitions of `rows`, or in 'static' mode all that were merged.
+
+        A dynamic overwrite keeps the old files until all tasks are done, so lost ones can rerun.
+        """
         order = [
             F.desc(name[1:]) if name.startswith("-") else F.asc(name)
-            for name in (*self._partition_by, *(self.spec.sort_by or self.spec.key))
+            for name in (*self.spec.partition_by, *(self.spec.sort_by or self.spec.key))
         ]
         if self.spec.partition_by:
             # Ranges cut a large partition into several ordered files and keep a small one whole.
-            rows = rows.repartitionByRange(*order)
-        return rows.sortWithinPartitions(*order).write.partitionBy(*self._partition_by)
-
-
-class MergeOnReadTable(KeyedTable):
-    """A table whose upserts only append; the newest version of a key is chosen when reading.
-
-    An upsert costs as much as its own rows, however large the table is. This suits streams, which
-    would otherwise rewrite the table every few seconds.
-    """
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace older versions. Rows with an incomplete key are rejected."""
-        newest = self._newest(self._accepted(rows))
-        self._writer(self._with_bucket(newest)).mode("append").parquet(self.path)
-
-    def compact(self, changed_since: datetime | None = None) -> None:
-        """Drop superseded versions and merge small files, everywhere or where files were added."""
-        stored = self._stored()
-        if changed_since and self.exists():
-            stored = stored.where(F.col("_metadata.file_modification_time") >= changed_since)
-        self._rewrite(stored, lambda rows: rows)
-
-    def _current(self, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-        needed = dict.fromkeys((*self.spec.key, *self.spec.version, *columns))
-        return self._newest(stored.select(*needed)).select(*columns)
+            rows = rows.repartitionByRange(shuffle_width(self.spark), *order)
+            folder, partition_by = self._merged, self.spec.partition_by
+        else:
+            # Only partitions can be overwritten while they are read, so the layer acts as one.
+            rows = rows.withColumn("layer", F.lit("merged"))
+            folder, partition_by = self.path, ("layer",)
+        writer = rows.sortWithinPartitions(*order).write.partitionBy(*partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(folder)

@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.json_text import json_object, once_per_row, parse_strictly, whole_object
+from tremorlake.functions.columns import once_per_row
+from tremorlake.functions.json_text import json_object, parse_strictly, whole_object
 from tremorlake.schemas import MESSAGE_FIELDS, message_type
 
 

@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files in a folder and below it."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -54,14 +60,14 @@ def read_if_present(
     return spark.read.format(file_format).schema(schema).load(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and read them from there.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute rows once into `path`, by default a new shared folder, and read them from there.
 
     For results that feed several branches of a plan. Unlike a cache, the copy outlives any
     executor and needs no release.
     """
-    path = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    path = path or fresh_folder(rows.sparkSession, "stage")
+    rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,15 +1,22 @@
 """The folder in which jobs keep their tables, exports, models, reports and stream progress."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.schemas import column_names, conform
 from tremorlake.session import map_concurrently
-from tremorlake.sources.keyed_table import KeyedTable, MergeOnReadTable, TableSpec
-from tremorlake.sources.storage import fresh_folder, observed, read_if_present
+from tremorlake.sources.cassandra import CassandraKeyspace
+from tremorlake.sources.keyed_table import KeyedTable, TableSpec
+from tremorlake.sources.storage import fresh_folder, materialize, observed, read_if_present
+
+log = logging.getLogger(__name__)
+
+LOGGED_REPORT_LINES = 30
 
 
 @dataclass(frozen=True)
@@ -36,9 +43,11 @@ class Warehouse:
         return "/".join((self.root, *parts))
 
     def table(self, spec: TableSpec) -> KeyedTable:
-        """A keyed table, which need not exist yet."""
-        kind = MergeOnReadTable if spec.merge_on_read else KeyedTable
-        return kind(self.spark, self.path("tables", spec.name), spec)
+        """A keyed table, whose upserts also go to Cassandra if the session serves it there."""
+        keyspace = CassandraKeyspace.configured(self.spark)
+        is_served = keyspace is not None and spec.name in keyspace.tables
+        mirror = partial(keyspace.write, spec) if is_served else None
+        return KeyedTable(self.spark, self.path("tables", spec.name), spec, mirror)
 
     def read(self, folder: FolderSpec, *part: str) -> DataFrame:
         """The rows of a folder, or of one part of it."""
@@ -58,13 +67,22 @@ class Warehouse:
         writer = conform(rows, folder.schema).write.format(folder.file_format)
         writer.mode("append").save(self.path(folder.name))
 
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute a job's intermediate result once, in the place of that of its previous run."""
+        return materialize(rows, self.path("staging", name))
+
     def save_reports(self, job: str, reports: Mapping[str, DataFrame]) -> None:
-        """Store a job's reports, replacing those of its previous run."""
+        """Store a job's reports in the place of its previous ones, and log their first lines."""
 
         def save(name: str) -> None:
             reports[name].write.mode("overwrite").parquet(self.path("reports", job, name))
 
         map_concurrently(self.spark, save, reports)
+        if log.isEnabledFor(logging.INFO):
+            for name in reports:
+                lines = self.report(job, name).take(LOGGED_REPORT_LINES)
+                shown = "".join(f"\n  {line.asDict()}" for line in lines)
+                log.info("Report %s/%s:%s", job, name, shown)
 
     def report(self, job: str, name: str) -> DataFrame:
         """A report as its job last stored it."""

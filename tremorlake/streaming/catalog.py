@@ -26,6 +26,5 @@ def stream_backfill_then_tail(
     warehouse = Warehouse(spark, output_dir)
     reports, records = QUAKE_REPORTS.read(spark, data_dir), EVENT_MESSAGES.stream(spark, data_dir)
     run_to_end(start_catalog(reports, records, warehouse, trigger))
-    return warehouse.table(CATALOG).read(
-        "event_id", "origin", "updated_ms", "mag", "depth_km", "time_iso", "status"
-    )
+    shown = ("event_id", "origin", "updated_ms", "mag", "depth_km", "time_iso", "status")
+    return warehouse.table(CATALOG).read().select(*shown)

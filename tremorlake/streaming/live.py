@@ -69,11 +69,11 @@ def run_live_job(
 def summarize_outputs(warehouse: Warehouse) -> DataFrame:
     """Per output of the live job and day, the rows that it holds and their greatest magnitude."""
     monitor = warehouse.read(MONITOR).select(F.lit("monitor"), utc_date("event_ts"), "mag")
-    alerts = warehouse.table(ALERTS).read("alert_date", "mag").select(F.lit("alerts"), "*")
-    regions = warehouse.table(REGION_STATS).read("stat_date", "max_mag")
+    alerts = warehouse.table(ALERTS).read().select(F.lit("alerts"), "alert_date", "mag")
+    regions = warehouse.table(REGION_STATS).read()
     return (
         monitor.union(alerts)
-        .union(regions.select(F.lit("region_stats"), "*"))
+        .union(regions.select(F.lit("region_stats"), "stat_date", "max_mag"))
         .toDF("output", "day", "mag")
         .groupBy("output", "day")
         .agg(F.count("*").alias("stored_rows"), F.max("mag").alias("max_mag"))

@@ -4,44 +4,58 @@ Every stream keeps its progress and state under `checkpoints/<output name>`, and
 gives the same result if a batch is delivered again after a failure.
 """
 
+import math
 from collections.abc import Callable, Mapping
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tremorlake.schemas import conform
-from tremorlake.session import session_settings
-from tremorlake.sources.keyed_table import MergeOnReadTable, TableSpec
+from tremorlake.session import session_settings, shuffle_width
+from tremorlake.sources.keyed_table import TableSpec
 from tremorlake.sources.warehouse import FolderSpec, Warehouse
 
 # In place of a trigger interval: process what has arrived so far, then stop.
 BACKLOG = "backlog"
-# About once a day at the default trigger interval.
-COMPACT_EVERY_BATCHES = 2880
 _POLL_SECONDS = 0.2
 
-# For state that grows with the number of events: on disk, and checkpointed by its changes only.
-LARGE_STATE = {
+Settings = Mapping[str, str]
+
+_ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def state_per_event(spark: SparkSession) -> Settings:
+    """For state that grows with the events: on disk, and checkpointed by its changes only.
+
+    What the session sets itself is left as it is.
+    """
+    return {key: value for key, value in _ON_DISK_STATE.items() if not spark.conf.get(key, None)}
+
+
+def state_per_period(spark: SparkSession) -> Settings:
+    """For state of a few rows per window or day, which arrives pre-aggregated.
+
+    Every state partition writes files in every batch, so far fewer are used than for a shuffle.
+    """
+    return {"spark.sql.shuffle.partitions": str(math.isqrt(shuffle_width(spark)))}
+
+
 def start(
     writer: DataStreamWriter,
     warehouse: Warehouse,
     name: str,
     trigger: str,
-    settings: Mapping[str, str] | None = None,
+    settings: Settings | None = None,
 ) -> StreamingQuery:
-    """Start a stream. `settings` apply to it alone, and only where the session doesn't set them."""
-    spark = warehouse.spark
+    """Start a stream, or resume it from its saved progress. `settings` apply to it alone."""
     pace = {"availableNow": True} if trigger == BACKLOG else {"processingTime": trigger}
-    unset = {key: value for key, value in (settings or {}).items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    with session_settings(warehouse.spark, settings or {}):
         return writer.trigger(**pace).start(checkpointLocation=warehouse.path("checkpoints", name))
 
 
@@ -50,7 +64,7 @@ def start_appends(
     warehouse: Warehouse,
     folder: FolderSpec,
     trigger: str,
-    settings: Mapping[str, str] | None = None,
+    settings: Settings | None = None,
 ) -> StreamingQuery:
     """Append a stream's rows to a folder exactly once, through Spark's file sink."""
     writer = conform(rows, folder.schema).writeStream.format(folder.file_format)
@@ -58,41 +72,19 @@ def start_appends(
     return start(writer, warehouse, folder.name, trigger, settings)
 
 
+def append_batch(rows: DataFrame, warehouse: Warehouse, folder: FolderSpec, batch_id: int) -> None:
+    """Add a batch's rows to a folder as a part of its own, which a second delivery replaces."""
+    warehouse.overwrite(folder, rows, f"batch={batch_id}")
+
+
 def start_change_log(
     changes: DataFrame, warehouse: Warehouse, folder: FolderSpec, trigger: str
 ) -> StreamingQuery:
-    """Append the updates of a per-event aggregation to a folder, which the file sink can't take.
-
-    Each batch owns one part of the folder, and replaces it if it is delivered again.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        warehouse.overwrite(folder, batch, f"batch={batch_id}")
-
-    writer = changes.writeStream.outputMode("update").foreachBatch(write)
-    return start(writer, warehouse, folder.name, trigger, LARGE_STATE)
-
-
-class UpsertSink:
-    """A `foreachBatch` function that upserts into a table and compacts it from time to time.
-
-    The stream is the table's only writer, so compacting between its batches is safe.
-    """
-
-    def __init__(
-        self,
-        table: MergeOnReadTable,
-        prepare: Callable[[DataFrame], DataFrame] | None = None,
-        compact_every: int = COMPACT_EVERY_BATCHES,
-    ) -> None:
-        self._table, self._prepare, self._compact_every = table, prepare, compact_every
-        self._compacted_at: datetime | None = None
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(self._prepare(batch) if self._prepare else batch)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._table.compact(changed_since=self._compacted_at)
-            self._compacted_at = datetime.now(UTC)
+    """Append the updates of a per-event aggregation, which the file sink can't take."""
+    writer = changes.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: append_batch(batch, warehouse, folder, batch_id)
+    )
+    return start(writer, warehouse, folder.name, trigger, state_per_event(warehouse.spark))
 
 
 def start_upserts(
@@ -100,15 +92,16 @@ def start_upserts(
     warehouse: Warehouse,
     spec: TableSpec,
     trigger: str,
+    settings: Settings | None = None,
     output_mode: str = "append",
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Upsert a stream into a merge-on-read table, passing each batch through `prepare` first."""
-    if not spec.merge_on_read:
-        raise ValueError(f"a stream would rewrite the table {spec.name!r} with every batch")
-    sink = UpsertSink(warehouse.table(spec), prepare)
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(sink)
-    return start(writer, warehouse, spec.name, trigger)
+    """Upsert a stream into a keyed table, passing each batch through `prepare` first."""
+    table = warehouse.table(spec)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(
+        lambda batch, _: table.upsert(prepare(batch), defer=True)
+    )
+    return start(writer, warehouse, spec.name, trigger, settings)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

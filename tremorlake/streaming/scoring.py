@@ -47,6 +47,5 @@ def stream_magnitude_scoring(
     if not MagnitudeModel.is_saved(warehouse):
         MagnitudeModel.train(archived_model_rows(spark, data_dir)).save(warehouse)
     run_to_end(start_scoring(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
-    return warehouse.table(LIVE_PREDICTIONS).read(
-        "event_id", "sent_at", "actual_mag", "predicted_mag", "prediction_error"
-    )
+    shown = ("event_id", "sent_at", "actual_mag", "predicted_mag", "prediction_error")
+    return warehouse.table(LIVE_PREDICTIONS).read().select(*shown)

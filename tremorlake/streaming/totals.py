@@ -1,6 +1,6 @@
 """Live daily totals per depth band."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,8 +9,9 @@ from tremorlake.functions.times import utc_date
 from tremorlake.operators.keyed import require
 from tremorlake.plans.earthquakes import live_earthquakes
 from tremorlake.sources.datasets import DAILY_TOTALS
+from tremorlake.sources.inputs import EVENT_MESSAGES
 from tremorlake.sources.warehouse import Warehouse
-from tremorlake.streaming.runtime import start_upserts
+from tremorlake.streaming.runtime import BACKLOG, run_to_end, start_upserts, state_per_period
 
 
 def start_daily_totals(
@@ -30,4 +31,14 @@ def start_daily_totals(
             F.count_if(F.col("mag") >= ALERT_MIN_MAG).alias("alert_count"),
         )
     )
-    return start_upserts(totals, warehouse, DAILY_TOTALS, trigger, output_mode="update")
+    settings = state_per_period(warehouse.spark)
+    return start_upserts(totals, warehouse, DAILY_TOTALS, trigger, settings, output_mode="update")
+
+
+def stream_daily_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
+) -> DataFrame:
+    """Keep live daily totals per depth band, also across restarts; returns the totals table."""
+    warehouse = Warehouse(spark, output_dir)
+    run_to_end(start_daily_totals(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
+    return warehouse.table(DAILY_TOTALS).read()

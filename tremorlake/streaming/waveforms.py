@@ -1,97 +1,114 @@
-"""Matching live alerts with the station readings that follow them: a stream-stream join."""
+"""Matching live alerts with the station readings that follow them.
+
+Spark's stream-stream join sends all readings of an event to one task, and forgets rows behind a
+watermark although pollers resend a month of events. So both streams are upserted into one table
+instead, in which a row keeps the number of the batch that first brought it. Each batch then joins
+its new rows to the stored ones with batch joins, which do spread a hot event.
+"""
 
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.defaults import TRIGGER_INTERVAL
-from tremorlake.functions.times import (
-    instant_of_millis,
-    interval_text,
-    period_number,
-    whole_seconds,
-)
-from tremorlake.operators.joins import for_every_salt, salted
-from tremorlake.operators.keyed import require
+from tremorlake.functions.times import instant_of_millis
+from tremorlake.operators.joins import lookup_join
 from tremorlake.plans.alerts import alert_rows
 from tremorlake.plans.earthquakes import live_earthquakes
 from tremorlake.plans.waveforms import CHANNELS
 from tremorlake.sources.inputs import EVENT_MESSAGES, WAVEFORM_READINGS
+from tremorlake.sources.keyed_table import TableSpec
 from tremorlake.sources.warehouse import FolderSpec, Warehouse
-from tremorlake.streaming.runtime import BACKLOG, LARGE_STATE, run_to_end, start_appends
+from tremorlake.streaming.runtime import BACKLOG, append_batch, run_to_end, start
+
+# A reading belongs to an alert if it was measured at most this long after it.
+MATCH_PERIOD = timedelta(minutes=30)
+_MICROSECOND = timedelta(microseconds=1)
 
 ALERT_WAVEFORMS = FolderSpec(
     "alert_waveforms",
     "event_id string, alert_time timestamp, reading_id bigint, station_id string, "
     "delay_ms bigint, bhz double, bhn double, bhe double",
 )
+# `seniority` is the batch number negated, so a row's first arrival beats its copies. An alert's
+# `reading_id` is 0. The files are sorted by time, which lets a batch skip the older pages.
+ARRIVALS = TableSpec(
+    "alert_waveform_arrivals",
+    "is_alert boolean, event_id string, time_us bigint, reading_id bigint, station_id string, "
+    "bhz double, bhn double, bhe double, seniority bigint",
+    key=("is_alert", "event_id", "time_us", "reading_id"),
+    version=("seniority",),
+    sort_by=("time_us",),
+)
 
 
-@dataclass(frozen=True)
-class MatchSettings:
-    """How alerts and readings are matched.
+def match_readings(alerts: DataFrame, readings: DataFrame, period_us: int) -> DataFrame:
+    """One row per alert and reading of the same event that follows it within the period.
 
-    A reading belongs to an alert if it was measured `within` this long after it. Both sides stay
-    in the state until the streams have moved on by `patience`; restarted pollers resend 30 days.
-    The readings of one event are spread over `salts` tasks.
+    The join key includes a time slot of the period's length, so that an alert meets only the
+    readings of its own slot and the next, not all those of its event.
     """
-
-    within: timedelta = timedelta(minutes=30)
-    patience: timedelta = timedelta(days=31)
-    salts: int = 16
+    slot = F.floor(F.col("time_us") / period_us)
+    by_slot = alerts.select(
+        "event_id",
+        F.col("time_us").alias("alert_us"),
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
+    )
+    return (
+        lookup_join(readings.withColumn("slot", slot), by_slot, ["event_id", "slot"])
+        .where(f"time_us - alert_us BETWEEN 0 AND {period_us}")
+        .selectExpr(
+            "event_id",
+            "timestamp_micros(alert_us) AS alert_time",
+            "reading_id",
+            "station_id",
+            "(time_us - alert_us) div 1000 AS delay_ms",
+            *CHANNELS,
+        )
+    )
 
 
-def _without_copies(rows: DataFrame, salts: int) -> DataFrame:
-    """Streaming `distinct` doesn't combine before its shuffle, so a salted one thins copies out."""
-    return salted(rows, salts).distinct().drop("_salt").distinct()
+def _near_new_rows(stored: DataFrame, is_new: Column, period_us: int) -> DataFrame:
+    """The new rows, and the older ones of their events and time span."""
+    new = stored.where(is_new)
+    first, last = new.agg(F.min("time_us") - period_us, F.max("time_us") + period_us).first()
+    in_span = stored.where(F.col("time_us").between(F.lit(first), F.lit(last)))
+    return lookup_join(in_span, new.select("event_id").distinct(), ["event_id"], "left_semi")
 
 
-def match_readings(
-    alerts: DataFrame, readings: DataFrame, settings: MatchSettings = MatchSettings()
-) -> DataFrame:
-    """One row per distinct alert and reading of the same event that follows it in time.
+def match_batch(
+    batch: DataFrame, batch_id: int, warehouse: Warehouse, period: timedelta = MATCH_PERIOD
+) -> None:
+    """Store a batch of arrivals and append the matches in which at least one side is new."""
+    period_us, table = period // _MICROSECOND, warehouse.table(ARRIVALS)
+    table.upsert(batch.withColumn("seniority", F.lit(-batch_id)), defer=True)
 
-    Besides the event, the join key holds a time slot and a salt. An alert therefore only meets the
-    readings of its own and the next slot, and a hot event's readings go to many tasks.
-    """
-    slot_seconds, patience = whole_seconds(settings.within), interval_text(settings.patience)
-    alerts = alerts.select("event_id", "alert_time").withWatermark("alert_time", patience)
-    slot = period_number("alert_time", slot_seconds)
-    alerts = _without_copies(alerts, settings.salts).withColumn(
-        "slot", F.explode(F.array(slot, slot + 1))
+    is_new, candidates = F.col("seniority") == -batch_id, table.read()
+    if batch_id > 0:
+        candidates = warehouse.stage(ARRIVALS.name, _near_new_rows(candidates, is_new, period_us))
+    alerts, readings = candidates.where("is_alert"), candidates.where("NOT is_alert")
+    matches = match_readings(alerts.where(is_new), readings, period_us).union(
+        match_readings(alerts.where(~is_new), readings.where(is_new), period_us)
     )
+    append_batch(matches, warehouse, ALERT_WAVEFORMS, batch_id)
 
-    measured = readings.withColumn("measured_at", instant_of_millis("timestamp_ms"))
-    measured = (
-        require(measured, ["event_id", "measured_at"])
-        .select("event_id", "measured_at", "reading_id", "station_id", *CHANNELS)
-        .withWatermark("measured_at", patience)
-        .withColumn("slot", period_number("measured_at", slot_seconds))
-    )
 
-    meets = F.expr(
-        "alert.event_id = reading.event_id AND alert.slot = reading.slot "
-        "AND alert._salt = reading._salt AND measured_at >= alert_time "
-        f"AND measured_at <= alert_time + INTERVAL {slot_seconds} SECONDS"
+def arrivals(records: DataFrame, readings: DataFrame) -> DataFrame:
+    """The alerts among topic records and the station readings, as rows of one shape."""
+    alerts = alert_rows(live_earthquakes(records, "event_id")).selectExpr(
+        "true AS is_alert", "event_id", "unix_micros(alert_time) AS time_us", "0L AS reading_id"
     )
-    matches = (
-        for_every_salt(alerts, settings.salts)
-        .alias("alert")
-        .join(salted(measured, settings.salts).alias("reading"), meets)
-        .selectExpr(
-            "alert.event_id",
-            "alert_time",
-            "reading_id",
-            "station_id",
-            "(unix_micros(measured_at) - unix_micros(alert_time)) div 1000 AS delay_ms",
-            *CHANNELS,
-        )
+    measured = readings.select(
+        F.lit(False).alias("is_alert"),
+        "event_id",
+        F.unix_micros(instant_of_millis("timestamp_ms")).alias("time_us"),
+        "reading_id",
+        "station_id",
+        *CHANNELS,
     )
-    # Most readings match no alert, so their copies are cheaper to drop after the join than before.
-    return _without_copies(matches, settings.salts)
+    return measured.unionByName(alerts, allowMissingColumns=True)
 
 
 def start_alert_waveforms(
@@ -99,11 +116,13 @@ def start_alert_waveforms(
     readings: DataFrame,
     warehouse: Warehouse,
     trigger: str = TRIGGER_INTERVAL,
-    settings: MatchSettings = MatchSettings(),
+    period: timedelta = MATCH_PERIOD,
 ) -> StreamingQuery:
-    """Append each match of an alert and a reading, whichever of the two arrives first."""
-    matches = match_readings(alert_rows(live_earthquakes(records, "event_id")), readings, settings)
-    return start_appends(matches, warehouse, ALERT_WAVEFORMS, trigger, LARGE_STATE)
+    """Append each match of an alert and a reading once, whichever of the two arrives first."""
+    writer = arrivals(records, readings).writeStream.foreachBatch(
+        lambda batch, batch_id: match_batch(batch, batch_id, warehouse, period)
+    )
+    return start(writer, warehouse, ALERT_WAVEFORMS.name, trigger)
 
 
 def stream_alert_waveforms(

@@ -16,7 +16,13 @@ from tremorlake.plans.windows import SlidingWindows, window_statistics
 from tremorlake.sources.datasets import REGION_STATS
 from tremorlake.sources.inputs import EVENT_MESSAGES
 from tremorlake.sources.warehouse import FolderSpec, Warehouse
-from tremorlake.streaming.runtime import BACKLOG, run_to_end, start_appends, start_upserts
+from tremorlake.streaming.runtime import (
+    BACKLOG,
+    run_to_end,
+    start_appends,
+    start_upserts,
+    state_per_period,
+)
 
 WINDOW_STATS = FolderSpec(
     "window_stats",
@@ -42,7 +48,8 @@ def start_window_stats(
 ) -> StreamingQuery:
     """Append the statistics of each closed window and depth band."""
     closed = window_statistics(_watermarked(records, windows), windows)
-    return start_appends(closed, warehouse, WINDOW_STATS, trigger)
+    settings = state_per_period(warehouse.spark)
+    return start_appends(closed, warehouse, WINDOW_STATS, trigger, settings)
 
 
 def start_region_stats(
@@ -55,7 +62,8 @@ def start_region_stats(
     closed = window_statistics(_watermarked(records, windows), windows).withColumns(
         {"stat_date": utc_date("window_start"), "updated_at": F.current_timestamp()}
     )
-    return start_upserts(closed, warehouse, REGION_STATS, trigger)
+    settings = state_per_period(warehouse.spark)
+    return start_upserts(closed, warehouse, REGION_STATS, trigger, settings)
 
 
 def start_window_counts(
@@ -71,7 +79,8 @@ def start_window_counts(
         .agg(F.count("*").alias("event_count"))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "event_count")
     )
-    return start_appends(closed, warehouse, WINDOW_COUNTS, trigger)
+    settings = state_per_period(warehouse.spark)
+    return start_appends(closed, warehouse, WINDOW_COUNTS, trigger, settings)
 
 
 def stream_window_stats(
@@ -83,6 +92,15 @@ def stream_window_stats(
     return warehouse.read(WINDOW_STATS)
 
 
+def stream_window_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
+) -> DataFrame:
+    """Count the live earthquakes that reach each window in time; returns the closed windows."""
+    warehouse = Warehouse(spark, output_dir)
+    run_to_end(start_window_counts(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
+    return warehouse.read(WINDOW_COUNTS)
+
+
 def stream_region_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
 ) -> DataFrame:
