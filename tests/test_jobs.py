@@ -157,11 +157,11 @@ def test_merging_the_topic_again_changes_nothing(spark, data_dir, warehouse):
     deliver(data_dir, QUAKE_REPORTS, reports(*stored))
     deliver(data_dir, EVENT_MESSAGES, records(*changes, quake("new", 2.0, updated_ms=None)))
     magnitudes = [("new", 2.0), ("quiet", 1.0), ("resent", 1.0), ("revised", 2.0)]
-    first_actions = [("ignored", 1), ("inserted", 1), ("untouched", 1), ("updated", 1)]
-    for actions in (first_actions, [("ignored", 3), ("untouched", 1)]):
+    actions = ("inserted", "updated", "ignored", "untouched")
+    for counts in [(1, 1, 1, 1), (0, 0, 3, 1)]:
         merged = catalog_merge(spark, data_dir, warehouse.root)
         assert rows_of(merged, "event_id", "mag") == magnitudes
-        assert_rows(warehouse.report("catalog", "merge_actions"), actions)
+        assert_rows(warehouse.report("catalog", "merge_actions"), zip(actions, counts))
 
 
 def test_an_old_scoring_run_logged_late_overwrites_nothing(spark, odd_dir, warehouse):

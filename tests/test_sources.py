@@ -1,6 +1,7 @@
 """Decoding messages and feed documents, the connectors, and the shared folder."""
 
 import json
+import random
 from dataclasses import replace
 from datetime import date
 from unittest.mock import Mock
@@ -15,7 +16,7 @@ from tremorlake.schemas import MESSAGE_FIELDS, column_names
 from tremorlake.session import session_settings
 from tremorlake.sources.cassandra import CassandraKeyspace
 from tremorlake.sources.datasets import DAILY_TOTALS, EVENTS, PREDICTIONS
-from tremorlake.sources.feeds import feed_features, saved_polls
+from tremorlake.sources.feeds import feed_features, parse_polls, saved_polls
 from tremorlake.sources.inputs import EVENT_MESSAGES, FEED_POLLS
 from tremorlake.sources.kafka import KafkaTopic
 from tremorlake.sources.messages import decode_records
@@ -40,6 +41,46 @@ def test_broken_payloads_give_empty_rows(spark):
     assert_rows(decoded.select("well_formed", *MESSAGE_FIELDS), expected)
 
 
+def is_json_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def damaged_copies(text):
+    """Made-up damage: every cut at the head, the tail or both, and random changes of characters."""
+    rng = random.Random(0)
+    for start in [0, *(place for place, mark in enumerate(text) if mark in '{["')]:
+        yield from (text[start:end] for end in range(start, len(text) + 1))
+    for _ in range(20_000):
+        changed = text
+        for place in rng.sample(range(len(text)), rng.choice([1, 2])):
+            inserted = rng.choice(["", "'", "''", *'{}[]",:\\ \n0-.ex'])
+            changed = changed[:place] + inserted + changed[place + rng.choice([0, 1]) :]
+        yield changed
+
+
+def test_a_payload_is_well_formed_exactly_if_a_json_parser_says_so(spark):
+    message = dict(event_id="a", x={"mag": [1, {}], "y": "z"}, place='é"', mag=-1.5, nst=7)
+    texts = list(damaged_copies(json.dumps(message)))
+    topic = frame(spark, EVENT_MESSAGES, records(*(text.encode() for text in texts)))
+    verdicts = rows_of(decode_records(topic.repartition(4)), "offset_no", "well_formed")
+    assert [texts[n] for n, verdict in verdicts if verdict != is_json_object(texts[n])] == []
+
+
+def test_a_poll_is_good_exactly_if_a_json_parser_finds_its_features(spark):
+    listed = [{"id": "a", "properties": {"mag": 1, "place": "b"}}]
+    listed += [{"geometry": {"coordinates": [1]}}]
+    texts = list(damaged_copies(json.dumps({"features": listed, "bbox": [0]})))
+    polls = frame(spark, FEED_POLLS, [poll(*numbered) for numbered in enumerate(texts)])
+    parsed = parse_polls(polls.repartition(4))
+    found = dict(rows_of(parsed.selectExpr("poll_id", "array_size(features) AS size")))
+    features = [is_json_object(text) and json.loads(text).get("features") for text in texts]
+    sizes = [len(value) if isinstance(value, list) else None for value in features]
+    assert [text for n, text in enumerate(texts) if found[n] != sizes[n]] == []
+
+
 def test_a_mistyped_number_costs_only_its_own_field(spark):
     payloads = [
         {"mag": mag, "nst": nst, "event_id": name}

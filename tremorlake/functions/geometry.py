@@ -1,6 +1,6 @@
-"""Distances to a handful of centres, and positions on the globe."""
+"""Distances to fixed points, and positions on the globe."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,29 +14,6 @@ def squared_distance_sql(features: Sequence[str], centre: Point) -> str:
     return "(" + " + ".join(f"{offset} * {offset}" for offset in offsets) + ")"
 
 
-def _squared_distances(features: Sequence[str], centres: Iterable[Point]) -> Column:
-    listed = ", ".join(squared_distance_sql(features, centre) for centre in centres)
-    return F.expr(f"array({listed})").cast("array<double>")
-
-
-def nearest_squared_distance(features: Sequence[str], centres: Mapping[int, Point]) -> Column:
-    """A row's squared distance to the centre nearest to it."""
-    return F.array_min(_squared_distances(features, centres.values()))
-
-
-def nearest_centre(features: Sequence[str], centres: Mapping[int, Point]) -> Column:
-    """The id of the centre nearest to a row, whose features aren't null. Ties go to the least id.
-
-    The centres are literals of the plan, so assigning rows needs neither a join nor a shuffle.
-    """
-    ids = sorted(centres)
-    distances = _squared_distances(features, (centres[key] for key in ids))
-    index = F.array_position(distances, F.array_min(distances)).cast("int") - 1
-    nearest = F.get(F.lit(ids).cast("array<bigint>"), index)
-    # Were the id nullable, a join on it would compute all distances again in a not-null filter.
-    return F.coalesce(nearest, F.lit(min(ids, default=None)))
-
-
 def unit_sphere(latitude: str = "latitude", longitude: str = "longitude") -> dict[str, Column]:
     """Columns `x`, `y` and `z` that place a position in degrees on the unit sphere."""
     north, east = F.radians(latitude), F.radians(longitude)

@@ -5,27 +5,38 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.columns import ColumnOrName, as_column
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "faulty_text",
+}
 
 
 def parse_strictly(text: ColumnOrName, object_type: str) -> Column:
-    """Parse text or UTF-8 bytes into `struct<value, complete>`; see `whole_object`.
+    """Parse text or UTF-8 bytes in one pass, into a result that `whole_object` judges.
 
     `from_json` alone gives the same all-null struct for `{}` as for junk, and ignores whatever
-    follows the first value. So the text is parsed as a member of a small wrapper object whose
-    last member is only reached if the text was one complete value. One pass then yields both
-    the fields and the verdict. A mistyped field is null and costs no other field.
+    follows the first value. So the text is parsed as the content of a list, within a wrapper whose
+    last member is only reached if the text was complete. A mistyped field is null and costs no
+    other field.
     """
     wrapped = F.concat(
-        F.lit('{"value":'), as_column(text).cast("string"), F.lit(',"complete":true}')
+        F.lit('{"values":['), as_column(text).cast("string"), F.lit('],"complete":true}')
     )
-    return F.from_json(wrapped, f"value {object_type}, complete boolean", _STANDARD_JSON)
+    wrapper_type = f"values array<{object_type}>, complete boolean, faulty_text string"
+    return F.from_json(wrapped, wrapper_type, _PARSER_OPTIONS)
 
 
 def whole_object(parsed: ColumnOrName) -> Column:
-    """The object in a `parse_strictly` result, or null unless the text was exactly one object."""
+    """The object in a `parse_strictly` result, or null unless the text was exactly one object.
+
+    `from_json` reads on after some syntax errors as it does after a mistyped number. To tell the
+    two apart, the few texts in which it met a fault of either kind are scanned once more.
+    """
     parsed = as_column(parsed)
-    return F.when(parsed["complete"], parsed["value"])
+    values, faulty_text = parsed["values"], parsed["faulty_text"]
+    is_json = faulty_text.isNull() | F.json_object_keys(faulty_text).isNotNull()
+    return F.when(parsed["complete"] & (F.size(values) == 1) & is_json, F.get(values, 0))
 
 
 def json_object(*columns: ColumnOrName) -> Column:

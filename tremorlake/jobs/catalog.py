@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.operators.joins import lookup_join
 from tremorlake.operators.keyed import last_per_key, last_with_copies, require
+from tremorlake.operators.small_tables import collect_small, small_table
 from tremorlake.plans.earthquakes import as_history
 from tremorlake.plans.revisions import is_newer
 from tremorlake.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS, REVISION_ORDER
@@ -17,6 +17,9 @@ from tremorlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What a merge can do to an event.
+ACTIONS = ("inserted", "updated", "ignored", "untouched")
+
 
 def load_history(reports: DataFrame, warehouse: Warehouse) -> bool:
     """Start the catalogue from the archive, unless a load has finished before.
@@ -37,6 +40,13 @@ def live_versions(records: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_FIELDS, F.lit("live").alias("origin"), *ARRIVAL_ORDER)
 
 
+def _count_actions(decided: DataFrame, stored_events: int) -> DataFrame:
+    counts = dict(collect_small(decided.groupBy("action").count(), len(ACTIONS), "actions"))
+    counts["untouched"] = stored_events - counts.get("updated", 0) - counts.get("ignored", 0)
+    lines = [(action, counts.get(action, 0)) for action in ACTIONS]
+    return small_table(decided.sparkSession, lines, "action string, events bigint")
+
+
 def merge_messages(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge topic records into the catalogue. Returns it with each event's `action`.
 
@@ -52,13 +62,12 @@ def merge_messages(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     candidates = last_per_key(live_versions(records), CATALOG.key, CATALOG.version)
     compared = candidates.join(stored, "event_id", "left")
     decided = warehouse.stage("catalog_merge", compared.withColumn("action", action))
-    table.upsert(decided.where("action != 'ignored'"))
+    counts = _count_actions(decided, stored.count())
 
-    actions = decided.select("event_id", "action")
-    merged = lookup_join(table.read(), actions, CATALOG.key, "left").fillna({"action": "untouched"})
-    counts = merged.groupBy("action").agg(F.count("*").alias("events"))
+    table.upsert(decided.where("action != 'ignored'"))
     warehouse.save_reports("catalog", {"merge_actions": counts})
-    return merged
+    merged = table.read().join(decided.select("event_id", "action"), "event_id", "left")
+    return merged.fillna({"action": "untouched"})
 
 
 def current_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,14 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geometry import (
-    Point,
-    nearest_centre,
-    nearest_squared_distance,
-    unit_sphere,
-)
+from tremorlake.functions.geometry import Point, unit_sphere
 from tremorlake.ml.features import SEED
-from tremorlake.operators.centres import silhouettes
+from tremorlake.operators.centres import silhouettes, with_nearest_centre
 from tremorlake.operators.outliers import flag_outliers
 from tremorlake.operators.skew import weighted_rows
 from tremorlake.operators.small_tables import small_table
@@ -54,7 +49,8 @@ def with_cluster(
     rows: DataFrame, centres: Mapping[int, Point], features: Sequence[str] = ZONE_FEATURES
 ) -> DataFrame:
     """Add the `cluster_id` of the nearest centre, without leaving generated code for vectors."""
-    return rows.withColumn("cluster_id", nearest_centre(features, centres).cast("int"))
+    assigned = with_nearest_centre(rows, features, centres, "cluster_id")
+    return assigned.withColumn("cluster_id", F.col("cluster_id").cast("int"))
 
 
 def learn_zones(events: DataFrame, k: int = ZONES) -> DataFrame:
@@ -99,11 +95,10 @@ def compare_zone_counts(events: DataFrame, counts: Sequence[int]) -> DataFrame:
     """Cost and silhouette for each number of zones, with the best silhouette `chosen`."""
 
     def assess(k: int) -> tuple:
-        centres = fit_centres(events, k=k)
-        cost = F.zeroifnull(F.sum(nearest_squared_distance(ZONE_FEATURES, centres)))
-        scores = silhouettes(with_cluster(events, centres), "cluster_id", ZONE_FEATURES)
-        silhouette = scores.agg(F.max("overall_silhouette")).first()[0]
-        return k, *events.agg(F.count("*"), cost).first(), silhouette
+        clustered = learn_zones(events, k)
+        size, cost = clustered.agg(F.count("*"), F.zeroifnull(F.sum("squared_distance"))).first()
+        scores = silhouettes(clustered, "cluster_id", ZONE_FEATURES)
+        return k, size, cost, scores.agg(F.max("overall_silhouette")).first()[0]
 
     spark, schema = events.sparkSession, "k int, n_events bigint, cost double, silhouette double"
     lines = small_table(spark, map_concurrently(spark, assess, counts), schema)

@@ -1,11 +1,11 @@
-"""Working with a few cluster centres: refining them and scoring how well they separate rows."""
+"""A few cluster centres: assigning rows to them, refining them, scoring how well they separate."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geometry import Point, nearest_centre, squared_distance_sql
+from tremorlake.functions.geometry import Point, squared_distance_sql
 from tremorlake.operators.skew import weighted_rows
 from tremorlake.operators.small_tables import collect_small
 from tremorlake.sources.storage import cached
@@ -20,6 +20,26 @@ def read_centres(table: DataFrame, key: str, features: Sequence[str]) -> dict[in
     return {line[0]: tuple(line[1:]) for line in sorted(lines)}
 
 
+def with_nearest_centre(
+    rows: DataFrame, features: Sequence[str], centres: Mapping[int, Point], id_column: str
+) -> DataFrame:
+    """Add the id of the centre nearest to each row, and the `squared_distance` to it.
+
+    The features must not be null. Ties go to the least id. The centres are literals of the plan,
+    so this needs neither a join nor a shuffle and works on streams too.
+    """
+    ids = sorted(centres)
+    distances = ", ".join(squared_distance_sql(features, centres[key]) for key in ids) or "0D"
+    listed = f"array({', '.join(f'{key}L' for key in ids) or 'bigint(NULL)'})"
+    nearest = f"get({listed}, int(array_position(_distances, array_min(_distances))) - 1)"
+    return rows.selectExpr("*", f"array({distances}) AS _distances").selectExpr(
+        "* EXCEPT (_distances)",
+        # Were the id nullable, a join on it would compute all distances again to filter out nulls.
+        f"coalesce({nearest}, {listed}[0]) AS {id_column}",
+        "array_min(_distances) AS squared_distance",
+    )
+
+
 def refine_centres(
     rows: DataFrame, features: Sequence[str], centres: Mapping[int, Point], iterations: int
 ) -> dict[int, Point]:
@@ -33,8 +53,8 @@ def refine_centres(
     means = [(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in features]
     with cached(weighted_rows(rows, features)) as points:
         for _ in range(iterations):
-            owner = nearest_centre(features, centres).alias("id")
-            moved = centres | read_centres(points.groupBy(owner).agg(*means), "id", features)
+            members = with_nearest_centre(points, features, centres, "id").groupBy("id")
+            moved = centres | read_centres(members.agg(*means), "id", features)
             if moved == centres:
                 break
             centres = moved

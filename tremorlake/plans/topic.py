@@ -16,7 +16,7 @@ from tremorlake.sources.messages import decode_records
 
 log = logging.getLogger(__name__)
 
-_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d+)([eE][+-]?\d+)?\s*$"
 _TIME_TEXT_LENGTH = len("YYYY-MM-DDTHH:MM:SS")
 
 

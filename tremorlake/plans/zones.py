@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.decimals import rounded_mean
-from tremorlake.functions.geometry import Point, nearest_centre, nearest_squared_distance
-from tremorlake.operators.centres import read_centres, refine_centres, silhouettes
+from tremorlake.functions.geometry import Point
+from tremorlake.operators.centres import (
+    read_centres,
+    refine_centres,
+    silhouettes,
+    with_nearest_centre,
+)
 from tremorlake.operators.small_tables import small_table
 from tremorlake.plans.earthquakes import archived_clean_events
 from tremorlake.sources.inputs import ZONE_ANCHORS
@@ -23,8 +28,8 @@ def zone_anchors(spark: SparkSession, data_dir: str) -> dict[int, Point]:
 
 
 def with_zone(events: DataFrame, anchors: Mapping[int, Point]) -> DataFrame:
-    """Add the `zone_id` of the nearest anchor, to a batch or a stream."""
-    return events.withColumn("zone_id", nearest_centre(ZONE_FEATURES, anchors))
+    """Add the `zone_id` of the nearest anchor and the `squared_distance` to it."""
+    return with_nearest_centre(events, ZONE_FEATURES, anchors, "zone_id")
 
 
 def archived_zoned_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +64,11 @@ def refit_anchors(
         [(zone_id, *centre) for zone_id, centre in centres.items()],
         ZONE_ANCHORS.schema,
     )
-    cost = F.sum(nearest_squared_distance(ZONE_FEATURES, centres)).alias("cost")
-    zoned = with_zone(events, centres)
-    members = zoned.groupBy("zone_id").agg(F.count("*").alias("n_events"), cost)
+    members = (
+        with_zone(events, centres)
+        .groupBy("zone_id")
+        .agg(F.count("*").alias("n_events"), F.sum("squared_distance").alias("cost"))
+    )
     return table.join(members, "zone_id", "left").fillna({"n_events": 0, "cost": 0.0})
 
 
