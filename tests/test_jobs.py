@@ -35,9 +35,9 @@ from tremorlake.jobs.end_to_end import end_to_end_run, run_phases, topic_batch_r
 from tremorlake.jobs.etl import QUARANTINE, clean_events_etl, message_quarantine
 from tremorlake.jobs.export import export_topic
 from tremorlake.jobs.predictions import predictions_upsert, store_predictions
-from tremorlake.jobs.validation import validate
+from tremorlake.jobs.validation import validation_report
 from tremorlake.plans import reports as standard_reports
-from tremorlake.plans.earthquakes import archived_clean_events, clean_events
+from tremorlake.plans.earthquakes import clean_events
 from tremorlake.schemas import MESSAGE_FIELDS
 from tremorlake.sources.datasets import EVENTS, PREDICTIONS, WAVEFORMS
 from tremorlake.sources.inputs import (
@@ -113,7 +113,12 @@ def test_an_increment_stopped_midway_doubles_nothing(spark, data_dir, warehouse,
     deliver(data_dir, EVENT_MESSAGES, records(quake("a"), b"junk"))
     incremental.etl_increment(spark, data_dir, warehouse.root)
     deliver(data_dir, EVENT_MESSAGES, records(quake("b"), first=10))
-    monkeypatch.setattr(warehouse, "append", fail)
+    overwrite = warehouse.overwrite
+
+    def stop_before_the_log(folder, *arguments):
+        return fail() if folder is incremental.RUN_LOG else overwrite(folder, *arguments)
+
+    monkeypatch.setattr(warehouse, "overwrite", stop_before_the_log)
     with pytest.raises(OSError):
         incremental.run_increment(EVENT_MESSAGES.read(spark, data_dir), warehouse)
 
@@ -207,8 +212,7 @@ def test_an_error_fails_its_own_check_and_no_other(spark, odd_dir, warehouse):
     damaged = Path(warehouse.path("tables/events/layer=merged/part-0.parquet"))
     damaged.parent.mkdir(parents=True)
     damaged.write_text("not Parquet")
-    topic, events = EVENT_MESSAGES.read(spark, odd_dir), archived_clean_events(spark, odd_dir)
-    assert validate(topic, events, warehouse) == 9
+    assert validation_report(spark, odd_dir, warehouse.root).where("passed").count() == 9
 
     failed = warehouse.report("validation", "checks").where("NOT passed")
     unmeasured = [(check, None, False) for check in ("V7a", "V7b", "V7c")]
@@ -217,6 +221,13 @@ def test_an_error_fails_its_own_check_and_no_other(spark, odd_dir, warehouse):
     assert_rows(warehouse.report("validation", "summary"), [(16, 9, 7, 56.25)])
 
 
+def test_missing_inputs_fail_only_the_checks_that_need_them(spark, data_dir):
+    deliver(data_dir, EVENT_MESSAGES, records(quake()))
+    checks = validation_report(spark, data_dir)
+    assert checks.count() == 16
+    assert_rows(checks.where("passed"), [("V1", 1, True)])
+
+
 def test_a_run_resumes_with_the_stage_that_failed(warehouse):
     done = []
 

@@ -8,6 +8,7 @@ from tests.brute_force import POINT
 from tests.compare import assert_rows, rows_of
 from tests.samples import frame, quake, reports
 from tremorlake.ml import clustering
+from tremorlake.operators.skew import weighted_rows
 from tremorlake.plans.anomalies import anomaly_clipping
 from tremorlake.plans.earthquakes import clean_events
 from tremorlake.plans.zones import zone_refit, zone_silhouette
@@ -145,5 +146,6 @@ def test_longitude_180_splits_no_zone_on_the_globe(spark):
 def test_every_copy_of_a_report_pulls_on_the_centre(spark):
     quakes = [quake(depth_km=0.0)] * 9 + [quake(depth_km=100.0)]
     events = clean_events(frame(spark, QUAKE_REPORTS, reports(*quakes, quake(depth_km=9000.0))))
-    centres = clustering.fit_centres(events, ["depth_km"], k=2)
+    with weighted_rows(events, ["depth_km"]) as points:
+        centres = clustering.fit_centres(points, ["depth_km"], k=2)
     assert sorted(centres.values()) == [pytest.approx((10.0,)), (9000.0,)]

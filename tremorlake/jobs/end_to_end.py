@@ -107,7 +107,7 @@ def processing_phases(
             "clustered_events": lambda: run_clustering(events(), warehouse),
             "reports": lambda: run_reports(events(), warehouse),
         },
-        {"validation": lambda: validate(read_records(), events(), warehouse)},
+        {"validation": lambda: validate(read_records, events, warehouse)},
     ]
 
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.operators.small_tables import small_table
 from tremorlake.plans import summaries
 from tremorlake.plans.earthquakes import CLEAN_FIELDS, as_reports, clean_events
 from tremorlake.plans.tallies import tally
@@ -38,7 +39,9 @@ def run_etl(records: DataFrame, warehouse: Warehouse) -> int:
     events = warehouse.read(COLUMNAR_CLEAN_EVENTS)
     warehouse.overwrite(CLEAN_EVENTS, events)
     tallies = warehouse.stage("etl_tally", tally(events, "net", "depth_band", "mag_class"))
+    counts = [(read.get["messages"], valid)]
     reports = {
+        "counts": small_table(warehouse.spark, counts, "raw_messages bigint, valid bigint"),
         "network_counts": summaries.rank_networks(tallies),
         "band_counts": summaries.count_bands(tallies),
         "class_stats": summaries.describe_classes(tallies),

@@ -1,6 +1,6 @@
 """The ETL for a growing topic: each run appends what no earlier run has read.
 
-Run N fixes the offsets that it will read, writes its clean events to the part `run_no=N` of the
+Run N fixes the offsets that it will read, writes its clean events to the part `run=N` of the
 folder, and only then enters itself in the run log. If it stops before that, the next attempt is
 run N again and replaces the part, so no message is lost or doubled.
 """
@@ -49,7 +49,7 @@ def run_increment(records: DataFrame, warehouse: Warehouse) -> int:
     """Append the clean events among the topic's unread records. Returns the run's number."""
     run_log = warehouse.read(RUN_LOG)
     run_no = (run_log.agg(F.max("run_no")).first()[0] or 0) + 1
-    part = f"run_no={run_no}"
+    part = f"run={run_no}"
 
     ranges = warehouse.stage("unread_ranges", _unread_ranges(records, run_log))
     lowest = ranges.agg(F.min("first_offset")).first()[0]
@@ -64,7 +64,8 @@ def run_increment(records: DataFrame, warehouse: Warehouse) -> int:
     counts = stored.groupBy("partition_no").agg(F.count("*").alias("clean_rows"))
     entries = ranges.join(counts, "partition_no", "left").fillna({"clean_rows": 0})
     # In a single file, the entries of a run appear all at once or not at all.
-    warehouse.append(RUN_LOG, entries.withColumn("run_no", F.lit(run_no)).repartition(1))
+    entries = entries.withColumn("run_no", F.lit(run_no)).repartition(1)
+    warehouse.overwrite(RUN_LOG, entries, part)
     log.info("ETL run %d appended %d clean events", run_no, appended)
     return run_no
 

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,12 @@ from tremorlake.functions.times import parse_clock
 from tremorlake.jobs.alerts import backfill_alerts
 from tremorlake.jobs.events_table import load_events
 from tremorlake.jobs.predictions import store_predictions
-from tremorlake.ml.features import model_rows
-from tremorlake.ml.forest import MagnitudeModel, NothingToLearnError
+from tremorlake.ml.features import archived_model_rows, model_rows
+from tremorlake.ml.forest import MagnitudeModel
 from tremorlake.ml.magnitude import train_on_split
 from tremorlake.operators.accuracy import AccuracyLimits, regression_metrics
 from tremorlake.operators.small_tables import small_table
-from tremorlake.plans.earthquakes import clean_events, valid_earthquakes
+from tremorlake.plans.earthquakes import archived_clean_events
 from tremorlake.session import map_concurrently
 from tremorlake.sources.datasets import ALERTS, EVENTS, PREDICTIONS
 from tremorlake.sources.inputs import EVENT_MESSAGES, QUAKE_REPORTS, SCORING_LOG
@@ -39,6 +40,8 @@ REPORT_LINES = 5
 _RESULT_SCHEMA = "check_id string, description string, value double, passed boolean, error string"
 
 Measures = dict[str, float | None]
+# Inputs are opened inside their checks, because opening one can fail as well.
+Reader = Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,9 @@ class Probe:
     checks: Sequence[Check]
 
 
-def _topic_probe(records: DataFrame) -> Probe:
-    return Probe(lambda: {"rows": records.count()}, [Check("V1", "The topic has messages", "rows")])
+def _topic_probe(records: Reader) -> Probe:
+    checks = [Check("V1", "The topic has messages", "rows")]
+    return Probe(lambda: {"rows": records().count()}, checks)
 
 
 def _table_probe(warehouse: Warehouse, spec: TableSpec, check_id: str) -> Probe:
@@ -70,9 +74,9 @@ def _table_probe(warehouse: Warehouse, spec: TableSpec, check_id: str) -> Probe:
     )
 
 
-def _integrity_probe(events: DataFrame, min_volume: int) -> Probe:
+def _integrity_probe(events: Reader, min_volume: int) -> Probe:
     def take() -> Measures:
-        counts = events.agg(
+        counts = events().agg(
             F.count("*").alias("rows"),
             F.count_if(F.isnull("mag")).alias("no_mag"),
             F.count_if(F.col("depth_band").isin(*DEPTH_BANDS.labels)).alias("banded"),
@@ -87,12 +91,12 @@ def _integrity_probe(events: DataFrame, min_volume: int) -> Probe:
     return Probe(take, checks)
 
 
-def _report_probe(events: DataFrame) -> Probe:
+def _report_probe(events: Reader) -> Probe:
     """The lines of five reports, from one grouping of the events by all their dimensions."""
 
     def take() -> Measures:
         hour = F.hour(parse_clock("time_iso")).alias("hour")
-        kinds = events.select("net", "mag_class", "depth_band", "tsunami_flag", hour).distinct()
+        kinds = events().select("net", "mag_class", "depth_band", "tsunami_flag", hour).distinct()
         lines = kinds.selectExpr(
             f"least(count(DISTINCT net), {REPORT_LINES}) AS networks",
             "count(DISTINCT mag_class) AS classes",
@@ -122,9 +126,9 @@ def _accuracy_probe(warehouse: Warehouse, limits: AccuracyLimits) -> Probe:
     return Probe(lambda: regression_metrics(table.read()).first().asDict(), checks)
 
 
-def _reload_probe(events: DataFrame, warehouse: Warehouse) -> Probe:
+def _reload_probe(events: Reader, warehouse: Warehouse) -> Probe:
     def take() -> Measures:
-        scored = MagnitudeModel.load(warehouse).predict(model_rows(events).limit(RELOAD_ROWS))
+        scored = MagnitudeModel.load(warehouse).predict(model_rows(events()).limit(RELOAD_ROWS))
         return scored.selectExpr("count_if(NOT isnan(predicted_mag)) AS scored").first().asDict()
 
     description = f"The saved model loads and scores {RELOAD_ROWS} events"
@@ -146,8 +150,8 @@ def _run_probe(probe: Probe) -> list[tuple]:
 
 
 def validate(
-    records: DataFrame,
-    events: DataFrame,
+    records: Reader,
+    events: Reader,
     warehouse: Warehouse,
     limits: AccuracyLimits = AccuracyLimits(),
     min_volume: int = MIN_VOLUME,
@@ -177,24 +181,26 @@ def validate(
     return passed
 
 
-def build_from_archive(
-    reports: DataFrame, scores: DataFrame, warehouse: Warehouse, run_date: date = RUN_DATE
-) -> None:
-    """Fill a warehouse with what validation examines: three tables and the saved model."""
+def build_for_validation(data_dir: str, warehouse: Warehouse, run_date: date = RUN_DATE) -> None:
+    """Fill a warehouse with what validation examines: three tables and the saved model.
 
-    def save_model() -> None:
+    A part that can't be built is left out, so that the checks on it fail and the others still run.
+    """
+    spark = warehouse.spark
+    parts = {
+        "model": lambda: train_on_split(archived_model_rows(spark, data_dir)).save(warehouse),
+        "events": lambda: load_events(archived_clean_events(spark, data_dir), warehouse, run_date),
+        "alerts": lambda: backfill_alerts(QUAKE_REPORTS.read(spark, data_dir), warehouse),
+        "predictions": lambda: store_predictions(SCORING_LOG.read(spark, data_dir), warehouse),
+    }
+
+    def build(name: str) -> None:
         try:
-            train_on_split(model_rows(valid_earthquakes(reports))).save(warehouse)
-        except NothingToLearnError:
-            log.warning("The archive has no earthquakes to train the model on")
-
-    steps = [
-        save_model,
-        lambda: load_events(clean_events(reports), warehouse, run_date),
-        lambda: backfill_alerts(reports, warehouse),
-        lambda: store_predictions(scores, warehouse),
-    ]
-    map_concurrently(warehouse.spark, lambda step: step(), steps)
+            parts[name]()
+        except Exception:
+            log.exception("Can't build the %s", name)
+
+    map_concurrently(spark, build, parts)
 
 
 def validation_report(
@@ -206,8 +212,8 @@ def validation_report(
     from the data folder, which shows whether that data would make a healthy system.
     """
     warehouse = Warehouse(spark, output_dir)
-    reports = QUAKE_REPORTS.read(spark, data_dir)
     if output_dir is None:
-        build_from_archive(reports, SCORING_LOG.read(spark, data_dir), warehouse, run_date)
-    validate(EVENT_MESSAGES.read(spark, data_dir), clean_events(reports), warehouse)
+        build_for_validation(data_dir, warehouse, run_date)
+    records = partial(EVENT_MESSAGES.read, spark, data_dir)
+    validate(records, partial(archived_clean_events, spark, data_dir), warehouse)
     return warehouse.report("validation", "checks").select("check_id", "value", "passed")

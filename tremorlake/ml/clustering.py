@@ -30,18 +30,17 @@ CANDIDATE_ZONE_COUNTS = (4, 6, 8, 10, 12)
 
 
 def fit_centres(
-    rows: DataFrame,
+    points: DataFrame,
     features: Sequence[str] = ZONE_FEATURES,
     k: int = ZONES,
     iterations: int = MAX_ITERATIONS,
     seed: int = SEED,
 ) -> dict[int, Point]:
-    """The k-means centres of all rows; fewer than `k` if there aren't that many distinct points."""
-    if rows.isEmpty():
+    """The k-means centres of `weighted_rows`; fewer than `k` if there aren't that many points."""
+    if points.isEmpty():
         return {}
-    points = weighted_rows(rows, features).withColumn("point", array_to_vector(F.array(*features)))
     k_means = KMeans(featuresCol="point", weightCol="weight", k=k, maxIter=iterations, seed=seed)
-    model = k_means.fit(points)
+    model = k_means.fit(points.withColumn("point", array_to_vector(F.array(*features))))
     return {number: tuple(centre.tolist()) for number, centre in enumerate(model.clusterCenters())}
 
 
@@ -55,7 +54,8 @@ def with_cluster(
 
 def learn_zones(events: DataFrame, k: int = ZONES) -> DataFrame:
     """The events with the `cluster_id` of zones learned from position, depth and magnitude."""
-    return with_cluster(events, fit_centres(events, k=k))
+    with weighted_rows(events, ZONE_FEATURES) as points:
+        return with_cluster(events, fit_centres(points, k=k))
 
 
 def strongest_anomalies(judged: DataFrame, lines: int = TOP_LINES) -> DataFrame:
@@ -93,14 +93,17 @@ def run_clustering(events: DataFrame, warehouse: Warehouse, k: int = ZONES) -> i
 
 def compare_zone_counts(events: DataFrame, counts: Sequence[int]) -> DataFrame:
     """Cost and silhouette for each number of zones, with the best silhouette `chosen`."""
+    spark = events.sparkSession
+    with weighted_rows(events, ZONE_FEATURES) as points:
+        fitted = dict(map_concurrently(spark, lambda k: (k, fit_centres(points, k=k)), counts))
 
     def assess(k: int) -> tuple:
-        clustered = learn_zones(events, k)
+        clustered = with_cluster(events, fitted[k])
         size, cost = clustered.agg(F.count("*"), F.zeroifnull(F.sum("squared_distance"))).first()
         scores = silhouettes(clustered, "cluster_id", ZONE_FEATURES)
         return k, size, cost, scores.agg(F.max("overall_silhouette")).first()[0]
 
-    spark, schema = events.sparkSession, "k int, n_events bigint, cost double, silhouette double"
+    schema = "k int, n_events bigint, cost double, silhouette double"
     lines = small_table(spark, map_concurrently(spark, assess, counts), schema)
     best_first = Window.orderBy(F.desc_nulls_last("silhouette"), "k")
     return lines.withColumn("chosen", F.row_number().over(best_first) == 1)
@@ -114,7 +117,8 @@ def learn_zones_on_globe(events: DataFrame, k: int = ZONES) -> DataFrame:
     axes = unit_sphere()
     positions = events.where("abs(latitude) <= 90").select("event_id", "latitude", "longitude")
     points = materialize(positions).withColumns(axes)
-    centres = fit_centres(points, list(axes), k)
+    with weighted_rows(points, list(axes)) as distinct:
+        centres = fit_centres(distinct, list(axes), k)
     table = small_table(
         events.sparkSession,
         [(number, *centre) for number, centre in centres.items()],

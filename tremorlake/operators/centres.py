@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geometry import Point, squared_distance_sql
 from tremorlake.operators.skew import weighted_rows
 from tremorlake.operators.small_tables import collect_small
-from tremorlake.sources.storage import cached
 
 # Centres become literals of a plan, which is the fastest way only while they are few.
 MAX_CENTRES = 1000
@@ -51,7 +50,7 @@ def refine_centres(
     centres = dict(centres)
     weight = F.col("weight")
     means = [(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in features]
-    with cached(weighted_rows(rows, features)) as points:
+    with weighted_rows(rows, features) as points:
         for _ in range(iterations):
             members = with_nearest_centre(points, features, centres, "id").groupBy("id")
             moved = centres | read_centres(members.agg(*means), "id", features)

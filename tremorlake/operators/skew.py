@@ -1,12 +1,18 @@
 """Keeping tasks evenly loaded: finding hot keys, merging repeats, spreading small inputs."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.sources.storage import cached
+
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
+# With fewer cached rows than this, starting a task takes longer than its pass over them.
+_MIN_ROWS_PER_TASK = 100_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -20,12 +26,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) ->
     return hot.orderBy(F.desc("_size"), *keys).limit(MAX_HOT_KEYS)
 
 
-def weighted_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct values of the columns, with the number of their rows as `weight`.
+@contextmanager
+def weighted_rows(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """The distinct values of the columns with the number of their rows as `weight`, cached.
 
     Iterative jobs count every copy of a report this way, but only pass over it once.
     """
-    return rows.groupBy(*columns).agg(F.count("*").alias("weight"))
+    with cached(rows.groupBy(*columns).agg(F.count("*").alias("weight"))) as distinct:
+        yield distinct.coalesce(math.ceil(distinct.count() / _MIN_ROWS_PER_TASK) or 1)
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether a write of at least one row has ever run to its end."""
-        return exists(self.spark, self._merged)
+        # What a failed write leaves behind is hidden: its name starts with a dot or an underscore.
+        return exists(self.spark, f"{self._merged}/[^._]*")
 
     def read(self, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """The table's rows. While few changes are pending, only their keys are shuffled."""

@@ -62,11 +62,6 @@ class Warehouse:
         writer.save(self.path(folder.name, *part))
         return written.get["rows"]
 
-    def append(self, folder: FolderSpec, rows: DataFrame) -> None:
-        """Add rows to a folder."""
-        writer = conform(rows, folder.schema).write.format(folder.file_format)
-        writer.mode("append").save(self.path(folder.name))
-
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute a job's intermediate result once, in the place of that of its previous run."""
         return materialize(rows, self.path("staging", name))
