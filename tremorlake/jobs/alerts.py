@@ -28,7 +28,11 @@ def alerts_backfill(
     output_dir: str | None = None,
     min_mag: float = ALERT_MIN_MAG,
 ) -> DataFrame:
-    """Fill the alerts table from the archive; returns the table."""
+    """Fill the alerts table from the archive; returns the table.
+
+    An alert is identified by its event and time, and the last report of it wins. A revision of the
+    time therefore adds an alert, and one that lowers the magnitude below the limit removes none.
+    """
     warehouse = Warehouse(spark, output_dir)
     backfill_alerts(QUAKE_REPORTS.read(spark, data_dir), warehouse, min_mag)
     return stored_alerts(warehouse)

@@ -94,7 +94,11 @@ def run_reports(events: DataFrame, warehouse: Warehouse) -> int:
 
 
 def sql_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Produce all seven standard reports from the archive; returns the digest of their lines."""
+    """Produce all seven standard reports from the archive; returns the digest of their lines.
+
+    The full reports are stored under `reports/analytics`. The digest gives each of their lines a
+    `section`, a `line_no` and a `label`, with its number of events and their greatest magnitude.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_reports(archived_clean_events(spark, data_dir), warehouse)
     return warehouse.report("analytics", "digest")

@@ -71,7 +71,11 @@ def merge_messages(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def current_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce the archive to a table with each event's current report and its number of copies."""
+    """Reduce the archive to a table with each event's current report and its number of copies.
+
+    The newest `updated_ms` decides, and among its copies the last archived. The report is taken
+    whole, so a value that a revision withdrew doesn't come back from an older one.
+    """
     table = Warehouse(spark, output_dir).table(CURRENT_REPORTS)
     reports = require(QUAKE_REPORTS.read(spark, data_dir), ["event_id"])
     table.replace(last_with_copies(reports, ["event_id"], REVISION_ORDER))
@@ -79,7 +83,12 @@ def current_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def catalog_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the topic into the catalogue; returns each event with what the merge did to it."""
+    """Merge the topic into the catalogue; returns each event with what the merge did to it.
+
+    An unknown event is 'inserted', and one with a strictly newer message is 'updated'. The others
+    are 'ignored' if the topic only repeats them, and 'untouched' if it doesn't name them. A new
+    warehouse gets its catalogue from the archive first.
+    """
     warehouse = Warehouse(spark, output_dir)
     load_history(QUAKE_REPORTS.read(spark, data_dir), warehouse)
     merged = merge_messages(EVENT_MESSAGES.read(spark, data_dir), warehouse)

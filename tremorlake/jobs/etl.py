@@ -62,7 +62,11 @@ def quarantine_rejects(records: DataFrame, warehouse: Warehouse) -> int:
 def clean_events_etl(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse, filter, classify and fill the topic's messages; returns the clean events written."""
+    """Parse, filter, classify and fill the topic's messages; returns the clean events written.
+
+    Every message of a fully measured earthquake becomes a row, resent ones too. The folder is
+    replaced as a whole, so a second run leaves the same rows.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_etl(EVENT_MESSAGES.read(spark, data_dir), warehouse)
     return warehouse.read(CLEAN_EVENTS)
@@ -71,7 +75,11 @@ def clean_events_etl(
 def message_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set the messages that the ETL rejects aside for inspection; returns each with its reason."""
+    """Set the messages that the ETL rejects aside for inspection; returns each with its reason.
+
+    Key and payload are stored byte for byte, so the records can be replayed once the cause is
+    fixed.
+    """
     warehouse = Warehouse(spark, output_dir)
     quarantine_rejects(EVENT_MESSAGES.read(spark, data_dir), warehouse)
     rejects = warehouse.read(QUARANTINE)

@@ -93,7 +93,11 @@ def repair_events(events: DataFrame, warehouse: Warehouse, run_date: date = RUN_
 def events_table_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Stage the archive's clean events as JSON and upsert them; returns the table as read back."""
+    """Stage the archive's clean events as JSON and upsert them; returns the table as read back.
+
+    Copies of a report collapse into one row, of which the last archived wins. The counts of the
+    stored table are reported as a check on the load.
+    """
     warehouse = Warehouse(spark, output_dir)
     warehouse.overwrite(STAGED_EVENTS, archived_clean_events(spark, data_dir))
     load_events(warehouse.read(STAGED_EVENTS), warehouse, run_date)
@@ -104,7 +108,11 @@ def events_table_load(
 def events_table_repair(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Bring the events table up to date and delete its outdated rows; returns the deleted keys."""
+    """Bring the events table up to date and delete its outdated rows; returns the deleted keys.
+
+    Each deleted key comes with the key of the row that its event keeps. The job fails if an event
+    is left with more than one row.
+    """
     warehouse = Warehouse(spark, output_dir)
     events = archived_clean_events(spark, data_dir)
     load_events(events, warehouse, run_date)
@@ -114,6 +122,9 @@ def events_table_repair(
 def strongest_per_band_day(
     spark: SparkSession, data_dir: str, k: int = TOP_LINES, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """List the strongest earthquakes of each depth band and day, as the events table has them."""
+    """List the strongest earthquakes of each depth band and day, as the events table has them.
+
+    Copies of a report take one place, but an event whose magnitude was revised can take several.
+    """
     keys = table_rows(archived_clean_events(spark, data_dir), run_date).select(*EVENTS.key)
     return strongest_of_each_day(keys.distinct(), k)

@@ -28,7 +28,10 @@ def export_topic(records: DataFrame, warehouse: Warehouse) -> int:
 
 
 def topic_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the topic as JSON lines; returns a few fields and the field count of each line."""
+    """Export the topic as JSON lines; returns a few fields and the field count of each line.
+
+    The result is read back from the written lines, which shows that they can be parsed again.
+    """
     warehouse = Warehouse(spark, output_dir)
     export_topic(EVENT_MESSAGES.read(spark, data_dir), warehouse)
     shown = ("event_id", "updated_ms", "place", "ingested_at")

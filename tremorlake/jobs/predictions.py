@@ -16,7 +16,10 @@ def store_predictions(scores: DataFrame, warehouse: Warehouse) -> None:
 def predictions_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the logged scoring runs into the predictions table; returns the table."""
+    """Upsert the logged scoring runs into the predictions table; returns the table.
+
+    An event keeps the prediction that was made last, not the one that was logged last.
+    """
     warehouse = Warehouse(spark, output_dir)
     store_predictions(SCORING_LOG.read(spark, data_dir), warehouse)
     return warehouse.table(PREDICTIONS).read().drop("score_id")

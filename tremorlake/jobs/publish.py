@@ -97,7 +97,11 @@ def republish_reports(reports: DataFrame, warehouse: Warehouse) -> int:
 
 
 def feed_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the events of the history and live feeds; returns the messages, decoded again."""
+    """Publish the events of the history and live feeds; returns the messages, decoded again.
+
+    Polls overlap, so a poller run sends only its first sighting of an event. Failed polls are
+    passed over, and nothing is filtered by type or magnitude.
+    """
     warehouse = Warehouse(spark, output_dir)
     publish_events(FEED_POLLS.read(spark, data_dir), warehouse)
     return decode_records(warehouse.read(EVENT_OUTBOX)).select("run_id", "poll_id", *MESSAGE_FIELDS)
@@ -109,7 +113,11 @@ def alert_feed_publish(
     output_dir: str | None = None,
     min_mag: float = ALERT_FEED_MIN_MAG,
 ) -> DataFrame:
-    """Publish the feed's strong events with a severity level; returns them, decoded again."""
+    """Publish the feed's strong events with a severity level; returns them, decoded again.
+
+    The feed still lists events that were revised below its limit, so the magnitude is checked again
+    before a poller run's first sighting is chosen.
+    """
     warehouse = Warehouse(spark, output_dir)
     publish_alerts(FEED_POLLS.read(spark, data_dir), warehouse, min_mag)
     key, *others = (f"alert.{name}" for name in column_names(ALERT_MESSAGE))
@@ -123,7 +131,10 @@ def alert_feed_publish(
 def report_republish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the archive as keyed JSON messages; returns them with key and payload as text."""
+    """Replay the archive as keyed JSON messages; returns them with key and payload as text.
+
+    This refills a topic that was lost or has expired. A payload parses back to exactly its report.
+    """
     warehouse = Warehouse(spark, output_dir)
     republish_reports(QUAKE_REPORTS.read(spark, data_dir), warehouse)
     return warehouse.read(REPLAY_OUTBOX).selectExpr(

@@ -60,7 +60,10 @@ def expire_records(warehouse: Warehouse, limit_ms: int) -> DataFrame:
 def waveform_store_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Upsert the readings of the retention period into the waveform store; returns the store."""
+    """Upsert the readings of the retention period into the waveform store; returns the store.
+
+    A record's key is its event, station and time, and the delivery that was received last wins.
+    """
     warehouse = Warehouse(spark, output_dir)
     readings = WAVEFORM_READINGS.read(spark, data_dir)
     store_readings(readings.where(F.col("timestamp_ms") >= retention_limit_ms(run_date)), warehouse)

@@ -131,7 +131,11 @@ def learn_zones_on_globe(events: DataFrame, k: int = ZONES) -> DataFrame:
 def zone_clustering_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = ZONES
 ) -> DataFrame:
-    """Learn the zones, flag unusual magnitudes and store the result; returns the stored events."""
+    """Learn the zones, flag unusual magnitudes and store the result; returns the stored events.
+
+    Each clean event gets a `cluster_id`, and `is_anomaly` if its magnitude is more than two
+    deviations above that cluster's mean. The reports are stored under `reports/clustering`.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_clustering(archived_clean_events(spark, data_dir), warehouse, k)
     return warehouse.read(CLUSTERED_EVENTS)
@@ -148,16 +152,26 @@ def cluster_band_counts(spark: SparkSession, data_dir: str, k: int = ZONES) -> D
 
 
 def cluster_top_anomalies(spark: SparkSession, data_dir: str, k: int = ZONES) -> DataFrame:
-    """List the ten strongest earthquakes among those that stand out in their learned zone."""
+    """List the ten strongest earthquakes among those that stand out in their learned zone.
+
+    Each comes with its cluster's mean magnitude and the threshold that it exceeds.
+    """
     clustered = learn_zones(archived_clean_events(spark, data_dir), k)
     return strongest_anomalies(flag_outliers(clustered, "cluster_id", "mag"))
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare several numbers of zones by cost and silhouette, to check the choice of eight."""
+    """Compare several numbers of zones by cost and silhouette, to check the choice of eight.
+
+    Cost is the summed squared distance to the nearest centre. More zones nearly always lower it, so
+    the silhouette decides which line is `chosen`.
+    """
     return compare_zone_counts(archived_clean_events(spark, data_dir), CANDIDATE_ZONE_COUNTS)
 
 
 def sphere_clustering(spark: SparkSession, data_dir: str, k: int = ZONES) -> DataFrame:
-    """Learn zones from positions on the globe, where longitude 180 splits nothing."""
+    """Learn zones from positions on the globe, where longitude 180 splits nothing.
+
+    Returns each current earthquake with its cluster and that cluster's centre in x, y and z.
+    """
     return learn_zones_on_globe(current_earthquakes(QUAKE_REPORTS.read(spark, data_dir)), k)

@@ -63,13 +63,19 @@ def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the magnitude model's label and features, with defaults for what is missing."""
+    """Prepare the magnitude model's label and features, with defaults for what is missing.
+
+    One row per valid report. Only nulls are replaced: a measured zero stays zero.
+    """
     rows = archived_model_rows(spark, data_dir)
     return rows.selectExpr("report_id", "event_id", "mag AS label", *FEATURES, "depth_band")
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize the model's features to mean zero and unit deviation."""
+    """Standardize the model's features to mean zero and unit deviation.
+
+    Returns a column `z_<feature>` for each, computed after missing values have been filled.
+    """
     scaled = standardize(archived_model_rows(spark, data_dir), FEATURES)
     scores = (f"{name} AS z_{name.removesuffix('_flag')}" for name in FEATURES)
     return scaled.selectExpr("report_id", *scores)
@@ -78,6 +84,10 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_split(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Split the model's rows at random but repeatably, keeping the copies of an event together."""
+    """Split the model's rows at random but repeatably, keeping the copies of an event together.
+
+    A copy on the other side would let a model pass its test by memory. A report without an id is
+    drawn by itself.
+    """
     rows = with_side(archived_model_rows(spark, data_dir), test_share, seed)
     return rows.select("report_id", "event_id", "side")

@@ -7,8 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.sources.storage import cached
-
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 # With fewer cached rows than this, starting a task takes longer than its pass over them.
@@ -30,10 +28,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) ->
 def weighted_rows(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
     """The distinct values of the columns with the number of their rows as `weight`, cached.
 
-    Iterative jobs count every copy of a report this way, but only pass over it once.
+    Iterative jobs count every copy of a report this way, but only pass over it once. Blocks that
+    are lost with an executor are rebuilt from their lineage.
     """
-    with cached(rows.groupBy(*columns).agg(F.count("*").alias("weight"))) as distinct:
+    distinct = rows.groupBy(*columns).agg(F.count("*").alias("weight")).persist()
+    try:
         yield distinct.coalesce(math.ceil(distinct.count() / _MIN_ROWS_PER_TASK) or 1)
+    finally:
+        distinct.unpersist()
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:

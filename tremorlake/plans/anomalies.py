@@ -10,7 +10,11 @@ from tremorlake.plans.zones import archived_zoned_events
 def network_anomalies(
     spark: SparkSession, data_dir: str, deviations: float = DEFAULT_DEVIATIONS
 ) -> DataFrame:
-    """Flag earthquakes more than two standard deviations above their network's mean magnitude."""
+    """Flag earthquakes more than two standard deviations above their network's mean magnitude.
+
+    Networks record very different ranges of magnitude, so each is its own yardstick. Returns the
+    flagged reports with their network's mean and sample deviation.
+    """
     judged = flag_outliers(archived_clean_events(spark, data_dir), "net", "mag", deviations)
     return judged.where("is_anomaly").selectExpr(
         "report_id",
@@ -27,7 +31,11 @@ def network_anomalies(
 def anomaly_clipping(
     spark: SparkSession, data_dir: str, passes: int = 5, deviations: float = DEFAULT_DEVIATIONS
 ) -> DataFrame:
-    """Flag anomalies per zone repeatedly, so that the largest don't hide the lesser ones."""
+    """Flag anomalies per zone repeatedly, so that the largest don't hide the lesser ones.
+
+    Returns each flagged report with the number of the pass that flagged it, and that pass's
+    threshold.
+    """
     events = archived_zoned_events(spark, data_dir)
     return clip_outliers(events, "zone_id", "mag", passes, deviations).selectExpr(
         "report_id", "event_id", "zone_id", "mag", "pass_no AS round_no", "threshold"

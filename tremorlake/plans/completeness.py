@@ -55,12 +55,19 @@ def check_networks(reports: DataFrame, min_volume: int = MIN_VOLUME) -> DataFram
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each network leaves each field out, and so where defaults stand in."""
+    """Show how often each network leaves each field out, and so where defaults stand in.
+
+    One row per network and message field, over reports of every type. Nulls and empty texts are
+    counted apart.
+    """
     return missing_fields(QUAKE_REPORTS.read(spark, data_dir))
 
 
 def network_validation_summary(
     spark: SparkSession, data_dir: str, min_volume: int = MIN_VOLUME
 ) -> DataFrame:
-    """Run the completeness and volume checks on each network and give its pass rate."""
+    """Run the completeness and volume checks on each network and give its pass rate.
+
+    This tells which network is at fault when the validation of the whole catalogue fails.
+    """
     return check_networks(QUAKE_REPORTS.read(spark, data_dir), min_volume)

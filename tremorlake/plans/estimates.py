@@ -81,15 +81,26 @@ def ingest_delays(reports: DataFrame, limit: timedelta = LATENESS_LIMIT) -> Data
 
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different events ingested on each day and in the 30 days up to it."""
+    """Estimate the different events ingested on each day and in the 30 days up to it.
+
+    Pollers resend a month of events, so the exact count of `reports` says little about how many
+    events there were. The estimates have a standard error below one percent.
+    """
     return distinct_events_by_day(QUAKE_REPORTS.read(spark, data_dir))
 
 
 def approx_magnitude_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each network's median and upper magnitudes."""
+    """Estimate each network's median and upper magnitudes.
+
+    A quantile is a magnitude that the network did report, and is off by at most 1 in 2,000 ranks.
+    """
     return magnitude_quantiles(archived_clean_events(spark, data_dir))
 
 
 def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long each network's events take to arrive, to judge the lateness limit."""
+    """Estimate how long each network's events take to arrive, to judge the lateness limit.
+
+    A delay runs from the event to its earliest ingestion, in milliseconds, and is negative if a
+    clock was wrong. The counts are exact and the quantiles approximate.
+    """
     return ingest_delays(QUAKE_REPORTS.read(spark, data_dir))

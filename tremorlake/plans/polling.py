@@ -58,18 +58,28 @@ def reconcile(listed: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every feed document into one typed row per feature that it lists."""
+    """Turn every feed document into one typed row per feature that it lists.
+
+    Nothing is merged or filtered. A row is identified by its poll and its position in the list.
+    """
     features = feed_features(FEED_POLLS.read(spark, data_dir))
     return features.select("poll_id", "feature_no", *FEATURE_FIELDS)
 
 
 def feed_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per feed and hour how many polls failed and what the rest delivered."""
+    """Show per feed and hour how many polls failed and what the rest delivered.
+
+    A poll has failed if its body isn't a feed document. The HTTP status is no guide, as a body can
+    be cut off after a success was reported.
+    """
     return poll_health(FEED_POLLS.read(spark, data_dir))
 
 
 def feed_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the events and revisions that the feed lists but neither archive nor topic holds."""
+    """Find the events and revisions that the feed lists but neither archive nor topic holds.
+
+    One row per listed event, with the newest version on either side and the resulting `state`.
+    """
     version = ("event_id", "updated_ms")
     archived = QUAKE_REPORTS.read(spark, data_dir).select(*version)
     live = decode_records(EVENT_MESSAGES.read(spark, data_dir), version).select(*version)

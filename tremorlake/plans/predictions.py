@@ -43,10 +43,17 @@ def judge_models(scores: DataFrame) -> DataFrame:
 
 
 def prediction_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each model's logged predictions against the accuracy limits."""
+    """Check each model's logged predictions against the accuracy limits.
+
+    One row per model with RMSE, R-squared, MAE and a verdict on each. What can't be measured fails.
+    """
     return judge_models(SCORING_LOG.read(spark, data_dir))
 
 
 def prediction_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which depths and magnitudes the stored predictions go wrong."""
+    """Show at which depths and magnitudes the stored predictions go wrong.
+
+    Only each event's newest prediction counts. A positive `bias` means that predictions are too
+    high.
+    """
     return error_profile(SCORING_LOG.read(spark, data_dir))

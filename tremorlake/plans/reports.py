@@ -84,7 +84,10 @@ def day_report(tallies: DataFrame, k: int = TREND_DAYS) -> DataFrame:
 
 
 def network_hotspots(spark: SparkSession, data_dir: str, k: int = TOP_LINES) -> DataFrame:
-    """Rank the most active pairs of network and depth band."""
+    """Rank the most active pairs of network and depth band.
+
+    Like all the standard reports, this counts clean reports, so a resent event counts each time.
+    """
     return hotspot_report(tally(archived_clean_events(spark, data_dir), "net", "depth_band"), k)
 
 
@@ -94,12 +97,19 @@ def mag_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the depth bands by magnitude and by how well their earthquakes are located."""
+    """Compare the depth bands by magnitude and by how well their earthquakes are located.
+
+    A wide `gap` between stations and a high `rms` residual both mean a poor location. Missing ones
+    enter the means with the ETL's defaults.
+    """
     return depth_report(tally(archived_clean_events(spark, data_dir), "depth_band"))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how earthquakes spread over the hours of the UTC day."""
+    """Show how earthquakes spread over the hours of the UTC day.
+
+    Reports without a time are left out. Those with an unreadable one are shown under a null hour.
+    """
     return hour_report(tally_by_time(archived_clean_events(spark, data_dir), "hour_of_day"))
 
 
@@ -110,10 +120,16 @@ def tsunami_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_significant(spark: SparkSession, data_dir: str, k: int = TOP_LINES) -> DataFrame:
-    """List the earthquake reports with the highest significance score."""
+    """List the earthquake reports with the highest significance score.
+
+    Copies of a report are ranked like any other rows, so one event can take several places.
+    """
     return significance_report(archived_clean_events(spark, data_dir), k)
 
 
 def daily_trend(spark: SparkSession, data_dir: str, days: int = TREND_DAYS) -> DataFrame:
-    """Show earthquake counts and magnitudes for the latest dates."""
+    """Show earthquake counts and magnitudes for the latest dates.
+
+    Dates without earthquakes get no line. Unreadable times form a null date, which ranks last.
+    """
     return day_report(tally_by_time(archived_clean_events(spark, data_dir), "event_date"), days)

@@ -55,10 +55,17 @@ def repetition_by_network(reports: DataFrame) -> DataFrame:
 
 
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each event's revision history, whatever the order in which its versions arrived."""
+    """Build each event's revision history, whatever the order in which its versions arrived.
+
+    A version is valid from its `updated_ms` until `superseded_ms`, and is described by its last
+    copy.
+    """
     return version_history(QUAKE_REPORTS.read(spark, data_dir))
 
 
 def republish_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each network's archive is resent copies and revisions."""
+    """Measure how much of each network's archive is resent copies and revisions.
+
+    Many `copies_per_event` with few `versions` point to pollers that restart often.
+    """
     return repetition_by_network(QUAKE_REPORTS.read(spark, data_dir))

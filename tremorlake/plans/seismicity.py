@@ -62,16 +62,26 @@ def grid_cells(events: DataFrame) -> DataFrame:
 
 
 def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate how many earthquakes reach each magnitude: the Gutenberg-Richter curve."""
+    """Tabulate how many earthquakes reach each magnitude: the Gutenberg-Richter curve.
+
+    One row per tenth of a magnitude. Where the law holds, `log10_at_least` falls in a straight
+    line.
+    """
     return frequency_table(current_earthquakes(QUAKE_REPORTS.read(spark, data_dir)))
 
 
 def b_value_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each network's Gutenberg-Richter line above the magnitude that it records completely."""
+    """Fit each network's Gutenberg-Richter line above the magnitude that it records completely.
+
+    A `b_value` is near 1 in most regions. A network with fewer than two bins to fit has none.
+    """
     events = current_earthquakes(QUAKE_REPORTS.read(spark, data_dir))
     return fit_gutenberg_richter(events.select(network(), "mag"), "net")
 
 
 def map_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the catalogue to the one-degree cells of the activity map."""
+    """Reduce the catalogue to the one-degree cells of the activity map.
+
+    A cell is named by its south-western corner. Positions that lie off the globe are left out.
+    """
     return grid_cells(current_earthquakes(QUAKE_REPORTS.read(spark, data_dir)))

@@ -44,7 +44,10 @@ def with_band_totals(events: DataFrame) -> DataFrame:
 
 
 def network_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the clean earthquakes of each reporting network and rank the networks."""
+    """Count the clean earthquakes of each reporting network and rank the networks.
+
+    Reports without a network count as 'unknown'. Networks of equal size are ranked by name.
+    """
     return rank_networks(tally(archived_clean_events(spark, data_dir), "net"))
 
 

@@ -103,14 +103,21 @@ def count_stages(records: DataFrame) -> DataFrame:
 
 
 def topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check ingestion: log how many records the topic has and show the gist of each."""
+    """Check ingestion: log how many records the topic has and show the gist of each.
+
+    Broken records are listed too. The `event_id` is the record's key, which survives a broken
+    payload.
+    """
     records = EVENT_MESSAGES.read(spark, data_dir)
     log.info("The topic holds %d messages", records.count())
     return preview_records(records)
 
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every topic record into typed fields, keeping the broken ones as empty rows."""
+    """Decode every topic record into typed fields, keeping the broken ones as empty rows.
+
+    `well_formed` tells a payload that isn't a JSON object from one that merely lacks all fields.
+    """
     decoded = decode_records(EVENT_MESSAGES.read(spark, data_dir))
     return decoded.select("partition_no", "offset_no", "well_formed", *MESSAGE_FIELDS)
 
@@ -121,7 +128,11 @@ def message_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offset ranges that the topic has lost, with the times around them."""
+    """List the offset ranges that the topic has lost, with the times around them.
+
+    Reading passes over lost offsets in silence, so this is where a loss shows. Only gaps between
+    two records count, not what has expired before a partition's first.
+    """
     return lost_offset_ranges(EVENT_MESSAGES.read(spark, data_dir))
 
 
@@ -131,5 +142,8 @@ def topic_partition_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what is left after each ETL stage, from raw messages to distinct valid events."""
+    """Count what is left after each ETL stage, from raw messages to distinct valid events.
+
+    A sudden drop between two of the figures shows which stage is losing messages.
+    """
     return count_stages(EVENT_MESSAGES.read(spark, data_dir))

@@ -86,21 +86,30 @@ def station_quality(readings: DataFrame) -> DataFrame:
 def waveform_request_keys(
     spark: SparkSession, data_dir: str, min_mag: float = WAVEFORM_MIN_MAG
 ) -> DataFrame:
-    """Name the waveform record that is due from each station for each sizeable feed event."""
+    """Name the waveform record that is due from each station for each sizeable feed event.
+
+    An event is requested once, with the time that it had when any poller first saw it.
+    """
     return due_records(FEED_POLLS.read(spark, data_dir), STATIONS.read(spark, data_dir), min_mag)
 
 
 def alert_waveform_peaks(
     spark: SparkSession, data_dir: str, min_mag: float = ALERT_MIN_MAG
 ) -> DataFrame:
-    """Show for each alert-level earthquake how many stations recorded it, and how strongly."""
+    """Show for each alert-level earthquake how many stations recorded it, and how strongly.
+
+    The peak is the greatest absolute amplitude on any channel. Unrecorded earthquakes stay listed.
+    """
     current = current_reports(QUAKE_REPORTS.read(spark, data_dir))
     alerts = with_alert_level(current.where(is_earthquake()).select("event_id", "mag"), min_mag)
     return with_waveform_peaks(alerts, WAVEFORM_READINGS.read(spark, data_dir))
 
 
 def station_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each station's daily signal quality, and tell listed stations from unknown ones."""
+    """Track each station's daily signal quality, and tell listed stations from unknown ones.
+
+    One row per station and UTC date of measurement. A record that was delivered again counts once.
+    """
     daily = station_quality(WAVEFORM_READINGS.read(spark, data_dir))
     known = STATIONS.read(spark, data_dir).select("station_id", F.lit(True).alias("listed"))
     station, day, *measures = daily.columns

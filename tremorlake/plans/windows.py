@@ -109,10 +109,16 @@ def lateness_losses(
 
 
 def window_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the sliding-window statistics over the whole archive, in which nothing is late."""
+    """Compute the sliding-window statistics over the whole archive, in which nothing is late.
+
+    The measures are those of the live job, so the two can be shown as one series.
+    """
     return window_statistics(monitored_earthquakes(QUAKE_REPORTS.read(spark, data_dir)))
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the messages that the live window statistics lose to the lateness limit."""
+    """Count per day the messages that the live window statistics lose to the lateness limit.
+
+    A message lies in two windows: it is `on_time` for both, `half_lost` or wholly `lost`.
+    """
     return lateness_losses(live_earthquakes(EVENT_MESSAGES.read(spark, data_dir)))

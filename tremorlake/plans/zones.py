@@ -83,11 +83,18 @@ def zone_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the given zones separate the earthquakes, over all rows."""
+    """Measure how well the given zones separate the earthquakes, over all rows.
+
+    One row per zone that has events. Scores run from -1 to 1, and above 0.4 zones count as
+    distinct.
+    """
     return silhouettes(archived_zoned_events(spark, data_dir), "zone_id", ZONE_FEATURES)
 
 
 def zone_refit(spark: SparkSession, data_dir: str, iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Fit the hand-set anchors to the data, so that zones keep their ids from run to run."""
+    """Fit the hand-set anchors to the data, so that zones keep their ids from run to run.
+
+    Returns the moved anchors, each with its number of events and their summed squared distance.
+    """
     events = archived_clean_events(spark, data_dir)
     return refit_anchors(events, zone_anchors(spark, data_dir), iterations)

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -76,13 +74,3 @@ def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observa
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return rows.observe(observation, *named), observation
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the passes of an iterative job. Lost blocks are rebuilt from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -22,7 +22,10 @@ def start_catalog(
 def stream_backfill_then_tail(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
 ) -> DataFrame:
-    """Load the archive and follow the topic; returns each event's newest version and its origin."""
+    """Load the archive and follow the topic; returns each event's newest version and its origin.
+
+    A restart doesn't load the archive again. Of two records of one version, the live one wins.
+    """
     warehouse = Warehouse(spark, output_dir)
     reports, records = QUAKE_REPORTS.read(spark, data_dir), EVENT_MESSAGES.stream(spark, data_dir)
     run_to_end(start_catalog(reports, records, warehouse, trigger))

@@ -49,7 +49,11 @@ def start_feed_versions(
 def stream_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
 ) -> DataFrame:
-    """Pass on each event only the first time the topic shows it; returns all passed on so far."""
+    """Pass on each event only the first time the topic shows it; returns all passed on so far.
+
+    The ids that were seen are part of the stream's state and never expire, so neither a restart nor
+    a month-old copy lets an event through twice.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_to_end(start_new_events(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
     return warehouse.read(NEW_EVENTS)
@@ -58,7 +62,11 @@ def stream_dedup(
 def stream_feed_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
 ) -> DataFrame:
-    """Reduce overlapping feed polls to new events and revisions; returns all emitted so far."""
+    """Reduce overlapping feed polls to new events and revisions; returns all emitted so far.
+
+    A version is an event id with its `updated_ms`. It is emitted once, whichever feed or poller run
+    sees it first.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_to_end(start_feed_versions(FEED_POLLS.stream(spark, data_dir), warehouse, trigger))
     return warehouse.read(FEED_VERSIONS)

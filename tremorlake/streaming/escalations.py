@@ -63,7 +63,10 @@ def start_escalations(
 def stream_alert_escalations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
 ) -> DataFrame:
-    """Notify of each strong earthquake and of each rise in its level; returns the notifications."""
+    """Notify of each strong earthquake and of each rise in its level; returns the notifications.
+
+    Copies and downgrades stay silent. `previous_level` is null in an event's first notification.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_to_end(start_escalations(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
     return warehouse.read(NOTIFICATIONS)

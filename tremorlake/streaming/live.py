@@ -87,7 +87,10 @@ def stream_alerts(
     trigger: str = BACKLOG,
     min_mag: float = ALERT_MIN_MAG,
 ) -> DataFrame:
-    """Raise a levelled alert for each strong live earthquake; returns the alerts table."""
+    """Raise a levelled alert for each strong live earthquake; returns the alerts table.
+
+    An alert is identified by its event and time, and the message that arrived last wins.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_to_end(start_alerts(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger, min_mag))
     return stored_alerts(warehouse)
@@ -96,7 +99,10 @@ def stream_alerts(
 def stream_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
 ) -> DataFrame:
-    """Record every live earthquake as it arrives, parsed and banded; returns all recorded."""
+    """Record every live earthquake as it arrives, parsed and banded; returns all recorded.
+
+    Nothing is merged or filled in: the monitor shows what the topic really carries.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_to_end(start_monitor(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
     return warehouse.read(MONITOR)
@@ -105,7 +111,11 @@ def stream_monitor(
 def live_stream_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
 ) -> DataFrame:
-    """Feed alerts, region statistics and the monitor from the topic; returns what each holds."""
+    """Feed alerts, region statistics and the monitor from the topic; returns what each holds.
+
+    Each output has its own checkpoint and resumes by itself, and the job stops if one of them
+    fails. The result counts the stored rows per output and day.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_live_job(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger)
     return summarize_outputs(warehouse)

@@ -104,7 +104,11 @@ def stream_window_counts(
 def stream_region_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
 ) -> DataFrame:
-    """Keep each depth band's latest closed window per date; returns the region statistics table."""
+    """Keep each depth band's latest closed window per date; returns the region statistics table.
+
+    A row holds the figures of that one window, as a sign of current activity, and not the day's
+    total.
+    """
     warehouse = Warehouse(spark, output_dir)
     run_to_end(start_region_stats(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
     return warehouse.table(REGION_STATS).read().drop("updated_at")
