@@ -22,7 +22,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
     }
-    return build_session("tremorlake tests", "local[4]", settings)
+    # Four cores, and a second attempt for a task that fails, as on a cluster.
+    return build_session("tremorlake tests", "local[4, 2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 Point = Sequence[float]
 
 
-def squared_distance_sql(features: Sequence[str], centre: Point) -> str:
-    """SQL for a row's squared Euclidean distance to a fixed point."""
-    offsets = [f"(`{name}` - {float(at)!r}D)" for name, at in zip(features, centre, strict=True)]
+def point_sql(point: Point) -> list[str]:
+    """SQL literals that hold a point's coordinates to the last bit."""
+    return [f"{float(coordinate)!r}D" for coordinate in point]
+
+
+def squared_distance_sql(features: Sequence[str], centre: Sequence[str]) -> str:
+    """SQL for a row's squared Euclidean distance to a point whose coordinates are given as SQL."""
+    offsets = [f"(`{name}` - {at})" for name, at in zip(features, centre, strict=True)]
     return "(" + " + ".join(f"{offset} * {offset}" for offset in offsets) + ")"
 
 

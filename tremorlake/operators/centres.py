@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geometry import Point, squared_distance_sql
+from tremorlake.functions.geometry import Point, point_sql, squared_distance_sql
 from tremorlake.operators.skew import weighted_rows
 from tremorlake.operators.small_tables import collect_small
 
@@ -24,18 +24,32 @@ def with_nearest_centre(
 ) -> DataFrame:
     """Add the id of the centre nearest to each row, and the `squared_distance` to it.
 
-    The features must not be null. Ties go to the least id. The centres are literals of the plan,
-    so this needs neither a join nor a shuffle and works on streams too.
+    The features must not be null. Ties go to the least id. The centres are part of the plan, so
+    this needs neither a join nor a shuffle and works on streams too.
     """
+    if not centres:
+        nulls = (f"bigint(NULL) AS {id_column}", "double(NULL) AS squared_distance")
+        return rows.selectExpr("*", *nulls)
+
     ids = sorted(centres)
-    distances = ", ".join(squared_distance_sql(features, centres[key]) for key in ids) or "0D"
-    listed = f"array({', '.join(f'{key}L' for key in ids) or 'bigint(NULL)'})"
-    nearest = f"get({listed}, int(array_position(_distances, array_min(_distances))) - 1)"
-    return rows.selectExpr("*", f"array({distances}) AS _distances").selectExpr(
-        "* EXCEPT (_distances)",
-        # Were the id nullable, a join on it would compute all distances again to filter out nulls.
-        f"coalesce({nearest}, {listed}[0]) AS {id_column}",
-        "array_min(_distances) AS squared_distance",
+    coordinates, distances = [], []
+    for number, key in enumerate(ids):
+        names = [f"_centre_{number}_{axis}" for axis in range(len(features))]
+        coordinates += [f"{at} AS {name}" for at, name in zip(point_sql(centres[key]), names)]
+        distances.append(squared_distance_sql(features, names))
+    listed = ", ".join(f"{key}L" for key in ids)
+    nearest = f"get(array({listed}), int(array_position(_distances, array_min(_distances))) - 1)"
+    return (
+        # Behind a generator the coordinates stay out of the generated code, so the passes of an
+        # iteration share one compiled class instead of each warming up its own.
+        rows.selectExpr("*", f"inline(array(struct({', '.join(coordinates)})))")
+        .selectExpr(*rows.columns, f"array({', '.join(distances)}) AS _distances")
+        .selectExpr(
+            *rows.columns,
+            # Were the id nullable, a join on it would compute all distances again in a filter.
+            f"coalesce({nearest}, {ids[0]}L) AS {id_column}",
+            "array_min(_distances) AS squared_distance",
+        )
     )
 
 
@@ -66,7 +80,7 @@ def _silhouette_scores(
     """Each row's `score`, from its mean distance within its cluster and to the nearest other."""
     to_members, own, others = [], [], []
     for number, shape in enumerate(shapes):
-        to_centre, mean = squared_distance_sql(features, shape.centre), f"_to_{number}"
+        to_centre, mean = squared_distance_sql(features, point_sql(shape.centre)), f"_to_{number}"
         to_members.append(f"{to_centre} + {shape.spread!r}D AS {mean}")
         is_own = f"`{cluster}` = {shape[cluster]}"
         without_self = f"{mean} * try_divide({shape.size}D, {shape.size - 1}D)"
