@@ -207,6 +207,23 @@ def test_the_analytics_job_stores_the_seven_reports_and_offers_a_view(spark, odd
     assert spark.table("clean_events").count() == len(brute_force.valid(brute_force.archive()))
 
 
+@pytest.mark.parametrize(
+    ("query", "column", "descending"),
+    [
+        (standard_reports.network_hotspots, "total_events", True),
+        (standard_reports.mag_class_share, "event_count", True),
+        (standard_reports.depth_profile, "avg_mag", True),
+        (standard_reports.hourly_activity, "hour_of_day", False),
+        (standard_reports.tsunami_by_network, "tsunami_events", True),
+        (standard_reports.top_significant, "sig", True),
+        (standard_reports.daily_trend, "event_date", True),
+    ],
+)
+def test_a_standard_report_comes_in_reading_order(spark, odd_dir, query, column, descending):
+    values = list(query(spark, odd_dir).toPandas()[column].dropna())
+    assert values == sorted(values, reverse=descending)
+
+
 def test_an_error_fails_its_own_check_and_no_other(spark, odd_dir, warehouse):
     # A made-up corrupt file in the events table; the other tables and the model are missing.
     damaged = Path(warehouse.path("tables/events/layer=merged/part-0.parquet"))

@@ -19,7 +19,9 @@ def plans(spark, odd_dir):
 
 
 def shuffles(plan):
-    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+    """The number of shuffles, apart from one that only orders the lines of a finished report."""
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    return steps.count("Exchange") - (steps[-4:-1] == ["HashAggregate", "Exchange", "Sort"])
 
 
 def columns_read(plan):

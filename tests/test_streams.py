@@ -100,6 +100,8 @@ def test_alerts_and_readings_match_once_whichever_comes_first(spark, data_dir, w
         deliver(data_dir, EVENT_MESSAGES, records(*alerts, first=10 * number))
         deliver(data_dir, WAVEFORM_READINGS, readings)
         matches = stream_alert_waveforms(spark, data_dir, warehouse.root)
+        if number == 0:
+            forget_last_commit(warehouse)
     expected = [("early", 3, 0), ("late", 1, 1_800_000)]
     assert rows_of(matches, "event_id", "reading_id", "delay_ms") == expected
 

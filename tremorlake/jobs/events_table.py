@@ -47,7 +47,7 @@ def verify_events(warehouse: Warehouse) -> int:
     counts = tally(warehouse.table(EVENTS).read(), *dimensions).select(*dimensions, "events")
     tallies = warehouse.stage("events_tally", counts)
     reports = {
-        "band_counts": summaries.count_bands(tallies),
+        "band_counts": summaries.count_bands(tallies).orderBy("depth_band"),
         "network_counts": summaries.rank_networks(tallies),
     }
     warehouse.save_reports("events_table", reports)

@@ -25,15 +25,16 @@ def hotspot_report(tallies: DataFrame, k: int = TOP_LINES) -> DataFrame:
 
 
 def class_report(tallies: DataFrame) -> DataFrame:
-    """Each magnitude class's events, and their percentage of all."""
+    """Each magnitude class's events and their percentage of all, the commonest class first."""
     everything = F.sum("event_count").over(Window.partitionBy())
     classes = tallies.groupBy("mag_class").agg(total_events("event_count"))
-    return classes.withColumn("pct", rounded_ratio(F.col("event_count") * 100, everything, 2))
+    share = rounded_ratio(F.col("event_count") * 100, everything, 2)
+    return classes.withColumn("pct", share).orderBy(F.desc("event_count"), "mag_class")
 
 
 def depth_report(tallies: DataFrame) -> DataFrame:
-    """Magnitude and location quality per depth band."""
-    return tallies.groupBy("depth_band").agg(
+    """Magnitude and location quality per depth band, the band of the strongest events first."""
+    bands = tallies.groupBy("depth_band").agg(
         total_events("n"),
         mean_of("mag", 3, "avg_mag"),
         mean_of("depth_km", 1, "avg_depth"),
@@ -41,23 +42,25 @@ def depth_report(tallies: DataFrame) -> DataFrame:
         mean_of("rms", 3, "avg_rms"),
         strongest(),
     )
+    return bands.orderBy(F.desc("avg_mag"), "depth_band")
 
 
 def hour_report(tallies: DataFrame) -> DataFrame:
     """Activity per UTC hour of day."""
     measures = total_events("events"), mean_of("mag", 3, "avg_mag"), strongest()
-    return tallies.groupBy("hour_of_day").agg(*measures)
+    return tallies.groupBy("hour_of_day").agg(*measures).orderBy("hour_of_day")
 
 
 def tsunami_report(tallies: DataFrame) -> DataFrame:
-    """The tsunami-flagged events of each network."""
+    """The tsunami-flagged events of each network, the network with the most first."""
     flagged = tallies.where(F.col("tsunami_flag") == 1)
-    return flagged.groupBy("net").agg(
+    networks = flagged.groupBy("net").agg(
         total_events("tsunami_events"),
         mean_of("mag", 2, "avg_mag"),
         mean_of("depth_km", 1, "avg_depth"),
         strongest(),
     )
+    return networks.orderBy(F.desc("tsunami_events"), "net")
 
 
 def significance_report(events: DataFrame, k: int = TOP_LINES) -> DataFrame:

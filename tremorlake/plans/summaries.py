@@ -22,7 +22,7 @@ def count_bands(tallies: DataFrame) -> DataFrame:
 def describe_classes(tallies: DataFrame) -> DataFrame:
     """Mean magnitude and events per magnitude class."""
     measures = mean_of("mag", 3, "avg_mag"), total_events("event_count")
-    return tallies.groupBy("mag_class").agg(*measures)
+    return tallies.groupBy("mag_class").agg(*measures).orderBy("mag_class")
 
 
 def describe_magnitudes(tallies: DataFrame) -> DataFrame:

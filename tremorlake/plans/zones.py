@@ -38,8 +38,8 @@ def archived_zoned_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_zones(events: DataFrame, zone: str) -> DataFrame:
-    """Size, magnitudes, mean depth and centroid per value of the column `zone`."""
-    return events.groupBy(zone).agg(
+    """Size, magnitudes, mean depth and centroid per value of the column `zone`, strongest first."""
+    profiles = events.groupBy(zone).agg(
         F.count("*").alias("n_events"),
         rounded_mean("mag", 3).alias("avg_mag"),
         F.round(F.max("mag"), 3).alias("max_mag"),
@@ -47,11 +47,13 @@ def profile_zones(events: DataFrame, zone: str) -> DataFrame:
         rounded_mean("latitude", 2).alias("centroid_lat"),
         rounded_mean("longitude", 2).alias("centroid_lon"),
     )
+    return profiles.orderBy(F.desc("avg_mag"), zone)
 
 
 def count_zone_bands(events: DataFrame, zone: str) -> DataFrame:
     """Events per value of the column `zone` and depth band."""
-    return events.groupBy(zone, "depth_band").agg(F.count("*").alias("event_count"))
+    counts = events.groupBy(zone, "depth_band").agg(F.count("*").alias("event_count"))
+    return counts.orderBy(zone, "depth_band")
 
 
 def refit_anchors(

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.operators.joins import MAX_BROADCAST_BYTES, measure_bytes
+from tremorlake.operators.joins import MAX_BROADCAST_BYTES, lookup_join, measure_bytes
 from tremorlake.operators.keyed import last_per_key, require
 from tremorlake.operators.small_tables import collect_small, small_table
 from tremorlake.schemas import column_names, conform
@@ -76,6 +76,17 @@ class KeyedTable:
         updated = self._apply(pending, merged.join(changed, key, "left_semi"))
         return updated.unionByName(merged.join(changed, key, "left_anti"))
 
+    def lookup(self, keys: DataFrame, within: Column | str = "true") -> DataFrame:
+        """The rows that match a row of `keys`, which has some or all of the key columns.
+
+        `within` is a condition on key columns that prunes the scan. Only the matches are merged.
+        """
+        pending, merged = (
+            lookup_join(self._layer(path).where(within), keys, keys.columns, "left_semi")
+            for path in (self._pending, self._merged)
+        )
+        return self._apply(pending, merged).select(column_names(self.spec.schema))
+
     def upsert(self, rows: DataFrame, defer: bool = False) -> None:
         """Insert new keys and replace older versions. Rows with an incomplete key are rejected.
 

@@ -70,7 +70,9 @@ class Warehouse:
         """Store a job's reports in the place of its previous ones, and log their first lines."""
 
         def save(name: str) -> None:
-            reports[name].write.mode("overwrite").parquet(self.path("reports", job, name))
+            # A few rows from Python would be scattered over one file each and lose their order.
+            rows = reports[name].coalesce(1) if reports[name].isLocal() else reports[name]
+            rows.write.mode("overwrite").parquet(self.path("reports", job, name))
 
         map_concurrently(self.spark, save, reports)
         if log.isEnabledFor(logging.INFO):

@@ -70,12 +70,23 @@ def match_readings(alerts: DataFrame, readings: DataFrame, period_us: int) -> Da
     )
 
 
-def _near_new_rows(stored: DataFrame, is_new: Column, period_us: int) -> DataFrame:
-    """The new rows, and the older ones of their events and time span."""
-    new = stored.where(is_new)
-    first, last = new.agg(F.min("time_us") - period_us, F.max("time_us") + period_us).first()
-    in_span = stored.where(F.col("time_us").between(F.lit(first), F.lit(last)))
-    return lookup_join(in_span, new.select("event_id").distinct(), ["event_id"], "left_semi")
+def _match(alert_side: DataFrame, reading_side: DataFrame, period_us: int) -> DataFrame:
+    alerts, readings = alert_side.where("is_alert"), reading_side.where("NOT is_alert")
+    return match_readings(alerts, readings, period_us)
+
+
+def _match_with_history(
+    arrived: DataFrame, is_new: Column, warehouse: Warehouse, period_us: int
+) -> DataFrame:
+    """The matches that stored arrivals add, from a look at only their events and time span."""
+    table = warehouse.table(ARRIVALS)
+    first, last = arrived.agg(F.min("time_us") - period_us, F.max("time_us") + period_us).first()
+    in_span = F.col("time_us").between(F.lit(first), F.lit(last))
+    stored = table.lookup(arrived.select(*ARRIVALS.key), in_span)
+    new = warehouse.stage("new_arrivals", stored.where(is_new))
+    other_sides = new.selectExpr("NOT is_alert AS is_alert", "event_id").distinct()
+    older = warehouse.stage("older_arrivals", table.lookup(other_sides, in_span).where(~is_new))
+    return _match(new, new.union(older), period_us).union(_match(older, new, period_us))
 
 
 def match_batch(
@@ -83,15 +94,16 @@ def match_batch(
 ) -> None:
     """Store a batch of arrivals and append the matches in which at least one side is new."""
     period_us, table = period // _MICROSECOND, warehouse.table(ARRIVALS)
-    table.upsert(batch.withColumn("seniority", F.lit(-batch_id)), defer=True)
-
-    is_new, candidates = F.col("seniority") == -batch_id, table.read()
-    if batch_id > 0:
-        candidates = warehouse.stage(ARRIVALS.name, _near_new_rows(candidates, is_new, period_us))
-    alerts, readings = candidates.where("is_alert"), candidates.where("NOT is_alert")
-    matches = match_readings(alerts.where(is_new), readings, period_us).union(
-        match_readings(alerts.where(~is_new), readings.where(is_new), period_us)
-    )
+    arrived = batch.withColumn("seniority", F.lit(-batch_id))
+    if table.exists():
+        arrived = warehouse.stage("arrivals", arrived.distinct())
+        table.upsert(arrived, defer=True)
+        is_new = F.col("seniority") == -batch_id
+        matches = _match_with_history(arrived, is_new, warehouse, period_us)
+    else:
+        table.upsert(arrived)
+        everything = table.read()
+        matches = _match(everything, everything, period_us)
     append_batch(matches, warehouse, ALERT_WAVEFORMS, batch_id)
 
 
