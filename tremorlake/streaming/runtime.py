@@ -5,6 +5,7 @@ gives the same result if a batch is delivered again after a failure.
 """
 
 import math
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tremorlake.sources.warehouse import FolderSpec, Warehouse
 # In place of a trigger interval: process what has arrived so far, then stop.
 BACKLOG = "backlog"
 _POLL_SECONDS = 0.2
+# A stream copies the session's settings as it starts, so two mustn't change them at once.
+_STARTING = threading.Lock()
 
 Settings = Mapping[str, str]
 
@@ -55,7 +58,7 @@ def start(
 ) -> StreamingQuery:
     """Start a stream, or resume it from its saved progress. `settings` apply to it alone."""
     pace = {"availableNow": True} if trigger == BACKLOG else {"processingTime": trigger}
-    with session_settings(warehouse.spark, settings or {}):
+    with _STARTING, session_settings(warehouse.spark, settings or {}):
         return writer.trigger(**pace).start(checkpointLocation=warehouse.path("checkpoints", name))
 
 
