@@ -47,7 +47,10 @@ _ODD_VALUES = {
     "depth_km": [None, -2.0, 0.0, 69.99, 70.0, 300.0],
     "latitude": [None, 90.0, -90.0, -0.2, 135.5],
     "longitude": [None, 180.0, -180.0, 200.0],
-    "time_iso": [None, "", "n/a", "2024-02-30T10:15:00", "2024-03-10", "2024-03-10T02:30:00.5"],
+    "time_iso": [
+        *(None, "", "n/a", "2024-02-30T10:15:00", "2024-03-10", "1906-04-18T13:12:21"),
+        *(f"2024-03-10T02:30:{seconds}" for seconds in ("00.5", "00.", "00Z", "60")),
+    ],
     "ingested_at": [None, "", "soon", "2024-03-10 10:00:00"],
     "time_ms": [None, 0],
     "net": [None, "", "unknown", "AA", "aa "],

@@ -1,9 +1,9 @@
 -- The archive, with its two time texts as timestamps where they are readable.
 reports AS (
     SELECT *,
-           CASE WHEN time_iso ~ '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?'
+           CASE WHEN time_iso ~ '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?$'
                 THEN try_cast(time_iso AS TIMESTAMP) END AS event_ts,
-           CASE WHEN ingested_at ~ '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?'
+           CASE WHEN ingested_at ~ '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?$'
                 THEN try_cast(ingested_at AS TIMESTAMP) END AS ingested_ts
     FROM quake_reports
 ),
@@ -90,7 +90,7 @@ messages AS (
 ),
 live_quakes AS (
     SELECT *,
-           CASE WHEN time_iso ~ '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?'
+           CASE WHEN time_iso ~ '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?$'
                 THEN try_cast(time_iso AS TIMESTAMP) END AS event_ts,
            CASE WHEN depth_km < 70 THEN 'shallow' WHEN depth_km < 300 THEN 'intermediate'
                 ELSE 'deep' END AS depth_band

@@ -59,6 +59,12 @@ def instant_of_millis(millis: ColumnOrName) -> Column:
     return F.when(millis.between(*_CALENDAR_MILLIS), F.timestamp_millis(millis))
 
 
+def shifted(instant: ColumnOrName, duration: timedelta) -> Column:
+    """An instant moved by an exact duration. Adding an interval would follow the local clock."""
+    micros = duration // timedelta(microseconds=1)
+    return F.timestamp_micros(F.unix_micros(as_column(instant)) + micros)
+
+
 def period_number(instant: ColumnOrName, seconds: int) -> Column:
     """Which period of the given length, counted from the epoch, holds the instant."""
     return F.floor(F.unix_seconds(as_column(instant)) / seconds)

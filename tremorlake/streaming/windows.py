@@ -4,12 +4,15 @@ A window closes when an earthquake is seen that happened the lateness limit or m
 Messages for a closed window are discarded; `late_arrival_audit` measures how many there are.
 """
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.defaults import TRIGGER_INTERVAL
-from tremorlake.functions.times import interval_text, utc_date
+from tremorlake.functions.times import interval_text, shifted, utc_date
 from tremorlake.operators.keyed import require
 from tremorlake.plans.earthquakes import live_earthquakes
 from tremorlake.plans.windows import SlidingWindows, window_statistics
@@ -32,12 +35,34 @@ WINDOW_STATS = FolderSpec(
 WINDOW_COUNTS = FolderSpec(
     "window_counts", "window_start timestamp, window_end timestamp, event_count bigint"
 )
+# Spark's first watermark is 1970, so it would discard historical earthquakes even from a backlog.
+# Inside these streams, and in their progress reports, event time therefore runs 2,000 years ahead.
+_HEAD_START = timedelta(days=730_485)
+
+
+def _closed_windows(
+    records: DataFrame,
+    windows: SlidingWindows,
+    aggregate: Callable[[DataFrame, SlidingWindows], DataFrame],
+) -> DataFrame:
+    """The live earthquakes, aggregated under a watermark by `window_start` and `window_end`."""
+    ahead = _HEAD_START // windows.slide * windows.slide
+    quakes = (
+        require(live_earthquakes(records), ["event_ts"])
+        .select("event_ts", "depth_band", "mag", "depth_km", "tsunami_flag")
+        .withColumn("event_ts", shifted("event_ts", ahead))
+        .withWatermark("event_ts", interval_text(windows.lateness))
+    )
+    bounds = {name: shifted(name, -ahead) for name in ("window_start", "window_end")}
+    return aggregate(quakes, windows).withColumns(bounds)
 
 
-def _watermarked(records: DataFrame, windows: SlidingWindows) -> DataFrame:
-    timed = require(live_earthquakes(records), ["event_ts"])
-    needed = timed.select("event_ts", "depth_band", "mag", "depth_km", "tsunami_flag")
-    return needed.withWatermark("event_ts", interval_text(windows.lateness))
+def _window_counts(quakes: DataFrame, windows: SlidingWindows) -> DataFrame:
+    return (
+        quakes.groupBy(windows.containing("event_ts"))
+        .agg(F.count("*").alias("event_count"))
+        .selectExpr("window.start AS window_start", "window.end AS window_end", "event_count")
+    )
 
 
 def start_window_stats(
@@ -47,7 +72,7 @@ def start_window_stats(
     windows: SlidingWindows = SlidingWindows(),
 ) -> StreamingQuery:
     """Append the statistics of each closed window and depth band."""
-    closed = window_statistics(_watermarked(records, windows), windows)
+    closed = _closed_windows(records, windows, window_statistics)
     settings = state_per_period(warehouse.spark)
     return start_appends(closed, warehouse, WINDOW_STATS, trigger, settings)
 
@@ -59,7 +84,7 @@ def start_region_stats(
     windows: SlidingWindows = SlidingWindows(),
 ) -> StreamingQuery:
     """Keep the latest closed window of each depth band and date in the region statistics table."""
-    closed = window_statistics(_watermarked(records, windows), windows).withColumns(
+    closed = _closed_windows(records, windows, window_statistics).withColumns(
         {"stat_date": utc_date("window_start"), "updated_at": F.current_timestamp()}
     )
     settings = state_per_period(warehouse.spark)
@@ -73,12 +98,7 @@ def start_window_counts(
     windows: SlidingWindows = SlidingWindows(),
 ) -> StreamingQuery:
     """Append the number of earthquakes that arrived in time for each closed window."""
-    closed = (
-        _watermarked(records, windows)
-        .groupBy(windows.containing("event_ts"))
-        .agg(F.count("*").alias("event_count"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "event_count")
-    )
+    closed = _closed_windows(records, windows, _window_counts)
     settings = state_per_period(warehouse.spark)
     return start_appends(closed, warehouse, WINDOW_COUNTS, trigger, settings)
 
