@@ -10,7 +10,7 @@ from tremorlake.operators.ranking import top
 from tremorlake.plans import reports
 from tremorlake.plans.earthquakes import archived_clean_events
 from tremorlake.plans.tallies import mean_of, strongest, tally, tally_by_time, total_events
-from tremorlake.session import map_concurrently
+from tremorlake.session import run_concurrently
 from tremorlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,19 +62,24 @@ def digest(by_kind: DataFrame, by_time: DataFrame, events: DataFrame) -> DataFra
     return grouped.union(significant.selectExpr("'significant'", "position", "label", "1L", "mag"))
 
 
+def stage_tallies(events: DataFrame, warehouse: Warehouse, job: str) -> list[DataFrame]:
+    """The two tallies, by kind and by time, from which all grouped reports can be made."""
+    by_kind = tally(events, "net", "depth_band", "mag_class", "tsunami_flag")
+    by_time = tally_by_time(events, "event_date", "hour_of_day")
+    return run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.stage(f"{job}_by_kind", by_kind),
+        lambda: warehouse.stage(f"{job}_by_time", by_time),
+    )
+
+
 def run_reports(events: DataFrame, warehouse: Warehouse) -> int:
     """Store the seven reports and their digest. Returns the number of events analysed.
 
     The events stay available to ad hoc SQL as the view `clean_events`.
     """
     events.createOrReplaceTempView(CLEAN_EVENTS_VIEW)
-    tallies = {
-        "tally_by_kind": tally(events, "net", "depth_band", "mag_class", "tsunami_flag"),
-        "tally_by_time": tally_by_time(events, "event_date", "hour_of_day"),
-    }
-    by_kind, by_time = map_concurrently(
-        warehouse.spark, lambda name: warehouse.stage(name, tallies[name]), tallies
-    )
+    by_kind, by_time = stage_tallies(events, warehouse, "analytics")
     warehouse.save_reports(
         "analytics",
         {

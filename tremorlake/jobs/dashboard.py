@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.decimals import floor_tenths
 from tremorlake.functions.times import SECONDS_PER_HOUR, parse_instant, period_start, utc_date
+from tremorlake.jobs.analytics import stage_tallies
 from tremorlake.operators.keyed import last_per_key, require
 from tremorlake.operators.ranking import top
 from tremorlake.operators.small_tables import small_table
@@ -22,7 +23,6 @@ from tremorlake.plans.earthquakes import (
     clean_events,
     monitored_earthquakes,
 )
-from tremorlake.plans.tallies import tally, tally_by_time
 from tremorlake.plans.topic import partition_status
 from tremorlake.schemas import ARRIVAL_ORDER
 from tremorlake.sources.datasets import CATALOG
@@ -67,13 +67,11 @@ def _live_monitor(quakes: DataFrame) -> list[Panel]:
     ]
 
 
-def _analytics(events: DataFrame) -> list[Panel]:
-    hotspots = reports.hotspot_report(tally(events, "net", "depth_band"))
-    classes = reports.class_report(tally(events, "mag_class"))
-    depths = reports.depth_report(tally(events, "depth_band"))
-    hours = reports.hour_report(tally_by_time(events, "hour_of_day"))
-    days = reports.day_report(tally_by_time(events, "event_date"))
-    tsunamis = reports.tsunami_report(tally(events, "net", "tsunami_flag"))
+def _analytics(events: DataFrame, warehouse: Warehouse) -> list[Panel]:
+    by_kind, by_time = stage_tallies(events, warehouse, "dashboard")
+    hotspots, classes = reports.hotspot_report(by_kind), reports.class_report(by_kind)
+    depths, tsunamis = reports.depth_report(by_kind), reports.tsunami_report(by_kind)
+    hours, days = reports.hour_report(by_time), reports.day_report(by_time)
     frequency = seismicity.frequency_table(events)
     return [
         Panel("hotspots", hotspots, "events in the top hotspot", "max(total_events)"),
@@ -151,7 +149,7 @@ def refresh_dashboard(
     quakes = warehouse.stage("dashboard", monitored_earthquakes(current).drop(*CATALOG.version))
     pages = {
         "live_monitor": _live_monitor(quakes),
-        "analytics": _analytics(clean_events(quakes)),
+        "analytics": _analytics(clean_events(quakes), warehouse),
         "alerts_and_waveforms": _alerts_and_waveforms(quakes, readings),
         "model_insights": _model_insights(scores),
         "status": _status(archive, records, readings, scores),

@@ -20,7 +20,7 @@ from tremorlake.plans.zones import MAX_ITERATIONS, ZONE_FEATURES, count_zone_ban
 from tremorlake.session import map_concurrently
 from tremorlake.sources.datasets import CLUSTERED_EVENTS
 from tremorlake.sources.inputs import QUAKE_REPORTS
-from tremorlake.sources.storage import materialize
+from tremorlake.sources.storage import materialize, observed
 from tremorlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def fit_centres(
 def with_cluster(
     rows: DataFrame, centres: Mapping[int, Point], features: Sequence[str] = ZONE_FEATURES
 ) -> DataFrame:
-    """Add the `cluster_id` of the nearest centre, without leaving generated code for vectors."""
+    """Add the `cluster_id` of the nearest centre and the `squared_distance` to it."""
     assigned = with_nearest_centre(rows, features, centres, "cluster_id")
     return assigned.withColumn("cluster_id", F.col("cluster_id").cast("int"))
 
@@ -78,12 +78,14 @@ def run_clustering(events: DataFrame, warehouse: Warehouse, k: int = ZONES) -> i
     """Replace the clustered events folder and store the reports on it. Returns its size."""
     clustered = learn_zones(events, k)
     judged = flag_outliers(clustered, "cluster_id", "mag")
-    written = warehouse.overwrite(CLUSTERED_EVENTS, judged)
+    counted, seen = observed(judged, anomalies=F.count_if("is_anomaly"))
+    written = warehouse.overwrite(CLUSTERED_EVENTS, counted)
+    anomalies = small_table(warehouse.spark, [(seen.get["anomalies"],)], "anomalies bigint")
     reports = {
         "silhouette": silhouettes(clustered, "cluster_id", ZONE_FEATURES),
         "profile": profile_zones(clustered, "cluster_id"),
         "band_counts": count_zone_bands(clustered, "cluster_id"),
-        "anomaly_count": judged.agg(F.count_if("is_anomaly").alias("anomalies")),
+        "anomaly_count": anomalies,
         "strongest_anomalies": strongest_anomalies(judged),
     }
     warehouse.save_reports("clustering", reports)
