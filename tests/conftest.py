@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from tests import samples
+from tremorlake.operators import joins
 from tremorlake.session import build_session
+from tremorlake.sources import keyed_table
 from tremorlake.sources.warehouse import Warehouse
 
 
@@ -59,3 +61,10 @@ def data_dir(spark, tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def large_lookups(monkeypatch):
+    """Every lookup measures as too large to broadcast, as it may on a cluster."""
+    for module in (joins, keyed_table):
+        monkeypatch.setattr(module, "measure_bytes", lambda _: 2**40)

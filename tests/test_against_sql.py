@@ -6,6 +6,8 @@ from tests import samples
 from tests.compare import assert_matches_sql
 from tremorlake.cli import find_jobs
 from tremorlake.duckdb_sql import sql_of
+from tremorlake.jobs.catalog import catalog_merge
+from tremorlake.plans.anomalies import network_anomalies
 
 STATED = [pytest.param(job, id=name) for name, job in find_jobs().items() if sql_of(job)]
 
@@ -26,3 +28,9 @@ def test_on_sample_and_odd_rows(spark, mixed_dir, job):
 @pytest.mark.parametrize("job", STATED)
 def test_on_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), sql_of(job), empty_dir)
+
+
+@pytest.mark.usefixtures("large_lookups")
+@pytest.mark.parametrize("job", [network_anomalies, catalog_merge])
+def test_with_lookups_too_large_to_broadcast(spark, mixed_dir, job):
+    assert_matches_sql(job(spark, mixed_dir), sql_of(job), mixed_dir)

@@ -109,6 +109,14 @@ def test_each_poll_is_credited_with_the_events_new_to_its_run(spark, warehouse):
     assert rows_of(progress, "poll_id", "new_events") == [(1, 1), (2, 0), (3, 1), (4, 2)]
 
 
+@pytest.mark.usefixtures("large_lookups")
+def test_increments_need_no_broadcast_of_their_progress(spark, data_dir, warehouse):
+    for offset in (0, 5):
+        deliver(data_dir, EVENT_MESSAGES, records(quake(), first=offset))
+        run_log = incremental.etl_increment(spark, data_dir, warehouse.root)
+    assert_rows(run_log, [(1, 0, 1, 0, 0, 1), (2, 0, 1, 5, 5, 1)])
+
+
 def test_an_increment_stopped_midway_doubles_nothing(spark, data_dir, warehouse, monkeypatch):
     deliver(data_dir, EVENT_MESSAGES, records(quake("a"), b"junk"))
     incremental.etl_increment(spark, data_dir, warehouse.root)

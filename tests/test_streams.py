@@ -47,6 +47,19 @@ def forget_last_commit(warehouse):
             file.unlink()
 
 
+def assert_survives_restarts(spark, data_dir, warehouse, job):
+    """Run the job after each of two deliveries, replay its last batch and compare with SQL."""
+    for table in (QUAKE_REPORTS, ZONE_ANCHORS):
+        deliver(data_dir, table, odd_tables()[table])
+    for half in (0, 1):
+        for table, order in STREAM_ORDERS.items():
+            rows = sorted(odd_tables()[table], key=itemgetter(*order))
+            deliver(data_dir, table, (rows[: len(rows) // 2], rows[len(rows) // 2 :])[half])
+        job(spark, data_dir, warehouse.root)
+    forget_last_commit(warehouse)
+    assert_matches_sql(job(spark, data_dir, warehouse.root), sql_of(job), data_dir)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -61,15 +74,14 @@ def forget_last_commit(warehouse):
     ],
 )
 def test_restarts_and_replays_do_not_change_the_output(spark, data_dir, warehouse, job):
-    for table in (QUAKE_REPORTS, ZONE_ANCHORS):
-        deliver(data_dir, table, odd_tables()[table])
-    for half in (0, 1):
-        for table, order in STREAM_ORDERS.items():
-            rows = sorted(odd_tables()[table], key=itemgetter(*order))
-            deliver(data_dir, table, (rows[: len(rows) // 2], rows[len(rows) // 2 :])[half])
-        job(spark, data_dir, warehouse.root)
-    forget_last_commit(warehouse)
-    assert_matches_sql(job(spark, data_dir, warehouse.root), sql_of(job), data_dir)
+    assert_survives_restarts(spark, data_dir, warehouse, job)
+
+
+@pytest.mark.usefixtures("large_lookups")
+@pytest.mark.parametrize("job", [live.stream_alerts, stream_alert_waveforms])
+def test_compactions_and_large_lookups_change_nothing(spark, data_dir, warehouse, job, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "_is_compaction_due", lambda _: True)
+    assert_survives_restarts(spark, data_dir, warehouse, job)
 
 
 def test_an_earlier_copy_from_a_lagging_partition_is_not_passed_on(spark, data_dir, warehouse):
