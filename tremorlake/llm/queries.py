@@ -4,15 +4,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm import recipe
+from tremorlake.llm.decontamination import find_benchmark_items
+from tremorlake.llm.language_id import fit_language_identifier, identify_languages
+from tremorlake.llm.language_model import fit_language_model, score_documents
+from tremorlake.llm.mixing import mix_corpus
 from tremorlake.llm.near_dedup import near_duplicate_groups
 from tremorlake.llm.sharding import arrange_shards, assign_shards
-from tremorlake.llm.mixing import mix_corpus
 from tremorlake.llm.substring_dedup import remove_repeated_spans
-from tremorlake.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES
+from tremorlake.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tremorlake.llm.top_k import quantize, top_k_search
+from tremorlake.llm.toxicity import fit_toxicity_model, score_toxicity
 from tremorlake.llm.url_filter import judge_urls
 
 
+def _held_out(folds: int) -> Column:
+    """Whether a document is in the one of `folds` parts, by its id, that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model trained on four fifths of the corpus."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _held_out(5)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL.
 
@@ -23,6 +47,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.drop("url")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, predicted by a model that learned from two thirds of them."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _held_out(3)
+    model = fit_language_identifier(docs.where(~held_out))
+    predicted = identify_languages(docs.select("doc_id", "text"), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model that learned from two thirds of the labels."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), _held_out(3)
+    model = fit_toxicity_model(docs.where(~held_out), LABELS.read(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= recipe.TOXIC_SCORE).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "log_ratio")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated 35-word passages, and a digest of the rest."""
     cut = remove_repeated_spans(DOCUMENTS.read(spark, data_dir), recipe.REPEATED_WORDS)
@@ -43,6 +84,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", domain, "lang", "source", "epoch", "n_tokens")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and the windows in which it does."""
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    return find_benchmark_items(docs, BENCHMARK.read(spark, data_dir)).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+        "matches",
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others of highest inner product, in steps of 1/64."""
     vector = quantize(F.col("embedding"), recipe.EMBEDDING_SCALE).alias("vector")

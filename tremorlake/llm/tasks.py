@@ -28,7 +28,8 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.col(name).cast("string"))
 
 
-def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
+def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
+    """Consecutive ranges of the texts, each exceeding `chunk_bytes` by less than its last text."""
     before = prefix_sums(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     return (slice(*bounds) for bounds in pairwise(run_bounds(before // chunk_bytes)))
 
@@ -43,7 +44,7 @@ def per_text(
     schema = arrow_schema(fields)
 
     def evaluate(texts: pa.Array) -> pa.Array:
-        results = (list(work(texts[chunk])) for chunk in _chunks(texts, chunk_bytes))
+        results = (list(work(texts[chunk])) for chunk in chunks(texts, chunk_bytes))
         return pa.concat_arrays(
             [pa.record_batch(columns, schema=schema).to_struct_array() for columns in results]
         )
@@ -64,7 +65,7 @@ def per_chunk(
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch["text"], chunk_bytes):
+            for chunk in chunks(batch["text"], chunk_bytes):
                 for result in work(batch[chunk]):
                     yield pa.record_batch(list(result), schema=schema)
 
