@@ -13,7 +13,9 @@ import numpy as np
 from tremorlake.llm.arrays import prefix_sums, run_bounds
 
 _SEQUENCES_AT_ONCE = 512
-_UNITS_AT_ONCE = 16_384
+_UNITS_AT_ONCE = 8_192
+# Gradients are sums over a window, so this slows the weights that only a few units have a say in.
+_DAMPING = 0.3
 
 
 def _softmax(
@@ -23,17 +25,17 @@ def _softmax(
 
     If asked to fill the weights' `gradient` of the loss, it also returns that of `hidden`.
     """
-    columns = np.arange(len(targets))
+    cells = targets * np.intp(len(targets)) + np.arange(len(targets))
     logits = weights[:, :-1] @ hidden.T
     logits += weights[:, -1:]
     logits -= logits.max(axis=0)
-    chosen = logits[targets, columns]
+    chosen = logits.take(cells)
     errors = np.exp(logits, out=logits)
     totals = errors.sum(axis=0)
     if gradient is None:
         return chosen - np.log(totals), None
     errors /= totals
-    errors[targets, columns] -= 1
+    errors.ravel()[cells] -= 1
     gradient[:, :-1], gradient[:, -1] = errors @ hidden, errors.sum(axis=1)
     return chosen - np.log(totals), errors.T @ weights[:, :-1]
 
@@ -86,7 +88,7 @@ class Network:
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after each step of a window, and what `_backward` needs to retrace them."""
-        width, embedded = self.width, self.embedding[inputs]
+        width, embedded = self.width, self.embedding.take(inputs, 0)
         gates = self.entry @ embedded.transpose(0, 2, 1)
         gates += self.bias
         goes_on = (inputs != self.end).astype(np.float32)
@@ -156,12 +158,14 @@ class Network:
         `gradient` is given, it receives that of the negated sum, truncated at the window's start.
         """
         counted = np.flatnonzero(places < ends)
-        counted = counted[np.argsort(self.class_of[units[places.flat[counted]]], kind="stable")]
+        targets = units.take(places.take(counted))
+        by_class = np.argsort(self.class_of.take(targets), kind="stable")
+        counted, targets = counted.take(by_class), targets.take(by_class)
         # The unit before the very first is the very last, which is an end as it should be.
-        inputs = units[np.minimum(places, ends) - 1]
+        inputs = units.take(np.minimum(places, ends) - 1).astype(np.intp)
         after, trace = self._forward(inputs, state)
         hidden = after.transpose(0, 2, 1).reshape(-1, self.width)
-        scores, d_counted = self._predict(hidden[counted], units[places.flat[counted]], gradient)
+        scores, d_counted = self._predict(hidden.take(counted, 0), targets, gradient)
         if gradient:
             d_hidden = np.zeros_like(hidden)
             d_hidden[counted] = d_counted
@@ -201,7 +205,6 @@ class Network:
             _, state = network.window(units, places, ends, state, gradient)
             mean += 0.1 * (gradient.parameters - mean)
             square += 0.01 * (gradient.parameters**2 - square)
-            # Gradients are sums, so the 1 damps the weights that only a few units have a say in.
-            spread = np.sqrt(square / (1 - 0.99**done)) + 1
+            spread = np.sqrt(square / (1 - 0.99**done)) + _DAMPING
             network.parameters -= rate / (1 - 0.9**done) * mean / spread
         return network

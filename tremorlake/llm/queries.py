@@ -41,10 +41,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL.
 
     The longest site rule that fits decides and is named in `rule`. Without one, a page is blocked
-    if it matches a `glob` for spam and allowed otherwise.
+    if it matches a glob for spam and allowed otherwise.
     """
     judged = judge_urls(PAGES.read(spark, data_dir).select("page_id", "url"), recipe.URL_RULES)
-    return judged.drop("url")
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated 35-word passages, and a digest of the rest."""
     cut = remove_repeated_spans(DOCUMENTS.read(spark, data_dir), recipe.REPEATED_WORDS)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "removed")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
