@@ -86,7 +86,8 @@ def test_items_are_found_anywhere_and_in_any_format(spark, index_bytes):
     texts = [f"{prose(150_000, 1)} {ITEMS[3]}", f"Q: {shouted} A: {ITEMS[1]}", prose(500, 2)]
     items = [*enumerate(ITEMS), (3, ITEMS[3]), *((9, text) for text in ODD_TEXTS[:5])]
     docs = documents(spark, [*texts, *ODD_TEXTS])
-    found = find_benchmark_items(docs, benchmark(spark, items), MatchSettings(index_bytes=index_bytes))
+    settings = MatchSettings(index_bytes=index_bytes)
+    found = find_benchmark_items(docs, benchmark(spark, items), settings)
     expected = [(0, 3, 150_000, 150_060, 0, 1.0), (1, 0, 1, 13, 0, 1.0), (1, 1, 14, 44, 0, 1.0)]
     assert_rows(found.selectExpr("doc_id", "inline(matches)"), expected)
 

@@ -33,7 +33,7 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(lang, prose(200, seed, parts)) for lang, parts in SYLLABLES.items() for seed in (1, 1, 2)]
+    rows = [(lang, prose(200, n, parts)) for lang, parts in SYLLABLES.items() for n in (1, 1, 2)]
     rows += [(None, prose(50, 3)), ("wordless", "42"), *(("aa", text) for text in ODD_TEXTS)]
     return fit_language_identifier(with_clashes(labelled(spark, rows), "n"))
 

@@ -90,8 +90,8 @@ def test_backpropagation_gives_the_numerical_gradient(network):
 
 def test_the_model_learns_the_order_of_words(spark, model):
     texts = [f"{VERSE} {VERSE}", " ".join(sorted(VERSE.split() * 2))]
-    scored = rows_of(score_documents(documents(spark, texts), model), "doc_id", "base_score", "score")
-    (_, base, ordered), (_, same_base, shuffled) = scored
+    scored = score_documents(documents(spark, texts), model)
+    (_, base, ordered), (_, same_base, shuffled) = rows_of(scored, "doc_id", "base_score", "score")
     assert base == pytest.approx(same_base)
     assert ordered > base + 5 > shuffled + 5
 

@@ -42,7 +42,7 @@ def test_the_trie_walk_finds_each_close_pair_of_a_run_once(budget):
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(4))]
 
     def near_a_centre():
-        return rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6)))
+        return rng.choice(centres) ^ sum(1 << n for n in rng.sample(range(64), rng.randrange(6)))
 
     runs = [sorted({near_a_centre() for _ in range(size)}) for size in (1, 1500, 2, 40)]
     keys, owners = np.array(sum(runs, []), np.uint64), np.repeat(range(4), list(map(len, runs)))
@@ -81,7 +81,7 @@ def test_odd_texts_link_like_any_other(spark):
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     a, b, c, d = (prose(300, seed) for seed in range(4))
-    ids, texts = zip((5, a), (5, a), (9, a.upper()), (None, a), (5, b), (None, c), (None, c), (1, d))
+    ids, texts = [5, 5, 9, None, 5, None, None, 1], [a, a, a.upper(), a, b, c, c, d]
     docs = with_clashes(documents(spark, texts, ids), "key", "copy", "row")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

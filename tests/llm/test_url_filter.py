@@ -73,7 +73,8 @@ def test_a_site_is_taken_literally_and_needs_no_path(spark):
 def test_clashing_columns_no_rules_and_no_rows(spark):
     rows = with_clashes(pages(spark, ["http://a.org/"]), "Verdict", "outcome", "row")
     judged = judge_urls(rows, [], default=BLOCK)
-    assert rows_of(judged, "verdict", "outcome", "row", "`a.b`") == [(BLOCK, "mine", "mine", "dotted")]
+    shown = rows_of(judged, "verdict", "outcome", "row", "`a.b`")
+    assert shown == [(BLOCK, "mine", "mine", "dotted")]
     assert judge_urls(pages(spark, []), URL_RULES).isEmpty()
 
 

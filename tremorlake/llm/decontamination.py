@@ -58,16 +58,16 @@ class Shingles:
 
     def bag(self, start: int, end: int) -> Counter:
         """The total weight of each distinct shingle in a range."""
-        bag = Counter()
-        for shingle, weight in zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()):
+        bag, span = Counter(), slice(start, end)
+        for shingle, weight in zip(self.hashes[span].tolist(), self.weights[span].tolist()):
             bag[shingle] += weight
         return bag
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The weighted SimHash of many ranges, reading only the shingles that lie in any."""
         places = len(self.hashes) + 1
-        depth = np.cumsum(np.bincount(starts, minlength=places) - np.bincount(ends, minlength=places))
-        read = np.flatnonzero(depth)
+        opened = np.bincount(starts, minlength=places) - np.bincount(ends, minlength=places)
+        read = np.flatnonzero(np.cumsum(opened))
         starts, ends = np.searchsorted(read, starts), np.searchsorted(read, ends)
         return simhash(self.hashes[read], starts, ends, self.weights[read])
 

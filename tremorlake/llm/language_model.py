@@ -141,7 +141,9 @@ def _vocabulary(
     return Vocabulary(words, word_counts, *units), mass[falling]
 
 
-def _train_round(shards: DataFrame, network: Network, rate: float, settings) -> Network:
+def _train_round(
+    shards: DataFrame, network: Network, rate: float, settings: LanguageModelSettings
+) -> Network:
     """Train one copy of the network on each shard, and average them by their tokens."""
 
     def train(shard: pa.Table) -> pa.Table:
@@ -156,7 +158,9 @@ def _train_round(shards: DataFrame, network: Network, rate: float, settings) ->
     changes = shards.groupBy("shard").applyInArrow(train, "index bigint, change bigint")
     sums = changes.groupBy("index").agg(F.sum("change").alias("change")).toArrow()
     sums = sums.sort_by("index")["change"].to_numpy()
-    return network.with_parameters(network.parameters + sums[:-1] / sums[-1]) if any(sums) else network
+    if not sums.any():
+        return network
+    return network.with_parameters(network.parameters + sums[:-1] / sums[-1])
 
 
 def fit_language_model(

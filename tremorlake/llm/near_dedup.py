@@ -149,7 +149,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns unchanged.
 
-    It is the one with the least id, null coming last. Between rows of one id, their content decides.
+    It is the one with the least id, null coming last. Among rows of one id, the content decides.
     """
     order = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
     keepers = (

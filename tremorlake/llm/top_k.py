@@ -51,7 +51,7 @@ def _best(scores: np.ndarray, found: np.ndarray, k: int) -> tuple[np.ndarray, np
 
 
 class SortedLists:
-    """A block of candidates with one sorted list per dimension. `lookups` counts the scores made."""
+    """A block of candidates with one sorted list per dimension. `lookups` counts its scores."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors, self.lookups = ids, vectors, 0

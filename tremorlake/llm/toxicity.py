@@ -35,8 +35,8 @@ class ToxicitySettings:
     """How the two models are estimated, always from all labelled documents.
 
     A word gets counts of its own in each class if the G statistic of its documents against the
-    label reaches `min_evidence`; chance reaches 15 for one word in 10,000. The `max_words` with most
-    evidence do, which bounds the model. `discount` is what Kneser-Ney takes from every count.
+    label reaches `min_evidence`; chance reaches 15 for one word in 10,000. At most `max_words` do,
+    those with most evidence, which bounds the model. Smoothing takes `discount` from every count.
     """
 
     min_evidence: float = 15.0
@@ -114,7 +114,7 @@ def _telling_words(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
         return F.coalesce(F.col(name) * F.log(F.col(name) / expected), F.lit(0))
 
     evidence = 2 * (excess("ordinary") + excess("toxic"))
-    telling = counts.where(evidence >= settings.min_evidence).where(F.length("word") <= _MAX_LETTERS)
+    telling = counts.where((evidence >= settings.min_evidence) & (F.length("word") <= _MAX_LETTERS))
     best = telling.orderBy(evidence.desc(), "word").limit(settings.max_words).collect()
     return pa.array([row.word for row in best], pa.string())
 
@@ -125,7 +125,8 @@ def _bigram_counts(examples: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     def count(chunk: pa.RecordBatch) -> Iterator[tuple]:
         words = plain_words(chunk["text"])
         labels = np.repeat(chunk["label"].to_numpy(), words.counts)
-        yield np.unique(labels * np.int64(side**2) + _bigrams(words, vocabulary), return_counts=True)
+        cells = labels * np.int64(side**2) + _bigrams(words, vocabulary)
+        yield np.unique(cells, return_counts=True)
 
     counted = per_chunk(examples, count, "cell bigint, n bigint")
     sums = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
