@@ -71,6 +71,9 @@ BROKEN_PAYLOADS = (
     b'{"event_id": "tail"} junk',
     b'{"event_id": "twice"}{"event_id": "twice"}',
     b'{"event_id": "closed"}}',
+    b'{"event_id": "escaped"}],"z":[1',
+    b'{"event_id": "forged"}],"complete":true}',
+    b'1],"values":[{"event_id": "restarted"}',
     b"{'event_id': 'quoted'}",
 )
 

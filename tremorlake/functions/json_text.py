@@ -19,10 +19,14 @@ def parse_strictly(text: ColumnOrName, object_type: str) -> Column:
     follows the first value. So the text is parsed as the content of a list, within a wrapper whose
     last member is only reached if the text was complete. A mistyped field is null and costs no
     other field.
+
+    A text with a closing bracket could end that list by itself. It must therefore also be valid as
+    the value of a member, and only a single value is both.
     """
-    wrapped = F.concat(
-        F.lit('{"values":['), as_column(text).cast("string"), F.lit('],"complete":true}')
-    )
+    text = as_column(text).cast("string")
+    as_member = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    in_list = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    wrapped = F.when(~text.contains("]") | as_member.isNotNull(), in_list)
     wrapper_type = f"values array<{object_type}>, complete boolean, faulty_text string"
     return F.from_json(wrapped, wrapper_type, _PARSER_OPTIONS)
 
