@@ -22,6 +22,11 @@ def spark():
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Tests run much code on few rows, for which the optimizing compiler only costs time.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.log.level": "ERROR",
     }
     # Four cores, and a second attempt for a task that fails, as on a cluster.

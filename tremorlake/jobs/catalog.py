@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators.keyed import last_per_key, last_with_copies, require
-from tremorlake.operators.small_tables import collect_small, small_table
+from tremorlake.operators.small_tables import small_table
 from tremorlake.plans.earthquakes import as_history
 from tremorlake.plans.revisions import is_newer
 from tremorlake.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS, REVISION_ORDER
 from tremorlake.sources.datasets import CATALOG, CURRENT_REPORTS
 from tremorlake.sources.inputs import EVENT_MESSAGES, QUAKE_REPORTS
 from tremorlake.sources.messages import decode_records
+from tremorlake.sources.storage import observed
 from tremorlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,29 +41,25 @@ def live_versions(records: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_FIELDS, F.lit("live").alias("origin"), *ARRIVAL_ORDER)
 
 
-def _count_actions(decided: DataFrame, stored_events: int) -> DataFrame:
-    counts = dict(collect_small(decided.groupBy("action").count(), len(ACTIONS), "actions"))
-    counts["untouched"] = stored_events - counts.get("updated", 0) - counts.get("ignored", 0)
-    lines = [(action, counts.get(action, 0)) for action in ACTIONS]
-    return small_table(decided.sparkSession, lines, "action string, events bigint")
-
-
 def merge_messages(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge topic records into the catalogue. Returns it with each event's `action`.
 
-    Only the key and version of the stored rows are read, and only rows that change are written.
+    The merge reads the stored keys and versions once, and writes only the rows that change.
     """
     table = warehouse.table(CATALOG)
     stored = table.read().selectExpr("event_id", "updated_ms AS stored_ms", "true AS is_stored")
     action = (
         F.when(F.isnull("is_stored"), "inserted")
+        .when(F.isnull("origin"), "untouched")
         .when(is_newer("updated_ms", "stored_ms"), "updated")
         .otherwise("ignored")
     )
     candidates = last_per_key(live_versions(records), CATALOG.key, CATALOG.version)
-    compared = candidates.join(stored, "event_id", "left")
-    decided = warehouse.stage("catalog_merge", compared.withColumn("action", action))
-    counts = _count_actions(decided, stored.count())
+    compared = candidates.join(stored, "event_id", "full").withColumn("action", action)
+    tallies = {name: F.count_if(F.col("action") == name) for name in ACTIONS}
+    compared, seen = observed(compared, **tallies)
+    decided = warehouse.stage("catalog_merge", compared.where("action != 'untouched'"))
+    counts = small_table(warehouse.spark, seen.get.items(), "action string, events bigint")
 
     table.upsert(decided.where("action != 'ignored'"))
     warehouse.save_reports("catalog", {"merge_actions": counts})

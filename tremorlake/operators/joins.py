@@ -32,7 +32,8 @@ def salted_join(
     hot = F.broadcast(hot_keys(rows, keys, hot_rows).select(*keys, tasks.alias("_tasks")))
     salts = F.coalesce("_tasks", F.lit(1))
     # The input partition is part of the hash so that identical copies are spread as well.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)
     dealt = rows.join(hot, list(keys), "left").select(*rows.columns, salt.alias("_salt"))
     repeated = lookup.join(hot, list(keys), "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

@@ -1,12 +1,13 @@
 """Serving keyed tables from Cassandra, for readers that look up single partitions.
 
 Needs the Spark Cassandra connector on the class path, with its own connection settings. With these
-session settings, every upsert into a served table is written to Cassandra as well:
+session settings, the upserts and deletes of a served table reach Cassandra as well:
 
     spark.tremorlake.cassandra.keyspace   the keyspace that holds the tables
     spark.tremorlake.cassandra.tables     the tables to serve, separated by commas
 
-Cassandra keeps a key's last write, and is not told of deletes. The warehouse stays the record.
+Cassandra keeps a key's last write, so it is sent the row that won in the warehouse, which stays the
+record.
 """
 
 from collections.abc import Mapping
@@ -64,8 +65,15 @@ class CassandraKeyspace:
 
     def write(self, spec: TableSpec, rows: DataFrame) -> None:
         """Upsert rows, which should hold each key once."""
+        self._append(spec, rows)
+
+    def delete(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Remove rows. DataFrames can only be written, so they get one second more to live."""
+        self._append(spec, rows, ttl="1")
+
+    def _append(self, spec: TableSpec, rows: DataFrame, **options: str) -> None:
         writer = conform(rows, spec.schema).write.format(self.connector)
-        writer.options(**self._options(spec)).mode("append").save()
+        writer.options(**self._options(spec) | options).mode("append").save()
 
     def _options(self, spec: TableSpec) -> dict[str, str]:
         return {"keyspace": self.name, "table": spec.name, **self.options}

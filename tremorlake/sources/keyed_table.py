@@ -4,36 +4,40 @@ Of two rows with one key, the greater in the table's `version` columns wins. An
 therefore be repeated, split into deliveries or applied out of order and leaves the same table,
 which is what makes retried jobs and replayed stream batches safe. A table has one writer at a time.
 
-    <table>/layer=merged/<partitions>/   one row per key
-    <table>/layer=pending/               deferred upserts, which every read applies
+    <table>/layer=merged/<partitions or bucket>/   one row per key
+    <table>/layer=pending/<bucket>/                deferred upserts, which every read applies
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators.joins import MAX_BROADCAST_BYTES, lookup_join, measure_bytes
 from tremorlake.operators.keyed import last_per_key, require
-from tremorlake.operators.small_tables import collect_small, small_table
 from tremorlake.schemas import column_names, conform
 from tremorlake.session import shuffle_width
-from tremorlake.sources.storage import exists, file_count, read_if_present
+from tremorlake.sources.storage import exists, folder_size, read_if_present, write_empty
 
-# Pending changes are merged once they have this many files and a quarter as many as the table,
-# so the work of rewriting stays in proportion to the changes however large the table is.
-MIN_FILES_TO_COMPACT = 500
-# One write can touch about nine centuries of daily partitions in three depth bands.
-MAX_TOUCHED_PARTITIONS = 1_000_000
+# A bucket's pending changes are merged once they are a quarter of its size, so that rewriting stays
+# in proportion to the changes, or once they lie in so many files that reading them gets slow.
+MIN_BYTES_TO_COMPACT = 8 * 2**20
+MAX_PENDING_FILES = 200
+# An upsert merges only so many buckets, the fullest, which keeps a stream's batches short.
+BUCKETS_PER_COMPACTION = 2
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """The definition of a keyed table.
 
-    `partition_by` must follow from the key, so that all versions of a row share a partition.
-    `sort_by` orders the stored rows, descending where a name starts with '-'; by default the key.
+    `partition_by` must follow from the key, so that all versions of a row share a partition. A
+    table without partitions is stored in `buckets` by a hash of its key; their number can't change
+    once it has rows. `sort_by` orders the stored rows, descending where a name starts with '-'; by
+    default the key.
     """
 
     name: str
@@ -42,44 +46,62 @@ class TableSpec:
     version: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    buckets: int = 1
+
+
+class Mirror(Protocol):
+    """Another store that is to hold the same rows as a keyed table."""
+
+    def write(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Store rows in the place of any with the same key."""
+
+    def delete(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Remove these rows."""
 
 
 class KeyedTable:
-    """A keyed table at a path, which need not exist yet. `mirror` also receives every upsert."""
+    """A keyed table at a path, which need not exist yet."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         spec: TableSpec,
-        mirror: Callable[[DataFrame], None] | None = None,
-        min_files_to_compact: int = MIN_FILES_TO_COMPACT,
+        mirror: Mirror | None = None,
+        max_pending_files: int = MAX_PENDING_FILES,
     ) -> None:
         self.spark, self.path, self.spec = spark, path, spec
-        self._mirror, self._min_files_to_compact = mirror, min_files_to_compact
+        self._mirror, self._max_pending_files = mirror, max_pending_files
         self._merged, self._pending = f"{path}/layer=merged", f"{path}/layer=pending"
+        self._partitioning = list(spec.partition_by or ("bucket",))
 
     def exists(self) -> bool:
         """Whether a write of at least one row has ever run to its end."""
         # What a failed write leaves behind is hidden: its name starts with a dot or an underscore.
-        return exists(self.spark, f"{self._merged}/[^._]*")
+        return exists(self.spark, f"{self.path}/layer=*/[^._]*")
 
     def read(self, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-        """The table's rows. While few changes are pending, only their keys are shuffled."""
-        merged = self._layer(self._merged)
-        if not exists(self.spark, self._pending):
-            return merged
-        key, pending = list(self.spec.key), self._layer(self._pending)
-        if measure_bytes(pending.select(key)) > max_broadcast_bytes:
-            return self._apply(pending, merged)
-        changed = F.broadcast(pending.select(key))
-        updated = self._apply(pending, merged.join(changed, key, "left_semi"))
-        return updated.unionByName(merged.join(changed, key, "left_anti"))
+        """The table's rows. At most the buckets with pending changes are shuffled.
+
+        While those changes are few, just the stored rows with their keys are.
+        """
+        rows = self._layer(self._merged)
+        if exists(self.spark, self._pending):
+            key, pending = list(self.spec.key), self._layer(self._pending)
+            if measure_bytes(pending.select(key)) > max_broadcast_bytes:
+                is_touched = self._shares_partition_with(pending)
+                changed, unchanged = rows.where(is_touched), rows.where(~is_touched)
+            else:
+                keys = F.broadcast(pending.select(key))
+                changed, unchanged = (rows.join(keys, key, how) for how in ("semi", "anti"))
+            rows = self._apply(pending, changed).unionByName(unchanged)
+        return rows.drop("bucket")
 
     def lookup(self, keys: DataFrame, within: Column | str = "true") -> DataFrame:
         """The rows that match a row of `keys`, which has some or all of the key columns.
 
-        `within` is a condition on key columns that prunes the scan. Only the matches are merged.
+        `within` is a condition on key or partition columns that prunes the scan. Only the matches
+        are merged.
         """
         pending, merged = (
             lookup_join(self._layer(path).where(within), keys, keys.columns, "left_semi")
@@ -94,30 +116,34 @@ class KeyedTable:
         partitions, the rows are appended as pending changes, which costs no more than they do.
         """
         incoming = self._accepted(rows)
-        newest = last_per_key(incoming, self.spec.key, self.spec.version)
         if not self.exists():
-            self._overwrite(newest)
+            self._overwrite(last_per_key(incoming, self.spec.key, self.spec.version))
         elif defer or not self.spec.partition_by:
-            newest.write.mode("append").parquet(self._pending)
-            if self._is_compaction_due():
-                self.compact()
+            self._append(incoming)
         else:
             self._merge(incoming)
-        if self._mirror:
-            self._mirror(newest)
+        self._mirror_winners(incoming)
+
+    def append(self, rows: DataFrame) -> None:
+        """Upsert rows as pending changes, even if they are the first."""
+        self._append(incoming := self._accepted(rows))
+        self._mirror_winners(incoming)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which must hold each key once, the whole content of the table."""
-        self._overwrite(self._accepted(rows), mode="static")
-        if exists(self.spark, self._pending):
-            self._clear_pending()
+        """Make `rows`, which must hold each key once, the whole content of the table.
 
-    def compact(self) -> None:
-        """Merge the pending changes. If this is cut short, they are merely applied once more."""
-        pending = self._layer(self._pending)
-        if not pending.isEmpty():
+        The old rows stay until all new ones are written, so a failure loses nothing.
+        """
+        self._rewrite(F.lit(True), self._accepted(rows))
+        self._clear_pending(self._pending_buckets())
+
+    def compact(self, buckets: Sequence[int] | None = None) -> None:
+        """Merge the pending changes, or some buckets of them. Cut short, they just apply twice."""
+        buckets = self._pending_buckets() if buckets is None else buckets
+        pending = self._layer(self._pending).where(F.col("bucket").isin(list(buckets)))
+        if buckets and not pending.isEmpty():
             self._merge(pending)
-            self._clear_pending()
+            self._clear_pending(buckets)
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true."""
@@ -128,14 +154,20 @@ class KeyedTable:
     def delete_keys(self, keys: DataFrame) -> None:
         """Delete the rows whose key occurs in `keys`, which also has the partition columns."""
         self.compact()
-        self._delete(keys, lambda rows: rows.join(keys, list(self.spec.key), "left_anti"))
+        key = list(self.spec.key)
+        typed = keys.to(self.read().select(*{*key, *self.spec.partition_by}).schema)
+        self._delete(self._with_bucket(typed), lambda rows: rows.join(typed, key, "anti"))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self.spec.key), F.lit(self.spec.buckets)).cast("int")
+        return rows.withColumn("bucket", bucket if self.spec.buckets > 1 else F.lit(0))
 
     def _layer(self, path: str) -> DataFrame:
-        stored = read_if_present(self.spark, path, self.spec.schema)
-        return require(stored, self.spec.key).select(column_names(self.spec.schema))
+        schema = f"{self.spec.schema}, bucket int"
+        return read_if_present(self.spark, path, schema).select(column_names(schema))
 
     def _accepted(self, rows: DataFrame) -> DataFrame:
-        return require(conform(rows, self.spec.schema), self.spec.key)
+        return self._with_bucket(require(conform(rows, self.spec.schema), self.spec.key))
 
     def _apply(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
         """The newest row of each key. A change beats a stored row of the same version."""
@@ -143,51 +175,93 @@ class KeyedTable:
         newest = last_per_key(both, self.spec.key, (*self.spec.version, "_is_change"))
         return newest.drop("_is_change")
 
-    def _partitions_of(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The partitions that `rows` fall into, and their merged rows from a pruned scan."""
-        name = F.concat_ws("/", *self.spec.partition_by)
-        values = rows.select(*self.spec.partition_by, name.alias("_name")).distinct()
-        found = collect_small(values, MAX_TOUCHED_PARTITIONS, "partitions in one write")
-        partitions = small_table(self.spark, found, values.schema.simpleString()).drop("_name")
-        is_touched = name.isin([partition["_name"] for partition in found])
-        return partitions, self._layer(self._merged).where(is_touched)
+    def _shares_partition_with(self, rows: DataFrame) -> Column:
+        """A condition that prunes a scan to the partitions of `rows`.
+
+        It lists their values, as Spark itself lists the folders of any table that it opens.
+        """
+        *outer, inner = self._partitioning
+        is_touched = F.lit(False)
+        for *values, members in rows.groupBy(*outer).agg(F.collect_set(inner)).collect():
+            is_member = F.col(inner).isin(members)
+            for name, value in zip(outer, values):
+                is_member &= F.col(name) == value
+            is_touched |= is_member
+        return is_touched
+
+    def _stored_under(self, rows: DataFrame) -> DataFrame:
+        return self.lookup(rows.select(*self.spec.key), self._shares_partition_with(rows))
+
+    def _mirror_winners(self, incoming: DataFrame) -> None:
+        if self._mirror:
+            self._mirror.write(self.spec, self._stored_under(incoming))
 
     def _merge(self, changes: DataFrame) -> None:
-        _, stored = self._partitions_of(changes)
+        stored = self._layer(self._merged).where(self._shares_partition_with(changes))
         self._overwrite(self._apply(changes, stored))
 
-    def _is_compaction_due(self) -> bool:
-        pending_files = file_count(self.spark, self._pending)
-        if pending_files < self._min_files_to_compact:
-            return False
-        return 4 * pending_files >= file_count(self.spark, self._merged)
+    def _append(self, incoming: DataFrame) -> None:
+        newest = self._arranged(last_per_key(incoming, self.spec.key, self.spec.version), "bucket")
+        newest.write.partitionBy("bucket").mode("append").parquet(self._pending)
+        if due := self._buckets_due():
+            self.compact(due)
 
-    def _clear_pending(self) -> None:
-        small_table(self.spark, [], self.spec.schema).write.mode("overwrite").parquet(self._pending)
+    def _pending_buckets(self) -> list[int]:
+        if not exists(self.spark, self._pending):
+            return []
+        buckets = range(self.spec.buckets)
+        return [bucket for bucket in buckets if exists(self.spark, self._pending_of(bucket))]
+
+    def _pending_of(self, bucket: int) -> str:
+        return f"{self._pending}/bucket={bucket}"
+
+    def _buckets_due(self) -> list[int]:
+        in_all = folder_size(self.spark, self._pending)
+        if in_all.bytes < MIN_BYTES_TO_COMPACT and in_all.files < self._max_pending_files:
+            return []
+        merged_bytes = folder_size(self.spark, self._merged).bytes / self.spec.buckets
+        enough = max(merged_bytes / 4, MIN_BYTES_TO_COMPACT)
+        sizes = [folder_size(self.spark, self._pending_of(n)) for n in range(self.spec.buckets)]
+        fill = [max(size.bytes / enough, size.files / self._max_pending_files) for size in sizes]
+        fullest = sorted(range(len(fill)), key=fill.__getitem__)[-BUCKETS_PER_COMPACTION:]
+        return [bucket for bucket in fullest if fill[bucket] >= 1]
+
+    def _clear_pending(self, buckets: Sequence[int]) -> None:
+        write_empty(self._layer(self._pending).drop("bucket"), map(self._pending_of, buckets))
 
     def _delete(self, doomed: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
-        partitions, stored = self._partitions_of(doomed)
-        if not partitions.isEmpty():
-            # Spark only replaces partitions that receive a row. Each therefore gets one without a
-            # key, which reads skip, so that a partition that loses all its rows is replaced too.
-            self._overwrite(keep(stored).unionByName(partitions, allowMissingColumns=True))
-
-    def _overwrite(self, rows: DataFrame, mode: str = "dynamic") -> None:
-        """Replace the partitions of `rows`, or in 'static' mode all that were merged.
-
-        A dynamic overwrite keeps the old files until all tasks are done, so lost ones can rerun.
-        """
+        if self._mirror:
+            self._mirror.delete(self.spec, self._stored_under(doomed))
+        is_touched = self._shares_partition_with(doomed)
+        self._rewrite(is_touched, keep(self._layer(self._merged).where(is_touched)))
+
+    def _rewrite(self, is_replaced: Column, rows: DataFrame) -> None:
+        """Put `rows` in the place of some partitions, also of those that none of them fall in."""
+        emptied = []
+        if exists(self.spark, self._merged):
+            folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+            stored = self._layer(self._merged).where(is_replaced)
+            folders = stored.select(*self._partitioning, folder).distinct()
+            filled = rows.select(self._partitioning).distinct()
+            emptied = folders.join(filled, self._partitioning, "anti").collect()
+        self._overwrite(rows)
+        # Spark's overwrite only reaches the partitions that receive a row.
+        write_empty(rows.drop("bucket", *self._partitioning), (unquote(p.folder) for p in emptied))
+
+    def _arranged(self, rows: DataFrame, *partitioning: str) -> DataFrame:
+        """The rows dealt to tasks so that they make few and ordered files in each partition."""
         order = [
             F.desc(name[1:]) if name.startswith("-") else F.asc(name)
-            for name in (*self.spec.partition_by, *(self.spec.sort_by or self.spec.key))
+            for name in (*partitioning, *(self.spec.sort_by or self.spec.key))
         ]
-        if self.spec.partition_by:
+        if partitioning != ("bucket",):
             # Ranges cut a large partition into several ordered files and keep a small one whole.
-            rows = rows.repartitionByRange(shuffle_width(self.spark), *order)
-            folder, partition_by = self._merged, self.spec.partition_by
-        else:
-            # Only partitions can be overwritten while they are read, so the layer acts as one.
-            rows = rows.withColumn("layer", F.lit("merged"))
-            folder, partition_by = self.path, ("layer",)
-        writer = rows.sortWithinPartitions(*order).write.partitionBy(*partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(folder)
+            rows = rows.drop("bucket").repartitionByRange(shuffle_width(self.spark), *order)
+        elif self.spec.buckets > 1:
+            rows = rows.hint("rebalance", "bucket")
+        return rows.sortWithinPartitions(*order)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions of `rows`. The old files stay until all tasks are done."""
+        writer = self._arranged(rows, *self._partitioning).write.partitionBy(*self._partitioning)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._merged)

@@ -2,14 +2,30 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tremorlake.operators.small_tables import small_table
+from tremorlake.session import map_concurrently
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 
+class FolderSize(NamedTuple):
+    """What a folder holds, with all below it."""
+
+    bytes: int
+    files: int
+
+
+@cache
+def _local_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='tremorlake-')}"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may do without and gets a temporary one."""
     context = spark.sparkContext
@@ -18,8 +34,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tremorlake-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,10 +53,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """The number of files in a folder and below it."""
+def folder_size(spark: SparkSession, path: str) -> FolderSize:
+    """The size of a folder, which is nothing if it doesn't exist."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
+    if not file_system.exists(location):
+        return FolderSize(0, 0)
+    summary = file_system.getContentSummary(location)
+    return FolderSize(summary.getLength(), summary.getFileCount())
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -58,6 +76,12 @@ def read_if_present(
     return spark.read.format(file_format).schema(schema).load(path)
 
 
+def write_empty(like: DataFrame, paths: Iterable[str]) -> None:
+    """Overwrite parts of a Parquet table with no rows, under the columns of `like`."""
+    spark, nothing = like.sparkSession, small_table(like.sparkSession, [], like.schema.toDDL())
+    map_concurrently(spark, lambda path: nothing.write.mode("overwrite").parquet(path), paths)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once into `path`, by default a new shared folder, and read them from there.
 

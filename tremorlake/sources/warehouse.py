@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,13 @@ from tremorlake.schemas import column_names, conform
 from tremorlake.session import map_concurrently
 from tremorlake.sources.cassandra import CassandraKeyspace
 from tremorlake.sources.keyed_table import KeyedTable, TableSpec
-from tremorlake.sources.storage import fresh_folder, materialize, observed, read_if_present
+from tremorlake.sources.storage import (
+    fresh_folder,
+    is_committed,
+    materialize,
+    observed,
+    read_if_present,
+)
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +48,10 @@ class Warehouse:
         return "/".join((self.root, *parts))
 
     def table(self, spec: TableSpec) -> KeyedTable:
-        """A keyed table, whose upserts also go to Cassandra if the session serves it there."""
+        """A keyed table, whose changes also go to Cassandra if the session serves it there."""
         keyspace = CassandraKeyspace.configured(self.spark)
         is_served = keyspace is not None and spec.name in keyspace.tables
-        mirror = partial(keyspace.write, spec) if is_served else None
+        mirror = keyspace if is_served else None
         return KeyedTable(self.spark, self.path("tables", spec.name), spec, mirror)
 
     def read(self, folder: FolderSpec, *part: str) -> DataFrame:
@@ -81,6 +86,10 @@ class Warehouse:
                 shown = "".join(f"\n  {line.asDict()}" for line in lines)
                 log.info("Report %s/%s:%s", job, name, shown)
 
+    def has_report(self, job: str, name: str) -> bool:
+        """Whether a job has stored this report."""
+        return is_committed(self.spark, self.path("reports", job, name))
+
     def report(self, job: str, name: str) -> DataFrame:
         """A report as its job last stored it."""
         return self.spark.read.parquet(self.path("reports", job, name))
