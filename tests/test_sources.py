@@ -4,12 +4,14 @@ import json
 import random
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_rows, rows_of
-from tests.samples import BROKEN_PAYLOADS, START, feature, frame, poll, quake, records
+from tests.samples import BROKEN_PAYLOADS, START, deliver, feature, frame, poll, quake, records
 from tremorlake.jobs.publish import publish_events
 from tremorlake.operators.small_tables import small_table
 from tremorlake.schemas import MESSAGE_FIELDS, column_names
@@ -21,12 +23,15 @@ from tremorlake.sources.inputs import EVENT_MESSAGES, FEED_POLLS
 from tremorlake.sources.kafka import KafkaTopic
 from tremorlake.sources.messages import decode_records
 from tremorlake.sources.storage import fresh_folder, shared_root
+from tremorlake.streaming.runtime import BACKLOG, run_to_end, start
 
 # A made-up broker that nothing connects to.
 KAFKA_SETTINGS = {
     "spark.tremorlake.kafka.servers": "broker.invalid:9092",
     "spark.tremorlake.kafka.topic.events": "quakes",
+    "spark.tremorlake.kafka.partitions.events": "2",
     "spark.tremorlake.kafka.option.startingOffsets": "latest",
+    "spark.tremorlake.kafka.stream.maxOffsetsPerTrigger": "9",
 }
 KAFKA_COLUMNS = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -120,18 +125,41 @@ def test_saved_documents_are_read_as_polls(spark, tmp_path):
 def test_the_session_names_the_kafka_topics(spark):
     assert KafkaTopic.configured(spark, "events") is None
     with session_settings(spark, KAFKA_SETTINGS):
-        options = KafkaTopic.configured(spark, "events").read_options("earliest")
+        topic = KafkaTopic.configured(spark, "events")
         assert KafkaTopic.configured(spark, "alerts") is None
-    assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
-    assert (options["subscribe"], options["failOnDataLoss"]) == ("quakes", "false")
-    assert options["startingOffsets"] == "latest"
+    batch, stream = topic.batch_options(), topic.stream_options()
+    assert batch["kafka.bootstrap.servers"] == "broker.invalid:9092"
+    assert (batch["subscribe"], batch["failOnDataLoss"]) == ("quakes", "false")
+    assert (batch["startingOffsets"], stream["startingOffsets"]) == ("earliest", "latest")
+    assert set(stream) - set(batch) - set(topic.write_options()) == {"maxOffsetsPerTrigger"}
+    resumed = json.loads(topic.batch_options({1: 41})["startingOffsets"])
+    assert resumed == {"quakes": {"0": -2, "1": 42}}
+
+
+def stream_with_a_lost_file(spark, data_dir, warehouse, table, rows):
+    """Stream a file that goes missing after it has been listed."""
+    deliver(data_dir, table, rows)
+
+    def lose_and_read(batch, _):
+        next(Path(table.path(data_dir)).iterdir()).unlink()
+        batch.collect()
+
+    writer = table.stream(spark, data_dir).writeStream
+    run_to_end(start(writer.foreachBatch(lose_and_read), warehouse, table.name, BACKLOG))
+
+
+def test_only_the_topic_may_lose_a_file(spark, data_dir, warehouse):
+    stream_with_a_lost_file(spark, data_dir, warehouse, EVENT_MESSAGES, records(quake()))
+    with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        stream_with_a_lost_file(spark, data_dir, warehouse, FEED_POLLS, [poll(1, [])])
 
 
 @pytest.fixture
 def topic_folder(monkeypatch, tmp_path):
     """A Parquet folder that stands in for the broker behind the configured topic."""
     folder = str(tmp_path / "topic")
-    topic = KafkaTopic("broker.invalid:9092", "quakes", {"path": folder}, connector="parquet")
+    stand_in = {"option.path": folder}
+    topic = KafkaTopic("broker.invalid:9092", "quakes", stand_in, connector="parquet")
     monkeypatch.setattr(KafkaTopic, "configured", lambda *_: topic)
     return folder
 

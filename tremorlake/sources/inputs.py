@@ -1,5 +1,6 @@
 """The input tables: Parquet files or folders named `<table>.parquet` inside one data folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ class InputTable:
     """A table with a declared schema, which spares every read a look at the file footers.
 
     One with a `topic_role` is read from Kafka instead if the session names a topic for that role.
+    Like that topic's lost offsets, its files that expire unread don't stop a stream. A missing file
+    of any other table does.
     """
 
     name: str
@@ -23,22 +26,23 @@ class InputTable:
         """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows that the table holds now."""
+    def read(
+        self, spark: SparkSession, data_dir: str, read_offsets: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        """All rows that the table holds now. A topic may leave out those up to `read_offsets`."""
         if topic := self._topic(spark):
-            return topic.read(spark)
+            return topic.read(spark, read_offsets)
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 0) -> DataFrame:
         """The table as a stream: first the files it holds, then those that are added.
 
-        Like lost offsets of a topic, files that expire before they are read don't stop the stream.
+        With `files_per_batch`, a backlog is worked off in steps that each save their progress.
         """
         if topic := self._topic(spark):
-            return topic.stream(spark, start="earliest")
-        reader = spark.readStream.schema(self.schema).option("ignoreMissingFiles", True)
+            return topic.stream(spark)
+        may_expire = self.topic_role is not None
+        reader = spark.readStream.schema(self.schema).option("ignoreMissingFiles", may_expire)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses a path that names a single file, but takes a pattern matching it.

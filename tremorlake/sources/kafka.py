@@ -3,24 +3,31 @@
 Needs Spark's Kafka connector on the class path. With these session settings, the jobs read the
 event topic from the broker instead of the data folder, and publishers deliver what they write:
 
-    spark.tremorlake.kafka.servers        the bootstrap servers
-    spark.tremorlake.kafka.topic.events   the name of the event topic
-    spark.tremorlake.kafka.topic.alerts   the name of the alert topic
-    spark.tremorlake.kafka.option.<name>  any option of the connector
+    spark.tremorlake.kafka.servers            the bootstrap servers
+    spark.tremorlake.kafka.topic.<role>       the topic for 'events', 'alerts' or 'waveforms'
+    spark.tremorlake.kafka.partitions.<role>  its number of partitions, which lets the incremental
+                                              ETL start each at its saved offset
+    spark.tremorlake.kafka.option.<name>      an option of the connector, for every use of it
+    spark.tremorlake.kafka.stream.<name>      one for streams only; likewise `batch` and `write`
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 _SETTINGS = "spark.tremorlake.kafka."
-_OPTIONS = f"{_SETTINGS}option."
 # Topic partitions are read in pieces of this size, so that a large one spreads over many tasks.
 _RECORDS_PER_TASK = 500_000
 
 
+def _under(prefix: str, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key[len(prefix) :]: value for key, value in settings.items() if key.startswith(prefix)}
+
+
 def _as_records(envelopes: DataFrame) -> DataFrame:
     return envelopes.selectExpr(
         "offset AS offset_no",
@@ -33,51 +40,75 @@ def _as_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _as_envelopes(records: DataFrame) -> DataFrame:
+    return records.selectExpr("msg_key AS key", "payload AS value")
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
-    """One topic. `options` override what is passed to the connector by default."""
+    """One topic. `options` are named as in the session: `option.<name>` and so on."""
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int = 0
     connector: str = "kafka"
 
     @classmethod
     def configured(cls, spark: SparkSession, role: str) -> Self | None:
-        """The topic that the session names for 'events' or 'alerts', if it names one."""
+        """The topic that the session names for a role, if it names one."""
         name = spark.conf.get(f"{_SETTINGS}topic.{role}", None)
         if not name:
             return None
-        options = {
-            key.removeprefix(_OPTIONS): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(_OPTIONS)
-        }
-        return cls(spark.conf.get(f"{_SETTINGS}servers"), name, options)
+        settings = _under(_SETTINGS, spark.conf.getAll)
+        return cls(settings["servers"], name, settings, int(settings.get(f"partitions.{role}", 0)))
 
-    def read_options(self, start: str) -> dict[str, str]:
-        """The connector's options for reading from `start`. Lost offsets are passed over."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": start,
-            "failOnDataLoss": "false",
-            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
-            **self.options,
-        }
+    def batch_options(self, read_offsets: Mapping[int, int] | None = None) -> dict[str, str]:
+        """The options for reading to the topic's end. No setting can make that skip a record."""
+        start = "earliest"
+        if read_offsets and self.partitions:
+            # The connector wants an offset for every partition, and takes -2 for the earliest.
+            offsets = dict.fromkeys(range(self.partitions), -2)
+            offsets |= {partition: offset + 1 for partition, offset in read_offsets.items()}
+            start = json.dumps({self.name: offsets})
+        return self._read_options("batch") | {"startingOffsets": start}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The records from the topic's earliest to its current end."""
-        reader = spark.read.format(self.connector).options(**self.read_options("earliest"))
+    def stream_options(self) -> dict[str, str]:
+        """The options for a stream. Where it starts only matters while it has no saved progress."""
+        return {"startingOffsets": "earliest"} | self._read_options("stream")
+
+    def write_options(self) -> dict[str, str]:
+        """The options for sending."""
+        return {"topic": self.name} | self._options("write")
+
+    def read(self, spark: SparkSession, read_offsets: Mapping[int, int] | None = None) -> DataFrame:
+        """The topic's records. Those up to a partition's `read_offsets` may be left out."""
+        reader = spark.read.format(self.connector).options(**self.batch_options(read_offsets))
         return _as_records(reader.load())
 
-    def stream(self, spark: SparkSession, start: str = "latest") -> DataFrame:
-        """The records as a stream. `start` only matters while there is no saved progress."""
-        reader = spark.readStream.format(self.connector).options(**self.read_options(start))
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The records as a stream."""
+        reader = spark.readStream.format(self.connector).options(**self.stream_options())
         return _as_records(reader.load())
 
     def send(self, records: DataFrame) -> None:
         """Deliver records with `msg_key` and `payload`, each at least once."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        envelopes = records.selectExpr("msg_key AS key", "payload AS value")
-        envelopes.write.format(self.connector).options(**options).mode("append").save()
+        writer = _as_envelopes(records).write.format(self.connector)
+        writer.options(**self.write_options()).mode("append").save()
+
+    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
+        """Like `send`, for a stream that is yet to be started."""
+        writer = _as_envelopes(records).writeStream.format(self.connector)
+        return writer.options(**self.write_options())
+
+    def _options(self, use: str) -> dict[str, str]:
+        own = _under("option.", self.options) | _under(f"{use}.", self.options)
+        return {"kafka.bootstrap.servers": self.servers} | own
+
+    def _read_options(self, use: str) -> dict[str, str]:
+        defaults = {
+            "subscribe": self.name,
+            "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
+        }
+        return defaults | self._options(use)
