@@ -11,8 +11,9 @@ from tests.samples import BROKEN_PAYLOADS, deliver, odd_messages, records
 from tremorlake.ml import magnitude
 from tremorlake.ml.features import FEATURES, archived_model_rows, train_test_split, with_side
 from tremorlake.ml.forest import ForestSettings, MagnitudeModel, NothingToLearnError
+from tremorlake.session import session_settings
 from tremorlake.sources.datasets import PREDICTIONS
-from tremorlake.sources.inputs import EVENT_MESSAGES
+from tremorlake.sources.inputs import EVENT_MESSAGES, QUAKE_REPORTS
 from tremorlake.sources.warehouse import Warehouse
 from tremorlake.streaming.scoring import stream_magnitude_scoring
 
@@ -127,6 +128,30 @@ def test_training_on_nothing_is_an_error(spark, odd_dir):
         MagnitudeModel.train(archived_model_rows(spark, odd_dir).where(F.lit(False)))
 
 
+def test_without_usable_rows_the_jobs_score_nothing(spark, data_dir):
+    deliver(data_dir, QUAKE_REPORTS, [])
+    deliver(data_dir, EVENT_MESSAGES, records(*odd_messages(3, range(9), seed=1)))
+    assert rows_of(magnitude.feature_importances(spark, data_dir), "importance") == [(0.0,)] * 8
+    for job in (
+        magnitude.magnitude_model_job,
+        magnitude.model_reload_score,
+        magnitude.model_without_sig,
+        magnitude.model_cross_validation,
+        stream_magnitude_scoring,
+    ):
+        assert rows_of(job(spark, data_dir), "actual_mag", "predicted_mag") == []
+
+
+def test_the_forest_is_the_same_whatever_the_parallelism(spark, odd_dir):
+    rows, predictions = archived_model_rows(spark, odd_dir), []
+    for tasks in (1, 4, 13):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            model = MagnitudeModel.train(rows.repartition(tasks), SMALL_FOREST)
+        assert model.training_rows == rows.count()
+        predictions.append(model.predict(rows).select("report_id", "predicted_mag"))
+        assert_rows(predictions[-1], rows_of(predictions[0]))
+
+
 @pytest.mark.usefixtures("held_out")
 def test_the_stream_scores_each_events_last_message(spark, data_dir, model_warehouse):
     messages = odd_messages(300, range(600), seed=9)

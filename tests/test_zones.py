@@ -10,8 +10,9 @@ from tests.samples import frame, quake, reports
 from tremorlake.ml import clustering
 from tremorlake.operators.skew import weighted_rows
 from tremorlake.plans.anomalies import anomaly_clipping
-from tremorlake.plans.earthquakes import clean_events
+from tremorlake.plans.earthquakes import archived_clean_events, clean_events
 from tremorlake.plans.zones import zone_refit, zone_silhouette
+from tremorlake.session import session_settings
 from tremorlake.sources.inputs import QUAKE_REPORTS
 from tremorlake.sources.warehouse import Warehouse
 
@@ -149,3 +150,27 @@ def test_every_copy_of_a_report_pulls_on_the_centre(spark):
     with weighted_rows(events, ["depth_km"]) as points:
         centres = clustering.fit_centres(points, ["depth_km"], k=2)
     assert sorted(centres.values()) == [pytest.approx((10.0,)), (9000.0,)]
+
+
+def test_the_centres_are_the_same_whatever_the_parallelism(spark, odd_dir):
+    events, fits = archived_clean_events(spark, odd_dir), []
+    for tasks in (1, 4, 13):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            with weighted_rows(events.repartition(tasks), POINT) as points:
+                fits.append(list(clustering.fit_centres(points, k=12).values()))
+    assert np.allclose(fits[0], fits[1]) and np.allclose(fits[0], fits[2])
+
+
+def test_the_sweep_reads_the_events_once_and_the_job_four_times(spark, odd_dir, warehouse):
+    passes = spark.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        passes.add(1)
+        yield from batches
+
+    events = archived_clean_events(spark, odd_dir).coalesce(1)
+    counted = events.mapInArrow(count_pass, events.schema)
+    clustering.compare_zone_counts(counted, (2, 3)).collect()
+    assert passes.value == 1
+    clustering.run_clustering(counted, warehouse)
+    assert passes.value == 1 + 4

@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geometry import Point, unit_sphere
 from tremorlake.ml.features import SEED
 from tremorlake.operators.centres import silhouettes, with_nearest_centre
-from tremorlake.operators.outliers import flag_outliers
+from tremorlake.operators.outliers import DEFAULT_DEVIATIONS, exceeds, flag_outliers
 from tremorlake.operators.skew import weighted_rows
 from tremorlake.operators.small_tables import small_table
 from tremorlake.plans.earthquakes import archived_clean_events, current_earthquakes
 from tremorlake.plans.reports import TOP_LINES
-from tremorlake.plans.zones import MAX_ITERATIONS, ZONE_FEATURES, count_zone_bands, profile_zones
-from tremorlake.session import map_concurrently
+from tremorlake.plans.zones import (
+    MAX_ITERATIONS,
+    ZONE_FEATURES,
+    count_zone_bands,
+    profile_measures,
+    profile_zones,
+)
+from tremorlake.session import map_concurrently, run_concurrently
 from tremorlake.sources.datasets import CLUSTERED_EVENTS
 from tremorlake.sources.inputs import QUAKE_REPORTS
 from tremorlake.sources.storage import materialize, observed
@@ -74,18 +80,53 @@ def strongest_anomalies(judged: DataFrame, lines: int = TOP_LINES) -> DataFrame:
     return anomalies.orderBy(F.desc("magnitude"), "report_id").limit(lines)
 
 
+def _tally_zones(clustered: DataFrame) -> DataFrame:
+    """One row per cluster and depth band, and one with a null band for each whole cluster."""
+    groups = [["cluster_id"], ["cluster_id", "depth_band"]]
+    means = {
+        "avg_mag": "mag",
+        "avg_depth_km": "depth_km",
+        "centroid_lat": "latitude",
+        "centroid_lon": "longitude",
+    }
+    return clustered.groupingSets(groups, *groups[-1]).agg(
+        F.struct(*(value.alias(name) for name, value in profile_measures().items())).alias("shown"),
+        F.struct(*(F.avg(column).alias(name) for name, column in means.items())).alias("exact"),
+        (F.avg("mag") + DEFAULT_DEVIATIONS * F.stddev_samp("mag")).alias("threshold"),
+    )
+
+
 def run_clustering(events: DataFrame, warehouse: Warehouse, k: int = ZONES) -> int:
-    """Replace the clustered events folder and store the reports on it. Returns its size."""
-    clustered = learn_zones(events, k)
-    judged = flag_outliers(clustered, "cluster_id", "mag")
-    counted, seen = observed(judged, anomalies=F.count_if("is_anomaly"))
+    """Replace the clustered events folder and store the reports on it. Returns its size.
+
+    The events are read four times: for the points, for one tally, to be written, and for the
+    strongest anomalies.
+    """
+    with weighted_rows(events, ZONE_FEATURES) as points:
+        centres = fit_centres(points, k=k)
+        clustered, members = with_cluster(events, centres), with_cluster(points, centres)
+        scores, tallies = run_concurrently(
+            warehouse.spark,
+            lambda: warehouse.stage("zone_fit", silhouettes(members, "cluster_id", ZONE_FEATURES)),
+            lambda: warehouse.stage("zone_tally", _tally_zones(clustered)),
+        )
+    zones, bands = tallies.where("depth_band IS NULL"), tallies.where("depth_band IS NOT NULL")
+    limits = F.broadcast(zones.selectExpr("cluster_id", "exact.avg_mag AS mean", "threshold"))
+    judged = clustered.join(limits, "cluster_id", "left").withColumn("is_anomaly", exceeds("mag"))
+    in_zone = (F.expr(f"count_if(is_anomaly AND cluster_id = {number})") for number in range(k))
+    counted, seen = observed(judged, anomalies=F.array(*in_zone))
     written = warehouse.overwrite(CLUSTERED_EVENTS, counted)
-    anomalies = small_table(warehouse.spark, [(seen.get["anomalies"],)], "anomalies bigint")
+
+    anomalies = list(seen.get["anomalies"]) if written else [0]
+    flagged = F.get(F.lit(anomalies), "cluster_id").cast("bigint").alias("anomalies")
+    band_counts = bands.selectExpr("cluster_id", "depth_band", "shown.n_events AS event_count")
     reports = {
-        "silhouette": silhouettes(clustered, "cluster_id", ZONE_FEATURES),
-        "profile": profile_zones(clustered, "cluster_id"),
-        "band_counts": count_zone_bands(clustered, "cluster_id"),
-        "anomaly_count": anomalies,
+        "silhouette": scores,
+        "summary": scores.agg(F.max("overall_silhouette").alias("silhouette")),
+        "profile": zones.select("cluster_id", "shown.*").orderBy(F.desc("avg_mag"), "cluster_id"),
+        "zones": zones.select("cluster_id", "shown.n_events", "exact.*", "threshold", flagged),
+        "band_counts": band_counts.orderBy("cluster_id", "depth_band"),
+        "anomaly_count": small_table(warehouse.spark, [(sum(anomalies),)], "anomalies bigint"),
         "strongest_anomalies": strongest_anomalies(judged),
     }
     warehouse.save_reports("clustering", reports)
@@ -94,19 +135,21 @@ def run_clustering(events: DataFrame, warehouse: Warehouse, k: int = ZONES) -> i
 
 
 def compare_zone_counts(events: DataFrame, counts: Sequence[int]) -> DataFrame:
-    """Cost and silhouette for each number of zones, with the best silhouette `chosen`."""
+    """Cost and silhouette for each number of zones, with the best silhouette `chosen`.
+
+    The events are read once; fitting and scoring both pass over their cached points.
+    """
     spark = events.sparkSession
-    with weighted_rows(events, ZONE_FEATURES) as points:
-        fitted = dict(map_concurrently(spark, lambda k: (k, fit_centres(points, k=k)), counts))
 
     def assess(k: int) -> tuple:
-        clustered = with_cluster(events, fitted[k])
-        size, cost = clustered.agg(F.count("*"), F.zeroifnull(F.sum("squared_distance"))).first()
-        scores = silhouettes(clustered, "cluster_id", ZONE_FEATURES)
-        return k, size, cost, scores.agg(F.max("overall_silhouette")).first()[0]
+        members = with_cluster(points, fit_centres(points, k=k))
+        size, cost = members.selectExpr("sum(weight)", "sum(weight * squared_distance)").first()
+        scores = silhouettes(members, "cluster_id", ZONE_FEATURES)
+        return k, size or 0, cost or 0.0, scores.agg(F.max("overall_silhouette")).first()[0]
 
     schema = "k int, n_events bigint, cost double, silhouette double"
-    lines = small_table(spark, map_concurrently(spark, assess, counts), schema)
+    with weighted_rows(events, ZONE_FEATURES) as points:
+        lines = small_table(spark, map_concurrently(spark, assess, counts), schema)
     best_first = Window.orderBy(F.desc_nulls_last("silhouette"), "k")
     return lines.withColumn("chosen", F.row_number().over(best_first) == 1)
 

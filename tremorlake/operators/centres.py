@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geometry import Point, point_sql, squared_distance_sql
@@ -89,9 +89,9 @@ def _silhouette_scores(
     within, nearest = f"CASE {' '.join(own)} END", f"least({', '.join(others)})"
     score = "coalesce(try_divide(nearest - within, greatest(nearest, within)), 0)"
     return (
-        rows.selectExpr(cluster, *to_members)
-        .selectExpr(cluster, f"{within} AS within", f"{nearest} AS nearest")
-        .selectExpr(cluster, f"{score} AS score")
+        rows.selectExpr(cluster, "weight", *to_members)
+        .selectExpr(cluster, "weight", f"{within} AS within", f"{nearest} AS nearest")
+        .selectExpr(cluster, "weight", f"{score} AS score")
     )
 
 
@@ -101,23 +101,34 @@ def silhouettes(rows: DataFrame, cluster: str, features: Sequence[str]) -> DataF
     Distances are squared Euclidean. A row's mean squared distance to a cluster's members equals
     its squared distance to their mean plus their variance, so the score is exact over all rows
     after two passes and without forming a pair. A row alone in its cluster scores 0. With a
-    single cluster there is nothing to compare, and the scores are null.
+    single cluster there is nothing to compare, and the scores are null. If the rows have a
+    `weight`, each stands for that many.
     """
+    if "weight" not in rows.columns:
+        rows = rows.withColumn("weight", F.lit(1))
+    weight = F.col("weight")
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    axes = list(map(F.col, features))
+    is_one_point = F.least(*(F.min(x) == F.max(x) for x in axes), F.lit(True))
+    variance = sum(mean(x * x) - mean(x) ** 2 for x in axes)
     shape = rows.groupBy(cluster).agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, features)).alias("centre"),
-        sum(map(F.var_pop, features)).alias("spread"),
+        F.sum(weight).alias("size"),
+        F.array(*map(mean, axes)).alias("centre"),
+        F.when(is_one_point, 0.0).otherwise(F.abs(variance)).alias("spread"),
     )
     shapes = collect_small(shape, MAX_CENTRES, "clusters")
     if len(shapes) < 2:
-        scored = rows.selectExpr(cluster, "double(NULL) AS score")
+        scored = rows.selectExpr(cluster, "weight", "double(NULL) AS score")
     else:
         scored = _silhouette_scores(rows, cluster, features, shapes)
     all_clusters = Window.partitionBy()
     overall = F.sum("total").over(all_clusters) / F.sum("n_events").over(all_clusters)
     return (
         scored.groupBy(cluster)
-        .agg(F.count("*").alias("n_events"), F.sum("score").alias("total"))
+        .agg(F.sum(weight).alias("n_events"), F.sum(weight * F.col("score")).alias("total"))
         .select(
             cluster,
             "n_events",

@@ -1,6 +1,5 @@
 """Keeping tasks evenly loaded: finding hot keys, merging repeats, spreading small inputs."""
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,8 +8,10 @@ from pyspark.sql import functions as F
 
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
-# With fewer cached rows than this, starting a task takes longer than its pass over them.
-_MIN_ROWS_PER_TASK = 100_000
+# How many partitions iterative jobs pass over. Seeded draws are made per partition, so this is part
+# of a model's definition and never follows the data or the cluster. Aim at 500,000 rows in each.
+TRAINING_PARTITIONS_SETTING = "spark.tremorlake.training.partitions"
+TRAINING_PARTITIONS = 4
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -25,15 +26,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) ->
 
 
 @contextmanager
-def weighted_rows(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+def weighted_rows(
+    rows: DataFrame, columns: Sequence[str], partitions: int | None = None
+) -> Iterator[DataFrame]:
     """The distinct values of the columns with the number of their rows as `weight`, cached.
 
-    Iterative jobs count every copy of a report this way, but only pass over it once. Blocks that
-    are lost with an executor are rebuilt from their lineage.
+    Iterative jobs count every copy of a report this way, but only pass over it once. The values are
+    hashed into `partitions`, by default as the session's setting says, and sorted. So a block is
+    the same on any cluster, also when it is rebuilt after the loss of an executor.
     """
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("weight")).persist()
+    setting = rows.sparkSession.conf.get(TRAINING_PARTITIONS_SETTING, str(TRAINING_PARTITIONS))
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("weight"))
+    dealt = counted.repartition(partitions or int(setting), *columns)
+    distinct = dealt.sortWithinPartitions(*columns).persist()
     try:
-        yield distinct.coalesce(math.ceil(distinct.count() / _MIN_ROWS_PER_TASK) or 1)
+        # Filled once up front, so that passes that start side by side don't each read the input.
+        distinct.count()
+        yield distinct
     finally:
         distinct.unpersist()
 

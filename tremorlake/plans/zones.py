@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.decimals import rounded_mean
@@ -37,17 +37,22 @@ def archived_zoned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_zone(archived_clean_events(spark, data_dir), zone_anchors(spark, data_dir))
 
 
+def profile_measures() -> dict[str, Column]:
+    """The aggregates that describe a zone: size, magnitudes, mean depth and centroid."""
+    return {
+        "n_events": F.count("*"),
+        "avg_mag": rounded_mean("mag", 3),
+        "max_mag": F.round(F.max("mag"), 3),
+        "avg_depth_km": rounded_mean("depth_km", 1),
+        "centroid_lat": rounded_mean("latitude", 2),
+        "centroid_lon": rounded_mean("longitude", 2),
+    }
+
+
 def profile_zones(events: DataFrame, zone: str) -> DataFrame:
-    """Size, magnitudes, mean depth and centroid per value of the column `zone`, strongest first."""
-    profiles = events.groupBy(zone).agg(
-        F.count("*").alias("n_events"),
-        rounded_mean("mag", 3).alias("avg_mag"),
-        F.round(F.max("mag"), 3).alias("max_mag"),
-        rounded_mean("depth_km", 1).alias("avg_depth_km"),
-        rounded_mean("latitude", 2).alias("centroid_lat"),
-        rounded_mean("longitude", 2).alias("centroid_lon"),
-    )
-    return profiles.orderBy(F.desc("avg_mag"), zone)
+    """The `profile_measures` per value of the column `zone`, the strongest zone first."""
+    measures = (measure.alias(name) for name, measure in profile_measures().items())
+    return events.groupBy(zone).agg(*measures).orderBy(F.desc("avg_mag"), zone)
 
 
 def count_zone_bands(events: DataFrame, zone: str) -> DataFrame:

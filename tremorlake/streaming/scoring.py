@@ -1,12 +1,14 @@
 """Predicting the magnitude of live earthquakes with the saved model."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.defaults import TRIGGER_INTERVAL
 from tremorlake.ml.features import FEATURES, archived_model_rows, model_rows
-from tremorlake.ml.forest import MagnitudeModel
+from tremorlake.ml.forest import MagnitudeModel, NothingToLearnError
 from tremorlake.operators.keyed import last_per_key, require
 from tremorlake.plans.earthquakes import CLEAN_FIELDS, valid_earthquakes
 from tremorlake.plans.predictions import prediction_rows
@@ -37,15 +39,22 @@ def start_scoring(
 
 
 def stream_magnitude_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = BACKLOG,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Score live earthquakes with the saved model; returns each event's newest prediction.
 
-    A warehouse without a model gets one trained on the archive first.
+    A warehouse without a model gets one trained on the archive first. If that has no earthquake,
+    nothing is scored and the topic stays unread for a later start.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not MagnitudeModel.is_saved(warehouse):
-        MagnitudeModel.train(archived_model_rows(spark, data_dir)).save(warehouse)
-    run_to_end(start_scoring(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
+    with suppress(NothingToLearnError):
+        if not MagnitudeModel.is_saved(warehouse):
+            MagnitudeModel.train(archived_model_rows(spark, data_dir)).save(warehouse)
+        records = EVENT_MESSAGES.stream(spark, data_dir, files_per_batch)
+        run_to_end(start_scoring(records, warehouse, trigger))
     shown = ("event_id", "sent_at", "actual_mag", "predicted_mag", "prediction_error")
     return warehouse.table(LIVE_PREDICTIONS).read().select(*shown)
