@@ -27,6 +27,7 @@ _SHARED_OPTIONS = {
     "data_dir": {"required": True, "help": "the folder of the input tables"},
     "output_dir": {"required": True, "help": "the warehouse folder"},
     "run_date": {"required": True, "type": date.fromisoformat, "help": "YYYY-MM-DD"},
+    "files_per_batch": {"type": int, "default": 0, "help": "the most files in a batch; 0 for all"},
     "trigger": {
         "default": TRIGGER_INTERVAL,
         "help": f"the time between batches (%(default)s), or '{BACKLOG}' to catch up and stop",
@@ -57,6 +58,8 @@ def find_jobs() -> dict[str, Job]:
 def _option(parameter: inspect.Parameter) -> dict:
     if parameter.name in _SHARED_OPTIONS:
         return _SHARED_OPTIONS[parameter.name]
+    if parameter.annotation is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
     kind = parameter.annotation if parameter.annotation in (int, float) else str
     if parameter.default is parameter.empty:
         return {"type": kind, "required": True}

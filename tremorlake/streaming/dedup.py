@@ -47,7 +47,11 @@ def start_feed_versions(
 
 
 def stream_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = BACKLOG,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Pass on each event only the first time the topic shows it; returns all passed on so far.
 
@@ -55,12 +59,17 @@ def stream_dedup(
     a month-old copy lets an event through twice.
     """
     warehouse = Warehouse(spark, output_dir)
-    run_to_end(start_new_events(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
+    records = EVENT_MESSAGES.stream(spark, data_dir, files_per_batch)
+    run_to_end(start_new_events(records, warehouse, trigger))
     return warehouse.read(NEW_EVENTS)
 
 
 def stream_feed_versions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = BACKLOG,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Reduce overlapping feed polls to new events and revisions; returns all emitted so far.
 
@@ -68,5 +77,6 @@ def stream_feed_versions(
     sees it first.
     """
     warehouse = Warehouse(spark, output_dir)
-    run_to_end(start_feed_versions(FEED_POLLS.stream(spark, data_dir), warehouse, trigger))
+    polls = FEED_POLLS.stream(spark, data_dir, files_per_batch)
+    run_to_end(start_feed_versions(polls, warehouse, trigger))
     return warehouse.read(FEED_VERSIONS)

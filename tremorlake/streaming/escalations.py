@@ -13,7 +13,6 @@ from tremorlake.schemas import ARRIVAL_ORDER
 from tremorlake.sources.inputs import EVENT_MESSAGES
 from tremorlake.sources.messages import decode_records
 from tremorlake.sources.warehouse import FolderSpec, Warehouse
-from tremorlake.streaming.first_seen import is_in_this_batch, sighting
 from tremorlake.streaming.runtime import BACKLOG, run_to_end, start_change_log
 
 NOTIFICATIONS = FolderSpec(
@@ -23,10 +22,10 @@ NOTIFICATIONS = FolderSpec(
 
 
 def escalations(alerts: DataFrame) -> DataFrame:
-    """The messages of a stream that take their event to a level it hasn't had. Update mode.
+    """The messages of a stream that take their event to a level it hasn't had: a change log.
 
     An event's state is its first message of each level: four at most, however many copies come.
-    Such a message notifies if all levels that were reached before it are lower.
+    Such a message notifies, once, if all levels that were reached before it are lower.
     """
     levels = F.lit(list(ALERT_LEVELS.labels))
     ranked = alerts.withColumn("rank", F.array_position(levels, F.col("alert_level")).cast("int"))
@@ -36,15 +35,16 @@ def escalations(alerts: DataFrame) -> DataFrame:
     notice = F.col("notice")
     earlier = F.filter("firsts", lambda other: other < notice)
     return (
-        ranked.withColumn("seen", sighting(*ARRIVAL_ORDER, "rank", "alert_level", "mag"))
+        ranked.withColumn("seen", F.struct(*ARRIVAL_ORDER, "rank", "alert_level", "mag"))
         .groupBy("event_id")
         .agg(F.array(*first_of_level).alias("firsts"))
         .withColumn("notice", F.explode("firsts"))
-        .where(is_in_this_batch(notice))
+        .where(notice.isNotNull())
         .withColumn("previous_rank", F.array_max(earlier["rank"]))
         .where("previous_rank IS NULL OR previous_rank < notice.rank")
         .withColumn("previous_level", F.get(levels, F.col("previous_rank") - 1))
         .select("event_id", "notice.alert_level", "previous_level", "notice.mag", "notice.sent_at")
+        .dropDuplicates(["event_id", "alert_level"])
     )
 
 
@@ -61,12 +61,17 @@ def start_escalations(
 
 
 def stream_alert_escalations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = BACKLOG,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Notify of each strong earthquake and of each rise in its level; returns the notifications.
 
     Copies and downgrades stay silent. `previous_level` is null in an event's first notification.
     """
     warehouse = Warehouse(spark, output_dir)
-    run_to_end(start_escalations(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
+    records = EVENT_MESSAGES.stream(spark, data_dir, files_per_batch)
+    run_to_end(start_escalations(records, warehouse, trigger))
     return warehouse.read(NOTIFICATIONS)

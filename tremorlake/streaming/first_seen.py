@@ -1,35 +1,25 @@
 """Emitting something only the first time a stream shows it, however late its copies come.
 
-`dropDuplicates` keeps an arbitrary row of a batch and sends every copy of a key to one task. Here
-the state is a `min` aggregate instead: copies collapse before the shuffle, and the earliest row
-wins. Each row is stamped with the time of its batch, which Spark saves with the batch's offsets
-and restores on a replay. A key is new exactly if its minimum bears the current batch's stamp.
+By itself, `dropDuplicates` keeps an arbitrary row of a batch and sends every copy of a key to one
+task. So a `min` aggregate goes first: copies collapse before the shuffle, and a batch yields just
+the earliest row of each key. `dropDuplicates` then passes that on if its state lacks the key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sighting(*columns: str) -> Column:
-    """A struct of the columns that sorts by batch first and by the columns within a batch."""
-    return F.struct(F.current_timestamp().alias("_batch_time"), *columns)
-
-
-def is_in_this_batch(seen: Column) -> Column:
-    """Whether a `sighting` was made in the batch that is being processed."""
-    return seen["_batch_time"] == F.current_timestamp()
-
-
 def first_sightings(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key, by batch and then by `order`. Run it in update mode."""
+    """The first row of each key, by batch and then by `order`. Run it as a change log."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
     return (
-        rows.select(*keys, sighting(*order, *others).alias("_seen"))
-        .groupBy(*keys)
-        .agg(F.min("_seen").alias("_first"))
-        .where(is_in_this_batch(F.col("_first")))
-        .select(*keys, "_first.*")
+        rows.groupBy(*keys)
+        .agg(F.min(F.struct(*order, *others)).alias("_first"))
+        # Spark can't run the two states in one task, and a key of another shape puts them in two.
+        .select(F.struct(*keys).alias("_key"), "_first")
+        .dropDuplicates(["_key"])
+        .select("_key.*", "_first.*")
         .select(*rows.columns)
     )

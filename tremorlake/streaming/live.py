@@ -86,25 +86,32 @@ def stream_alerts(
     output_dir: str | None = None,
     trigger: str = BACKLOG,
     min_mag: float = ALERT_MIN_MAG,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Raise a levelled alert for each strong live earthquake; returns the alerts table.
 
     An alert is identified by its event and time, and the message that arrived last wins.
     """
     warehouse = Warehouse(spark, output_dir)
-    run_to_end(start_alerts(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger, min_mag))
+    records = EVENT_MESSAGES.stream(spark, data_dir, files_per_batch)
+    run_to_end(start_alerts(records, warehouse, trigger, min_mag))
     return stored_alerts(warehouse)
 
 
 def stream_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = BACKLOG,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Record every live earthquake as it arrives, parsed and banded; returns all recorded.
 
     Nothing is merged or filled in: the monitor shows what the topic really carries.
     """
     warehouse = Warehouse(spark, output_dir)
-    run_to_end(start_monitor(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
+    records = EVENT_MESSAGES.stream(spark, data_dir, files_per_batch)
+    run_to_end(start_monitor(records, warehouse, trigger))
     return warehouse.read(MONITOR)
 
 

@@ -31,6 +31,9 @@ _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Spark refuses state after an aggregation because a watermark could drop that one's updates as
+# late. Change logs have no watermark.
+_NOTHING_IS_LATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def state_per_event(spark: SparkSession) -> Settings:
@@ -75,9 +78,12 @@ def start_appends(
     return start(writer, warehouse, folder.name, trigger, settings)
 
 
-def append_batch(rows: DataFrame, warehouse: Warehouse, folder: FolderSpec, batch_id: int) -> None:
-    """Add a batch's rows to a folder as a part of its own, which a second delivery replaces."""
+def append_batch(
+    rows: DataFrame, warehouse: Warehouse, folder: FolderSpec, batch_id: int
+) -> DataFrame:
+    """Store a batch as its own part of a folder, which a second delivery replaces. Returns it."""
     warehouse.overwrite(folder, rows, f"batch={batch_id}")
+    return warehouse.read(folder, f"batch={batch_id}")
 
 
 def start_change_log(
@@ -87,7 +93,8 @@ def start_change_log(
     writer = changes.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: append_batch(batch, warehouse, folder, batch_id)
     )
-    return start(writer, warehouse, folder.name, trigger, state_per_event(warehouse.spark))
+    settings = {**state_per_event(warehouse.spark), **_NOTHING_IS_LATE}
+    return start(writer, warehouse, folder.name, trigger, settings)
 
 
 def start_upserts(

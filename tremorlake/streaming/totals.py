@@ -36,9 +36,14 @@ def start_daily_totals(
 
 
 def stream_daily_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = BACKLOG,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Keep live daily totals per depth band, also across restarts; returns the totals table."""
     warehouse = Warehouse(spark, output_dir)
-    run_to_end(start_daily_totals(EVENT_MESSAGES.stream(spark, data_dir), warehouse, trigger))
+    records = EVENT_MESSAGES.stream(spark, data_dir, files_per_batch)
+    run_to_end(start_daily_totals(records, warehouse, trigger))
     return warehouse.table(DAILY_TOTALS).read()

@@ -26,6 +26,7 @@ from tremorlake.streaming.runtime import BACKLOG, append_batch, run_to_end, star
 # A reading belongs to an alert if it was measured at most this long after it.
 MATCH_PERIOD = timedelta(minutes=30)
 _MICROSECOND = timedelta(microseconds=1)
+_DAY_US = timedelta(days=1) // _MICROSECOND
 
 ALERT_WAVEFORMS = FolderSpec(
     "alert_waveforms",
@@ -33,13 +34,14 @@ ALERT_WAVEFORMS = FolderSpec(
     "delay_ms bigint, bhz double, bhn double, bhe double",
 )
 # `seniority` is the batch number negated, so a row's first arrival beats its copies. An alert's
-# `reading_id` is 0. The files are sorted by time, which lets a batch skip the older pages.
+# `reading_id` is 0. Partitions by day let a batch read just the days that it can match.
 ARRIVALS = TableSpec(
     "alert_waveform_arrivals",
     "is_alert boolean, event_id string, time_us bigint, reading_id bigint, station_id string, "
-    "bhz double, bhn double, bhe double, seniority bigint",
+    "bhz double, bhn double, bhe double, seniority bigint, epoch_day bigint",
     key=("is_alert", "event_id", "time_us", "reading_id"),
     version=("seniority",),
+    partition_by=("epoch_day",),
     sort_by=("time_us",),
 )
 
@@ -75,13 +77,19 @@ def _match(alert_side: DataFrame, reading_side: DataFrame, period_us: int) -> Da
     return match_readings(alerts, readings, period_us)
 
 
+def within_reach(arrived: DataFrame, period_us: int) -> Column:
+    """A condition that prunes the stored arrivals to the days within the period of a new one."""
+    first, last = (f"(time_us {sign} {period_us}) div {_DAY_US}" for sign in "-+")
+    days = arrived.selectExpr(f"explode(sequence({first}, {last})) AS day")
+    return F.col("epoch_day").isin(days.agg(F.collect_set("day")).first()[0])
+
+
 def _match_with_history(
     arrived: DataFrame, is_new: Column, warehouse: Warehouse, period_us: int
 ) -> DataFrame:
-    """The matches that stored arrivals add, from a look at only their events and time span."""
+    """The matches that stored arrivals add, from a look at only their events and days."""
     table = warehouse.table(ARRIVALS)
-    first, last = arrived.agg(F.min("time_us") - period_us, F.max("time_us") + period_us).first()
-    in_span = F.col("time_us").between(F.lit(first), F.lit(last))
+    in_span = within_reach(arrived, period_us)
     stored = table.lookup(arrived.select(*ARRIVALS.key), in_span)
     new = warehouse.stage("new_arrivals", stored.where(is_new))
     other_sides = new.selectExpr("NOT is_alert AS is_alert", "event_id").distinct()
@@ -94,14 +102,14 @@ def match_batch(
 ) -> None:
     """Store a batch of arrivals and append the matches in which at least one side is new."""
     period_us, table = period // _MICROSECOND, warehouse.table(ARRIVALS)
-    arrived = batch.withColumn("seniority", F.lit(-batch_id))
+    arrived = batch.selectExpr("*", f"{-batch_id} AS seniority", f"time_us div {_DAY_US} epoch_day")
     if table.exists():
         arrived = warehouse.stage("arrivals", arrived.distinct())
-        table.upsert(arrived, defer=True)
+        table.append(arrived)
         is_new = F.col("seniority") == -batch_id
         matches = _match_with_history(arrived, is_new, warehouse, period_us)
     else:
-        table.upsert(arrived)
+        table.append(arrived)
         everything = table.read()
         matches = _match(everything, everything, period_us)
     append_batch(matches, warehouse, ALERT_WAVEFORMS, batch_id)
@@ -138,11 +146,15 @@ def start_alert_waveforms(
 
 
 def stream_alert_waveforms(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: str = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: str = BACKLOG,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Match live alerts with the readings of the next half hour; returns all matches so far."""
     warehouse = Warehouse(spark, output_dir)
-    records = EVENT_MESSAGES.stream(spark, data_dir)
-    readings = WAVEFORM_READINGS.stream(spark, data_dir)
+    records = EVENT_MESSAGES.stream(spark, data_dir, files_per_batch)
+    readings = WAVEFORM_READINGS.stream(spark, data_dir, files_per_batch)
     run_to_end(start_alert_waveforms(records, readings, warehouse, trigger))
     return warehouse.read(ALERT_WAVEFORMS)
