@@ -26,20 +26,22 @@ from tests.samples import (
     reports,
 )
 from tremorlake.duckdb_sql import sql_of
-from tremorlake.jobs import events_table, incremental, publish, waveform_store
+from tremorlake.jobs import events_table, publish, waveform_store
 from tremorlake.jobs.alerts import backfill_alerts, stored_alerts
 from tremorlake.jobs.analytics import sql_report_job
 from tremorlake.jobs.catalog import catalog_merge
 from tremorlake.jobs.dashboard import dashboard_refresh
 from tremorlake.jobs.end_to_end import end_to_end_run, run_phases, topic_batch_run
-from tremorlake.jobs.etl import QUARANTINE, clean_events_etl, message_quarantine
+from tremorlake.jobs.etl import clean_events_etl, message_quarantine
 from tremorlake.jobs.export import export_topic
 from tremorlake.jobs.predictions import predictions_upsert, store_predictions
 from tremorlake.jobs.validation import validation_report
 from tremorlake.plans import reports as standard_reports
 from tremorlake.plans.earthquakes import clean_events
+from tremorlake.plans.etl_rules import judge_records
 from tremorlake.schemas import MESSAGE_FIELDS
 from tremorlake.sources.datasets import EVENTS, PREDICTIONS, WAVEFORMS
+from tremorlake.sources.etl_store import FULL, EtlStore
 from tremorlake.sources.inputs import (
     EVENT_MESSAGES,
     FEED_POLLS,
@@ -79,7 +81,7 @@ def test_quarantined_records_keep_their_bytes(spark, data_dir, warehouse):
     rejected = records(*BROKEN_PAYLOADS, b"\xff\xfe", quake(mag="4.5"))
     deliver(data_dir, EVENT_MESSAGES, [*rejected, *records(quake(), first=99)])
     message_quarantine(spark, data_dir, warehouse.root)
-    stored = warehouse.read(QUARANTINE).drop("event_id", "reason")
+    stored = EtlStore(warehouse).quarantine().drop("event_id", "reason")
     assert_rows(stored, [record.values() for record in rejected])
 
 
@@ -109,34 +111,6 @@ def test_each_poll_is_credited_with_the_events_new_to_its_run(spark, warehouse):
     assert rows_of(progress, "poll_id", "new_events") == [(1, 1), (2, 0), (3, 1), (4, 2)]
 
 
-@pytest.mark.usefixtures("large_lookups")
-def test_increments_need_no_broadcast_of_their_progress(spark, data_dir, warehouse):
-    for offset in (0, 5):
-        deliver(data_dir, EVENT_MESSAGES, records(quake(), first=offset))
-        run_log = incremental.etl_increment(spark, data_dir, warehouse.root)
-    assert_rows(run_log, [(1, 0, 1, 0, 0, 1), (2, 0, 1, 5, 5, 1)])
-
-
-def test_an_increment_stopped_midway_doubles_nothing(spark, data_dir, warehouse, monkeypatch):
-    deliver(data_dir, EVENT_MESSAGES, records(quake("a"), b"junk"))
-    incremental.etl_increment(spark, data_dir, warehouse.root)
-    deliver(data_dir, EVENT_MESSAGES, records(quake("b"), first=10))
-    overwrite = warehouse.overwrite
-
-    def stop_before_the_log(folder, *arguments):
-        return fail() if folder is incremental.RUN_LOG else overwrite(folder, *arguments)
-
-    monkeypatch.setattr(warehouse, "overwrite", stop_before_the_log)
-    with pytest.raises(OSError):
-        incremental.run_increment(EVENT_MESSAGES.read(spark, data_dir), warehouse)
-
-    deliver(data_dir, EVENT_MESSAGES, records(quake("c"), partition=1))
-    run_log = incremental.etl_increment(spark, data_dir, warehouse.root)
-    assert_rows(run_log, [(1, 0, 2, 0, 1, 1), (2, 0, 1, 10, 10, 1), (2, 1, 1, 0, 0, 1)])
-    appended = warehouse.read(incremental.APPENDED_EVENTS)
-    assert rows_of(appended, "event_id") == [("a",), ("b",), ("c",)]
-
-
 def test_a_revision_makes_a_second_event_row_until_it_is_repaired(spark, warehouse):
     revised = [quake("a", 4.2, updated_ms=2), quake("a", 4.0, depth_km=80.0, updated_ms=1)]
     undated = [quake("b", time_iso=""), quake("b", time_iso=None, net="zz")]
@@ -237,6 +211,8 @@ def test_an_error_fails_its_own_check_and_no_other(spark, odd_dir, warehouse):
     damaged = Path(warehouse.path("tables/events/layer=merged/part-0.parquet"))
     damaged.parent.mkdir(parents=True)
     damaged.write_text("not Parquet")
+    topic = frame(spark, EVENT_MESSAGES, records(*odd_tables()[QUAKE_REPORTS]))
+    EtlStore(warehouse).add_run(judge_records(topic), FULL)
     assert validation_report(spark, odd_dir, warehouse.root).where("passed").count() == 9
 
     failed = warehouse.report("validation", "checks").where("NOT passed")

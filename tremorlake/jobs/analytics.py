@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.operators.ranking import top
+from tremorlake.operators.small_tables import small_table
 from tremorlake.plans import reports
 from tremorlake.plans.earthquakes import archived_clean_events
 from tremorlake.plans.tallies import mean_of, strongest, tally, tally_by_time, total_events
@@ -74,15 +75,17 @@ def stage_tallies(events: DataFrame, warehouse: Warehouse, job: str) -> list[Dat
 
 
 def run_reports(events: DataFrame, warehouse: Warehouse) -> int:
-    """Store the seven reports and their digest. Returns the number of events analysed.
+    """Store the seven reports, their digest and the number of events analysed, and return that.
 
     The events stay available to ad hoc SQL as the view `clean_events`.
     """
     events.createOrReplaceTempView(CLEAN_EVENTS_VIEW)
     by_kind, by_time = stage_tallies(events, warehouse, "analytics")
+    analysed = by_kind.agg(total_events("events")).first().events or 0
     warehouse.save_reports(
         "analytics",
         {
+            "analysed": small_table(warehouse.spark, [(analysed,)], "events bigint"),
             "digest": digest(by_kind, by_time, events),
             "hotspots": reports.hotspot_report(by_kind),
             "classes": reports.class_report(by_kind),
@@ -93,7 +96,6 @@ def run_reports(events: DataFrame, warehouse: Warehouse) -> int:
             "days": reports.day_report(by_time),
         },
     )
-    analysed = by_kind.agg(total_events("events")).first().events or 0
     log.info("Analysed %d events", analysed)
     return analysed
 

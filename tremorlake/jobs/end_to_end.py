@@ -12,28 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.defaults import RUN_DATE
-from tremorlake.jobs.alerts import backfill_alerts
 from tremorlake.jobs.analytics import run_reports
-from tremorlake.jobs.etl import run_etl
-from tremorlake.jobs.events_table import load_events, verify_events
-from tremorlake.jobs.publish import EVENT_OUTBOX, event_polls, publish_events
+from tremorlake.jobs.downstream import load_new_events, raise_new_alerts
+from tremorlake.jobs.etl import catch_up, run_etl, stored_clean_events
+from tremorlake.jobs.publish import event_polls, outbox_records, publish_events
 from tremorlake.jobs.validation import validate
 from tremorlake.ml.clustering import run_clustering
-from tremorlake.ml.forest import NothingToLearnError
 from tremorlake.ml.magnitude import run_model_job
 from tremorlake.operators.small_tables import collect_small, small_table
-from tremorlake.plans.alerts import ALERT_FIELDS
-from tremorlake.plans.earthquakes import MONITORED_FIELDS, as_reports
 from tremorlake.session import map_concurrently
-from tremorlake.sources.datasets import ALERTS, COLUMNAR_CLEAN_EVENTS, PREDICTIONS
-from tremorlake.sources.feeds import good_polls
+from tremorlake.sources.datasets import PREDICTIONS
+from tremorlake.sources.etl_store import EtlStore
+from tremorlake.sources.feeds import feature_type, good_polls
 from tremorlake.sources.inputs import EVENT_MESSAGES, FEED_POLLS
-from tremorlake.sources.messages import decode_records
 from tremorlake.sources.warehouse import FolderSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
-GOOD_POLLS = FolderSpec("good_polls", FEED_POLLS.schema)
+GOOD_POLLS = FolderSpec(
+    "good_polls", FEED_POLLS.schema.replace("body string", f"features array<{feature_type()}>")
+)
 # The stages whose row count follows from the input alone and not from what a model learned.
 DATA_STAGES = ("polls", "messages", "clean_events", "events_table", "alerts", "clustered_events")
 
@@ -76,33 +74,19 @@ def publishing_phases(polls: DataFrame, warehouse: Warehouse) -> list[Phase]:
 def processing_phases(
     read_records: Callable[[], DataFrame], warehouse: Warehouse, run_date: date
 ) -> list[Phase]:
-    """From topic records, which need only exist once the first of these phases starts."""
+    """From what the ETL has stored on. Only validation looks at the topic, to count its records."""
 
     def events() -> DataFrame:
-        return warehouse.read(COLUMNAR_CLEAN_EVENTS)
-
-    def load_table() -> int:
-        load_events(events(), warehouse, run_date)
-        return verify_events(warehouse)
-
-    def raise_alerts() -> int:
-        fields = (*MONITORED_FIELDS, *ALERT_FIELDS)
-        reports = as_reports(decode_records(read_records(), fields))
-        backfill_alerts(reports.select("report_id", *fields), warehouse)
-        return warehouse.table(ALERTS).read().count()
+        return stored_clean_events(warehouse)
 
     def train_model() -> int:
-        try:
-            run_model_job(events(), warehouse)
-        except NothingToLearnError:
-            log.warning("There are no clean events to train the model on")
+        run_model_job(EtlStore(warehouse).earthquakes(), warehouse)
         return warehouse.table(PREDICTIONS).read().count()
 
     return [
-        {"clean_events": lambda: run_etl(read_records(), warehouse)},
         {
-            "events_table": load_table,
-            "alerts": raise_alerts,
+            "events_table": lambda: load_new_events(warehouse, run_date),
+            "alerts": lambda: raise_new_alerts(warehouse),
             "predictions": train_model,
             "clustered_events": lambda: run_clustering(events(), warehouse),
             "reports": lambda: run_reports(events(), warehouse),
@@ -125,7 +109,8 @@ def end_to_end_run(
     warehouse = Warehouse(spark, output_dir)
     phases = [
         *publishing_phases(FEED_POLLS.read(spark, data_dir), warehouse),
-        *processing_phases(lambda: warehouse.read(EVENT_OUTBOX), warehouse, run_date),
+        {"clean_events": lambda: run_etl(outbox_records(warehouse), warehouse)},
+        *processing_phases(lambda: outbox_records(warehouse), warehouse, run_date),
     ]
     finished = run_phases(phases, warehouse, f"feed/{run_date}", stop_after)
     return finished.where(F.col("stage").isin(*DATA_STAGES))
@@ -140,9 +125,13 @@ def topic_batch_run(
 ) -> DataFrame:
     """Run every stage from the topic to validation, or resume; returns the data stages' counts.
 
-    This is the daily run of a system whose pollers publish to the topic by themselves.
+    This is the daily run of a system whose pollers publish to the topic by themselves. It parses
+    only the records that are new since the last run, and upserts only those into the tables.
     """
     warehouse = Warehouse(spark, output_dir)
-    phases = processing_phases(lambda: EVENT_MESSAGES.read(spark, data_dir), warehouse, run_date)
+    phases = [
+        {"clean_events": lambda: catch_up(data_dir, warehouse).earthquakes().count()},
+        *processing_phases(lambda: EVENT_MESSAGES.read(spark, data_dir), warehouse, run_date),
+    ]
     finished = run_phases(phases, warehouse, f"topic/{run_date}", stop_after)
     return finished.where(F.col("stage").isin(*DATA_STAGES))

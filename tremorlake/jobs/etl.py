@@ -1,44 +1,86 @@
-"""The batch ETL: from raw topic records to the clean events folder, and the rejects beside it."""
+"""The batch ETL: from raw topic records to clean events, and to a quarantine for the rejects.
+
+It can read the whole topic, only what earlier runs haven't read, or the quarantine once its rules
+have changed. Either way a record is parsed once, and later jobs start from what was stored.
+"""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.operators.joins import lookup_join
 from tremorlake.operators.small_tables import small_table
 from tremorlake.plans import summaries
-from tremorlake.plans.earthquakes import CLEAN_FIELDS, as_reports, clean_events
+from tremorlake.plans.earthquakes import CLEAN_DEFAULTS, MEASUREMENTS, with_defaults
+from tremorlake.plans.etl_rules import EtlRules, judge_records
 from tremorlake.plans.tallies import tally
-from tremorlake.plans.topic import with_rejection_reason
-from tremorlake.sources.datasets import CLEAN_EVENTS, COLUMNAR_CLEAN_EVENTS
+from tremorlake.session import run_concurrently
+from tremorlake.sources.datasets import CLEAN_EVENTS
+from tremorlake.sources.etl_store import FULL, INCREMENT, REPLAY, EtlStore
 from tremorlake.sources.inputs import EVENT_MESSAGES
-from tremorlake.sources.messages import decode_records
 from tremorlake.sources.storage import observed
-from tremorlake.sources.warehouse import FolderSpec, Warehouse
+from tremorlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = FolderSpec("quarantine", f"{EVENT_MESSAGES.schema}, event_id string, reason string")
+# The scan gets this many bounds on offsets. Beyond it, partitions of similar progress share one.
+_PUSHED_BOUNDS = 64
+
+
+def stored_clean_events(warehouse: Warehouse, after_run: int = 0) -> DataFrame:
+    """The clean events that the ETL has stored, with its defaults for missing values."""
+    return with_defaults(EtlStore(warehouse).earthquakes(after_run), CLEAN_DEFAULTS)
+
+
+def unread_records(records: DataFrame, read_offsets: Mapping[int, int]) -> DataFrame:
+    """The records beyond each partition's last read offset. Files without any are skipped."""
+    if not read_offsets:
+        return records
+    by_progress = sorted(read_offsets, key=read_offsets.get)
+    size = len(by_progress) // _PUSHED_BOUNDS + 1
+    groups = (by_progress[start : start + size] for start in range(0, len(by_progress), size))
+    bounds = (
+        f"(offset_no > {read_offsets[group[0]]} OR partition_no NOT IN ({str(group)[1:-1]}))"
+        for group in groups
+    )
+    schema = "partition_no bigint, read_up_to bigint"
+    progress = small_table(records.sparkSession, read_offsets.items(), schema)
+    marked = lookup_join(records.where(" AND ".join(bounds)), progress, ["partition_no"], "left")
+    return marked.where("read_up_to IS NULL OR offset_no > read_up_to").drop("read_up_to")
 
 
-def clean_messages(records: DataFrame) -> DataFrame:
-    """The clean events among topic records."""
-    return clean_events(as_reports(decode_records(records, CLEAN_FIELDS)))
+def run_increment(records: DataFrame, warehouse: Warehouse, rules: EtlRules = EtlRules()) -> int:
+    """Judge and store the records that no earlier run has read. Returns the run's number."""
+    store = EtlStore(warehouse)
+    unread = unread_records(records, store.read_offsets())
+    return store.add_run(judge_records(unread, rules), INCREMENT)
+
+
+def catch_up(data_dir: str, warehouse: Warehouse, rules: EtlRules = EtlRules()) -> EtlStore:
+    """Run an increment on a data folder's topic. Returns the store as it is then."""
+    records = EVENT_MESSAGES.read(warehouse.spark, data_dir, EtlStore(warehouse).read_offsets())
+    log.info("Finished ETL run %d", run_increment(records, warehouse, rules))
+    return EtlStore(warehouse)
 
 
 def run_etl(records: DataFrame, warehouse: Warehouse) -> int:
-    """Replace the clean events folder and store the run's summaries. Returns the clean events.
+    """Replace all that the ETL has stored, and export the clean events. Returns their number.
 
-    The topic is read and parsed a single time, into Parquet, and counted along the way. The JSON
-    folder and the one tally behind all summaries are made from that copy.
+    The JSON folder and the one tally behind all summaries are made from the stored copy.
     """
-    records, read = observed(records.select("sent_at", "payload"), messages=F.count("*"))
-    valid = warehouse.overwrite(COLUMNAR_CLEAN_EVENTS, clean_messages(records))
+    records, read = observed(records, messages=F.count("*"))
+    store = EtlStore(warehouse)
+    store.add_run(judge_records(records), FULL)
+    events = with_defaults(store.earthquakes(), CLEAN_DEFAULTS)
+    valid, tallies = run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.overwrite(CLEAN_EVENTS, events),
+        lambda: warehouse.stage("etl_tally", tally(events, "net", "depth_band", "mag_class")),
+    )
     log.info("Read %d raw messages, of which %d are valid earthquakes", read.get["messages"], valid)
 
-    events = warehouse.read(COLUMNAR_CLEAN_EVENTS)
-    warehouse.overwrite(CLEAN_EVENTS, events)
-    tallies = warehouse.stage("etl_tally", tally(events, "net", "depth_band", "mag_class"))
     counts = [(read.get["messages"], valid)]
     reports = {
         "counts": small_table(warehouse.spark, counts, "raw_messages bigint, valid bigint"),
@@ -51,12 +93,17 @@ def run_etl(records: DataFrame, warehouse: Warehouse) -> int:
     return valid
 
 
-def quarantine_rejects(records: DataFrame, warehouse: Warehouse) -> int:
-    """Store the records that the ETL rejects, untouched and with the reason. Returns how many."""
-    rejects = with_rejection_reason(records).where("reason IS NOT NULL")
-    quarantined = warehouse.overwrite(QUARANTINE, rejects)
-    log.info("Quarantined %d messages", quarantined)
-    return quarantined
+def replay_quarantine(warehouse: Warehouse, rules: EtlRules) -> DataFrame:
+    """Judge the stored quarantine again. Returns its records with their old and new verdict."""
+    store = EtlStore(warehouse)
+    rejects = store.quarantine().drop("event_id").withColumnRenamed("reason", "old_reason")
+    replayed = store.records_of(store.add_run(judge_records(rejects, rules), REPLAY))
+    if_passed = (
+        F.when(F.isnull("reason"), F.col(name)).alias(name)
+        for name in ("event_id", *MEASUREMENTS, "depth_band")
+    )
+    new_reason = F.col("reason").alias("new_reason")
+    return replayed.select("partition_no", "offset_no", "old_reason", new_reason, *if_passed)
 
 
 def clean_events_etl(
@@ -72,15 +119,48 @@ def clean_events_etl(
     return warehouse.read(CLEAN_EVENTS)
 
 
+def etl_increment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loose_type: bool = False,
+    numbers_in_text: bool = False,
+) -> DataFrame:
+    """Append the clean events that no earlier run has read; returns the log of all runs.
+
+    The two switches are those of `quarantine_replay`, for keeping to its rules afterwards.
+    """
+    rules = EtlRules(loose_type, numbers_in_text)
+    return catch_up(data_dir, Warehouse(spark, output_dir), rules).run_log()
+
+
 def message_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set the messages that the ETL rejects aside for inspection; returns each with its reason.
+    """Bring the ETL up to date; returns the messages that it has set aside, each with its reason.
 
     Key and payload are stored byte for byte, so the records can be replayed once the cause is
     fixed.
     """
-    warehouse = Warehouse(spark, output_dir)
-    quarantine_rejects(EVENT_MESSAGES.read(spark, data_dir), warehouse)
-    rejects = warehouse.read(QUARANTINE)
+    rejects = catch_up(data_dir, Warehouse(spark, output_dir)).quarantine()
     return rejects.select("partition_no", "offset_no", "sent_at", "event_id", "reason")
+
+
+def quarantine_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loose_type: bool = True,
+    numbers_in_text: bool = True,
+) -> DataFrame:
+    """Judge the quarantine by changed rules; returns each record's old and new reason.
+
+    With `loose_type`, the event type may differ in case and surrounding spaces. With
+    `numbers_in_text`, a measurement may be a plain decimal in quotes. Records that now pass join
+    the clean events and show their values; the others stay. The topic is only read if the ETL has
+    never run in this warehouse, and then by the original rules.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if not EtlStore(warehouse).last_run():
+        catch_up(data_dir, warehouse)
+    return replay_quarantine(warehouse, EtlRules(loose_type, numbers_in_text))

@@ -15,7 +15,7 @@ from tremorlake.functions.times import is_blank, parse_date
 from tremorlake.operators.keyed import require
 from tremorlake.operators.ranking import top_per_group
 from tremorlake.plans import summaries
-from tremorlake.plans.earthquakes import archived_clean_events, current_reports
+from tremorlake.plans.earthquakes import archived_clean_events, as_history, current_reports
 from tremorlake.plans.reports import TOP_LINES
 from tremorlake.plans.tallies import tally, total_events
 from tremorlake.sources.datasets import CLEAN_EVENTS, EVENTS
@@ -37,8 +37,12 @@ def table_rows(events: DataFrame, run_date: date = RUN_DATE) -> DataFrame:
 
 
 def load_events(events: DataFrame, warehouse: Warehouse, run_date: date = RUN_DATE) -> None:
-    """Upsert clean events into the events table."""
-    warehouse.table(EVENTS).upsert(table_rows(events, run_date))
+    """Upsert clean events into the events table. Of two with one key, the later to arrive wins.
+
+    Events from the archive, which have a `report_id` instead, arrived before all of the topic.
+    """
+    ordered = events if "offset_no" in events.columns else as_history(events)
+    warehouse.table(EVENTS).upsert(table_rows(ordered, run_date))
 
 
 def verify_events(warehouse: Warehouse) -> int:

@@ -1,4 +1,4 @@
-"""Exporting the event topic as JSON lines."""
+"""Previewing the event topic, and exporting it as JSON lines."""
 
 import logging
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.json_text import on_one_line
+from tremorlake.plans.topic import preview_records
 from tremorlake.sources.inputs import EVENT_MESSAGES
 from tremorlake.sources.messages import decode_records
 from tremorlake.sources.warehouse import FolderSpec, Warehouse
@@ -27,6 +28,18 @@ def export_topic(records: DataFrame, warehouse: Warehouse) -> int:
     return exported
 
 
+def topic_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check ingestion: report how many records the topic has and show the gist of each.
+
+    Broken records are listed too. The `event_id` is the record's key, which survives a broken
+    payload.
+    """
+    records = EVENT_MESSAGES.read(spark, data_dir)
+    count = records.agg(F.count("*").alias("messages"))
+    Warehouse(spark, output_dir).save_reports("topic", {"message_count": count})
+    return preview_records(records)
+
+
 def topic_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the topic as JSON lines; returns a few fields and the field count of each line.
 

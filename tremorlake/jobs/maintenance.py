@@ -2,15 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.jobs.etl import stored_clean_events
 from tremorlake.operators.small_tables import small_table
 from tremorlake.session import map_concurrently
 from tremorlake.sources.cassandra import CassandraKeyspace
-from tremorlake.sources.datasets import (
-    CLEAN_EVENTS,
-    CLUSTERED_EVENTS,
-    COLUMNAR_CLEAN_EVENTS,
-    KEYED_TABLES,
-)
+from tremorlake.sources.datasets import CLEAN_EVENTS, CLUSTERED_EVENTS, KEYED_TABLES
 from tremorlake.sources.keyed_table import KeyedTable
 from tremorlake.sources.warehouse import Warehouse
 
@@ -34,7 +30,7 @@ def warehouse_sql(spark: SparkSession, output_dir: str, statement: str) -> DataF
     """Run SQL over a warehouse's keyed tables, `clean_events` and `clustered_events`."""
     warehouse = Warehouse(spark, output_dir)
     views = {spec.name: warehouse.table(spec).read for spec in KEYED_TABLES} | {
-        CLEAN_EVENTS.name: lambda: warehouse.read(COLUMNAR_CLEAN_EVENTS),
+        CLEAN_EVENTS.name: lambda: stored_clean_events(warehouse),
         CLUSTERED_EVENTS.name: lambda: warehouse.read(CLUSTERED_EVENTS),
     }
     for name, read in views.items():

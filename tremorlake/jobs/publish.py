@@ -23,7 +23,10 @@ from tremorlake.sources.warehouse import FolderSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
-_POLLED_RECORD = "run_id bigint, poll_id bigint, sent_at timestamp, msg_key binary, payload binary"
+_POLLED_RECORD = (
+    "run_id bigint, poll_id bigint, feature_no int, sent_at timestamp, msg_key binary, "
+    "payload binary"
+)
 EVENT_OUTBOX = FolderSpec("outbox/events", _POLLED_RECORD)
 ALERT_OUTBOX = FolderSpec("outbox/alerts", _POLLED_RECORD)
 REPLAY_OUTBOX = FolderSpec("outbox/replay", "report_id bigint, msg_key binary, payload binary")
@@ -42,7 +45,7 @@ def _first_of_each_run(features: DataFrame) -> DataFrame:
 
 def _as_records(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
     sent_at = F.col("fetched_at").alias("sent_at")
-    return messages.select("run_id", "poll_id", sent_at, *keyed_message(fields))
+    return messages.select("run_id", "poll_id", "feature_no", sent_at, *keyed_message(fields))
 
 
 def _publish(records: DataFrame, warehouse: Warehouse, outbox: FolderSpec, topic_role: str) -> int:
@@ -72,11 +75,24 @@ def publish_events(polls: DataFrame, warehouse: Warehouse) -> int:
     published = _publish(_as_records(messages, MESSAGE_FIELDS), warehouse, EVENT_OUTBOX, "events")
 
     per_poll = warehouse.read(EVENT_OUTBOX).groupBy("poll_id").agg(F.count("*").alias("new_events"))
-    progress = polls.drop("body").join(per_poll, "poll_id", "left").fillna({"new_events": 0})
-    warehouse.save_reports("publish", {"new_events_per_poll": progress})
+    progress = polls.drop("body", "features").join(per_poll, "poll_id", "left")
+    warehouse.save_reports("publish", {"new_events_per_poll": progress.fillna({"new_events": 0})})
     return published
 
 
+def outbox_records(warehouse: Warehouse) -> DataFrame:
+    """The event outbox as a topic of one partition, ordered by poll and feature."""
+    return warehouse.read(EVENT_OUTBOX).selectExpr(
+        "shiftleft(poll_id, 20) + feature_no AS offset_no",
+        "0L AS partition_no",
+        f"'{EVENT_OUTBOX.name}' AS topic",
+        "msg_key",
+        "payload",
+        "sent_at",
+        "0 AS timestamp_type",
+    )
+
+
 def publish_alerts(
     polls: DataFrame, warehouse: Warehouse, min_mag: float = ALERT_FEED_MIN_MAG
 ) -> int:

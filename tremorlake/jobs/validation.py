@@ -18,11 +18,12 @@ from tremorlake.defaults import MIN_VOLUME, RUN_DATE
 from tremorlake.functions.classify import DEPTH_BANDS
 from tremorlake.functions.times import parse_clock
 from tremorlake.jobs.alerts import backfill_alerts
+from tremorlake.jobs.etl import stored_clean_events
 from tremorlake.jobs.events_table import load_events
 from tremorlake.jobs.predictions import store_predictions
 from tremorlake.ml.features import archived_model_rows, model_rows
 from tremorlake.ml.forest import MagnitudeModel
-from tremorlake.ml.magnitude import train_on_split
+from tremorlake.ml.magnitude import train_and_evaluate
 from tremorlake.operators.accuracy import AccuracyLimits, regression_metrics
 from tremorlake.operators.small_tables import small_table
 from tremorlake.plans.earthquakes import archived_clean_events
@@ -74,30 +75,16 @@ def _table_probe(warehouse: Warehouse, spec: TableSpec, check_id: str) -> Probe:
     )
 
 
-def _integrity_probe(events: Reader, min_volume: int) -> Probe:
-    def take() -> Measures:
-        counts = events().agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.isnull("mag")).alias("no_mag"),
-            F.count_if(F.col("depth_band").isin(*DEPTH_BANDS.labels)).alias("banded"),
-        )
-        return counts.first().asDict()
-
-    checks = [
-        Check("V2", "No clean event lacks a magnitude", "no_mag", lambda n, _: n == 0),
-        Check("V3", "The depth bands hold all events", "banded", lambda n, m: n == m["rows"]),
-        Check("V10", f"There are over {min_volume} events", "rows", lambda n, _: n > min_volume),
-    ]
-    return Probe(take, checks)
-
-
-def _report_probe(events: Reader) -> Probe:
-    """The lines of five reports, from one grouping of the events by all their dimensions."""
+def _events_probe(events: Reader, min_volume: int) -> Probe:
+    """The events' integrity and the lines of five reports, from one count by all dimensions."""
 
     def take() -> Measures:
-        hour = F.hour(parse_clock("time_iso")).alias("hour")
-        kinds = events().select("net", "mag_class", "depth_band", "tsunami_flag", hour).distinct()
-        lines = kinds.selectExpr(
+        hour, no_mag = F.hour(parse_clock("time_iso")).alias("hour"), F.isnull("mag").alias("void")
+        kinds = events().groupBy("net", "mag_class", "depth_band", "tsunami_flag", hour, no_mag)
+        lines = kinds.agg(F.count("*").alias("n")).selectExpr(
+            "zeroifnull(sum(n)) AS rows",
+            "zeroifnull(sum(n) FILTER (WHERE void)) AS no_mag",
+            f"zeroifnull(sum(n) FILTER (WHERE depth_band IN {DEPTH_BANDS.labels})) AS banded",
             f"least(count(DISTINCT net), {REPORT_LINES}) AS networks",
             "count(DISTINCT mag_class) AS classes",
             "count(DISTINCT depth_band) AS bands",
@@ -107,6 +94,9 @@ def _report_probe(events: Reader) -> Probe:
         return lines.first().asDict()
 
     checks = [
+        Check("V2", "No clean event lacks a magnitude", "no_mag", lambda n, _: n == 0),
+        Check("V3", "The depth bands hold all events", "banded", lambda n, m: n == m["rows"]),
+        Check("V10", f"There are over {min_volume} events", "rows", lambda n, _: n > min_volume),
         Check("V9a", "The top networks report has lines", "networks"),
         Check("V9b", "The magnitude class report has lines", "classes"),
         Check("V9c", "The depth band report has lines", "bands"),
@@ -159,13 +149,12 @@ def validate(
     """Run the checks and store the reports `checks` and `summary`. Returns how many passed."""
     probes = [
         _topic_probe(records),
-        _integrity_probe(events, min_volume),
+        _events_probe(events, min_volume),
         _table_probe(warehouse, EVENTS, "V4"),
         _table_probe(warehouse, PREDICTIONS, "V5"),
         _table_probe(warehouse, ALERTS, "V6"),
         _accuracy_probe(warehouse, limits),
         _reload_probe(events, warehouse),
-        _report_probe(events),
     ]
     outcomes = map_concurrently(warehouse.spark, _run_probe, probes)
     checks = small_table(warehouse.spark, chain(*outcomes), _RESULT_SCHEMA)
@@ -181,14 +170,14 @@ def validate(
     return passed
 
 
-def build_for_validation(data_dir: str, warehouse: Warehouse, run_date: date = RUN_DATE) -> None:
-    """Fill a warehouse with what validation examines: three tables and the saved model.
+def validate_archive(data_dir: str, warehouse: Warehouse, run_date: date = RUN_DATE) -> int:
+    """Build three tables and the model from a data folder, and `validate` them with its archive.
 
     A part that can't be built is left out, so that the checks on it fail and the others still run.
     """
     spark = warehouse.spark
     parts = {
-        "model": lambda: train_on_split(archived_model_rows(spark, data_dir)).save(warehouse),
+        "model": lambda: train_and_evaluate(archived_model_rows(spark, data_dir), warehouse),
         "events": lambda: load_events(archived_clean_events(spark, data_dir), warehouse, run_date),
         "alerts": lambda: backfill_alerts(QUAKE_REPORTS.read(spark, data_dir), warehouse),
         "predictions": lambda: store_predictions(SCORING_LOG.read(spark, data_dir), warehouse),
@@ -201,6 +190,8 @@ def build_for_validation(data_dir: str, warehouse: Warehouse, run_date: date = R
             log.exception("Can't build the %s", name)
 
     map_concurrently(spark, build, parts)
+    records = partial(EVENT_MESSAGES.read, spark, data_dir)
+    return validate(records, partial(archived_clean_events, spark, data_dir), warehouse)
 
 
 def validation_report(
@@ -208,12 +199,14 @@ def validation_report(
 ) -> DataFrame:
     """Run the sixteen checks on a warehouse; returns each one's value and verdict.
 
-    The warehouse at `output_dir` is checked as it stands. Without one, a new warehouse is built
-    from the data folder, which shows whether that data would make a healthy system.
+    The warehouse at `output_dir` is checked as it stands, with the clean events that its ETL has
+    stored. Without one, a new warehouse is built from the data folder's archive, which shows
+    whether that data would make a healthy system.
     """
     warehouse = Warehouse(spark, output_dir)
     if output_dir is None:
-        build_for_validation(data_dir, warehouse, run_date)
-    records = partial(EVENT_MESSAGES.read, spark, data_dir)
-    validate(records, partial(archived_clean_events, spark, data_dir), warehouse)
+        validate_archive(data_dir, warehouse, run_date)
+    else:
+        records = partial(EVENT_MESSAGES.read, spark, data_dir)
+        validate(records, partial(stored_clean_events, warehouse), warehouse)
     return warehouse.report("validation", "checks").select("check_id", "value", "passed")

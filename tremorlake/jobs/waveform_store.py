@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.defaults import RUN_DATE, WAVEFORM_RETENTION
-from tremorlake.operators.keyed import require
+from tremorlake.operators.keyed import last_per_key, require
 from tremorlake.plans.waveforms import CHANNELS, DELIVERY_ORDER, RECORD_KEY, row_key
 from tremorlake.sources.datasets import WAVEFORMS
 from tremorlake.sources.inputs import WAVEFORM_READINGS
@@ -27,7 +27,7 @@ def retention_limit_ms(run_date: date, retention: timedelta = WAVEFORM_RETENTION
     return (run_date - date(1970, 1, 1) - retention) // _MILLISECOND
 
 
-def store_readings(readings: DataFrame, warehouse: Warehouse) -> None:
+def store_readings(readings: DataFrame, warehouse: Warehouse, defer: bool = False) -> None:
     """Upsert readings into the store, rejecting those that lack event, station or time."""
     records = require(readings, RECORD_KEY).select(
         row_key(),
@@ -36,7 +36,7 @@ def store_readings(readings: DataFrame, warehouse: Warehouse) -> None:
         *DELIVERY_ORDER,
         F.expr(f"timestamp_ms div {_WEEK_MS} AS epoch_week"),
     )
-    warehouse.table(WAVEFORMS).upsert(records)
+    warehouse.table(WAVEFORMS).upsert(records, defer)
 
 
 def expire_records(warehouse: Warehouse, limit_ms: int) -> DataFrame:
@@ -63,12 +63,16 @@ def waveform_store_load(
     """Upsert the readings of the retention period into the waveform store; returns the store.
 
     A record's key is its event, station and time, and the delivery that was received last wins.
+    It also wins among records whose ids contain '#' in such a way that they share a `row_key`.
     """
     warehouse = Warehouse(spark, output_dir)
     readings = WAVEFORM_READINGS.read(spark, data_dir)
     store_readings(readings.where(F.col("timestamp_ms") >= retention_limit_ms(run_date)), warehouse)
     values = (f"{group}.*" for group in COLUMN_GROUPS)
-    return warehouse.table(WAVEFORMS).read().select("row_key", *values)
+    stored = warehouse.table(WAVEFORMS).read()
+    is_ambiguous = F.concat("event_id", "station_id").contains("#")
+    settled = last_per_key(stored.where(is_ambiguous), ["row_key"], DELIVERY_ORDER)
+    return stored.where(~is_ambiguous).union(settled).select("row_key", *values)
 
 
 def waveform_expiry(

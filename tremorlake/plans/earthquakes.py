@@ -47,14 +47,18 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, F.lit(defaults[name])) for name in present})
 
 
-def valid_earthquakes(rows: DataFrame) -> DataFrame:
-    """Earthquakes with magnitude, position and depth, given a `depth_band` and a `mag_class`."""
+def classified(rows: DataFrame) -> DataFrame:
+    """The rows with a `depth_band` and a `mag_class`, and with `tsunami` as `tsunami_flag`."""
     classes = {
         "depth_band": DEPTH_BANDS.label("depth_km"),
         "mag_class": MAGNITUDE_CLASSES.label("mag"),
     }
-    measured = require(rows.where(is_earthquake()), MEASUREMENTS)
-    return measured.withColumns(classes).withColumnRenamed("tsunami", "tsunami_flag")
+    return rows.withColumns(classes).withColumnRenamed("tsunami", "tsunami_flag")
+
+
+def valid_earthquakes(rows: DataFrame) -> DataFrame:
+    """The earthquakes with magnitude, position and depth, classified."""
+    return classified(require(rows.where(is_earthquake()), MEASUREMENTS))
 
 
 def clean_events(rows: DataFrame) -> DataFrame:
@@ -77,6 +81,12 @@ def current_earthquakes(reports: DataFrame) -> DataFrame:
     return valid_earthquakes(current_reports(reports))
 
 
+def located_earthquakes(reports: DataFrame) -> DataFrame:
+    """The events whose newest revision is an earthquake with a magnitude and a real position."""
+    on_the_globe = F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    return require(current_reports(reports), ["mag"]).where(is_earthquake() & on_the_globe)
+
+
 def monitored_earthquakes(rows: DataFrame) -> DataFrame:
     """Earthquakes with a magnitude, given an `event_ts` (null if unreadable) and a `depth_band`.
 
@@ -100,8 +110,3 @@ def as_history(reports: DataFrame) -> DataFrame:
     return reports.selectExpr(
         "*", "timestamp(NULL) AS sent_at", "bigint(NULL) AS partition_no", "report_id AS offset_no"
     )
-
-
-def as_reports(messages: DataFrame) -> DataFrame:
-    """Give topic messages a `report_id` that orders them: the time sent, in microseconds."""
-    return messages.withColumn("report_id", F.unix_micros("sent_at"))

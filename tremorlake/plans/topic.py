@@ -1,7 +1,5 @@
 """Looking into the event topic: what its records hold, and which are lost or unusable."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +7,12 @@ from tremorlake.functions.classify import SIGNIFICANCE_MARKS
 from tremorlake.functions.columns import once_per_row
 from tremorlake.functions.json_text import parse_strictly, whole_object
 from tremorlake.operators.sequences import with_neighbours
-from tremorlake.plans.earthquakes import VALIDITY_FIELDS, is_earthquake
+from tremorlake.plans.earthquakes import VALIDITY_FIELDS
+from tremorlake.plans.etl_rules import with_rejection_reason
 from tremorlake.schemas import MESSAGE_FIELDS
 from tremorlake.sources.inputs import EVENT_MESSAGES
 from tremorlake.sources.messages import decode_records
 
-log = logging.getLogger(__name__)
-
 _NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d+)([eE][+-]?\d+)?\s*$"
 _TIME_TEXT_LENGTH = len("YYYY-MM-DDTHH:MM:SS")
 
@@ -78,22 +75,9 @@ def partition_status(records: DataFrame) -> DataFrame:
     )
 
 
-def with_rejection_reason(records: DataFrame) -> DataFrame:
-    """Add `event_id` and `reason`: the first ETL rule that a record breaks, or null if none."""
-    reason = (
-        F.when(~F.col("well_formed"), "malformed")
-        .when(~is_earthquake(), "not_earthquake")
-        .when(F.isnull("mag"), "no_mag")
-        .when(F.isnull("latitude") | F.isnull("longitude"), "no_position")
-        .when(F.isnull("depth_km"), "no_depth")
-    )
-    decoded = decode_records(records, VALIDITY_FIELDS)
-    return decoded.select(*records.columns, "event_id", reason.alias("reason"))
-
-
 def count_stages(records: DataFrame) -> DataFrame:
     """One row that says how many records pass each ETL stage, from a single scan."""
-    return with_rejection_reason(records).selectExpr(
+    return with_rejection_reason(records, VALIDITY_FIELDS).selectExpr(
         "count(*) AS raw_messages",
         "count(*) - count_if(reason = 'malformed') AS parsed",
         "count(*) - count_if(reason IN ('malformed', 'not_earthquake')) AS earthquakes",
@@ -102,17 +86,6 @@ def count_stages(records: DataFrame) -> DataFrame:
     )
 
 
-def topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check ingestion: log how many records the topic has and show the gist of each.
-
-    Broken records are listed too. The `event_id` is the record's key, which survives a broken
-    payload.
-    """
-    records = EVENT_MESSAGES.read(spark, data_dir)
-    log.info("The topic holds %d messages", records.count())
-    return preview_records(records)
-
-
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every topic record into typed fields, keeping the broken ones as empty rows.
 

@@ -5,8 +5,10 @@ from tremorlake.sources.keyed_table import TableSpec
 from tremorlake.sources.warehouse import FolderSpec
 
 _ARRIVAL_COLUMNS = "sent_at timestamp, partition_no bigint, offset_no bigint"
+# The tables that have a row per event are merged in this many parts.
+_EVENT_BUCKETS = 16
 
-# The clean events as JSON lines, for readers outside Spark.
+# The clean events of the last full ETL run as JSON lines, for readers outside Spark.
 CLEAN_EVENTS = FolderSpec(
     "clean_events",
     "event_id string, mag double, depth_km double, latitude double, longitude double, "
@@ -14,10 +16,6 @@ CLEAN_EVENTS = FolderSpec(
     "tsunami_flag int, net string, time_iso string",
     "json",
 )
-# The same rows for the later jobs. Of two, the one with the greater `report_id` was sent later.
-COLUMNAR_CLEAN_EVENTS = FolderSpec(
-    "clean_events_parquet", f"{CLEAN_EVENTS.schema}, report_id bigint"
-)
 
 CLUSTERED_EVENTS = FolderSpec(
     "clustered_events",
@@ -32,9 +30,9 @@ EVENTS = TableSpec(
     "events",
     "depth_band string, event_date date, mag double, event_id string, mag_class string, "
     "latitude double, longitude double, depth_km double, net string, gap double, rms double, "
-    "nst int, sig int, tsunami_flag int, time_iso string, report_id bigint",
+    f"nst int, sig int, tsunami_flag int, time_iso string, {_ARRIVAL_COLUMNS}",
     key=("depth_band", "event_date", "mag", "event_id"),
-    version=("report_id",),
+    version=ARRIVAL_ORDER,
     partition_by=("depth_band", "event_date"),
     sort_by=("-mag", "event_id"),
 )
@@ -53,6 +51,7 @@ CATALOG = TableSpec(
     f"{MESSAGE_COLUMNS}, origin string, {_ARRIVAL_COLUMNS}",
     key=("event_id",),
     version=("updated_ms", *ARRIVAL_ORDER),
+    buckets=_EVENT_BUCKETS,
 )
 
 ALERTS = TableSpec(
@@ -90,6 +89,7 @@ PREDICTIONS = TableSpec(
     "score_id bigint",
     key=("event_id",),
     version=("predicted_at", "score_id"),
+    buckets=_EVENT_BUCKETS,
 )
 
 LIVE_PREDICTIONS = TableSpec(
@@ -98,6 +98,7 @@ LIVE_PREDICTIONS = TableSpec(
     f"predicted_at timestamp, {_ARRIVAL_COLUMNS}",
     key=("event_id",),
     version=ARRIVAL_ORDER,
+    buckets=_EVENT_BUCKETS,
 )
 
 # Partitioned by the week of the measurement, so that retention only rewrites the oldest weeks.
@@ -108,9 +109,10 @@ WAVEFORMS = TableSpec(
     "meta struct<sampling_rate: double, units: string, network_code: string>, "
     "quality struct<snr: double, gaps_count: int, completeness_pct: double>, "
     "received_at timestamp, reading_id bigint, epoch_week bigint",
-    key=("row_key",),
+    key=("event_id", "station_id", "timestamp_ms"),
     version=("received_at", "reading_id"),
     partition_by=("epoch_week",),
+    sort_by=("row_key",),
 )
 
 KEYED_TABLES = (

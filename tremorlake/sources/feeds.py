@@ -38,7 +38,8 @@ def saved_polls(spark: SparkSession, folder: str, feed: str, run_id: int) -> Dat
     )
 
 
-def _feature_type(fields: Sequence[str]) -> str:
+def feature_type(fields: Sequence[str] = FEATURE_FIELDS) -> str:
+    """The struct type of a feature that holds the given message fields."""
     members = ["id: string"]
     properties = [
         f"`{_PROPERTY_NAMES.get(name, name)}`: {MESSAGE_FIELDS[name]}"
@@ -62,7 +63,7 @@ def _field_sql(name: str) -> str:
 
 def parse_polls(polls: DataFrame, fields: Sequence[str] = FEATURE_FIELDS) -> DataFrame:
     """Add the `features` array of each poll's body, which is null if the poll failed."""
-    feature = _feature_type(fields)
+    feature = feature_type(fields)
     typed = parse_strictly("body", f"struct<features: array<{feature}>>")
     # An element that is no object voids a typed array. Only such bodies are parsed again,
     # element by element, so that one stray value doesn't cost the poll its other features.
@@ -76,20 +77,21 @@ def parse_polls(polls: DataFrame, fields: Sequence[str] = FEATURE_FIELDS) -> Dat
 
 
 def good_polls(polls: DataFrame) -> DataFrame:
-    """The polls that returned a feed document, whatever their HTTP status."""
-    return parse_polls(polls, ["event_id"]).where("features IS NOT NULL").drop("features")
+    """The polls that returned a feed document, whatever their HTTP status, with its `features`."""
+    return parse_polls(polls).where("features IS NOT NULL").drop("body")
 
 
 def feed_features(polls: DataFrame, fields: Iterable[str] = FEATURE_FIELDS) -> DataFrame:
     """One row per listed feature: its poll's columns, `feature_no` from 1, and the given fields.
 
-    Works on batches and streams. Failed polls give no rows, and absent values are null.
+    Works on batches and streams, and on `good_polls`. Failed polls give no rows, and absent values
+    are null.
     """
     fields = tuple(fields)
-    poll_columns = [name for name in polls.columns if name != "body"]
+    poll_columns = [name for name in polls.columns if name not in ("body", "features")]
+    parsed = polls if "features" in polls.columns else parse_polls(polls, fields)
     return (
-        parse_polls(polls, fields)
-        .select(*poll_columns, F.posexplode_outer("features").alias("index", "feature"))
+        parsed.select(*poll_columns, F.posexplode_outer("features").alias("index", "feature"))
         .where("index IS NOT NULL")
         .selectExpr(*poll_columns, "index + 1 AS feature_no", *map(_field_sql, fields))
     )

@@ -17,7 +17,12 @@ def decode_records(records: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -
     field or a mistyped number gives null in just that one. Fields not asked for are skipped by
     the parser, so name only those that are needed.
     """
-    parsed = parse_strictly("payload", message_type(dict.fromkeys(fields)))
+    return decode_payloads(records, message_type(dict.fromkeys(fields)))
+
+
+def decode_payloads(records: DataFrame, object_type: str) -> DataFrame:
+    """`decode_records` for messages of any struct type."""
+    parsed = parse_strictly("payload", object_type)
     return (
         records.withColumn("_parsed", once_per_row(parsed))
         .withColumn("_message", whole_object("_parsed"))
