@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Point = Sequence[float]
 
+EARTH_RADIUS_KM = 6371
+
 
 def point_sql(point: Point) -> list[str]:
     """SQL literals that hold a point's coordinates to the last bit."""
@@ -23,3 +25,12 @@ def unit_sphere(latitude: str = "latitude", longitude: str = "longitude") -> dic
     """Columns `x`, `y` and `z` that place a position in degrees on the unit sphere."""
     north, east = F.radians(latitude), F.radians(longitude)
     return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+
+
+def great_circle_km(latitude: str, longitude: str, to_latitude: str, to_longitude: str) -> Column:
+    """The distance between two positions in degrees, by the haversine formula."""
+    north, to_north = F.radians(latitude), F.radians(to_latitude)
+    eastward = F.radians(to_longitude) - F.radians(longitude)
+    across = F.cos(north) * F.cos(to_north) * F.sin(eastward / 2) ** 2
+    haversine = F.sin((to_north - north) / 2) ** 2 + across
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
