@@ -1,5 +1,6 @@
 """Streams over several batches, with restarts and with batches that are delivered twice."""
 
+import re
 from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -28,7 +29,8 @@ from tremorlake.streaming.dedup import stream_dedup, stream_feed_versions
 from tremorlake.streaming.escalations import stream_alert_escalations
 from tremorlake.streaming.runtime import BACKLOG, run_to_end
 from tremorlake.streaming.totals import stream_daily_totals
-from tremorlake.streaming.waveforms import stream_alert_waveforms
+from tremorlake.streaming.waveform_topic import waveform_topic_ingest
+from tremorlake.streaming.waveforms import ARRIVALS, stream_alert_waveforms
 
 STREAM_ORDERS = {
     EVENT_MESSAGES: ARRIVAL_ORDER,
@@ -47,6 +49,14 @@ def forget_last_commit(warehouse):
             file.unlink()
 
 
+def set_saved_clock_ahead(warehouse):
+    """Leave the checkpoint as a machine would whose clock is decades ahead."""
+    for offsets in Path(warehouse.path("checkpoints")).glob("*/offsets/0"):
+        offsets.write_text(re.sub(r'(?<="batchTimestampMs":)1', "2", offsets.read_text()))
+        for checksum in offsets.parent.glob("*.crc"):
+            checksum.unlink()
+
+
 def assert_survives_restarts(spark, data_dir, warehouse, job):
     """Run the job after each of two deliveries, replay its last batch and compare with SQL."""
     for table in (QUAKE_REPORTS, ZONE_ANCHORS):
@@ -56,6 +66,7 @@ def assert_survives_restarts(spark, data_dir, warehouse, job):
             rows = sorted(odd_tables()[table], key=itemgetter(*order))
             deliver(data_dir, table, (rows[: len(rows) // 2], rows[len(rows) // 2 :])[half])
         job(spark, data_dir, warehouse.root)
+        set_saved_clock_ahead(warehouse)
     forget_last_commit(warehouse)
     assert_matches_sql(job(spark, data_dir, warehouse.root), sql_of(job), data_dir)
 
@@ -71,6 +82,7 @@ def assert_survives_restarts(spark, data_dir, warehouse, job):
         stream_alert_waveforms,
         stream_backfill_then_tail,
         stream_zone_anomalies,
+        waveform_topic_ingest,
     ],
 )
 def test_restarts_and_replays_do_not_change_the_output(spark, data_dir, warehouse, job):
@@ -80,7 +92,7 @@ def test_restarts_and_replays_do_not_change_the_output(spark, data_dir, warehous
 @pytest.mark.usefixtures("large_lookups")
 @pytest.mark.parametrize("job", [live.stream_alerts, stream_alert_waveforms])
 def test_compactions_and_large_lookups_change_nothing(spark, data_dir, warehouse, job, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "_is_compaction_due", lambda _: True)
+    monkeypatch.setattr(KeyedTable, "_buckets_due", lambda _: [0])
     assert_survives_restarts(spark, data_dir, warehouse, job)
 
 
@@ -118,6 +130,33 @@ def test_alerts_and_readings_match_once_whichever_comes_first(spark, data_dir, w
     assert rows_of(matches, "event_id", "reading_id", "delay_ms") == expected
 
 
+def test_a_batch_reads_only_the_days_that_it_can_match(spark, data_dir, warehouse):
+    days = {"old": -30, "between": -15, "fresh": 0}
+    minutes = {name: day * 24 * 60 + 600 for name, day in days.items()}
+    deliver(data_dir, EVENT_MESSAGES, [])
+    readings = [reading(days[name], name, minutes[name]) for name in days]
+    deliver(data_dir, WAVEFORM_READINGS, readings)
+    stream_alert_waveforms(spark, data_dir, warehouse.root)
+    table = warehouse.table(ARRIVALS)
+    table.compact()
+    _, between, _ = sorted(Path(table.path).glob("layer=merged/*/*.parquet"))
+    # Made-up damage, which any read of that day would run into.
+    between.write_text("not Parquet")
+
+    alerts = [quake(name, 5.0, minutes[name]) for name in ("old", "fresh")]
+    deliver(data_dir, EVENT_MESSAGES, records(*alerts))
+    matches = stream_alert_waveforms(spark, data_dir, warehouse.root)
+    assert rows_of(matches, "event_id") == [("fresh",), ("old",)]
+
+
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, data_dir, warehouse):
+    for offset, event_id in enumerate("aba"):
+        deliver(data_dir, EVENT_MESSAGES, records(quake(event_id), first=offset))
+    passed_on = stream_dedup(spark, data_dir, warehouse.root, files_per_batch=1)
+    assert rows_of(passed_on, "event_id") == [("a",), ("b",)]
+    assert len(list(Path(warehouse.path("new_events")).glob("batch=*"))) == 3
+
+
 def test_a_closed_window_is_emitted_once_and_leaves_the_state(spark, data_dir, warehouse):
     for number, minutes in enumerate([(1, 7, 40), (3, 28, 70)]):
         quakes = [quake(minute=minute) for minute in minutes]

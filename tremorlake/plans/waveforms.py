@@ -49,17 +49,22 @@ def due_records(
     ).select("event_id", "station_id", row_key(), "network_code", "timestamp_ms", "mag")
 
 
-def with_waveform_peaks(events: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add to each event its records, stations, peak amplitude and the station that saw the peak.
-
-    Readings are reduced to one row per event first, so the join has no hot key.
-    """
+def station_peaks(readings: DataFrame) -> DataFrame:
+    """Per event and station, its `records` and their greatest absolute amplitude as `peak`."""
     amplitude = F.greatest(*map(F.abs, CHANNELS))
-    per_station = (
+    return (
         waveform_records(readings)
         .groupBy("event_id", "station_id")
         .agg(F.count("*").alias("records"), F.max(amplitude).alias("peak"))
     )
+
+
+def with_waveform_peaks(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add to each event its records, stations, peak amplitude and the station that saw the peak.
+
+    Readings are reduced to one row per event first, so the join has no hot key.
+    """
+    per_station = station_peaks(readings)
     loudest_first = F.when(F.isnotnull("peak"), F.struct(-F.col("peak"), "station_id"))
     per_event = per_station.groupBy("event_id").agg(
         F.sum("records").alias("records"),
