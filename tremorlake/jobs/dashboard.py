@@ -6,12 +6,13 @@ A panel is stored at `reports/dashboard/<page>/<panel>`.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.decimals import floor_tenths
 from tremorlake.functions.times import SECONDS_PER_HOUR, parse_instant, period_start, utc_date
 from tremorlake.jobs.analytics import stage_tallies
+from tremorlake.jobs.insights import stored_insights
 from tremorlake.operators.keyed import last_per_key, require
 from tremorlake.operators.ranking import top
 from tremorlake.operators.small_tables import small_table
@@ -46,20 +47,23 @@ class Panel:
     value: str
 
 
-def _newest(quakes: DataFrame, *columns: str) -> DataFrame:
+def _newest(quakes: DataFrame, length: int, *columns: str) -> DataFrame:
     shown = quakes.select("event_id", "event_ts", "mag", "place", *columns)
-    return top(shown, [F.desc_nulls_last("event_ts"), "event_id"], LIST_LENGTH)
+    return top(shown, [F.desc_nulls_last("event_ts"), "event_id"], length)
 
 
-def _live_monitor(quakes: DataFrame) -> list[Panel]:
+def _live_monitor(quakes: DataFrame, list_length: int, recent_hours: int) -> list[Panel]:
+    age = F.unix_seconds(F.max("hour").over(Window.partitionBy())) - F.unix_seconds("hour")
     hours = (
         require(quakes, ["event_ts"])
         .groupBy(period_start("event_ts", SECONDS_PER_HOUR).alias("hour"))
         .agg(F.count("*").alias("events"), F.max("mag").alias("max_mag"))
         .orderBy(F.desc("hour"))
-        .limit(RECENT_HOURS)
+        .limit(recent_hours)
+        .withColumn("hours_ago", (age / SECONDS_PER_HOUR).cast("int"))
+        .where(F.col("hours_ago") < recent_hours)
     )
-    latest = _newest(quakes, "depth_km", "depth_band", "net", "latitude", "longitude")
+    latest = _newest(quakes, list_length, "depth_km", "depth_band", "net", "latitude", "longitude")
     return [
         Panel("latest_earthquakes", latest, "strongest listed", "max(mag)"),
         Panel("recent_hours", hours, "earthquakes in these hours", "sum(events)"),
@@ -84,13 +88,13 @@ def _analytics(events: DataFrame, warehouse: Warehouse) -> list[Panel]:
     ]
 
 
-def _alerts_and_waveforms(quakes: DataFrame, readings: DataFrame) -> list[Panel]:
+def _alerts_and_waveforms(quakes: DataFrame, readings: DataFrame, list_length: int) -> list[Panel]:
     alerts = with_alert_level(quakes)
     per_day = alerts.groupBy(utc_date("event_ts").alias("alert_date"), "alert_level").agg(
         F.count("*").alias("alerts"), F.count_if(F.col("tsunami_flag") == 1).alias("tsunami_alerts")
     )
-    latest = _newest(alerts, "alert_level", "tsunami_flag")
-    # The list has a fixed length, so it can be broadcast to pick its own readings from the scan.
+    latest = _newest(alerts, list_length, "alert_level", "tsunami_flag")
+    # The list has a set length, so it can be broadcast to pick its own readings from the scan.
     their_readings = readings.join(F.broadcast(latest.select("event_id")), "event_id", "left_semi")
     recorded = waveforms.with_waveform_peaks(latest, their_readings)
     return [
@@ -134,12 +138,26 @@ def _status(
     ]
 
 
+def _job_results(warehouse: Warehouse) -> dict[str, Panel]:
+    """By page, the panel of what training, clustering and validation have stored, if anything."""
+    values, is_check = stored_insights(warehouse), F.col("panel") == "checks"
+    if values.isLocal():
+        return {}
+    rmse = "max(if(measure = 'rmse', value, NULL))"
+    return {
+        "model_insights": Panel("results", values.where(~is_check), "held-out RMSE", rmse),
+        "status": Panel("checks", values.where(is_check), "checks passed", "sum(value)"),
+    }
+
+
 def refresh_dashboard(
     archive: DataFrame,
     records: DataFrame,
     readings: DataFrame,
     scores: DataFrame,
     warehouse: Warehouse,
+    list_length: int = LIST_LENGTH,
+    recent_hours: int = RECENT_HOURS,
 ) -> DataFrame:
     """Store all panels, then the index that lists them with their headlines. Returns the index."""
     fields = (*CLEAN_FIELDS, "place", "updated_ms")
@@ -148,12 +166,14 @@ def refresh_dashboard(
     current = last_per_key(require(versions, CATALOG.key), CATALOG.key, CATALOG.version)
     quakes = warehouse.stage("dashboard", monitored_earthquakes(current).drop(*CATALOG.version))
     pages = {
-        "live_monitor": _live_monitor(quakes),
+        "live_monitor": _live_monitor(quakes, list_length, recent_hours),
         "analytics": _analytics(clean_events(quakes), warehouse),
-        "alerts_and_waveforms": _alerts_and_waveforms(quakes, readings),
+        "alerts_and_waveforms": _alerts_and_waveforms(quakes, readings, list_length),
         "model_insights": _model_insights(scores),
         "status": _status(archive, records, readings, scores),
     }
+    for page, panel in _job_results(warehouse).items():
+        pages[page].append(panel)
 
     to_store, figures = {}, []
     for page, panels in pages.items():
@@ -173,9 +193,17 @@ def refresh_dashboard(
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    list_length: int = LIST_LENGTH,
+    recent_hours: int = RECENT_HOURS,
 ) -> DataFrame:
-    """Refresh the panels of the dashboard's five pages; returns each with its headline figure."""
+    """Refresh the panels of the dashboard's five pages; returns each with its headline figure.
+
+    The lists of the latest earthquakes, and of the latest alerts with their waveforms, have
+    `list_length` lines. The hourly chart covers the `recent_hours` that end with the newest event.
+    """
     inputs = (QUAKE_REPORTS, EVENT_MESSAGES, WAVEFORM_READINGS, SCORING_LOG)
     tables = [table.read(spark, data_dir) for table in inputs]
-    return refresh_dashboard(*tables, Warehouse(spark, output_dir))
+    return refresh_dashboard(*tables, Warehouse(spark, output_dir), list_length, recent_hours)
