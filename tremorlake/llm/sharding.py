@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.rows import unwrap, wrap
+from tremorlake.sources.storage import materialize
 
 SLOTS = 65_537
 # Bounds the broadcast, and is enough for 20,000 shards whose shares differ by 1 %.
@@ -57,8 +58,10 @@ def assign_shards(
     table = docs.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(owners.cast("array<int>")).alias("slot", "shard")
     )
+    # Left as a literal, the table would be part of every task and not just of the one broadcast.
+    table = F.broadcast(materialize(table))
     slot = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(slots)).cast("int")
-    return unwrap(wrap(docs, slot=slot).join(F.broadcast(table), "slot"), "slot", "shard")
+    return unwrap(wrap(docs, slot=slot).join(table, "slot"), "slot", "shard")
 
 
 def arrange_shards(placed: DataFrame) -> DataFrame:
