@@ -65,8 +65,9 @@ def assign_shards(
 
 
 def arrange_shards(placed: DataFrame) -> DataFrame:
-    """Bring each shard's rows together in slot order. Spark splits shards too large for a task."""
-    return placed.hint("rebalance", "shard").sortWithinPartitions("shard", "slot")
+    """Order the rows by shard and slot, in even ranges that split a large shard or a hot key."""
+    ranges = placed.repartitionByRange("shard", "slot", F.spark_partition_id())
+    return ranges.sortWithinPartitions("shard", "slot")
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
