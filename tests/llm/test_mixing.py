@@ -39,7 +39,7 @@ def test_shortages_go_to_siblings_before_ancestors(spark, tokens, epochs, budget
 
 @pytest.mark.usefixtures("large_lookups")
 def test_a_leaf_takes_the_shortest_prefix_of_its_epochs_that_fills_it(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "_RANGE_BITS", 2)
+    monkeypatch.setattr(mixing, "_STEP_BITS", 3)
     rng = random.Random(0)
     rows = [(n, "w " * rng.randint(1, 30), "web", "hot" if n % 20 else "rare") for n in range(400)]
     docs = with_clashes(corpus(spark, rows)).repartition(5)

@@ -19,8 +19,8 @@ from tremorlake.llm.words import WORD_PATTERN
 from tremorlake.operators.joins import lookup_join
 from tremorlake.sources.storage import materialize
 
-# The end of a leaf's prefix is first narrowed down to one of 2 ** _RANGE_BITS ranges of its order.
-_RANGE_BITS = 16
+# The end of a leaf's prefix is narrowed down in steps, each to one of 2 ** _STEP_BITS ranges.
+_STEP_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -123,9 +123,11 @@ def mix_corpus(
         n_tokens=F.regexp_count("text", F.lit(WORD_PATTERN)).cast("bigint"),
     ).where(F.col("row.text").rlike(WORD_PATTERN))
     sizes = materialize(measured.drop("row"))
-    leaves = materialize(sizes.groupBy("path").agg(F.sum("n_tokens").alias("supply")))
+    supply = F.sum("n_tokens").alias("supply"), F.count("*").alias("documents")
+    leaves = materialize(sizes.groupBy("path").agg(*supply))
+    corpus_tokens, most_documents = leaves.agg(F.sum("supply"), F.max("documents")).first()
     if tokens is None:
-        tokens = corpus_share * (leaves.agg(F.sum("supply")).first()[0] or 0)
+        tokens = corpus_share * (corpus_tokens or 0)
     budgets = materialize(
         leaf_budgets(leaves, levels, tokens, max_epochs).selectExpr(
             "path",
@@ -134,12 +136,14 @@ def mix_corpus(
         )
     )
 
-    # Only a leaf's last epoch is cut short. Finding the range of the cut first means that no task
-    # has to order a whole leaf, however large that is.
+    # Only a leaf's last epoch is cut short. Narrowing the cut down by the leading bits of the order
+    # means that a task sorts a few hundred rows of a leaf, however large that is.
     turn = F.xxhash64(F.lit(seed), "last_epoch", "identity")
-    turn_range = F.shiftright(turn, 64 - _RANGE_BITS)
-    ranges = _locate(lookup_join(sizes, budgets, ["path"]), turn_range)
-    cuts = _locate(lookup_join(sizes, ranges, ["path"]).where(turn_range == F.col("cut")), turn)
+    cuts, is_in_range = budgets, F.lit(True)
+    for bits in (*range(_STEP_BITS, (most_documents or 0).bit_length(), _STEP_BITS), 64):
+        position = F.shiftright(turn, 64 - bits)
+        cuts = _locate(lookup_join(sizes, cuts, ["path"]).where(is_in_range), position)
+        is_in_range = position == F.col("cut")
 
     epochs = F.col("last_epoch") + (turn <= F.col("cut")).cast("int")
     chosen = lookup_join(measured, cuts, ["path"]).where(epochs > 0)
