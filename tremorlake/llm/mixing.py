@@ -105,6 +105,7 @@ def mix_corpus(
     corpus_share: float = 1.0,
     max_epochs: int = 1,
     seed: int = 0,
+    annotate: bool = True,
 ) -> DataFrame:
     """The mixture: one row for each time a document is read, with its `epoch` and `n_tokens`.
 
@@ -114,7 +115,8 @@ def mix_corpus(
 
     Null and empty texts have no tokens and are left out; long ones are taken whole or not at all.
     A null id or node name is a value like any other. Rows that are equal in id and text all count,
-    and are taken together. Columns called `epoch` or `n_tokens` are replaced.
+    and are taken together. Columns called `epoch` or `n_tokens` are replaced; without `annotate`,
+    the two aren't added and the rows stay as they are.
     """
     measured = wrap(
         docs,
@@ -148,4 +150,4 @@ def mix_corpus(
     epochs = F.col("last_epoch") + (turn <= F.col("cut")).cast("int")
     chosen = lookup_join(measured, cuts, ["path"]).where(epochs > 0)
     read = chosen.withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-    return unwrap(read, "epoch", "n_tokens")
+    return unwrap(read, "epoch", "n_tokens") if annotate else unwrap(read)
