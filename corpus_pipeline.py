@@ -32,14 +32,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out plentiful sources and repeat scarce ones, until they have their target weights."""
-    mixed = mix_corpus(
+    return mix_corpus(
         docs,
         recipe.mixture_levels(),
         corpus_share=recipe.MIXTURE_SHARE,
         max_epochs=recipe.MAX_EPOCHS,
         seed=recipe.SEED,
+        annotate=False,
     )
-    return mixed.to(docs.schema)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
