@@ -63,8 +63,8 @@ def test_a_full_refresh_shows_them_and_keeps_to_its_lengths(spark, odd_dir, fill
     index = dashboard_refresh(spark, odd_dir, filled.root, list_length=3, recent_hours=200)
     sizes = dict(rows_of(index, "panel", "row_count"))
     assert (sizes["checks"], sizes["latest_earthquakes"], sizes["latest_alerts"]) == (16, 3, 3)
-    hours = filled.report("dashboard", "live_monitor/recent_hours").toPandas().hour
-    assert len(hours) < 200 and (hours.max() - hours.min()).total_seconds() < 200 * 3600
+    hours = rows_of(filled.report("dashboard", "live_monitor/recent_hours"), "hour")
+    assert len(hours) < 200 and (hours[-1][0] - hours[0][0]).total_seconds() < 200 * 3600
 
 
 def test_the_refresh_alone_shows_what_was_stored_last(spark, warehouse):
