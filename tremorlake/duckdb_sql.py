@@ -4,8 +4,10 @@ The SQL of a query lies beside its code, in `sql/<query>.sql`, and builds on the
 `duckdb_views.sql`. It reads the input tables by their names and gives times as zone-less UTC.
 """
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def with_views(statement: str) -> str:
@@ -16,6 +18,5 @@ def with_views(statement: str) -> str:
 
 def sql_of(query: Callable) -> str | None:
     """The SQL for a query function, or None if SQL can't state its result."""
-    package = query.__module__.rpartition(".")[0]
-    source = files(package) / "sql" / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_views(source.read_text()) if source.is_file() else None
