@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import rows_of
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import prose
 from tests.samples import deliver
 from tests.test_retries import unreliable
 from tremorlake.llm import recipe
@@ -31,7 +31,8 @@ def planted_dir(data_dir):
 
 
 def test_each_stage_takes_effect_and_failing_tasks_change_nothing(spark, planted_dir):
-    docs = with_clashes(DOCUMENTS.read(spark, planted_dir), "score", "matches", "epoch", "row")
+    clashing = (f"'mine' AS {name}" for name in ("score", "matches", "epoch", "row"))
+    docs = DOCUMENTS.read(spark, planted_dir).selectExpr("*", *clashing)
     columns, results = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, unreliable(docs), planted_dir))
