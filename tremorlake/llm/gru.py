@@ -16,27 +16,29 @@ _SEQUENCES_AT_ONCE = 512
 _UNITS_AT_ONCE = 8_192
 # Gradients are sums over a window, so this slows the weights that only a few units have a say in.
 _DAMPING = 0.3
+_SAFE_LOGIT = 70
 
 
 def _softmax(
     weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """The targets' log-probabilities, for one row of `hidden` each. The last weight is the bias.
+    """The log-probability of one target for each row of `hidden`, whose last feature is 1.
 
     If asked to fill the weights' `gradient` of the loss, it also returns that of `hidden`.
     """
     cells = targets * np.intp(len(targets)) + np.arange(len(targets))
-    logits = weights[:, :-1] @ hidden.T
-    logits += weights[:, -1:]
-    logits -= logits.max(axis=0)
+    logits = weights @ hidden.T
+    # No feature exceeds 1, so the weights tell whether the exponentials need to be guarded.
+    if np.abs(weights).sum(axis=1).max() > _SAFE_LOGIT:
+        logits -= logits.max(axis=0)
     chosen = logits.take(cells)
     errors = np.exp(logits, out=logits)
-    totals = errors.sum(axis=0)
+    totals = np.ones(len(errors), np.float32) @ errors
     if gradient is None:
         return chosen - np.log(totals), None
-    errors /= totals
+    errors *= 1 / totals
     errors.ravel()[cells] -= 1
-    gradient[:, :-1], gradient[:, -1] = errors @ hidden, errors.sum(axis=1)
+    np.matmul(errors, hidden, out=gradient)
     return chosen - np.log(totals), errors.T @ weights[:, :-1]
 
 
@@ -82,8 +84,9 @@ class Network:
             weights[:] = random.normal(0, 0.5 / math.sqrt(width), weights.shape)
         # Each feature starts with a memory of its own, from one step to about fifty.
         network.bias[:width, 0] = np.linspace(-1, 4, width)
-        network.classes[:, -1] = np.log(np.add.reduceat(mass, bounds[:-1]))
-        network.units[:, -1] = np.log(mass)
+        class_mass = np.add.reduceat(mass, bounds[:-1])
+        network.classes[:, -1] = np.log(class_mass / mass.sum())
+        network.units[:, -1] = np.log(mass / class_mass[network.class_of])
         return network
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
@@ -92,36 +95,47 @@ class Network:
         gates = self.entry @ embedded.transpose(0, 2, 1)
         gates += self.bias
         goes_on = (inputs != self.end).astype(np.float32)
-        before, recalled, after = np.empty((3, len(inputs), *state.shape), np.float32)
-        for step, gate in enumerate(gates):
+        before, after = np.empty((2, len(inputs), *state.shape), np.float32)
+        memories = np.empty_like(gates)
+        switches, updates, resets = gates[:, :-width], gates[:, :width], gates[:, width:-width]
+        for step, (switch, proposal) in enumerate(zip(switches, gates[:, -width:])):
             state = np.multiply(state, goes_on[step], out=before[step])
-            memory = self.recurrence @ state
-            gate[:-width] = 0.5 + 0.5 * np.tanh(0.5 * (gate[:-width] + memory[:-width]))
-            update, reset, proposal = gate.reshape(3, width, -1)
-            recalled[step] = memory[-width:]
-            np.tanh(proposal + reset * recalled[step], out=proposal)
-            state = np.add(proposal, update * (state - proposal), out=after[step])
-        return after, (embedded, gates, goes_on, before, recalled)
+            memory = np.matmul(self.recurrence, state, out=memories[step])
+            # The logistic function of both gates, in place.
+            switch += memory[:-width]
+            switch *= 0.5
+            np.tanh(switch, out=switch)
+            switch += 1
+            switch *= 0.5
+            proposal += resets[step] * memory[-width:]
+            np.tanh(proposal, out=proposal)
+            state = np.subtract(state, proposal, out=after[step])
+            state *= updates[step]
+            state += proposal
+        return after, (embedded, gates, goes_on, before, memories[:, -width:])
 
     def _backward(self, inputs: np.ndarray, trace: tuple, d_after: np.ndarray, gradient: "Network"):
         embedded, gates, goes_on, before, recalled = trace
-        d_gates, d_memory = np.empty((2, *gates.shape), np.float32)
-        carried = 0
+        d_gates = np.empty_like(gates[0])
+        d_update, d_reset, d_proposal = d_gates.reshape(3, self.width, -1)
+        d_embedded, carried = np.empty((self.width, *inputs.shape)), 0
+        for sums in (gradient.entry, gradient.recurrence, gradient.bias):
+            sums[:] = 0
         for step in reversed(range(len(gates))):
             update, reset, proposal = gates[step].reshape(3, self.width, -1)
-            d_update, d_reset, d_proposal = d_gates[step].reshape(3, self.width, -1)
             d_state = d_after[step] + carried
-            d_new = d_state * (1 - update)
-            d_proposal[:] = d_new * (1 - proposal * proposal)
-            d_update[:] = d_new * update * (before[step] - proposal)
-            d_memory[step, -self.width :] = d_recalled = d_proposal * reset
-            d_reset[:] = d_recalled * recalled[step] * (1 - reset)
-            d_memory[step, : -self.width] = d_gates[step, : -self.width]
-            carried = (d_state * update + self.recurrence.T @ d_memory[step]) * goes_on[step]
-        gradient.recurrence[:] = (d_memory @ before.transpose(0, 2, 1)).sum(axis=0)
-        gradient.entry[:] = (d_gates @ embedded).sum(axis=0)
-        gradient.bias[:, 0] = d_gates.sum(axis=(0, 2))
-        for feature, d_input in enumerate((self.entry.T @ d_gates).transpose(1, 0, 2)):
+            d_kept = d_state * update
+            np.multiply(d_state - d_kept, 1 - proposal * proposal, out=d_proposal)
+            np.multiply(d_kept - d_kept * update, before[step] - proposal, out=d_update)
+            d_recalled = d_proposal * reset
+            np.multiply(d_recalled - d_recalled * reset, recalled[step], out=d_reset)
+            gradient.entry += d_gates @ embedded[step]
+            gradient.bias += d_gates @ np.ones((inputs.shape[1], 1), np.float32)
+            d_embedded[:, step] = self.entry.T @ d_gates
+            d_proposal[:] = d_recalled
+            gradient.recurrence += d_gates @ before[step].T
+            carried = (d_kept + self.recurrence.T @ d_gates) * goes_on[step]
+        for feature, d_input in enumerate(d_embedded):
             sums = np.bincount(inputs.ravel(), d_input.ravel(), len(self.embedding))
             gradient.embedding[:, feature] = sums
 
@@ -164,10 +178,12 @@ class Network:
         # The unit before the very first is the very last, which is an end as it should be.
         inputs = units.take(np.minimum(places, ends) - 1).astype(np.intp)
         after, trace = self._forward(inputs, state)
-        hidden = after.transpose(0, 2, 1).reshape(-1, self.width)
-        scores, d_counted = self._predict(hidden.take(counted, 0), targets, gradient)
+        hidden = np.ones((*places.shape, self.width + 1), np.float32)
+        hidden[..., :-1] = after.transpose(0, 2, 1)
+        hidden = hidden.reshape(places.size, -1).take(counted, 0)
+        scores, d_counted = self._predict(hidden, targets, gradient)
         if gradient:
-            d_hidden = np.zeros_like(hidden)
+            d_hidden = np.zeros((places.size, self.width), np.float32)
             d_hidden[counted] = d_counted
             d_after = d_hidden.reshape(*places.shape, -1).transpose(0, 2, 1)
             self._backward(inputs, trace, np.ascontiguousarray(d_after), gradient)

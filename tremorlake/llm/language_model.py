@@ -11,7 +11,7 @@ copy of the round's network, and the average of the copies starts the next round
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,17 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import prefix_sums, segment_sums, string_bytes
 from tremorlake.llm.gru import Network
-from tremorlake.llm.tasks import per_chunk, per_text
+from tremorlake.llm.tasks import chunks, per_chunk, per_text
 from tremorlake.llm.words import split_words
 from tremorlake.sources.storage import materialize
 
 # No word is empty, so this can stand for the end of a document among them.
 _END = ""
 _CHUNK_BYTES = 8 * 2**20
+# The network takes the units of this much text at once, so that long documents run side by side.
+_NETWORK_BYTES = 64 * 2**20
+# Rarer words are never looked up, which bounds how many one task has to rank.
+_MIN_LOOKUP_SHARE = 2**-23
 # Weight changes are summed in this fixed point, so that their order doesn't matter.
 _FIXED_POINT = 2**24
 
@@ -121,12 +125,13 @@ def _ending_mass(counts: DataFrame, endings: int) -> np.ndarray:
 
 
 def _vocabulary(
-    counts: DataFrame, documents: int, settings: LanguageModelSettings
+    counts: DataFrame, tokens: int, documents: int, settings: LanguageModelSettings
 ) -> tuple[Vocabulary, np.ndarray]:
     """The vocabulary, and the smoothed count of each of its units, which are in falling order."""
     # Leaving very long words to the join bounds the bytes of the lookup as well as its rows.
     short = counts.where(F.octet_length("word").between(1, 64))
-    frequent = short.orderBy(F.desc("n"), "word").limit(settings.lookup_words - 1)
+    common = short.where(F.col("n") >= tokens * _MIN_LOOKUP_SHARE)
+    frequent = common.orderBy(F.desc("n"), "word").limit(settings.lookup_words - 1)
     frequent = materialize(frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words = pa.concat_arrays([pa.array([_END]), *frequent["word"].cast(pa.string()).chunks])
     word_counts = np.append(documents, frequent["n"].to_numpy())
@@ -176,12 +181,13 @@ def fit_language_model(
     is_end = F.col("word") == _END
     totals = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n")))).first()
     tokens, distinct_tokens, documents = (total or 0 for total in totals)
-    vocabulary, mass = _vocabulary(counts, documents, settings)
+    vocabulary, mass = _vocabulary(counts, tokens, documents, settings)
+    own_words = replace(vocabulary, words=vocabulary.words[: settings.network_words])
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         words = split_words(texts, lower=True)
         distinct, indices = words.encode()
-        units, bounds = vocabulary.ended(vocabulary.look_up(distinct)[1][indices], words.bounds)
+        units, bounds = vocabulary.ended(own_words.look_up(distinct)[1][indices], words.bounds)
         buffers = [None, pa.py_buffer(bounds * units.itemsize), pa.py_buffer(units)]
         return [pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)]
 
@@ -212,7 +218,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     vocabulary, network, log_mass = model.vocabulary, model.network, np.log10(model.unit_mass)
 
-    def read(texts: pa.Array) -> list:
+    def count(texts: pa.Array) -> list:
         words = split_words(texts, lower=True)
         distinct, indices = words.encode()
         ranks, units = vocabulary.look_up(distinct)
@@ -221,26 +227,32 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         # Rare words count as unseen for now; the join below adds what their counts are worth.
         log_counts = np.log10(np.where(ranks < 0, 0, vocabulary.counts[ranks]) + 0.5)[indices]
         units, bounds = vocabulary.ended(units[indices], words.bounds)
-        log_units = network.log_likelihoods(units, bounds) / math.log(10)
         return [
+            units,
             words.counts + 1,
             words.counts - n_rare + (vocabulary.counts[0] > 0),
             segment_sums(log_counts, words.bounds) + math.log10(vocabulary.counts[0] + 0.5),
-            log_units - segment_sums(log_mass[units], bounds),
+            segment_sums(log_mass[units], bounds),
             pa.ListArray.from_arrays(prefix_sums(n_rare), distinct.take(indices[rare])),
         ]
 
+    def read(texts: pa.Array) -> list:
+        *numbers, rare = zip(*(count(texts[chunk]) for chunk in chunks(texts, _CHUNK_BYTES)))
+        units, n_tokens, n_known, log_counts, log_masses = map(np.concatenate, numbers)
+        log_units = network.log_likelihoods(units, prefix_sums(n_tokens)) / math.log(10)
+        return [n_tokens, n_known, log_counts, log_units - log_masses, pa.concat_arrays(rare)]
+
     fields = "n_tokens bigint, n_known bigint, log_counts double, log_scale double, "
     fields += "rare array<string>"
     partial = docs.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
-        per_text(read, fields, chunk_bytes=_CHUNK_BYTES).alias("read"),
+        per_text(read, fields, chunk_bytes=_NETWORK_BYTES).alias("read"),
     )
     partial = materialize(partial.select("row", "doc_id", "read.*"))
     rare = partial.select("row", F.explode("rare").alias("word"))
     seen = (
-        rare.join(model.counts, "word")
+        rare.join(model.counts.hint("shuffle_hash"), "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_seen"), F.sum(F.log10(2 * F.col("n") + 1)).alias("gain"))
     )
