@@ -4,6 +4,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
+from tests.samples import GROWING_TABLES, deliver
 from tremorlake.jobs.dashboard import dashboard_refresh
 from tremorlake.jobs.insights import dashboard_model_insights, refresh_insights
 from tremorlake.jobs.validation import validation_report
@@ -73,3 +74,11 @@ def test_the_refresh_alone_shows_what_was_stored_last(spark, warehouse):
         checks = small_table(spark, [("V1", passed)], "check_id string, passed boolean")
         warehouse.save_reports("validation", {"checks": checks})
         assert_rows(refresh_insights(spark, warehouse.root), [("checks", "V1", "passed", passed)])
+
+
+def test_a_system_without_data_shows_zeros_and_nulls(spark, data_dir):
+    for table in GROWING_TABLES:
+        deliver(data_dir, table, [])
+    values = dashboard_model_insights(spark, data_dir)
+    assert_rows(values.groupBy("panel").count(), [("summary", 6), ("features", 8), ("checks", 16)])
+    assert set(rows_of(values.where("panel != 'checks'"), "value")) == {(0,), (None,)}
