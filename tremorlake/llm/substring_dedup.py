@@ -43,12 +43,15 @@ _DIGESTS = "row bigint, start int, end int, digest binary"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept_text string, "
 _RESULT += "removed array<struct<start: int, end: int>>"
 _TWINS_IN_PACK = 4_096
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def _finish_step(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free the shuffles behind it."""
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 
@@ -121,16 +124,16 @@ def _compact(passages: DataFrame) -> DataFrame:
     """The paths that two walks share without branching, from their `first` to their `last` node."""
     walks = ["row", "twin_row", "shift"]
     shifted = passages.withColumn("shift", F.col("twin_position") - F.col("position"))
-
-    def at(node: str, side: str) -> DataFrame:
-        # Leading with a hash lets the join's sort decide by its first eight bytes.
-        ends = shifted.select(*walks, F.expr(node).alias("node"), F.lit(True).alias(side))
-        return ends.withColumn("hash", F.xxhash64(*walks, "node"))
-
-    nodes = at("position", "leaves").join(
-        at("position + 1", "enters"), ["hash", *walks, "node"], "full"
+    leaving = shifted.select(*walks, F.col("position").alias("node")).alias("leaving")
+    entering = shifted.select(*walks, (F.col("position") + 1).alias("node")).alias("entering")
+    sides = [[F.col(f"{way}.{key}") for key in leaving.columns] for way in ("leaving", "entering")]
+    # Leading with a hash lets the join's sort decide by its first eight bytes.
+    keys = zip(*([F.xxhash64(*side), *side] for side in sides))
+    nodes = leaving.join(entering, [first == second for first, second in keys], "full")
+    junctions = nodes.where("leaving.node IS NULL OR entering.node IS NULL").select(
+        *(F.coalesce(*both).alias(name) for name, *both in zip(leaving.columns, *sides)),
+        F.isnotnull("leaving.node").alias("leaves"),
     )
-    junctions = nodes.where("leaves IS NULL OR enters IS NULL")
     following = F.lead("node").over(Window.partitionBy(*walks).orderBy("node"))
     paths = junctions.withColumn("last", following).where("leaves")
     return paths.select(*walks, F.col("node").alias("first"), "last")
@@ -200,7 +203,7 @@ def remove_repeated_spans(docs: DataFrame, k: int, bucket_bytes: int = BUCKET_BY
     if k < 1:
         raise ValueError("k must be at least 1")
     # Being stored, the numbers are the same for all later steps and for the retries of their tasks.
-    texts = materialize(
+    texts = _finish_step(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
