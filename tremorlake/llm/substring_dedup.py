@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import run_bounds
-from tremorlake.llm.tasks import arrow_schema, per_chunk
+from tremorlake.llm.tasks import CHUNK_BYTES, arrow_schema, per_chunk
 from tremorlake.llm.words import split_words
 from tremorlake.operators.joins import lookup_join
 from tremorlake.session import session_settings, shuffle_width
@@ -46,6 +46,7 @@ _TWINS_IN_PACK = 4_096
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
 }
 
 
@@ -116,7 +117,7 @@ def _repeated_edges(texts: DataFrame, k: int, bucket_bytes: int) -> DataFrame:
         return pa.table([*own, *twins], schema=schema)
 
     pack = partial(_pack_edges, k=k, buckets=buckets)
-    packs = per_chunk(texts.select("row", "text"), pack, _PACKS, chunk_bytes=4 * 2**20)
+    packs = per_chunk(texts.select("row", "text"), pack, _PACKS)
     return packs.groupBy("bucket").applyInArrow(find_twins, _PASSAGES)
 
 
