@@ -9,8 +9,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,14 +45,19 @@ def _is_job(function: Callable) -> bool:
     )
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs of one module by their names."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: function for name, function in functions if _is_job(function)}
+
+
 def find_jobs() -> dict[str, Job]:
     """Every job by its name."""
     jobs = {}
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"{__package__}.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-            jobs.update(member for member in functions if _is_job(member[1]))
+            jobs |= jobs_of(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
@@ -66,11 +72,11 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {"type": kind, "default": parameter.default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser("tremorlake", description="Earthquake catalogue jobs.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser with a subcommand for each of the jobs, by default those of `JOB_PACKAGES`."""
+    parser = argparse.ArgumentParser("tremorlake", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -81,9 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, shown_rows, result_dir = (arguments.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 from typing import NamedTuple
 
@@ -53,6 +53,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, which should be few, in order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+
+
 def folder_size(spark: SparkSession, path: str) -> FolderSize:
     """The size of a folder, which is nothing if it doesn't exist."""
     file_system, location = _locate(spark, path)
@@ -93,6 +99,16 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def compute_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier run has stored under `folder`, else those of `compute`, stored.
+
+    Every attempt has a subfolder of its own, so what a stopped one left is never read or removed.
+    """
+    if finished := matching(spark, f"{folder}/attempt-*/_SUCCESS"):
+        return spark.read.parquet(finished[0].removesuffix("/_SUCCESS"))
+    return materialize(compute(), f"{folder}/attempt-{uuid.uuid4().hex}")
+
+
 def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the rows computes along the way."""
     observation = Observation()
