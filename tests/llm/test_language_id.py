@@ -76,6 +76,15 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, mo
     assert scores[:6] == pytest.approx([0] * 4 + [1, 1], abs=1e-3) and 0.5 <= scores[6] <= 1
 
 
+def test_noise_and_unlearned_languages_are_rejected_but_a_borrowed_phrase_is_not(spark, model):
+    strange = [prose(30, 6, parts) for parts in ("hyvä päi tä nen", "да ро ше го", "qz xv jw")]
+    borrowing = f"{prose(30, 7, SYLLABLES['aa'])} {prose(3, 8, 'qz xv jw')}"
+    docs = documents(spark, [*strange, borrowing])
+    predicted = rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "score")
+    assert all(lang in model.languages and score < 0.01 for _, lang, score in predicted[:3])
+    assert rows_of(keep_identified(docs, model, 0.5), "text") == [(borrowing,)]
+
+
 def test_rejected_rows_go_and_the_others_stay_as_they_are(spark, model):
     docs = with_clashes(documents(spark, ["komi", "komi", "42", None], [None, None, 1, 2]), "score")
     kept = keep_identified(docs, model, 0)
@@ -89,7 +98,7 @@ def test_rejected_rows_go_and_the_others_stay_as_they_are(spark, model):
 )
 def test_no_languages_and_tied_languages(spark, rows, expected):
     model = fit_language_identifier(labelled(spark, rows))
-    predicted = identify_languages(documents(spark, ["some words"]), model)
+    predicted = identify_languages(documents(spark, ["same same same"]), model)
     assert rows_of(predicted, "lang_pred", "score") == [expected]
 
 

@@ -3,6 +3,8 @@
 Each language has its own probabilities for the same fixed pieces. A text's probability is the sum
 over all ways to cut it into pieces, which the forward algorithm gives exactly. No piece crosses a
 word, so that sum is a product over the words, and each distinct word of a chunk is worked out once.
+One more model, in which all pieces are equally likely, stands for whatever wasn't learned. Without
+it, noise and unknown languages would be given to the nearest language with full confidence.
 
 Training is expectation-maximisation on the word counts of all labelled documents: tasks find the
 expected uses of the pieces, and Spark adds them up.
@@ -37,6 +39,8 @@ _CHUNK_BYTES = 8 * 2**20
 _LATTICE_CELLS = 2**19
 # What every language gives to the average of all, so that a borrowed word can't rule it out.
 _BORROWED_SHARE = 0.01
+# The prior odds of no learned language against any one. A stray name or code doesn't outweigh them.
+_UNLEARNED_ODDS = 1e-9
 
 
 def read_pieces(path: str | None = None) -> list[bytes]:
@@ -61,24 +65,28 @@ class LanguageIdentifier:
     log_pieces: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The natural log-probability of the letters of each text (rows) in each language."""
+        """The natural log-probability of each text (rows) in each language, and last in none."""
+        uniform = np.full(self.trie.size, -np.log(self.trie.size))
+        log_pieces = np.column_stack([self.log_pieces, uniform])
         words = plain_words(texts, digits=False)
         distinct, indices = words.encode()
-        by_word = np.zeros((len(distinct), len(self.languages)))
-        for block in chunks(distinct, _LATTICE_CELLS // len(self.languages)):
-            by_word[block] = Lattice(distinct[block], self.trie).log_likelihoods(self.log_pieces)
+        by_word = np.zeros((len(distinct), log_pieces.shape[1]))
+        for block in chunks(distinct, _LATTICE_CELLS // log_pieces.shape[1]):
+            by_word[block] = Lattice(distinct[block], self.trie).log_likelihoods(log_pieces)
         return np.stack([segment_sums(column[indices], words.bounds) for column in by_word.T], 1)
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's likeliest language and its probability, all being equally likely before."""
+        """Each text's likeliest language, and its probability against the others and none."""
         names = pa.array([UNDETERMINED, *self.languages])
         best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
         if self.languages and lettered.true_count:
             likelihoods = self.log_likelihoods(texts.filter(lettered))
+            likelihoods[:, -1] += np.log(_UNLEARNED_ODDS)
+            odds = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
             judged = lettered.to_numpy(zero_copy_only=False)
-            best[judged] = likelihoods.argmax(axis=1) + 1
-            scores[judged] = 1 / np.exp(likelihoods.T - likelihoods.max(axis=1)).sum(axis=0)
+            best[judged] = likelihoods[:, :-1].argmax(axis=1) + 1
+            scores[judged] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         return names.take(best), scores
 
 
@@ -142,8 +150,9 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     """Add `lang_pred` and its probability `score`, from each row's whole `text` and nothing else.
 
     A text that is null or has no letter is `und` with score 0, and so is every text for a model
-    that learned no language. Ties go to the language first in the alphabet. Every row is judged by
-    itself, without a shuffle. Columns that have the name of an added one are replaced.
+    that learned no language. Noise and unlearned languages get the nearest language, with a score
+    near 0. Ties go to the language first in the alphabet. Every row is judged by itself, without a
+    shuffle. Columns that have the name of an added one are replaced.
     """
     return unwrap(_predicted(docs, model), "lang_pred", "score")
 
