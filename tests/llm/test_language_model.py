@@ -11,7 +11,12 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashes, words_of
 from tremorlake.llm import gru
 from tremorlake.llm.gru import Network
-from tremorlake.llm.language_model import LanguageModelSettings, fit_language_model, score_documents
+from tremorlake.llm.language_model import (
+    LanguageModelSettings,
+    deal_to_shards,
+    fit_language_model,
+    score_documents,
+)
 from tremorlake.llm.queries import language_model_scores
 from tremorlake.llm.tables import DOCUMENTS
 from tremorlake.session import session_settings
@@ -119,6 +124,12 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, model):
     assert (again.network.parameters == model.network.parameters).all()
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_all_shards(spark):
+    encoded = spark.range(1203).selectExpr("if(id < 800, id, -1) AS `order`", "X'0100' AS units")
+    loads = deal_to_shards(encoded, 8).groupBy("shard").sum("copies")
+    assert_rows(loads, [(shard, 151 if shard in (7, 0, 1) else 150) for shard in range(8)])
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     model = fit_language_model(documents(spark, []), SMALL)
     scored = score_documents(documents(spark, ["a b"]), model)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import prefix_sums, segment_sums, string_bytes
 from tremorlake.llm.gru import Network
+from tremorlake.llm.rows import has_repeats
 from tremorlake.llm.tasks import chunks, per_chunk, per_text
 from tremorlake.llm.words import split_words
 from tremorlake.sources.storage import materialize
@@ -146,13 +147,33 @@ def _vocabulary(
     return Vocabulary(words, word_counts, *units), mass[falling]
 
 
+def deal_to_shards(encoded: DataFrame, shards: int) -> DataFrame:
+    """Documents (`order`, `units`) with a `shard`, and the number of `copies` that it reads.
+
+    Repeated rows are merged and their copies dealt in turn, so that they overload no shard. The
+    units are only shuffled for this if any row is repeated.
+    """
+    if has_repeats(encoded, "order"):
+        merged = materialize(encoded.groupBy("order", "units").count())
+    else:
+        merged = encoded.withColumn("count", F.lit(1))
+    return merged.selectExpr("*", f"explode(sequence(1, least(count, {shards}))) turn").selectExpr(
+        "`order`",
+        "units",
+        f"(pmod(`order`, {shards}) + turn - 1) % {shards} AS shard",
+        f"(count - turn) div {shards} + 1 AS copies",
+    )
+
+
 def _train_round(
     shards: DataFrame, network: Network, rate: float, settings: LanguageModelSettings
 ) -> Network:
     """Train one copy of the network on each shard, and average them by their tokens."""
 
     def train(shard: pa.Table) -> pa.Table:
-        content, _ = string_bytes(shard.sort_by("order")["units"].combine_chunks())
+        shard = shard.sort_by("order")
+        readings = np.repeat(np.arange(shard.num_rows), shard["copies"].to_numpy())
+        content, _ = string_bytes(shard["units"].take(readings).combine_chunks())
         units = np.frombuffer(content.tobytes(), np.uint16)
         trained = network.trained(units, settings.updates, settings.steps, rate)
         # A last, constant change of 1 adds up to the total weight.
@@ -198,14 +219,15 @@ def fit_language_model(
             order.alias("order"),
             per_text(encode, "units binary", chunk_bytes=_CHUNK_BYTES)["units"].alias("units"),
         )
-    ).withColumn("shard", F.pmod("order", F.lit(shards * settings.rounds)))
+    )
+    dealt = deal_to_shards(encoded, shards * settings.rounds)
 
     end = int(vocabulary.word_units[0])
     network = Network.from_frequencies(mass, end, settings.width, settings.seed)
     for number in range(settings.rounds):
-        dealt = encoded.where(F.col("shard") % settings.rounds == number)
+        due = dealt.where(F.col("shard") % settings.rounds == number)
         rate = settings.learning_rate * (1 - number / settings.rounds)
-        network = _train_round(dealt.repartition(shards, "shard"), network, rate, settings)
+        network = _train_round(due.repartition(shards, "shard"), network, rate, settings)
     return LanguageModel(counts, tokens, distinct_tokens, vocabulary, mass, network)
 
 

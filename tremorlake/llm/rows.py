@@ -1,4 +1,4 @@
-"""Carrying a caller's columns through an operator, whatever they are called."""
+"""Carrying a caller's rows through an operator, whatever their columns, repeated or not."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def unwrap(wrapped: DataFrame, *added: str) -> DataFrame:
     """The wrapped columns again, then the `added` ones, which replace any of the same name."""
     names = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in added]
     return wrapped.select(*(F.col("row")[name].alias(name) for name in names), *added)
+
+
+def has_repeats(rows: DataFrame, key: str) -> bool:
+    """Whether any value of the column occurs twice. Only that column is read."""
+    return not rows.groupBy(key).count().where("count > 1").isEmpty()
