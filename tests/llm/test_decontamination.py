@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,13 @@ def test_skipping_windows_loses_no_match():
     assert 20 < sum(map(len, found)) < len(texts)
 
 
+def test_an_item_quoted_over_and_over_is_verified_once(monkeypatch):
+    index = BenchmarkIndex(pa.table({"item_id": range(4), "text": ITEMS}), MatchSettings())
+    monkeypatch.setattr(index, "_similarity", verify := Mock(wraps=index._similarity))
+    [[matches]] = index.matches(pa.array([" ".join(["quote", *[ITEMS[1]] * 500])]))
+    assert matches == [(1, 1, 31, 0, 1.0)] and verify.call_count == 1
+
+
 @pytest.mark.parametrize("index_bytes", [400, 2**20])
 def test_items_are_found_anywhere_and_in_any_format(spark, index_bytes):
     shouted = "!!\n".join(ITEMS[0].upper().split())

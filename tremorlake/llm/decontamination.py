@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,16 @@ class MatchSettings:
     index_bytes: int = 8 * 2**20
 
 
+class Match(NamedTuple):
+    """The words of a text, from `start` up to `end`, that resemble a benchmark item."""
+
+    item_id: int | None
+    start: int
+    end: int
+    distance: int
+    similarity: float
+
+
 class Shingles:
     """The hash and weight of each shingle of several texts, and the `bounds` between the texts."""
 
@@ -145,26 +156,30 @@ class BenchmarkIndex:
                 yield np.hstack(batch)
                 batch = []
 
-    def matches(self, texts: pa.Array) -> list[list[list[tuple]]]:
+    def _similarity(self, window: Counter, item: int) -> float:
+        wanted = self.shingles.bag(self.starts[item], self.ends[item])
+        shared = (window & wanted).total()
+        return shared / (window.total() + wanted.total() - shared)
+
+    def matches(self, texts: pa.Array) -> list[list[list[Match]]]:
         """For each text, the best window for every item that it holds."""
-        shingles, best = Shingles(texts, self.settings.shingle_words), {}
+        shingles = Shingles(texts, self.settings.shingle_words)
+        found = [{} for _ in range(len(texts))]
         for starts, ends, sizes in self._windows(shingles):
             close = self.index.search(shingles.fingerprints(starts, ends), sizes)
-            for window, item, distance in close.tolist():
-                own = shingles.bag(starts[window], ends[window])
-                wanted = self.shingles.bag(self.starts[item], self.ends[item])
-                shared = (own & wanted).total()
-                similarity = shared / (own.total() + wanted.total() - shared)
-                pair = shingles.texts[starts[window]], item
-                if similarity >= self.settings.min_similarity:
-                    if pair not in best or similarity > best[pair][-1]:
-                        best[pair] = starts[window], ends[window], distance, similarity
-        found = [[] for _ in range(len(texts))]
-        for (text, item), (start, end, *measures) in best.items():
-            first = shingles.bounds[text]
-            last_word = end - first + self.settings.shingle_words - 1
-            found[text].append((self.ids[item], start - first, last_word, *measures))
-        return [found]
+            # The nearest come first, so a text's first exact quote spares all its other windows.
+            for window, item, distance in close[np.argsort(close[:, 2], kind="stable")].tolist():
+                text = shingles.texts[starts[window]]
+                best = found[text].get(item)
+                if best and best.similarity == 1:
+                    continue
+                similarity = self._similarity(shingles.bag(starts[window], ends[window]), item)
+                start = starts[window] - shingles.bounds[text]
+                is_better = not best or (similarity, -start) > (best.similarity, -best.start)
+                if is_better and similarity >= self.settings.min_similarity:
+                    end = ends[window] - shingles.bounds[text] + self.settings.shingle_words - 1
+                    found[text][item] = Match(self.ids[item], start, end, distance, similarity)
+        return [[list(by_item.values()) for by_item in found]]
 
 
 def _matched(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
