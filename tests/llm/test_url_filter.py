@@ -70,6 +70,16 @@ def test_a_site_is_taken_literally_and_needs_no_path(spark):
     assert [row[1] for row in rows_of(judged, "page_id", "verdict")] == [BLOCK] * 2 + ["allow"] * 2
 
 
+def test_no_other_spelling_gets_past_a_rule_once_disguises_are_removed(spark):
+    # Made-up addresses; the user and password are no one's.
+    disguised = ["me:pw@a.org:8080/en/", "A.org./%65n/x", "%41.org//en/.", "a.org/x/../../en/y/.."]
+    others = ["a.org/en", "a.org/en/../x", "a.org@b.org/en/", "a.org/%ff/en/", "a.org"]
+    rows = pages(spark, [*(f"http://{address}" for address in disguised + others), None])
+    for undisguise, expected in [(False, [(5,)]), (True, [(0,), (1,), (2,), (3,)])]:
+        judged = judge_urls(rows, site_rules([(BLOCK, "a.org", "/en/")]), undisguise=undisguise)
+        assert rows_of(judged.where(judged.verdict == BLOCK), "page_id") == expected
+
+
 def test_clashing_columns_no_rules_and_no_rows(spark):
     rows = with_clashes(pages(spark, ["http://a.org/"]), "Verdict", "outcome", "row")
     judged = judge_urls(rows, [], default=BLOCK)

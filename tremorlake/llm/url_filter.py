@@ -5,10 +5,12 @@ byte of the URL moves all of them at once with a shift and two masks (Shift-And)
 linear in the URL's length and no glob can cause backtracking. Nothing is shuffled.
 """
 
+import posixpath
 import re
 import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import string_bytes
 from tremorlake.llm.rows import unwrap, wrap
-from tremorlake.llm.tasks import per_text
+from tremorlake.llm.tasks import per_text, valid_text
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -109,22 +111,38 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -> DataFrame:
+def undisguised(address: str) -> str:
+    """A host and path without user, port, final dot, percent escapes, and empty or dot segments."""
+    authority, _, path = address.partition("/")
+    host = unquote(re.sub(r":\d*\Z", "", authority.rpartition("@")[2])).lower().rstrip(".")
+    path = unquote(path)
+    is_folder = bool(address) and path.rpartition("/")[2] in ("", ".", "..")
+    return host + posixpath.normpath(f"/{path.lstrip('/')}").rstrip("/") + "/" * is_folder
+
+
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, undisguise: bool = False
+) -> DataFrame:
     """Add the `host` and `path` of each row's `url`, and the `rule`, `verdict` and `glob` for it.
 
     The first rule of the list that matches decides. Without one, the verdict is `default` and rule
     and glob are null. A null URL, or one without `://`, has an empty host and path; long ones are
     read to their end. Every row is judged by itself, also a repeated one. Columns that have the
     name of an added one are replaced, and all others are kept.
+
+    With `undisguise`, the rules meet the `undisguised` address, so that no other spelling of a page
+    gets past them. The columns `host` and `path` still show it as it was written.
     """
     automaton = GlobAutomaton([rule.glob for rule in rules])
     outcomes = [(rule.name, rule.verdict, rule.glob) for rule in rules] + [(None, default, None)]
 
     def judge(canonical: pa.Array) -> list[pa.Array]:
+        if undisguise:
+            canonical = pa.array(map(undisguised, canonical.to_pylist()), pa.string())
         chosen = automaton.first_matches(canonical)
         return [pa.array(column, pa.string()).take(chosen) for column in zip(*outcomes)]
 
-    host, path = host_and_path(F.col("url"))
+    host, path = host_and_path(valid_text("url"))
     outcome = per_text(judge, "rule string, verdict string, glob string", F.concat("host", "path"))
     judged = wrap(pages, host=host, path=path).withColumn("outcome", outcome)
     return unwrap(judged.select("*", "outcome.*"), "host", "path", "rule", "verdict", "glob")
