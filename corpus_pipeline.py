@@ -3,6 +3,8 @@
 Each stage takes all that the one before it kept. All but the last return the columns they got.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.llm import recipe
@@ -12,7 +14,7 @@ from tremorlake.llm.mixing import mix_corpus
 from tremorlake.llm.near_dedup import drop_near_duplicates
 from tremorlake.llm.sharding import arrange_shards, assign_shards
 from tremorlake.llm.tables import BENCHMARK, DOCUMENTS
-from tremorlake.sources.storage import materialize
+from tremorlake.sources.storage import compute_once, fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +58,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result goes to the shared folder as Parquet."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each reads the Parquet that the one before it wrote.
+
+    The results go to `work_dir`, by default a new shared folder. Given that of a run that stopped,
+    this goes on with the first unfinished stage. Other documents or settings need another folder.
+    """
+    work_dir = work_dir or fresh_folder(spark, "corpus")
     docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = compute_once(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
