@@ -1,5 +1,7 @@
 """The five stages on a corpus with planted cases, on an empty one, and with tasks that fail."""
 
+from unittest.mock import Mock
+
 import pytest
 
 import corpus_pipeline
@@ -50,6 +52,20 @@ def test_each_stage_takes_effect_and_failing_tasks_change_nothing(spark, planted
     assert rows_of(steady, "doc_id", "shard") == rows_of(docs, "doc_id", "shard")
 
 
+def test_a_stopped_run_goes_on_where_it_was(spark, planted_dir, tmp_path, monkeypatch):
+    first = Mock(wraps=lambda spark, docs, sf_dir: docs.where("doc_id >= 110"))
+
+    def run_with(condition):
+        stages = [("first", first), ("second", lambda spark, docs, sf_dir: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, planted_dir, str(tmp_path / "work"))
+
+    with pytest.raises(Exception, match="the cluster is gone"):
+        run_with("isnull(assert_true(doc_id < 120, 'the cluster is gone'))")
+    assert rows_of(run_with("doc_id < 120"), "doc_id") == [(110,), (111,)]
+    assert first.call_count == 1
+
+
 def test_an_empty_corpus(spark, data_dir):
     deliver(data_dir, DOCUMENTS, [])
     deliver(data_dir, BENCHMARK, [])
