@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table_rows, with_clashes, words_of
 from tremorlake.llm.components import component_roots
 from tremorlake.llm.hamming_trie import Tries
@@ -88,6 +88,13 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert_rows(kept.select("doc_id", "text"), [(5, a), (5, b), (None, c), (1, d)])
 
 
+def test_without_repeated_rows_no_text_is_sorted(spark):
+    a, b = prose(300, 0), prose(300, 1)
+    kept = drop_near_duplicates(documents(spark, [a, a, b, None], [2, 1, None, 3]))
+    assert "ShuffledHashJoin" in plan_of(kept) and "Window" not in plan_of(kept)
+    assert_rows(kept, [(1, a), (None, b), (3, None)])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

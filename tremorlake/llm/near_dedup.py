@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tremorlake.llm.arrays import expand_ranges, prefix_sums, run_bounds, simhash
 from tremorlake.llm.components import component_roots, unite
 from tremorlake.llm.hamming_trie import Tries
-from tremorlake.llm.rows import unwrap, wrap
+from tremorlake.llm.rows import has_repeats, unwrap, wrap
 from tremorlake.llm.tasks import per_text
 from tremorlake.llm.words import split_words
 from tremorlake.operators.joins import lookup_join
@@ -111,15 +111,13 @@ def _spanning_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataF
     return dealt.groupBy("task").applyInArrow(walk, "node bigint, target bigint")
 
 
-def _grouped(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """One row per document, with the least fingerprint of its component as `root`."""
-    prints = materialize(
-        docs.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            text_fingerprint(settings.shingle_words).alias("fingerprint"),
-        )
-    )
+def _fingerprints(docs: DataFrame, key: Column, settings: SimHashSettings) -> DataFrame:
+    fingerprint = text_fingerprint(settings.shingle_words).alias("fingerprint")
+    return materialize(docs.select(key, fingerprint))
+
+
+def _with_roots(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """Add the least fingerprint of each row's component as `root`."""
     distinct = materialize(prints.select("fingerprint").distinct())
     roots = component_roots(_spanning_links(distinct, settings))
     rooted = lookup_join(prints, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
@@ -136,7 +134,7 @@ def near_duplicate_groups(
     which links like any other. Repeated rows each get their row. A null id never names a component,
     unless that has no other. Further columns are ignored.
     """
-    grouped = materialize(_grouped(docs, settings).drop("text_hash"))
+    grouped = materialize(_with_roots(_fingerprints(docs, F.col("doc_id"), settings), settings))
     names = grouped.groupBy("root").agg(F.min("doc_id").alias("name"), F.count("*").alias("size"))
     shared = materialize(names.where("size > 1").drop("size"))
     return lookup_join(grouped, shared, ["root"], "left").select(
@@ -150,14 +148,15 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns unchanged.
 
     It is the one with the least id, null coming last. Among rows of one id, the content decides.
+    The texts pass through one hash join. They are only sorted if rows repeat in both id and text,
+    so that those collapse before the shuffle.
     """
-    order = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
-    keepers = (
-        _grouped(docs, settings)
-        .groupBy("root")
-        .agg(F.min_by(F.struct("doc_id", "text_hash"), order).alias("key"))
-    )
-    keyed = wrap(docs, key=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    single = keyed.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
-    return unwrap(single.join(keepers, "key", "left_semi"))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    prints = _fingerprints(docs, key.alias("key"), settings)
+    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key")
+    keepers = _with_roots(prints, settings).groupBy("root").agg(first)
+    keyed = wrap(docs, key=key)
+    if has_repeats(prints, "key"):
+        repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
+        keyed = keyed.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    return unwrap(keyed.join(keepers.hint("shuffle_hash"), "key", "left_semi"))
