@@ -5,7 +5,7 @@ from tremorlake.sources.keyed_table import TableSpec
 from tremorlake.sources.warehouse import FolderSpec
 
 _ARRIVAL_COLUMNS = "sent_at timestamp, partition_no bigint, offset_no bigint"
-# The tables that have a row per event are merged in this many parts.
+# The tables that have a row per event are merged in this many parts, unless created with more.
 _EVENT_BUCKETS = 16
 
 # The clean events of the last full ETL run as JSON lines, for readers outside Spark.

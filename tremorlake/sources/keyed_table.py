@@ -6,10 +6,12 @@ which is what makes retried jobs and replayed stream batches safe. A table has o
 
     <table>/layer=merged/<partitions or bucket>/   one row per key
     <table>/layer=pending/<bucket>/                deferred upserts, which every read applies
+    <table>/_buckets-<number>/                     empty; only if the number isn't the default
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -20,7 +22,7 @@ from tremorlake.operators.joins import MAX_BROADCAST_BYTES, lookup_join, measure
 from tremorlake.operators.keyed import last_per_key, require
 from tremorlake.schemas import column_names, conform
 from tremorlake.session import shuffle_width
-from tremorlake.sources.storage import exists, folder_size, read_if_present, write_empty
+from tremorlake.sources.storage import exists, folder_size, matching, read_if_present, write_empty
 
 # A bucket's pending changes are merged once they are a quarter of its size, so that rewriting stays
 # in proportion to the changes, or once they lie in so many files that reading them gets slow.
@@ -28,6 +30,8 @@ MIN_BYTES_TO_COMPACT = 8 * 2**20
 MAX_PENDING_FILES = 200
 # An upsert merges only so many buckets, the fullest, which keeps a stream's batches short.
 BUCKETS_PER_COMPACTION = 2
+# How many buckets the large tables get when they are created. Aim at a few gigabytes in each.
+BUCKETS_SETTING = "spark.tremorlake.table.buckets"
 
 
 @dataclass(frozen=True)
@@ -35,9 +39,9 @@ class TableSpec:
     """The definition of a keyed table.
 
     `partition_by` must follow from the key, so that all versions of a row share a partition. A
-    table without partitions is stored in `buckets` by a hash of its key; their number can't change
-    once it has rows. `sort_by` orders the stored rows, descending where a name starts with '-'; by
-    default the key.
+    table without partitions is stored in `buckets` by a hash of its key. If those are several,
+    `BUCKETS_SETTING` can give a new table another number. `sort_by` orders the stored rows,
+    descending where a name starts with '-'; by default the key.
     """
 
     name: str
@@ -75,6 +79,16 @@ class KeyedTable:
         self._merged, self._pending = f"{path}/layer=merged", f"{path}/layer=pending"
         self._partitioning = list(spec.partition_by or ("bucket",))
 
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets that the table was created with, or else would be now."""
+        if self.spec.buckets == 1:
+            return 1
+        if noted := matching(self.spark, f"{self.path}/_buckets-*"):
+            return int(noted[0].rpartition("-")[2])
+        wanted = self.spark.conf.get(BUCKETS_SETTING, None)
+        return int(wanted) if wanted and not self.exists() else self.spec.buckets
+
     def exists(self) -> bool:
         """Whether a write of at least one row has ever run to its end."""
         # What a failed write leaves behind is hidden: its name starts with a dot or an underscore.
@@ -159,14 +173,18 @@ class KeyedTable:
         self._delete(self._with_bucket(typed), lambda rows: rows.join(typed, key, "anti"))
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*self.spec.key), F.lit(self.spec.buckets)).cast("int")
-        return rows.withColumn("bucket", bucket if self.spec.buckets > 1 else F.lit(0))
+        bucket = F.pmod(F.xxhash64(*self.spec.key), F.lit(self.buckets)).cast("int")
+        return rows.withColumn("bucket", bucket if self.buckets > 1 else F.lit(0))
 
     def _layer(self, path: str) -> DataFrame:
         schema = f"{self.spec.schema}, bucket int"
         return read_if_present(self.spark, path, schema).select(column_names(schema))
 
     def _accepted(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are stored. The first to be accepted fix the number of buckets."""
+        note = f"{self.path}/_buckets-{self.buckets}"
+        if self.buckets != self.spec.buckets and not exists(self.spark, note):
+            write_empty(self.read(), [note])
         return self._with_bucket(require(conform(rows, self.spec.schema), self.spec.key))
 
     def _apply(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -209,7 +227,7 @@ class KeyedTable:
     def _pending_buckets(self) -> list[int]:
         if not exists(self.spark, self._pending):
             return []
-        buckets = range(self.spec.buckets)
+        buckets = range(self.buckets)
         return [bucket for bucket in buckets if exists(self.spark, self._pending_of(bucket))]
 
     def _pending_of(self, bucket: int) -> str:
@@ -219,9 +237,9 @@ class KeyedTable:
         in_all = folder_size(self.spark, self._pending)
         if in_all.bytes < MIN_BYTES_TO_COMPACT and in_all.files < self._max_pending_files:
             return []
-        merged_bytes = folder_size(self.spark, self._merged).bytes / self.spec.buckets
+        merged_bytes = folder_size(self.spark, self._merged).bytes / self.buckets
         enough = max(merged_bytes / 4, MIN_BYTES_TO_COMPACT)
-        sizes = [folder_size(self.spark, self._pending_of(n)) for n in range(self.spec.buckets)]
+        sizes = [folder_size(self.spark, self._pending_of(n)) for n in range(self.buckets)]
         fill = [max(size.bytes / enough, size.files / self._max_pending_files) for size in sizes]
         fullest = sorted(range(len(fill)), key=fill.__getitem__)[-BUCKETS_PER_COMPACTION:]
         return [bucket for bucket in fullest if fill[bucket] >= 1]
@@ -257,7 +275,7 @@ class KeyedTable:
         if partitioning != ("bucket",):
             # Ranges cut a large partition into several ordered files and keep a small one whole.
             rows = rows.drop("bucket").repartitionByRange(shuffle_width(self.spark), *order)
-        elif self.spec.buckets > 1:
+        elif self.buckets > 1:
             rows = rows.hint("rebalance", "bucket")
         return rows.sortWithinPartitions(*order)
 
