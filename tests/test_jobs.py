@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.samples import (
     ALL_TABLES,
     BROKEN_PAYLOADS,
@@ -28,7 +28,7 @@ from tests.samples import (
 from tremorlake.duckdb_sql import sql_of
 from tremorlake.jobs import events_table, publish, waveform_store
 from tremorlake.jobs.alerts import backfill_alerts, stored_alerts
-from tremorlake.jobs.analytics import sql_report_job
+from tremorlake.jobs.analytics import contenders, run_reports, sql_report_job
 from tremorlake.jobs.catalog import catalog_merge
 from tremorlake.jobs.dashboard import dashboard_refresh
 from tremorlake.jobs.end_to_end import end_to_end_run, run_phases, topic_batch_run
@@ -301,3 +301,18 @@ def test_the_dashboard_of_a_new_system_has_empty_panels(spark, data_dir):
     for table in ALL_TABLES:
         deliver(data_dir, table, [])
     assert set(rows_of(dashboard_refresh(spark, data_dir), "row_count")) == {(0,)}
+
+
+def test_both_top_tens_keep_their_tie_rule_and_the_second_prunes_its_scan(
+    spark, data_dir, warehouse
+):
+    scores = {**dict.fromkeys(range(1, 13), 500), 13: 499, 14: None}
+    rows = [quake("e", 3.0, sig=sig, report_id=number) for number, sig in scores.items()]
+    deliver(data_dir, QUAKE_REPORTS, rows)
+    events = clean_events(QUAKE_REPORTS.read(spark, data_dir))
+    run_reports(events, warehouse)
+    report, digest = (warehouse.report("analytics", name) for name in ("significant", "digest"))
+    labels = rows_of(digest.where("section = 'significant'"), "line_no", "label")
+    assert rows_of(report, "report_id") == [(n,) for n in range(1, 11)]
+    assert [label for _, label in labels] == "1 10 11 12 2 3 4 5 6 7".split()
+    assert "GreaterThanOrEqual(sig,500)" in plan_of(contenders(events, report))

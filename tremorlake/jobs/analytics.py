@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.operators.ranking import top
-from tremorlake.operators.small_tables import small_table
+from tremorlake.operators.small_tables import collect_small, small_table
 from tremorlake.plans import reports
 from tremorlake.plans.earthquakes import archived_clean_events
 from tremorlake.plans.tallies import mean_of, strongest, tally, tally_by_time, total_events
@@ -74,25 +74,39 @@ def stage_tallies(events: DataFrame, warehouse: Warehouse, job: str) -> list[Dat
     )
 
 
+def contenders(events: DataFrame, most_significant: DataFrame) -> DataFrame:
+    """The events that could enter that report by another rule for ties; the scan skips the rest."""
+    scores = [line.sig for line in collect_small(most_significant, reports.TOP_LINES, "lines")]
+    return events if None in scores else events.where(F.col("sig") >= min(scores, default=0))
+
+
 def run_reports(events: DataFrame, warehouse: Warehouse) -> int:
     """Store the seven reports, their digest and the number of events analysed, and return that.
 
     The events stay available to ad hoc SQL as the view `clean_events`.
     """
     events.createOrReplaceTempView(CLEAN_EVENTS_VIEW)
-    by_kind, by_time = stage_tallies(events, warehouse, "analytics")
+
+    def report_most_significant() -> DataFrame:
+        warehouse.save_reports("analytics", {"significant": reports.significance_report(events)})
+        return contenders(events, warehouse.report("analytics", "significant"))
+
+    (by_kind, by_time), significant = run_concurrently(
+        warehouse.spark,
+        lambda: stage_tallies(events, warehouse, "analytics"),
+        report_most_significant,
+    )
     analysed = by_kind.agg(total_events("events")).first().events or 0
     warehouse.save_reports(
         "analytics",
         {
             "analysed": small_table(warehouse.spark, [(analysed,)], "events bigint"),
-            "digest": digest(by_kind, by_time, events),
+            "digest": digest(by_kind, by_time, significant),
             "hotspots": reports.hotspot_report(by_kind),
             "classes": reports.class_report(by_kind),
             "depths": reports.depth_report(by_kind),
             "hours": reports.hour_report(by_time),
             "tsunami": reports.tsunami_report(by_kind),
-            "significant": reports.significance_report(events),
             "days": reports.day_report(by_time),
         },
     )
