@@ -5,10 +5,11 @@ import random
 
 import pytest
 
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.samples import deliver, frame, quake, reports
 from tremorlake.duckdb_sql import sql_of
 from tremorlake.jobs.aftershocks import DECLUSTERED, aftershock_sequences, decluster
+from tremorlake.jobs.sequence_laws import aftershock_decay, declustered_b_value
 from tremorlake.sources.inputs import QUAKE_REPORTS
 
 # How long a magnitude 5 reaches, and how far: 39.99 km, or 0.3597 degrees of the equator.
@@ -60,3 +61,23 @@ def test_swarms_beyond_a_cells_leaders_lose_no_parent(spark, data_dir, warehouse
     sequences = decluster(QUAKE_REPORTS.read(spark, data_dir), warehouse, leaders=1)
     assert not spark.read.parquet(warehouse.path("staging/doubtful_children")).isEmpty()
     assert_matches_sql(sequences, sql_of(aftershock_sequences), data_dir)
+
+
+def test_aftershocks_steepen_the_line_of_the_whole_catalogue(spark, data_dir):
+    mains = [shock("main", 5.0, 0, 0.0), *(shock(f"m{n}", 4.0, 0, 10.0 * n) for n in range(1, 10))]
+    later = [shock(f"a{n}", 4.0, 1000, 0.1) for n in range(90)]
+    deliver(data_dir, QUAKE_REPORTS, reports(*mains, *later, *later))
+    expected = [
+        ("aftershocks", 4.0, 90, 1, None, None),
+        ("all", 4.0, 100, 2, 10.0, 2.0),
+        ("mainshocks", 4.0, 10, 2, 5.0, 1.0),
+    ]
+    assert_rows(declustered_b_value(spark, data_dir), expected)
+
+
+def test_a_fading_sequence_has_exponent_one_and_a_steady_one_zero(spark, data_dir):
+    mains = [shock("a", 6.9, 0, 0.0), shock("b", 6.0, 7, 20.0), shock("c", 5.0, 0, 40.0)]
+    fading = [shock(f"{x}/{n}", 2.0, 3000 * 2**n, x) for x in (0.0, 20.0) for n in range(6)]
+    steady = [shock(f"c{n}", 2.0, 1024 * n + 1, 40.0) for n in range(1, 16)]
+    deliver(data_dir, QUAKE_REPORTS, reports(*mains, *fading, *steady, shock("lone", 6.5, 0, 90.0)))
+    assert_rows(aftershock_decay(spark, data_dir), [(5, 1, 15, 4, 0.0), (6, 2, 12, 6, 1.0)])
