@@ -5,9 +5,16 @@ import pytest
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashes
+from tremorlake.llm import toxicity
 from tremorlake.llm.queries import toxicity_scores
-from tremorlake.llm.tables import LABELS
-from tremorlake.llm.toxicity import fit_logistic, fit_toxicity_model, kneser_ney, score_toxicity
+from tremorlake.llm.tables import DOCUMENTS, LABELS
+from tremorlake.llm.toxicity import (
+    ToxicitySettings,
+    fit_logistic,
+    fit_toxicity_model,
+    kneser_ney,
+    score_toxicity,
+)
 from tremorlake.operators.small_tables import small_table
 
 
@@ -20,20 +27,63 @@ def labels(spark, rows):
     return small_table(spark, rows, "doc_id bigint, toxic int")
 
 
-def test_both_classes_back_off_to_the_shared_continuation_counts():
-    counts = np.array([[[4, 0], [2, 0]], [[1, 3], [0, 0]]])
-    shared = np.array([1.5 + 0.5, 0.5 + 0.5]) / 3
-    ordinary, toxic = ([1.5, 0] + 0.5 * shared) / 2, ([0.5, 0.5] + shared) / 2
-    expected = [([3.5, 0] + 0.5 * ordinary) / 4, ([1.5, 0] + 0.5 * ordinary) / 2]
-    assert np.allclose(kneser_ney(counts, 0, 0.5), expected)
-    assert np.allclose(kneser_ney(counts, 1, 0.5), [([0.5, 2.5] + toxic) / 4, toxic])
+def probabilities(spark, counts, weight, discount):
+    """P(w | v) in each class, from `counts` (class, v, w), with an unseen word last."""
+    side = counts.shape[1]
+    words = np.random.default_rng(0).integers(2**60, size=side + 1).tolist()
+    cells = np.argwhere(counts.sum(axis=0))
+    rows = [(words[v], words[w], *counts[:, v, w].tolist(), weight) for v, w in cells]
+    columns = "previous bigint, word bigint, ordinary bigint, toxic bigint, weight double"
+    bigrams = small_table(spark, rows, columns)
+    table, unseen = kneser_ney(bigrams, bigrams.select("word", "weight").distinct(), discount)
+    terms = {key: np.array(both) for key, *both in rows_of(table, "key", "ordinary", "toxic")}
+
+    def probability(v, w):
+        keys = (words[w], words[v] << 1, words[v] << 1 ^ words[w])
+        return np.exp(sum(terms.get(key, 0) for key in keys) + np.array([*unseen.values()]))
+
+    return np.array([[probability(v, w) for v in range(side + 1)] for w in range(side + 1)]).T
+
 
+def smoothed(counts, weight, discount):
+    """P(column | row) in each class by dense arithmetic. The last word is an unseen one."""
 
-def test_every_context_has_a_distribution_without_zeros():
+    def share(own, lower):
+        kept, total = weight * np.maximum(own - discount, 0), np.maximum(own.sum(axis=0), 1)
+        return (kept + (total - kept.sum(axis=0)) * lower) / total
+
+    counts = np.pad(counts, [(0, 0), (0, 1), (0, 1)])
+    both = counts.sum(axis=0)
+    own, shared = np.count_nonzero(counts, axis=1), np.count_nonzero(both, axis=0)
+    lower = (np.maximum(shared - discount, 0) + discount * (shared > 0).mean()) / shared.sum()
+    shares = share(own, own.sum(axis=1, keepdims=True) / own.sum())[:, None]
+    freed = discount * np.maximum(np.count_nonzero(both, axis=1, keepdims=True), 1)
+    mass = share(counts, shares) * np.maximum(both - discount, 0) + freed * shares * lower
+    return mass / mass.sum(axis=2, keepdims=True)
+
+
+def test_both_classes_back_off_to_the_shared_continuation_counts(spark):
+    counts = np.array([[[4, 0], [2, 0]], [[1, 3], [0, 0]]])
+    shared = (np.array([1.5, 0.5, 0]) + 1 / 3) / 3
+    ordinary, toxic = shared * [2 / 3, 1 / 4, 1 / 2], shared * [1 / 3, 3 / 4, 1 / 2]
+    mass = np.array(
+        [
+            [[3.75, 2.5 / 24, 0] + ordinary, [1.375, 0, 0] + 0.5 * ordinary, ordinary],
+            [[0.75, 2.5 * 23 / 24, 0] + toxic, [0.125, 0, 0] + 0.5 * toxic, toxic],
+        ]
+    )
+    expected = mass / mass.sum(axis=2, keepdims=True)
+    assert np.allclose(probabilities(spark, counts, 1.0, 0.5), expected)
+
+
+@pytest.mark.parametrize(("weight", "frequent_share"), [(0.0, 0), (0.3, 1 / 12)])
+def test_every_context_has_a_distribution_without_zeros(spark, monkeypatch, weight, frequent_share):
+    monkeypatch.setattr(toxicity, "_FREQUENT_SHARE", frequent_share)
     counts = np.random.default_rng(0).poisson(0.1, (2, 12, 12))
-    for table in (counts, counts * 0):
-        probabilities = kneser_ney(table, 1, 0.75)
-        assert probabilities.min() > 0 and np.allclose(probabilities.sum(axis=1), 1)
+    counts[0, 0] += counts.sum(axis=(0, 1)) == 0
+    found = probabilities(spark, counts, weight, 0.75)
+    assert found.min() > 0 and np.allclose(found.sum(axis=2), 1)
+    assert np.allclose(found, smoothed(counts, weight, 0.75), atol=0)
 
 
 def test_the_logistic_curve_is_recovered_from_binned_labels():
@@ -57,6 +107,24 @@ def test_insults_count_in_any_format_and_odd_rows_are_ordinary(spark):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_rare_words_and_phrases_of_ordinary_words_count_whether_looked_up_or_joined(spark):
+    # Made-up insults: a phrase whose words all texts have, and words that one text has.
+    rare = [f"snarfle{n}" for n in range(2_100)] + ["grumblewort" * 7]
+    phrases = ["go eat sand"] * 30 + ["sand eat go"] * 170
+    texts = [f"{prose(20, n)} {phrase} {prose(20, n + 500)}" for n, phrase in enumerate(phrases)]
+    texts[0] += " " + " ".join(rare)
+    marks = labels(spark, [(n, int(n < 30)) for n in range(len(texts))])
+    probes = [f"{prose(20, 900)} {phrase} {prose(20, 901)}" for phrase in (phrases[0], phrases[-1])]
+    docs, results = documents(spark, [*probes, "unheard", *rare]), []
+    for settings in (ToxicitySettings(), ToxicitySettings(lookup_terms=0)):
+        model = fit_toxicity_model(documents(spark, texts), marks, settings)
+        results.append(score_toxicity(docs, model).toPandas().set_index("doc_id").sort_index())
+    looked_up, joined = results
+    assert looked_up.score[0] > 0.7 and looked_up.score[1] < 0.3
+    assert (looked_up.log_ratio[3:] > looked_up.log_ratio[2]).all()
+    assert looked_up.equals(joined)
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(0, 0), (1, 0)], 0.25)])
 def test_without_both_classes_all_texts_score_alike(spark, marks, score):
     docs = documents(spark, [prose(9, 1), prose(9, 2), None])
@@ -72,3 +140,22 @@ def test_the_query_catches_held_out_toxic_documents(spark, sample_root):
     flagged = held_out.groupby(held_out.doc_id.map(truth)).predicted.mean()
     assert flagged[1] > 0.85 and flagged[0] < 0.01
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.7)).all()
+
+
+def labelled_scores(spark, data_dir):
+    truth = DOCUMENTS.read(spark, data_dir).join(LABELS.read(spark, data_dir), "doc_id")
+    return toxicity_scores(spark, data_dir).join(truth.drop("text"), "doc_id").toPandas()
+
+
+def test_few_examples_give_recall_in_every_language_at_one_percent_false_alarms(spark, corpus_dir):
+    # This sample holds out just one toxic document of most languages, so all its documents count.
+    scored = labelled_scores(spark, corpus_dir)
+    scored["alarm"] = scored.score > scored.score[scored.toxic == 0].quantile(0.99)
+    recall = scored[scored.toxic == 1].groupby("lang").alarm.mean()
+    assert (recall[["en", "de", "fr", "es"]] >= 0.5).all()
+
+
+def test_held_out_toxic_documents_are_flagged_in_every_language(spark, sample_root):
+    scored = labelled_scores(spark, str(sample_root / "sf0.1"))
+    recall = scored[scored.held_out & (scored.toxic == 1)].groupby("lang").predicted.mean()
+    assert (recall[["en", "de", "fr", "es"]] >= 0.7).all()

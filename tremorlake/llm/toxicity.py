@@ -3,136 +3,255 @@
 A document's evidence is the difference of its log-likelihoods under the two, per word. A logistic
 curve that is fitted to the labels turns it into a probability.
 
-Each model interpolates its own bigram counts with its own continuation counts, and those with the
-continuation counts of both classes together, so that an expression seen rarely or in one class only
-is smoothed towards what the classes share. A word whose documents are too few, or too evenly
-spread, to tell the classes apart has shared counts only: both models predict a stand-in for it, and
-the probability of the word given the stand-in is the same in both and cancels in the difference.
+Every word and every bigram is counted in each class. Left at that, the chance differences of all
+harmless words would drown the few that tell. So a class's counts are smoothed towards those that
+the classes share, the more so the likelier it is that their difference is chance.
+
+Counts and models are Spark tables, in which words, bigrams and texts go by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import run_bounds, segment_sums
 from tremorlake.llm.rows import unwrap, wrap
-from tremorlake.llm.tasks import per_chunk, per_text
-from tremorlake.llm.words import Words, plain_words
+from tremorlake.llm.tasks import CHUNK_BYTES, per_chunk, valid_text
+from tremorlake.llm.words import plain_words
 from tremorlake.operators.joins import lookup_join
+from tremorlake.operators.small_tables import small_table
+from tremorlake.session import session_settings
 from tremorlake.sources.storage import materialize
 
-# Longer runs of letters are not words, and always have shared counts.
-_MAX_LETTERS = 64
+_CLASSES = ("ordinary", "toxic")
+_COUNTS = (*_CLASSES, "ordinary_docs", "toxic_docs")
+# The context of a text's first word.
+_START = 0x2545F4914F6CDD1D
+# Words with this share of all tokens are broadcast, so that none overloads a task of a join.
+_FREQUENT_SHARE = 2**-19
+# Log-ratios are summed in this fixed point, so that their order doesn't matter.
+_FIXED_POINT = 2**22
+_MAX_FILTER_SLOTS = 2**21
+# Every step is stored, so Spark may free the shuffles behind it.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+}
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the two models are estimated, always from all labelled documents.
+    """How the two models are estimated, always from all words of all labelled documents.
 
-    A word gets counts of its own in each class if the G statistic of its documents against the
-    label reaches `min_evidence`; chance reaches 15 for one word in 10,000. At most `max_words` do,
-    those with most evidence, which bounds the model. Smoothing takes `discount` from every count.
+    Smoothing takes `discount` from every count. Up to `lookup_terms` of the most frequent words and
+    bigrams are sent to all tasks, and the others are joined; that number doesn't change any score.
     """
 
-    min_evidence: float = 15.0
-    max_words: int = 2_000
     discount: float = 0.75
+    lookup_terms: int = 2**19
 
 
-def _bigrams(words: Words, vocabulary: pa.Array) -> np.ndarray:
-    """Each word's cell in a square table of bigrams. Texts start after a stand-in, the last row."""
-    distinct, indices = words.encode()
-    stand_in = len(vocabulary)
-    symbols = pc.index_in(distinct, vocabulary).fill_null(stand_in).to_numpy()[indices]
-    previous = np.roll(symbols, 1).astype(np.int64)
-    previous[words.bounds[:-1][words.counts > 0]] = stand_in
-    return previous * (stand_in + 1) + symbols
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of every word's predecessor and of the word, and the bounds between the texts."""
+    words = plain_words(texts)
+    tokens = words.window_hashes(1).view(np.int64)
+    previous = np.roll(tokens, 1)
+    previous[words.bounds[:-1][words.counts > 0]] = _START
+    return previous, tokens, words.bounds
 
 
-def _interpolate(counts: np.ndarray, lower: np.ndarray, discount: float) -> np.ndarray:
-    """Discount the counts of each row, and spread what that frees as the `lower` model does."""
-    totals = counts.sum(axis=-1, keepdims=True)
-    freed = discount * np.count_nonzero(counts, axis=-1, keepdims=True) + (totals == 0)
-    return (np.maximum(counts - discount, 0) + freed * lower) / np.maximum(totals, 1)
+@dataclass(frozen=True)
+class TermLookup:
+    """What every task knows of a model: the term of an unseen word, and the frequent terms.
 
+    `rare_filter` has a bit set for every other key, which spares the join keys that it would miss.
+    """
 
-def kneser_ney(counts: np.ndarray, label: int, discount: float) -> np.ndarray:
-    """P(column | row) in one class, from the bigram `counts` (class, row, column) of all."""
-    shared_contexts = np.count_nonzero(counts.sum(axis=0), axis=0)
-    shared = _interpolate(shared_contexts, 1 / len(shared_contexts), discount)
-    continuation = _interpolate(np.count_nonzero(counts[label], axis=0), shared, discount)
-    return _interpolate(counts[label], continuation, discount)
+    unseen: int
+    keys: pd.Index
+    terms: np.ndarray
+    rare_filter: np.ndarray
+
+    def read(self, chunk: pa.RecordBatch) -> Iterator[list]:
+        """Rows (digest, key, words, known): one with each text's sums, and one per key to join."""
+        previous, tokens, bounds = _bigrams(chunk["text"])
+        digests, sizes = chunk["digest"].to_numpy(), np.diff(bounds)
+        owners, known = np.repeat(digests, sizes), sizes * self.unseen
+        for keys in (tokens, previous << 1, previous << 1 ^ tokens):
+            places = self.keys.get_indexer(keys)
+            known += segment_sums(np.append(self.terms, 0)[places], bounds)
+            bits = self.rare_filter[keys >> 6 & len(self.rare_filter) - 1] >> (keys & 63)
+            rare = np.flatnonzero((places < 0) & bits)
+            yield [owners[rare], keys[rare], *np.zeros((2, len(rare)), np.int64)]
+        yield [digests, digests, np.maximum(sizes - 1, 1), known]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The words with counts of their own, each bigram's log-ratio, and the logistic curve."""
+    """A fitted model. `rare` (key, term) is a table in the shared folder; the rest is bounded."""
 
-    vocabulary: pa.Array
-    log_ratios: np.ndarray
+    lookup: TermLookup
+    rare: DataFrame
     slope: float = 0.0
     intercept: float = 0.0
 
-    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's toxic less its ordinary log-likelihood per word, and the probability."""
-        words = plain_words(texts)
-        ratios = self.log_ratios.ravel()[_bigrams(words, self.vocabulary)]
-        evidence = segment_sums(ratios, words.bounds) / np.maximum(words.counts, 1)
-        return evidence, _logistic(self.slope * evidence + self.intercept)
-
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _count_documents(chunk: pa.RecordBatch) -> Iterator[list]:
-    words = plain_words(chunk["text"])
-    distinct, indices = words.encode()
-    uses = np.sort(indices * np.int64(len(chunk)) + np.repeat(np.arange(len(chunk)), words.counts))
-    used, users = np.divmod(uses[run_bounds(uses)[:-1]], len(chunk))
-    cells = used * 2 + chunk["label"].to_numpy()[users]
-    counts = np.bincount(cells, minlength=2 * len(distinct))
-    yield [distinct, counts[::2], counts[1::2]]
-
-
-def _telling_words(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The words that are spread over the two classes too unevenly for it to be chance."""
-    counted = per_chunk(examples, _count_documents, "word string, ordinary bigint, toxic bigint")
-    sums = [F.sum(name).alias(name) for name in ("ordinary", "toxic")]
-    counts = materialize(counted.groupBy("word").agg(*sums))
-    totals = counts.agg(*sums).first().asDict()
-    if not all(totals.values()):
-        return pa.array([], pa.string())
+def _count(chunk: pa.RecordBatch) -> Iterator[list]:
+    """The uses and documents in each class of all bigrams, and of all words without `previous`."""
+    previous, tokens, bounds = _bigrams(chunk["text"])
+    texts, labels = np.repeat(np.arange(len(chunk)), np.diff(bounds)), chunk["label"].to_numpy()
+    for keys in (tokens, previous << 1 ^ tokens):
+        indices, distinct = pd.factorize(keys)
+        places = np.zeros(len(distinct), np.int64)
+        places[indices] = np.arange(len(keys))
+        cells = np.sort(indices * len(chunk) + texts)
+        used, users = np.divmod(cells[run_bounds(cells)[:-1]], len(chunk))
+        uses = np.bincount(indices * 2 + labels[texts], minlength=2 * len(distinct))
+        docs = np.bincount(used * 2 + labels[users], minlength=2 * len(distinct))
+        contexts = pa.nulls(len(places), pa.int64()) if keys is tokens else previous[places]
+        yield [contexts, tokens[places], uses[::2], uses[1::2], docs[::2], docs[1::2]]
 
-    def excess(name: str) -> Column:
-        expected = (F.col("ordinary") + F.col("toxic")) * (totals[name] / sum(totals.values()))
-        return F.coalesce(F.col(name) * F.log(F.col(name) / expected), F.lit(0))
 
-    evidence = 2 * (excess("ordinary") + excess("toxic"))
-    telling = counts.where((evidence >= settings.min_evidence) & (F.length("word") <= _MAX_LETTERS))
-    best = telling.orderBy(evidence.desc(), "word").limit(settings.max_words).collect()
-    return pa.array([row.word for row in best], pa.string())
+def _weighted(counts: DataFrame) -> DataFrame:
+    """Add `weight`: the probability that the label has a bearing on an expression's documents.
 
-
-def _bigram_counts(examples: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    side = len(vocabulary) + 1
-
-    def count(chunk: pa.RecordBatch) -> Iterator[tuple]:
-        words = plain_words(chunk["text"])
-        labels = np.repeat(chunk["label"].to_numpy(), words.counts)
-        cells = labels * np.int64(side**2) + _bigrams(words, vocabulary)
-        yield np.unique(cells, return_counts=True)
-
-    counted = per_chunk(examples, count, "cell bigint, n bigint")
-    sums = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((2, side, side), np.int64)
-    counts.flat[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    return counts
+    The likelihood ratio of that against chance is normalized for the number of documents. Its
+    prior, the share of such expressions among all, is estimated by expectation maximization.
+    """
+    columns = [F.col(f"{name}_docs") for name in _CLASSES]
+    totals, docs = counts.agg(*map(F.sum, columns)).first(), sum(columns)
+    evidence = -F.log1p(F.sqrt(docs * (math.pi / 2)))
+    for own, total in zip(columns, totals):
+        evidence += F.coalesce(own * F.log(own / docs * (sum(totals) / total)), F.lit(0))
+
+    # Evidence of 50 is certainty at any prior, so these bins are few.
+    bins = counts.groupBy(F.rint(F.least(evidence, F.lit(50)) * 10) / 10).count()
+    values, sizes = np.array(sorted(bins.collect())).T
+    log_odds = 0.0
+    for _ in range(5_000):
+        telling = sizes @ _logistic(values + log_odds)
+        log_odds = math.log((telling + 1) / (sizes.sum() - telling + 1))
+    return counts.withColumn("weight", 1 / (1 + F.exp(-evidence - log_odds)))
+
+
+def _class_share(name: str, lower: Column, discount: float) -> Column:
+    """A class's part of a shared count: what it keeps of its own, and `lower` of all the rest."""
+    kept = {own: F.col("weight") * F.greatest(F.col(own) - discount, F.lit(0)) for own in _CLASSES}
+    total = sum(map(F.col, _CLASSES))
+    return (kept[name] + (total - sum(kept.values())) * lower) / total
+
+
+def _join_words(bigrams: DataFrame, words: DataFrame, key: str, tokens: int) -> DataFrame:
+    """Add the columns of `words`, whose `uses` tell which to broadcast and which to shuffle."""
+    frequent = F.broadcast(words.where(F.col("uses") >= tokens * _FREQUENT_SHARE).drop("uses"))
+    others = bigrams.join(frequent, key, "anti").join(words.drop("uses").hint("shuffle_hash"), key)
+    return bigrams.join(frequent, key).unionByName(others)
+
+
+def kneser_ney(
+    bigrams: DataFrame, weights: DataFrame, discount: float
+) -> tuple[DataFrame, dict[str, float]]:
+    """Both models, from `bigrams` (previous, word, ordinary, toxic, weight) and (word, weight).
+
+    Returns terms (key, uses, ordinary, toxic), and each class's term of an unseen word. A word's
+    log-probability is the latter plus up to three terms: its own for its continuation count, its
+    context's for the backoff weight, and its bigram's for what that count adds to the backoff.
+    """
+    uses = F.col("ordinary") + F.col("toxic")
+    continued = bigrams.groupBy("word").agg(
+        F.sum(uses).alias("uses"),
+        F.count("*").alias("shared"),
+        *(F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES),
+    )
+    words = materialize(continued.join(weights, "word"))
+    sums = (F.sum(name).alias(name) for name in ("uses", "shared", *_CLASSES))
+    totals = words.agg(F.count("*").alias("words"), *sums).first()
+
+    # A word's mass in a class is that class's part of its shared continuation probability.
+    floor = discount * totals.words / (totals.words + 1) / totals.shared
+    shared = (F.col("shared") - discount) / totals.shared + floor
+    base = {name: totals[name] / (totals.ordinary + totals.toxic) for name in _CLASSES}
+    mass = {name: shared * _class_share(name, F.lit(base[name]), discount) for name in _CLASSES}
+    seen = words.agg(*(F.sum(mass[name]).alias(name) for name in _CLASSES)).first()
+    class_mass = {name: seen[name] + floor * base[name] for name in _CLASSES}
+    masses = words.select("word", "uses", *(mass[name].alias(f"{name}_mass") for name in _CLASSES))
+
+    def kept(name: str) -> Column:
+        lower = F.col(f"{name}_mass") / (F.col("ordinary_mass") + F.col("toxic_mass"))
+        return (uses - discount) * _class_share(name, lower, discount)
+
+    def word_term(name: str) -> Column:
+        return F.log(F.col(f"{name}_mass") / (floor * base[name])).alias(name)
+
+    def context_term(name: str) -> Column:
+        return (-F.log1p(F.col(name) / (F.col("freed") * class_mass[name]))).alias(name)
+
+    def bigram_term(name: str) -> Column:
+        return F.log1p(kept(name) / (F.col("freed") * F.col(f"{name}_mass"))).alias(name)
+
+    bigrams = _join_words(bigrams, masses, "word", totals.uses)
+    contexts = materialize(
+        bigrams.groupBy("previous").agg(
+            F.sum(uses).alias("uses"),
+            (F.count("*") * discount).alias("freed"),
+            *(F.sum(kept(name)).alias(name) for name in _CLASSES),
+        )
+    )
+    freed = contexts.select("previous", "uses", "freed")
+    bigram_terms = _join_words(bigrams, freed, "previous", totals.uses).select(
+        F.expr("shiftleft(previous, 1) ^ word").alias("key"),
+        uses.alias("uses"),
+        *map(bigram_term, _CLASSES),
+    )
+    word_terms = masses.select(F.col("word").alias("key"), "uses", *map(word_term, _CLASSES))
+    context_terms = contexts.select(
+        F.shiftleft("previous", 1).alias("key"), "uses", *map(context_term, _CLASSES)
+    )
+    unseen = {name: math.log(floor * base[name] / class_mass[name]) for name in _CLASSES}
+    return bigram_terms.unionByName(word_terms).unionByName(context_terms), unseen
+
+
+def _log_ratios(examples: DataFrame, discount: float) -> tuple[DataFrame, int]:
+    """The toxic less the ordinary terms (key, uses, term), and that of an unseen word."""
+    columns = ", ".join(f"{name} bigint" for name in ("previous", "word", *_COUNTS))
+    counted = per_chunk(examples, _count, columns).groupBy("previous", "word")
+    counts = materialize(counted.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+    if not all(counts.agg(*map(F.sum, _CLASSES)).first()):
+        return small_table(examples.sparkSession, [], "key bigint, uses bigint, term int"), 0
+
+    weights = _weighted(counts.where("previous IS NULL")).select("word", "weight")
+    terms, unseen = kneser_ney(_weighted(counts.where("previous IS NOT NULL")), weights, discount)
+    ratio = F.rint((F.col("toxic") - F.col("ordinary")) * _FIXED_POINT).cast("int")
+    ratios = materialize(terms.select("key", "uses", ratio.alias("term")))
+    return ratios, round((unseen["toxic"] - unseen["ordinary"]) * _FIXED_POINT)
+
+
+def _split_terms(terms: DataFrame, unseen: int, lookup_terms: int) -> ToxicityModel:
+    """A model that looks up the most used of the terms, and joins all others."""
+    tally = sorted(terms.groupBy("uses").count().collect(), reverse=True)
+    uses, sizes = np.array(tally, np.int64).reshape(-1, 2).T
+    beyond = np.cumsum(sizes) > lookup_terms
+    is_rare = F.col("uses") <= int(uses[beyond].max(initial=0))
+    frequent, rare = terms.where(~is_rare).toArrow(), terms.where(is_rare).select("key", "term")
+
+    slots = min(1 << (int(sizes[beyond].sum()) // 8).bit_length(), _MAX_FILTER_SLOTS)
+    by_slot = rare.groupBy(F.expr(f"shiftright(key, 6) & {slots - 1}").alias("slot"))
+    filled = by_slot.agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
+    rare_filter = np.zeros(slots, np.int64)
+    rare_filter[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    keys = pd.Index(frequent["key"].to_numpy())
+    return ToxicityModel(TermLookup(unseen, keys, frequent["term"].to_numpy(), rare_filter), rare)
 
 
 def fit_logistic(x: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
@@ -163,15 +282,16 @@ def fit_toxicity_model(
     """
     known = labels.where(F.col("toxic").isin(0, 1)).selectExpr("doc_id", "int(toxic) AS label")
     labelled = lookup_join(docs.select("doc_id", "text"), materialize(known.distinct()), ["doc_id"])
-    examples = materialize(labelled.select("text", "label").distinct())
-
-    vocabulary = _telling_words(examples, settings)
-    counts = _bigram_counts(examples, vocabulary)
-    ratios = kneser_ney(counts, 1, settings.discount) / kneser_ney(counts, 0, settings.discount)
-    model = ToxicityModel(vocabulary, np.log(ratios, dtype=np.float32))
+    with session_settings(docs.sparkSession, _STEP_SETTINGS):
+        examples = materialize(labelled.select("text", "label").distinct())
+        terms, unseen = _log_ratios(examples, settings.discount)
+        model = _split_terms(terms, unseen, settings.lookup_terms)
+        # The curve is meant for new texts. Had an example been new, what occurs nowhere else would
+        # have been unseen, so it must not vouch for the example's own label.
+        as_if_new = _split_terms(terms.where("uses > 1"), unseen, settings.lookup_terms)
 
     # A mean of log-ratios lies between the extremes of their table, so these bins are few.
-    bins = score_toxicity(examples, model).groupBy(F.round("log_ratio", 3), "label").count()
+    bins = score_toxicity(examples, as_if_new).groupBy(F.round("log_ratio", 3), "label").count()
     x, classes, sizes = np.array(sorted(bins.collect()), np.float64).reshape(-1, 3).T
     slope, intercept = fit_logistic(x, classes, sizes)
     return replace(model, slope=slope, intercept=intercept)
@@ -181,8 +301,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `log_ratio`, the evidence per word, and `score`, the probability that `text` is toxic.
 
     Words are runs of letters and digits, whatever their case, and all of them count. A text that is
-    null or has none has evidence 0. Every row is judged by itself, without a shuffle. Columns that
-    have the name of an added one are replaced.
+    null or has none has evidence 0. The texts are judged at once, and `docs` is read again for the
+    result. Columns that have the name of an added one are replaced.
     """
-    judged = wrap(docs, verdict=per_text(model.judge, "log_ratio double, score double"))
-    return unwrap(judged.select("row", "verdict.*"), "log_ratio", "score")
+    digest = F.xxhash64(valid_text())
+    columns = "digest bigint, key bigint, words bigint, known bigint"
+    parts = per_chunk(docs.select(digest.alias("digest"), "text"), model.lookup.read, columns)
+    joined = parts.join(model.rare.hint("shuffle_hash"), "key", "left")
+    # Copies of a text add to both sums alike.
+    total = F.sum(F.when(F.col("words") > 0, F.col("known")).otherwise(F.col("term")))
+    log_ratio = (total / F.sum("words") / _FIXED_POINT).alias("log_ratio")
+    with session_settings(docs.sparkSession, _STEP_SETTINGS):
+        evidence = materialize(joined.groupBy("digest").agg(log_ratio))
+
+    judged = lookup_join(wrap(docs, digest=digest), evidence, ["digest"], "left")
+    score = 0.5 + 0.5 * F.tanh((model.slope * F.col("log_ratio") + model.intercept) / 2)
+    return unwrap(judged.withColumn("score", score), "log_ratio", "score")
