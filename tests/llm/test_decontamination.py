@@ -45,14 +45,15 @@ def weigh(shingles):
     return bag, votes > 0
 
 
-def best_similarity(text, item):
+def best_window(text, item):
+    """The start, end, bit distance and similarity of the first of the most similar windows."""
     own, wanted = shingles_of(text), shingles_of(item)
-    (item_bag, item_bits), best = weigh(wanted), 0
+    (item_bag, item_bits), windows = weigh(wanted), []
     for at in range(max(len(own) - len(wanted) + 1, 1)):
-        bag, bits = weigh(own[at : at + len(wanted)])
-        if (bits != item_bits).sum() <= 15:
-            best = max(best, (bag & item_bag).total() / (bag | item_bag).total())
-    return best
+        bag, bits = weigh(window := own[at : at + len(wanted)])
+        similarity = (bag & item_bag).total() / (bag | item_bag).total()
+        windows.append((at, at + len(window) + 2, (bits != item_bits).sum(), similarity))
+    return max(windows, key=lambda window: window[-1])
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (15, 8), (11, 5)])
@@ -75,12 +76,26 @@ def test_skipping_windows_loses_no_match():
     index = BenchmarkIndex(pa.table({"item_id": range(4), "text": ITEMS}), MatchSettings())
     [found] = index.matches(pa.array(texts))
     for text, matches in zip(texts, found):
-        scores = {n: best_similarity(text, item) for n, item in enumerate(ITEMS)}
+        scores = {n: best_window(text, item)[-1] for n, item in enumerate(ITEMS)}
         expected = {n: score for n, score in scores.items() if score >= 0.5}
         assert {match[0]: match[-1] for match in matches} == pytest.approx(expected)
     assert 20 < sum(map(len, found)) < len(texts)
 
 
+@pytest.mark.parametrize("min_similarity", [0.3, 0.5])
+def test_edited_quotes_are_found_however_far_their_fingerprints_are(min_similarity):
+    items = [prose(15, seed) for seed in range(200, 212)] + [" ".join([prose(4, 212)] * 4)]
+    texts = [f"{prose(3, n)} {edited(item, 6 + n % 3)} end" for n, item in enumerate(items * 2)]
+    texts += [" ".join(item.split()[:10]) for item in items] + [" ".join(texts[:3] * 2)]
+    settings = MatchSettings(min_similarity=min_similarity)
+    index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), settings)
+    [found] = index.matches(pa.array(texts))
+    for text, matches in zip(texts, found):
+        windows = [(n, *best_window(text, item)) for n, item in enumerate(items)]
+        assert sorted(matches) == [window for window in windows if window[-1] >= min_similarity]
+    assert any(match.distance > settings.radius for matches in found for match in matches)
+
+
 def test_an_item_quoted_over_and_over_is_verified_once(monkeypatch):
     index = BenchmarkIndex(pa.table({"item_id": range(4), "text": ITEMS}), MatchSettings())
     monkeypatch.setattr(index, "_similarity", verify := Mock(wraps=index._similarity))

@@ -7,6 +7,10 @@ within the Hamming radius. The exact weighted Jaccard similarity of their shingl
 A shingle weighs as much as it has bytes, so runs of short function words count least. Fingerprints
 are only made for windows that could pass the exact check: those in which shingles known from the
 benchmark have at least the threshold's share of the weight. That bound loses no match.
+
+An edited quote can lie any number of bits from its item, so no radius finds them all. Where a text
+has enough of an item's shingles but no exact quote, the windows beyond the radius are bounded by
+the weight that they share with that item, and checked as well.
 """
 
 import math
@@ -34,10 +38,11 @@ _PROBES_AT_ONCE = 2**20
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """When a window matches an item: within `radius` bits and at `min_similarity` or more.
+    """When a window matches an item: at `min_similarity` or more.
 
-    The last two never change the result. The index cuts fingerprints into `blocks`. It is sent to
-    every task, so a benchmark of more than `index_bytes` of text is searched for in several passes.
+    The last three never change the result. The index finds the fingerprints within `radius` bits by
+    cutting them into `blocks`. It is sent to every task, so a benchmark of more than `index_bytes`
+    of text is searched for in several passes.
     """
 
     shingle_words: int = 3
@@ -57,6 +62,16 @@ class Match(NamedTuple):
     similarity: float
 
 
+def _fingerprints(
+    hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    places = len(hashes) + 1
+    opened = np.bincount(starts, minlength=places) - np.bincount(ends, minlength=places)
+    read = np.flatnonzero(np.cumsum(opened))
+    starts, ends = np.searchsorted(read, starts), np.searchsorted(read, ends)
+    return simhash(hashes[read], starts, ends, weights[read])
+
+
 class Shingles:
     """The hash and weight of each shingle of several texts, and the `bounds` between the texts."""
 
@@ -76,11 +91,7 @@ class Shingles:
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The weighted SimHash of many ranges, reading only the shingles that lie in any."""
-        places = len(self.hashes) + 1
-        opened = np.bincount(starts, minlength=places) - np.bincount(ends, minlength=places)
-        read = np.flatnonzero(np.cumsum(opened))
-        starts, ends = np.searchsorted(read, starts), np.searchsorted(read, ends)
-        return simhash(self.hashes[read], starts, ends, self.weights[read])
+        return _fingerprints(self.hashes, self.weights, starts, ends)
 
 
 class HammingIndex:
@@ -139,6 +150,12 @@ class BenchmarkIndex:
         self.sizes = np.unique(sizes)
         self.index = HammingIndex(fingerprints, sizes, settings.radius, settings.blocks)
 
+        places, owners = expand_ranges(self.starts, sizes)
+        self.weights = np.bincount(owners, self.shingles.weights[places])
+        order = np.argsort(self.shingles.hashes)
+        self.holders, self.held_weights = owners[order], self.shingles.weights[order]
+        self.holder_bounds = run_bounds(self.shingles.hashes[order])
+
     def _windows(self, shingles: Shingles) -> Iterator[np.ndarray]:
         """Batches (starts, ends, item sizes) of the windows that can reach the similarity."""
         is_known = self.known.get_indexer(shingles.hashes) >= 0
@@ -156,6 +173,33 @@ class BenchmarkIndex:
                 yield np.hstack(batch)
                 batch = []
 
+    def _sharing(self, shingles: Shingles) -> Iterator[tuple[int, int]]:
+        """Each text with the items of which it has, anywhere, the threshold's share by weight."""
+        known = self.known.get_indexer(shingles.hashes)
+        for text in np.unique(shingles.texts[known >= 0]):
+            own = known[shingles.bounds[text] : shingles.bounds[text + 1]]
+            own = np.unique(own[own >= 0])
+            firsts = self.holder_bounds[own]
+            entries, _ = expand_ranges(firsts, self.holder_bounds[own + 1] - firsts)
+            items, owners = np.unique(self.holders[entries], return_inverse=True)
+            shares = np.bincount(owners, self.held_weights[entries]) / self.weights[items]
+            yield from ((text, item) for item in items[shares >= self.settings.min_similarity])
+
+    def _distant(self, shingles: Shingles, text: int, item: int) -> np.ndarray:
+        """Rows (start, end, distance) of the windows beyond the radius that may match the item."""
+        first, last = shingles.bounds[text : text + 2]
+        hashes, weights = shingles.hashes[first:last], shingles.weights[first:last]
+        wanted = self.shingles.hashes[self.starts[item] : self.ends[item]]
+        size = min(len(wanted), len(hashes))
+        before, held = prefix_sums(weights), prefix_sums(weights * np.isin(hashes, wanted))
+        shared = held[size:] - held[:-size]
+        at_most = shared / (before[size:] - before[:-size] + self.weights[item] - shared)
+        starts = np.flatnonzero(at_most >= self.settings.min_similarity)
+        fingerprints = _fingerprints(hashes, weights, starts, starts + size)
+        distances = np.bitwise_count(fingerprints ^ self.index.fingerprints[item])
+        windows = np.stack([first + starts, first + starts + size, distances], 1)
+        return windows[distances > self.settings.radius]
+
     def _similarity(self, window: Counter, item: int) -> float:
         wanted = self.shingles.bag(self.starts[item], self.ends[item])
         shared = (window & wanted).total()
@@ -165,20 +209,31 @@ class BenchmarkIndex:
         """For each text, the best window for every item that it holds."""
         shingles = Shingles(texts, self.settings.shingle_words)
         found = [{} for _ in range(len(texts))]
+
+        def is_quoted(text: int, item: int) -> bool:
+            return item in found[text] and found[text][item].similarity == 1
+
+        def check(item: int, start: int, end: int, distance: int) -> None:
+            text = shingles.texts[start]
+            if is_quoted(text, item):
+                return
+            best = found[text].get(item)
+            similarity = self._similarity(shingles.bag(start, end), item)
+            start, end = start - shingles.bounds[text], end - shingles.bounds[text]
+            is_better = not best or (similarity, -start) > (best.similarity, -best.start)
+            if is_better and similarity >= self.settings.min_similarity:
+                end += self.settings.shingle_words - 1
+                found[text][item] = Match(self.ids[item], start, end, distance, similarity)
+
         for starts, ends, sizes in self._windows(shingles):
             close = self.index.search(shingles.fingerprints(starts, ends), sizes)
             # The nearest come first, so a text's first exact quote spares all its other windows.
             for window, item, distance in close[np.argsort(close[:, 2], kind="stable")].tolist():
-                text = shingles.texts[starts[window]]
-                best = found[text].get(item)
-                if best and best.similarity == 1:
-                    continue
-                similarity = self._similarity(shingles.bag(starts[window], ends[window]), item)
-                start = starts[window] - shingles.bounds[text]
-                is_better = not best or (similarity, -start) > (best.similarity, -best.start)
-                if is_better and similarity >= self.settings.min_similarity:
-                    end = ends[window] - shingles.bounds[text] + self.settings.shingle_words - 1
-                    found[text][item] = Match(self.ids[item], start, end, distance, similarity)
+                check(item, starts[window], ends[window], distance)
+        for text, item in self._sharing(shingles):
+            if not is_quoted(text, item):
+                for window in self._distant(shingles, text, item).tolist():
+                    check(item, *window)
         return [[list(by_item.values()) for by_item in found]]
 
 
