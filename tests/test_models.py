@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -152,6 +153,20 @@ def test_the_forest_is_the_same_whatever_the_parallelism(spark, odd_dir):
         assert_rows(predictions[-1], rows_of(predictions[0]))
 
 
+@pytest.mark.parametrize(
+    ("distinct", "partitions", "tasks"), [(1_000, None, 4), (650_000, None, 7), (650_000, 2, 2)]
+)
+def test_more_examples_train_in_more_tasks(spark, monkeypatch, distinct, partitions, tasks):
+    def task_sizes(_, examples):
+        return [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
+
+    monkeypatch.setattr(Pipeline, "fit", task_sizes)
+    rows = spark.range(2 * distinct).selectExpr("1.0D AS mag", "id div 2 AS a")
+    model = MagnitudeModel.train(rows, ForestSettings(("a",), partitions=partitions))
+    assert len(model.fitted) == tasks and max(model.fitted) < 1.2 * distinct / tasks
+    assert (sum(model.fitted), model.training_rows) == (distinct, 2 * distinct)
+
+
 @pytest.mark.usefixtures("held_out")
 def test_the_stream_scores_each_events_last_message(spark, data_dir, model_warehouse):
     messages = odd_messages(300, range(600), seed=9)
