@@ -8,6 +8,7 @@ from tests.brute_force import POINT
 from tests.compare import assert_rows, rows_of
 from tests.samples import frame, quake, reports
 from tremorlake.ml import clustering
+from tremorlake.operators import skew
 from tremorlake.operators.skew import weighted_rows
 from tremorlake.plans.anomalies import anomaly_clipping
 from tremorlake.plans.earthquakes import archived_clean_events, clean_events
@@ -161,6 +162,21 @@ def test_the_centres_are_the_same_whatever_the_parallelism(spark, odd_dir):
     assert np.allclose(fits[0], fits[1]) and np.allclose(fits[0], fits[2])
 
 
+def test_the_points_are_dealt_by_their_number_and_not_by_the_parallelism(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TRAINING_PARTITION_ROWS", 100)
+    events = spark.range(3000).selectExpr("double(id % 1000) AS depth_km")
+
+    def dealt(settings):
+        with session_settings(spark, settings), weighted_rows(events, ["depth_km"]) as points:
+            assert points.storageLevel.useMemory
+            return rows_of(points.select(F.spark_partition_id(), "depth_km", "weight"))
+
+    narrow, wide = (dealt({"spark.sql.shuffle.partitions": tasks}) for tasks in ("1", "13"))
+    assert narrow == wide and {task for task, _, _ in wide} == set(range(10))
+    assert sorted(point[1:] for point in wide) == [(depth, 3) for depth in range(1000)]
+    assert {task for task, _, _ in dealt({skew.TRAINING_PARTITIONS_SETTING: "2"})} == {0, 1}
+
+
 def test_the_sweep_reads_the_events_once_and_the_job_four_times(spark, odd_dir, warehouse):
     passes = spark.sparkContext.accumulator(0)
 
