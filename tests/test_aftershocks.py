@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.samples import deliver, frame, quake, reports
 from tremorlake.duckdb_sql import sql_of
+from tremorlake.jobs import aftershocks
 from tremorlake.jobs.aftershocks import DECLUSTERED, aftershock_sequences, decluster
 from tremorlake.jobs.sequence_laws import aftershock_decay, declustered_b_value
 from tremorlake.sources.inputs import QUAKE_REPORTS
@@ -63,6 +64,25 @@ def test_swarms_beyond_a_cells_leaders_lose_no_parent(spark, data_dir, warehouse
     assert_matches_sql(sequences, sql_of(aftershock_sequences), data_dir)
 
 
+def test_a_settled_swarm_is_not_searched_on_finer_grids(spark, monkeypatch, data_dir, warehouse):
+    monkeypatch.setattr(aftershocks, "FIRST_PASS_EVENTS", 1, raising=False)
+    rng = random.Random(0)
+    shocks = [
+        shock(f"{name}/{n}", mag, rng.randrange(1, 10**9), east + rng.random() * width, latitude)
+        for name, east, width in [("settled", 0.0, 0.2), ("scattered", 0.5, 4.0)]
+        for n in range(300)
+        for mag in [min(round(rng.expovariate(1.0) - 0.5, 1), 5.0)]
+        for latitude in [rng.random() / 5 + (40 if name == "settled" else 0)]
+    ]
+    mains = [shock("north", 7.0, 0, 0.0, 40.0), shock("south", 7.0, 10**8, 0.5)]
+    deliver(data_dir, QUAKE_REPORTS, reports(*mains, *shocks))
+    sequences = decluster(QUAKE_REPORTS.read(spark, data_dir), warehouse, leaders=2)
+    assert_matches_sql(sequences, sql_of(aftershock_sequences), data_dir)
+    tried = spark.read.parquet(warehouse.path("staging/leading_shocks"))
+    swarms = tried.selectExpr("substring_index(parent.event_id, '/', 1)").distinct()
+    assert rows_of(swarms) == [("scattered",)]
+
+
 def test_aftershocks_steepen_the_line_of_the_whole_catalogue(spark, data_dir):
     mains = [shock("main", 5.0, 0, 0.0), *(shock(f"m{n}", 4.0, 0, 10.0 * n) for n in range(1, 10))]
     later = [shock(f"a{n}", 4.0, 1000, 0.1) for n in range(90)]

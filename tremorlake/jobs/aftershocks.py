@@ -7,8 +7,14 @@ Each whole magnitude has its own grid in space and time, with cells as large as
 event is a possible parent in the few cells that its window overlaps, and looks for its own parent
 in the one cell that holds it on each grid. It first meets only the strongest of each cell, which
 settles nearly all of a dense swarm, and the rest of a cell only if one of them could do better.
+
+A parent on a coarser grid beats all on finer ones. So the grids are searched in passes from the
+coarsest, and a pass moves only the events that still lack a parent, and the parents near those.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +31,16 @@ from tremorlake.sources.warehouse import FolderSpec, Warehouse
 DECLUSTERED = FolderSpec("declustered_catalog", QUAKE_REPORTS.schema)
 # How many of a cell's possible parents are tried first. It doesn't change the result.
 LEADERS = 16
+# About how many of the strongest events are the parents of the first pass. Nor does this.
+FIRST_PASS_EVENTS = 25_000
 
 # Magnitudes beyond these share a grid. At the upper one, a window holds all places and times.
 _GRIDS = (0, 300)
 _CELL = ["grid", "x", "y", "z", "slot"]
+# A pass takes on further grids until it has multiplied the events searched by this.
+_PASS_GROWTH = 16
+# The cells that hold a child are marked in a broadcast of at most this many 64-bit words.
+_MARK_WORDS = 2**19
 
 
 def reach_km(mag: Column) -> Column:
@@ -63,10 +75,10 @@ def _as_parents(events: DataFrame) -> DataFrame:
     return events.select(F.xxhash64(*_CELL).alias("cell"), F.col("event").alias("parent"))
 
 
-def _as_children(events: DataFrame) -> DataFrame:
-    """Each event with the cell that holds it, on its own grid and on all coarser ones in use."""
-    grids = F.lit(events.agg(F.collect_set("grid")).first()[0]).cast("array<int>")
-    placed = events.withColumn("grid", F.explode(F.filter(grids, lambda g: g >= F.col("grid"))))
+def _as_children(events: DataFrame, grids: Sequence[int]) -> DataFrame:
+    """Each event with the cell that holds it, on those of the grids that are its own or coarser."""
+    listed = F.lit(grids).cast("array<int>")
+    placed = events.withColumn("grid", F.explode(F.filter(listed, lambda g: g >= F.col("grid"))))
     sizes = _cell_sizes()
     cell = (F.floor(at / sizes[axis]) for axis, (at, _, _) in _extents(F.col("grid")).items())
     return placed.select(F.xxhash64("grid", *cell).alias("cell"), "event.event_id", "event")
@@ -84,15 +96,19 @@ def _best_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def find_parents(quakes: DataFrame, warehouse: Warehouse, leaders: int = LEADERS) -> DataFrame:
-    """`event_id` and `parent_id` of the earthquakes that one at least as strong reaches."""
-    # These structs sort as parents are preferred: the strongest, the earliest, the least id.
-    weakness = (-F.col("mag")).alias("weakness")
-    event = F.struct(weakness, "time_ms", "event_id", "latitude", "longitude").alias("event")
-    grid = F.ceil(F.least(F.greatest("mag", F.lit(_GRIDS[0])), F.lit(_GRIDS[1]))).cast("int")
-    events = quakes.select(event, grid.alias("grid"))
-    children, parents = _as_children(events), _as_parents(events)
+def _near_children(parents: DataFrame, children: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """All parents in cells that hold a child, and some others by chance. They aren't shuffled."""
+    word = F.expr(f"shiftright(cell, 6) & {_MARK_WORDS - 1}").alias("word")
+    bit = F.expr("shiftleft(1L, int(cell & 63))")
+    marks = warehouse.stage("marked_cells", children.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    marked = parents.select("*", word).join(F.broadcast(marks), "word")
+    return marked.where(bit.bitwiseAND(F.col("bits")) != 0).select(parents.columns)
 
+
+def _search_cells(
+    children: DataFrame, parents: DataFrame, warehouse: Warehouse, leaders: int
+) -> DataFrame:
+    """Each child's best parent in its cells. The result must be stored before the next search."""
     ranked = top_per_group(parents, ["cell"], ["parent.weakness", "parent"], leaders)
     leading = warehouse.stage("leading_shocks", ranked)
     likely = warehouse.stage("likely_parents", _best_parents(children, leading.drop("position")))
@@ -109,10 +125,43 @@ def find_parents(quakes: DataFrame, warehouse: Warehouse, leaders: int = LEADERS
     return both.groupBy("event_id").agg(F.min("best")["event_id"].alias("parent_id"))
 
 
+def _grid_passes(events: DataFrame) -> list[list[int]]:
+    """The grids in use from the coarsest on, in groups that hold ever more events."""
+    passes, before, searched = [[]], 0, 0
+    for grid, size in sorted(events.groupBy("grid").count().collect(), reverse=True):
+        if passes[-1] and searched + size > max(FIRST_PASS_EVENTS, _PASS_GROWTH * before):
+            passes.append([])
+            before = searched
+        passes[-1].append(grid)
+        searched += size
+    return passes
+
+
+def find_parents(quakes: DataFrame, warehouse: Warehouse, leaders: int = LEADERS) -> DataFrame:
+    """`event_id` and `parent_id` of the earthquakes that one at least as strong reaches."""
+    # These structs sort as parents are preferred: the strongest, the earliest, the least id.
+    weakness = (-F.col("mag")).alias("weakness")
+    event = F.struct(weakness, "time_ms", "event_id", "latitude", "longitude").alias("event")
+    grid = F.ceil(F.least(F.greatest("mag", F.lit(_GRIDS[0])), F.lit(_GRIDS[1]))).cast("int")
+    events = quakes.select(event, grid.alias("grid"))
+
+    orphans, found = events, []
+    for number, grids in enumerate(_grid_passes(events)):
+        parents = _as_parents(events.where(F.col("grid").isin(grids)))
+        if found:
+            is_linked = F.col("event.event_id") == F.col("event_id")
+            left = orphans.where(F.col("grid") <= grids[0]).join(found[-1], is_linked, "left_anti")
+            orphans = warehouse.stage(f"orphans_{number}", left)
+            parents = _near_children(parents, _as_children(orphans, grids), warehouse)
+        links = _search_cells(_as_children(orphans, grids), parents, warehouse, leaders)
+        found.append(warehouse.stage(f"shock_parents_{number}", links))
+    return reduce(DataFrame.union, found)
+
+
 def decluster(reports: DataFrame, warehouse: Warehouse, leaders: int = LEADERS) -> DataFrame:
     """Store the current reports of the main shocks. Returns all events with their sequences."""
     quakes = warehouse.stage("shocks", require(located_earthquakes(reports), ["time_ms"]))
-    links = warehouse.stage("shock_parents", find_parents(quakes, warehouse, leaders))
+    links = find_parents(quakes, warehouse, leaders)
     warehouse.overwrite(DECLUSTERED, quakes.join(links, "event_id", "left_anti"))
 
     ends = chain_ends(links, "event_id", "parent_id")
