@@ -1,6 +1,7 @@
 """Kneser-Ney smoothing by hand, and the classifier on held-out documents."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows_of
@@ -16,6 +17,7 @@ from tremorlake.llm.toxicity import (
     score_toxicity,
 )
 from tremorlake.operators.small_tables import small_table
+from tremorlake.sources import storage
 
 
 def rude(seed):
@@ -125,6 +127,30 @@ def test_rare_words_and_phrases_of_ordinary_words_count_whether_looked_up_or_joi
     assert looked_up.equals(joined)
 
 
+def test_passes_share_the_texts_and_only_the_model_and_the_evidence_stay_on_disk(
+    spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(storage, "shared_root", lambda _: str(tmp_path))
+    docs = documents(spark, [*map(rude, range(1, 9)), *(prose(43, n) for n in range(9, 30)), None])
+    marks = labels(spark, [(n, int(n < 8)) for n in range(25)])
+    model = fit_toxicity_model(docs, marks, ToxicitySettings(lookup_terms=50))
+    at_once = rows_of(score_toxicity(docs, model, passes=1), "doc_id", "log_ratio", "score")
+
+    shuffled, per_chunk = [], toxicity.per_chunk
+
+    def counting(*arguments):
+        rows = per_chunk(*arguments)
+        shuffled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(toxicity, "per_chunk", counting)
+    assert rows_of(score_toxicity(docs, model), "doc_id", "log_ratio", "score") == at_once
+    assert len(shuffled) == 3 and max(shuffled) < 2 / 3 * sum(shuffled)
+    kept = {tuple(pq.read_schema(file).names) for file in tmp_path.rglob("*.parquet")}
+    assert kept == {("key", "term"), ("digest", "log_ratio")}
+    assert spark.catalog.listTables(pattern="tremorlake_*") == []
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(0, 0), (1, 0)], 0.25)])
 def test_without_both_classes_all_texts_score_alike(spark, marks, score):
     docs = documents(spark, [prose(9, 1), prose(9, 2), None])
