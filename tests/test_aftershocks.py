@@ -79,7 +79,7 @@ def test_a_settled_swarm_is_not_searched_on_finer_grids(spark, monkeypatch, data
     sequences = decluster(QUAKE_REPORTS.read(spark, data_dir), warehouse, leaders=2)
     assert_matches_sql(sequences, sql_of(aftershock_sequences), data_dir)
     tried = spark.read.parquet(warehouse.path("staging/leading_shocks"))
-    swarms = tried.selectExpr("substring_index(parent.event_id, '/', 1)").distinct()
+    swarms = tried.selectExpr("substring_index(parent.event_id, '/', 1) AS swarm").distinct()
     assert rows_of(swarms) == [("scattered",)]
 
 
