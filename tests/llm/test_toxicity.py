@@ -1,6 +1,9 @@
 """Kneser-Ney smoothing by hand, and the classifier on held-out documents."""
 
+from pathlib import Path
+
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +13,8 @@ from tremorlake.llm import toxicity
 from tremorlake.llm.queries import toxicity_scores
 from tremorlake.llm.tables import DOCUMENTS, LABELS
 from tremorlake.llm.toxicity import (
+    TermLookup,
+    ToxicityModel,
     ToxicitySettings,
     fit_logistic,
     fit_toxicity_model,
@@ -151,6 +156,28 @@ def test_passes_share_the_texts_and_only_the_model_and_the_evidence_stay_on_disk
     assert spark.catalog.listTables(pattern="tremorlake_*") == []
 
 
+def test_all_passes_share_one_copy_of_the_lookup_and_none_stays_on_disk(spark, monkeypatch):
+    rare_filter = np.zeros(2**19, np.int64)
+    lookup = TermLookup(0, pd.Index([1]), np.zeros(1, np.int32), rare_filter)
+    model = ToxicityModel(lookup, small_table(spark, [(2, 0)], "key bigint, term int"))
+    broadcasts = Path(spark.sparkContext._temp_dir)
+    earlier, during, per_chunk = set(broadcasts.iterdir()), [], toxicity.per_chunk
+
+    def copies():
+        files = set(broadcasts.iterdir()) - earlier
+        return sum(file.stat().st_size for file in files) // rare_filter.nbytes
+
+    def counting(*arguments):
+        rows = per_chunk(*arguments)
+        during.append(copies())
+        return rows
+
+    monkeypatch.setattr(toxicity, "per_chunk", counting)
+    scored = score_toxicity(documents(spark, [prose(9, 1), None]), model)
+    assert (during, copies()) == ([1, 1, 1], 0)
+    assert rows_of(scored, "score") == [(0.5,), (0.5,)]
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(0, 0), (1, 0)], 0.25)])
 def test_without_both_classes_all_texts_score_alike(spark, marks, score):
     docs = documents(spark, [prose(9, 1), prose(9, 2), None])
