@@ -2,15 +2,17 @@
 
 import math
 import random
+import re
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.samples import deliver, frame, quake, reports
 from tremorlake.duckdb_sql import sql_of
 from tremorlake.jobs import aftershocks
 from tremorlake.jobs.aftershocks import DECLUSTERED, aftershock_sequences, decluster
 from tremorlake.jobs.sequence_laws import aftershock_decay, declustered_b_value
+from tremorlake.session import session_settings
 from tremorlake.sources.inputs import QUAKE_REPORTS
 
 # How long a magnitude 5 reaches, and how far: 39.99 km, or 0.3597 degrees of the equator.
@@ -83,6 +85,39 @@ def test_a_settled_swarm_is_not_searched_on_finer_grids(spark, monkeypatch, data
     assert rows_of(swarms) == [("scattered",)]
 
 
+def test_pairs_are_not_sorted_and_no_join_shuffles_by_event(spark, monkeypatch, warehouse):
+    plans = []
+
+    def watched(store):
+        def watch(target, rows):
+            plans.append(plan_of(rows))
+            return store(target, rows)
+
+        return watch
+
+    for method in ("stage", "overwrite"):
+        monkeypatch.setattr(warehouse, method, watched(getattr(warehouse, method)))
+    shocks = reports(shock("main", 5.0, 0, 0.0), shock("after", 1.0, 1, 0.1))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans.append(plan_of(decluster(frame(spark, QUAKE_REPORTS, shocks), warehouse)))
+    pairing = [plan for plan in plans if "ASIN" in plan]
+    assert pairing and not any("SortAggregate" in plan for plan in pairing)
+    assert not any(re.search(r"SortMergeJoin\s+Left keys.*event_id", plan) for plan in plans)
+
+
+def test_ties_fall_the_same_way_across_many_tasks(spark, data_dir, warehouse):
+    rng = random.Random(0)
+    shocks = [
+        shock(f"{letter}{n}", rng.choice([-0.0, 0.0, 1.0]), rng.randrange(4), rng.random())
+        for letter in "aZ\uff5e\U0001f30b"
+        for n in range(50)
+    ]
+    deliver(data_dir, QUAKE_REPORTS, reports(*shocks))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sequences = decluster(QUAKE_REPORTS.read(spark, data_dir), warehouse, leaders=3)
+    assert_matches_sql(sequences, sql_of(aftershock_sequences), data_dir)
+
+
 def test_aftershocks_steepen_the_line_of_the_whole_catalogue(spark, data_dir):
     mains = [shock("main", 5.0, 0, 0.0), *(shock(f"m{n}", 4.0, 0, 10.0 * n) for n in range(1, 10))]
     later = [shock(f"a{n}", 4.0, 1000, 0.1) for n in range(90)]

@@ -10,6 +10,10 @@ settles nearly all of a dense swarm, and the rest of a cell only if one of them
 
 A parent on a coarser grid beats all on finer ones. So the grids are searched in passes from the
 coarsest, and a pass moves only the events that still lack a parent, and the parents near those.
+
+Events are numbered in the order in which parents are preferred. The best parent is then the least
+number, which a task keeps for each child as the pairs go by, without sorting or spilling them. An
+event carries that number along, so nothing has to be joined back to the catalogue by event.
 """
 
 from collections.abc import Sequence
@@ -37,6 +41,9 @@ FIRST_PASS_EVENTS = 25_000
 # Magnitudes beyond these share a grid. At the upper one, a window holds all places and times.
 _GRIDS = (0, 300)
 _CELL = ["grid", "x", "y", "z", "slot"]
+_MEASURES = ["mag", "time_ms", "latitude", "longitude"]
+# The rank that a parent must be below to be of use to a child.
+_TO_BEAT = "coalesce(best, rank)"
 # A pass takes on further grids until it has multiplied the events searched by this.
 _PASS_GROWTH = 16
 # The cells that hold a child are marked in a broadcast of at most this many 64-bit words.
@@ -57,42 +64,58 @@ def reach_ms(mag: Column) -> Column:
 def _extents(mag: Column) -> dict[str, tuple[Column, Column, Column]]:
     """Per axis of the grids: an event's coordinate, and how far a window goes back and forth."""
     radius = F.least(reach_km(mag) / EARTH_RADIUS_KM, F.lit(2.0)) + 1e-9
-    axes = unit_sphere("event.latitude", "event.longitude")
-    extents = {name: (coordinate, radius, radius) for name, coordinate in axes.items()}
-    return extents | {"slot": (F.col("event.time_ms"), F.lit(0), reach_ms(mag) + 1)}
+    extents = {name: (coordinate, radius, radius) for name, coordinate in unit_sphere().items()}
+    return extents | {"slot": (F.col("time_ms"), F.lit(0), reach_ms(mag) + 1)}
 
 
-def _cell_sizes() -> dict[str, Column]:
-    return {axis: back + forth for axis, (_, back, forth) in _extents(F.col("grid")).items()}
+def _cell_sizes(grid: str = "grid") -> dict[str, Column]:
+    return {axis: back + forth for axis, (_, back, forth) in _extents(F.col(grid)).items()}
 
 
 def _as_parents(events: DataFrame) -> DataFrame:
     """Each event once for every cell of its own grid that its window overlaps."""
     sizes = _cell_sizes()
-    for axis, (at, back, forth) in _extents(-F.col("event.weakness")).items():
+    for axis, (at, back, forth) in _extents(F.col("mag")).items():
         cells = F.sequence(F.floor((at - back) / sizes[axis]), F.floor((at + forth) / sizes[axis]))
         events = events.withColumn(axis, F.explode(cells))
-    return events.select(F.xxhash64(*_CELL).alias("cell"), F.col("event").alias("parent"))
+    parent = F.struct("rank", "event_id", *_MEASURES).alias("parent")
+    return events.select(F.xxhash64(*_CELL).alias("cell"), parent)
 
 
 def _as_children(events: DataFrame, grids: Sequence[int]) -> DataFrame:
     """Each event with the cell that holds it, on those of the grids that are its own or coarser."""
     listed = F.lit(grids).cast("array<int>")
-    placed = events.withColumn("grid", F.explode(F.filter(listed, lambda g: g >= F.col("grid"))))
-    sizes = _cell_sizes()
-    cell = (F.floor(at / sizes[axis]) for axis, (at, _, _) in _extents(F.col("grid")).items())
-    return placed.select(F.xxhash64("grid", *cell).alias("cell"), "event.event_id", "event")
+    placed = events.withColumn("level", F.explode(F.filter(listed, lambda g: g >= F.col("grid"))))
+    sizes = _cell_sizes("level")
+    cell = (F.floor(at / sizes[axis]) for axis, (at, _, _) in _extents(F.col("level")).items())
+    return placed.select(F.xxhash64("level", *cell).alias("cell"), *events.columns)
+
 
+def _best_parents(
+    children: DataFrame, parents: DataFrame, keep: Column, *more: Column
+) -> DataFrame:
+    """Each child once, with the rank of its `best` parent so far and with `more` aggregates.
 
-def _best_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
-    mag, delay = -F.col("parent.weakness"), F.try_subtract("event.time_ms", "parent.time_ms")
-    places = "event.latitude", "event.longitude", "parent.latitude", "parent.longitude"
+    `keep` must hold for one of every child's pairs, so that those that find nothing stay.
+    """
+    windows = parents.select(
+        *(name for name in parents.columns if name != "parent"),
+        *(F.col(f"parent.{name}").alias(f"parent_{name}") for name in ("rank", *_MEASURES[1:])),
+        reach_km(F.col("parent.mag")).alias("reach_km"),
+        reach_ms(F.col("parent.mag")).alias("reach_ms"),
+    )
+    distance = great_circle_km("latitude", "longitude", "parent_latitude", "parent_longitude")
+    is_better = (
+        F.expr(f"parent_rank < {_TO_BEAT}")
+        & F.try_subtract("time_ms", "parent_time_ms").between(1, F.col("reach_ms"))
+        & (distance <= F.col("reach_km"))
+    )
+    best = F.min(F.when(is_better, F.col("parent_rank")).otherwise(F.col("best"))).alias("best")
     return (
-        lookup_join(children, parents, ["cell"])
-        .where("parent.weakness <= event.weakness")
-        .where(delay.between(1, reach_ms(mag)) & (great_circle_km(*places) <= reach_km(mag)))
-        .groupBy("event_id")
-        .agg(F.min("parent").alias("best"))
+        lookup_join(children, windows, ["cell"], "left")
+        .where(keep | is_better)
+        .groupBy("rank", "event_id", "grid")
+        .agg(*(F.max(name).alias(name) for name in _MEASURES), best, *more)
     )
 
 
@@ -105,24 +128,40 @@ def _near_children(parents: DataFrame, children: DataFrame, warehouse: Warehouse
     return marked.where(bit.bitwiseAND(F.col("bits")) != 0).select(parents.columns)
 
 
-def _search_cells(
-    children: DataFrame, parents: DataFrame, warehouse: Warehouse, leaders: int
+def _settle_doubts(
+    children: DataFrame, parents: DataFrame, last_tried: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """Each child's best parent in its cells. The result must be stored before the next search."""
-    ranked = top_per_group(parents, ["cell"], ["parent.weakness", "parent"], leaders)
-    leading = warehouse.stage("leading_shocks", ranked)
-    likely = warehouse.stage("likely_parents", _best_parents(children, leading.drop("position")))
-
-    last_tried = leading.where(F.col("position") == leaders).selectExpr("cell", "parent AS tried")
-    doubts = (
-        lookup_join(children, last_tried, ["cell"])
-        .join(likely, "event_id", "left")
-        .where("tried < coalesce(best, event)")
+    """The children's best parents, after the rest of each cell in which one could do better."""
+    doubts = lookup_join(children, last_tried, ["cell"]).where(f"tried < {_TO_BEAT}")
+    needs = doubts.groupBy("cell", "tried").agg(
+        F.expr(f"max({_TO_BEAT}) AS to_beat"), F.max("time_ms").alias("latest")
+    )
+    others = lookup_join(parents, warehouse.stage("doubtful_cells", needs), ["cell"]).where(
+        "parent.rank = tried OR (parent.rank BETWEEN tried AND to_beat AND parent.time_ms < latest)"
     )
-    doubts = warehouse.stage("doubtful_children", doubts.drop("tried", "best"))
-    others = lookup_join(parents, doubts.select("cell").distinct(), ["cell"], "left_semi")
-    both = likely.union(_best_parents(doubts, warehouse.stage("other_shocks", others)))
-    return both.groupBy("event_id").agg(F.min("best")["event_id"].alias("parent_id"))
+    others = warehouse.stage("other_shocks", others.select(parents.columns))
+    return _best_parents(doubts, others, F.expr("parent_rank = tried"))
+
+
+def _search_cells(
+    events: DataFrame, grids: Sequence[int], parents: DataFrame, warehouse: Warehouse, leaders: int
+) -> DataFrame:
+    """Every event, with the rank of its `best` parent on these grids if it has one."""
+    part = f"coarsest={max(grids, default=0)}"
+    ranked = top_per_group(parents, ["cell"], ["parent.rank"], leaders)
+    leading, is_last = warehouse.stage("leading_shocks", ranked), F.col("position") == leaders
+
+    at_an_end = F.coalesce("position", F.lit(1)).isin(1, leaders)
+    tried = F.min(F.when(is_last, F.col("parent_rank"))).alias("tried")
+    likely = _best_parents(_as_children(events, grids), leading, at_an_end, tried)
+    likely = likely.selectExpr(*events.columns, f"(tried < {_TO_BEAT}) IS TRUE AS in_doubt")
+    likely = warehouse.stage(f"likely_parents/{part}", likely)
+
+    doubtful = _as_children(likely.where("in_doubt"), grids)
+    last_tried = leading.where(is_last).selectExpr("cell", "parent.rank AS tried")
+    settled = _settle_doubts(doubtful, parents, last_tried, warehouse)
+    settled = warehouse.stage(f"doubtful_children/{part}", settled)
+    return likely.where("NOT in_doubt").drop("in_doubt").unionByName(settled)
 
 
 def _grid_passes(events: DataFrame) -> list[list[int]]:
@@ -138,47 +177,66 @@ def _grid_passes(events: DataFrame) -> list[list[int]]:
 
 
 def find_parents(quakes: DataFrame, warehouse: Warehouse, leaders: int = LEADERS) -> DataFrame:
-    """`event_id` and `parent_id` of the earthquakes that one at least as strong reaches."""
-    # These structs sort as parents are preferred: the strongest, the earliest, the least id.
-    weakness = (-F.col("mag")).alias("weakness")
-    event = F.struct(weakness, "time_ms", "event_id", "latitude", "longitude").alias("event")
+    """Every earthquake with its `rank`, and as `best` that of its parent, which may be null."""
     grid = F.ceil(F.least(F.greatest("mag", F.lit(_GRIDS[0])), F.lit(_GRIDS[1]))).cast("int")
-    events = quakes.select(event, grid.alias("grid"))
+    # Ranks rise, with gaps, as parents are preferred: the strongest, the earliest, the least id.
+    ordered = quakes.select("event_id", *_MEASURES).orderBy(-F.col("mag"), "time_ms", "event_id")
+    ranked = ordered.withColumns({"rank": F.monotonically_increasing_id(), "grid": grid})
+    events = warehouse.stage("ranked_shocks", ranked)
 
-    orphans, found = events, []
-    for number, grids in enumerate(_grid_passes(events)):
+    orphans, found = events.withColumn("best", F.lit(None).cast("bigint")), []
+    for grids in _grid_passes(events):
         parents = _as_parents(events.where(F.col("grid").isin(grids)))
         if found:
-            is_linked = F.col("event.event_id") == F.col("event_id")
-            left = orphans.where(F.col("grid") <= grids[0]).join(found[-1], is_linked, "left_anti")
-            orphans = warehouse.stage(f"orphans_{number}", left)
             parents = _near_children(parents, _as_children(orphans, grids), warehouse)
-        links = _search_cells(_as_children(orphans, grids), parents, warehouse, leaders)
-        found.append(warehouse.stage(f"shock_parents_{number}", links))
+        searched = _search_cells(orphans, grids, parents, warehouse, leaders)
+        goes_on = F.isnull("best") & (F.col("grid") < min(grids, default=0))
+        orphans = searched.where(goes_on)
+        found.append(searched.where(~goes_on))
     return reduce(DataFrame.union, found)
 
 
+def _lineages(events: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Per `head`, an event that has children: its id, its `depth`, and its sequence with its size.
+
+    Most events have no children, and take no part in the rounds that follow the chains.
+    """
+    broods = require(events, ["best"]).groupBy(F.col("best").alias("rank")).count()
+    broods = warehouse.stage("child_counts", broods)
+    heads = lookup_join(events.select("rank", "event_id", "best"), broods, ["rank"])
+    heads = warehouse.stage("parent_shocks", heads)
+    ends = chain_ends(require(heads, ["best"]), "rank", "best")
+    traced = heads.join(ends, "rank", "left").withColumn("root", F.coalesce("root", "rank"))
+    sequences = traced.groupBy("root").agg(
+        F.expr("max(event_id) FILTER (WHERE best IS NULL) AS mainshock_id"),
+        F.expr("sum(count) AS aftershocks"),
+    )
+    return lookup_join(traced, warehouse.stage("sequence_sizes", sequences), ["root"]).selectExpr(
+        "rank AS head",
+        "event_id AS head_id",
+        "coalesce(depth, 0) AS depth",
+        "mainshock_id",
+        "aftershocks",
+    )
+
+
 def decluster(reports: DataFrame, warehouse: Warehouse, leaders: int = LEADERS) -> DataFrame:
     """Store the current reports of the main shocks. Returns all events with their sequences."""
     quakes = warehouse.stage("shocks", require(located_earthquakes(reports), ["time_ms"]))
-    links = find_parents(quakes, warehouse, leaders)
-    warehouse.overwrite(DECLUSTERED, quakes.join(links, "event_id", "left_anti"))
-
-    ends = chain_ends(links, "event_id", "parent_id")
-    sizes = ends.groupBy(F.col("root").alias("mainshock_id")).agg(F.count("*").alias("aftershocks"))
-    traced = (
-        quakes.select("event_id", "mag", "time_ms")
-        .join(links.join(ends, "event_id"), "event_id", "left")
-        .withColumn("mainshock_id", F.coalesce("root", "event_id"))
-    )
-    sized = lookup_join(traced, warehouse.stage("sequence_sizes", sizes), ["mainshock_id"], "left")
-    return sized.selectExpr(
+    events = find_parents(quakes, warehouse, leaders)
+    mains = events.where("best IS NULL").select("event_id")
+    warehouse.overwrite(DECLUSTERED, lookup_join(quakes, mains, ["event_id"], "left_semi"))
+
+    lineages = warehouse.stage("lineages", _lineages(events, warehouse))
+    head = F.coalesce("best", "rank").alias("head")
+    members = events.select("event_id", "mag", "time_ms", "best", head)
+    return lookup_join(members, lineages, ["head"], "left").selectExpr(
         "event_id",
         "mag",
         "time_ms",
-        "parent_id",
-        "mainshock_id",
-        "coalesce(depth, 0) AS generation",
+        "if(best IS NULL, NULL, head_id) AS parent_id",
+        "coalesce(mainshock_id, event_id) AS mainshock_id",
+        "if(best IS NULL, 0, depth + 1) AS generation",
         "coalesce(aftershocks, 0) + 1 AS sequence_events",
     )
 
