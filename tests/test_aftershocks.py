@@ -12,6 +12,7 @@ from tremorlake.duckdb_sql import sql_of
 from tremorlake.jobs import aftershocks
 from tremorlake.jobs.aftershocks import DECLUSTERED, aftershock_sequences, decluster
 from tremorlake.jobs.sequence_laws import aftershock_decay, declustered_b_value
+from tremorlake.operators.chains import chain_ends
 from tremorlake.session import session_settings
 from tremorlake.sources.inputs import QUAKE_REPORTS
 
@@ -130,6 +131,22 @@ def test_aftershocks_steepen_the_line_of_the_whole_catalogue(spark, data_dir):
     assert_rows(declustered_b_value(spark, data_dir), expected)
 
 
+def test_only_events_with_children_are_followed_up_their_chains(spark, monkeypatch, data_dir):
+    followed = []
+
+    def watch(links, child, parent):
+        followed.append(links.count())
+        return chain_ends(links, child, parent)
+
+    monkeypatch.setattr(aftershocks, "chain_ends", watch)
+    chain = [shock(f"link{n}", 5.0, n, 0.3 * n) for n in range(3)]
+    childless = [shock(f"leaf{n}", 4.0, 1000, 0.9) for n in range(100)]
+    deliver(data_dir, QUAKE_REPORTS, reports(*chain, *childless))
+    fitted = rows_of(declustered_b_value(spark, data_dir), "catalog", "events")
+    assert fitted == [("aftershocks", 102), ("all", 103), ("mainshocks", 1)]
+    assert followed == [2]
+
+
 def test_a_fading_sequence_has_exponent_one_and_a_steady_one_zero(spark, data_dir):
     mains = [shock("a", 6.9, 0, 0.0), shock("b", 6.0, 7, 20.0), shock("c", 5.0, 0, 40.0)]
     fading = [shock(f"{x}/{n}", 2.0, 3000 * 2**n, x) for x in (0.0, 20.0) for n in range(6)]
